@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally.config import AuditRules
 from docktally.operators import audit, intake, rating, reconcile
 from docktally.plans.concurrency import concurrently
+from docktally.plans.joins import HotKeys
 from docktally.plans.staging import stage
 from docktally.sources import schemas
 from docktally.sources.card import Box, RateCard, read_boxes
@@ -36,7 +37,8 @@ class Books:
 
     def require(self, *inputs: str) -> None:
         """Open the named inputs now, so that a job stops on a missing one before it writes anything."""
-        concurrently(self.spark, *(partial(getattr, self, name) for name in inputs))
+        if unopened := [name for name in inputs if name not in vars(self)]:
+            concurrently(self.spark, *(partial(getattr, self, name) for name in unopened))
 
     def with_staged_intake(self) -> Books:
         """Stage the accepted shipments, for a job that reads them in several separate passes."""
@@ -66,6 +68,7 @@ class Books:
     @cached_property
     def accepted(self) -> DataFrame:
         """The manifest rows that can be rated, one per label."""
+        self.require("manifest", "card")
         return intake.accepted_shipments(self.manifest, self.card)
 
     @cached_property
@@ -78,16 +81,23 @@ class Books:
         """The rated manifest. Assign a stored copy to have everything after it read that instead."""
         return rating.rate_shipments(self.accepted, self.card)
 
+    @cached_property
+    def hot_labels(self) -> HotKeys:
+        """The labels that are billed too often for one task."""
+        return reconcile.hot_labels(self.invoices)
+
     @cached_property
     def bills(self) -> DataFrame:
         """Accepted invoice lines, each with its label's original bill."""
+        self.require("hot_labels", "card")
         lines = intake.valid_lines(self.invoices, self.card)
-        return reconcile.trace_originals(lines, reconcile.hot_labels(self.invoices))
+        return reconcile.trace_originals(lines, self.hot_labels)
 
     @cached_property
     def reconciled(self) -> DataFrame:
         """Accepted invoice lines, each with its original bill and its rated shipment."""
-        return reconcile.reconcile(self.invoices, self.shipments, self.card)
+        self.require("hot_labels", "shipments")
+        return reconcile.reconcile(self.invoices, self.shipments, self.card, self.hot_labels)
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark replaces ${name} in SQL text, even inside a literal.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def double(value: float) -> str:
     """A DOUBLE literal. A bare ``5.95`` would be a DECIMAL, which rounds differently."""
@@ -18,7 +21,7 @@ def constant(value: object) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, Sequence):
         return array(map(constant, value))
     return double(value) if isinstance(value, float) else str(value)

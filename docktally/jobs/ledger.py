@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docktally.books import Books
-from docktally.config import AuditRules
 from docktally.functions.expressions import derive, project, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import audit, divisors, reconcile
-from docktally.plans.joins import HotKeys, stacked
+from docktally.plans.joins import stacked
 from docktally.plans.staging import stage
 from docktally.sources.tables import Table
 
@@ -37,7 +36,7 @@ def _affected(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.where("overbilled").unionByName(rebilled)
 
 
-def _upserts(ledger: Table, batch: DataFrame, hot: HotKeys, rules: AuditRules) -> DataFrame:
+def _upserts(ledger: Table, batch: DataFrame, books: Books) -> DataFrame:
     """The batch's lines with their verdicts, and the earlier lines whose verdict it changes."""
     lines = evidence = derive(batch, is_new="true", first_exception_type="string(NULL)")
     if ledger.exists():
@@ -45,11 +44,11 @@ def _upserts(ledger: Table, batch: DataFrame, hot: HotKeys, rules: AuditRules) -
         lines = stacked(lines, derive(earlier, is_new="false"))
         evidence = stacked(evidence, ledger.read(lambda history: history.where("overbilled")))
     rejudged = derive(
-        reconcile.trace_originals(lines, hot),
+        reconcile.trace_originals(lines, books.hot_labels),
         verdict_before=_REVISABLE,
         flag_duplicate_billing="is_duplicate OR (flag_duplicate_billing AND NOT is_new)",
     )
-    settled = audit.settle(audit.attribute_weights(rejudged, divisors.learn(evidence, rules)))
+    settled = audit.settle(audit.attribute_weights(rejudged, divisors.learn(evidence, books.rules)))
     return project(
         settled.where(f"is_new OR verdict_before <> {_REVISABLE}"),
         *(*_SCREENED, "batch_start"),
@@ -69,11 +68,9 @@ def load_ledger(books: Books, outputs: Outputs, max_batches: int | None = None)
         lines = lines.join(ledger.read().select("invoice_line_id"), "invoice_line_id", "anti")
     pending = stage(lines, "pending-lines", partition_by=("batch_start",))
     quarters = summarize(pending, ["batch_start"], lowest_id="min(invoice_line_id)").collect()
-    hot = reconcile.hot_labels(books.invoices)
-
     for start, lowest_id in sorted(quarters)[:max_batches]:
         batch = pending.where(f"batch_start = DATE '{start}'")
-        ledger.add(_upserts(ledger, batch, hot, books.rules), tag=f"{start}-{lowest_id}")
+        ledger.add(_upserts(ledger, batch, books), tag=f"{start}-{lowest_id}")
     if not ledger.exists():
-        ledger.replace(_upserts(ledger, pending.where("false"), hot, books.rules))
+        ledger.replace(_upserts(ledger, pending.where("false"), books))
     return derive(ledger.read(), revised="exception_type <> first_exception_type")

@@ -22,7 +22,7 @@ from docktally.functions.expressions import (
     summarize,
 )
 from docktally.plans import ranking
-from docktally.plans.staging import stage
+from docktally.plans.staging import pin, stage
 
 # Each way in which a line can cost too much, and the dollars at stake.
 SIGNALS = {
@@ -66,7 +66,7 @@ def score_anomalies(screened: DataFrame) -> DataFrame:
     )
     bins = array(_bin(number, excess) for number, excess in enumerate(SIGNALS.values()))
     binned = stage(project(screened.where("exception_type = 'none'"), *shown, bins=bins), "signals")
-    rarity = F.broadcast(stage(_rarity_by_service(binned), "rarity"))  # one row per service
+    rarity = F.broadcast(pin(_rarity_by_service(binned)))  # one row per service
 
     parts = [f"rarity[bins[{number}]]" for number in range(len(SIGNALS))]
     score = f"({' + '.join(parts)})"

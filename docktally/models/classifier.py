@@ -1,26 +1,23 @@
 """Logistic regression on categorical features, shared by the prediction jobs.
 
-A row is described by tokens such as ``service=QLN_SURFACE``. Rows with the same tokens and outcome
-are counted first and the model is fitted on the weighted counts, so its iterations cost the same
-whether history holds a million rows or a trillion. Tokens unseen in training are ignored.
+A row is described by tokens such as ``zone=5``. Rows with the same tokens are counted first and the
+model is fitted on those counts, so its iterations cost the same whether history holds a million rows
+or a trillion. Tokens unseen in training are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docktally.functions.expressions import array, constant, derive, index_in, project, summarize
+from docktally.functions.expressions import array, constant, derive, summarize
 from docktally.plans.concurrency import concurrently
 from docktally.plans.staging import stage
 
-# The model has a weight for each of this many commonest tokens.
-VOCABULARY_SIZE = 20_000
+# The model has a weight for each of this many commonest tokens; Spark's solver takes up to 4096.
+VOCABULARY_SIZE = 2000
 
 
 def tokens(**features: str) -> str:
@@ -28,43 +25,30 @@ def tokens(**features: str) -> str:
     return array(f"concat_ws('=', '{name}', string({sql}))" for name, sql in features.items())
 
 
-def predict(
-    history: DataFrame,
-    outcome: str,
-    classes: Sequence[str | bool],
-    targets: DataFrame,
-    shrinkage: float = 1.0,
-) -> DataFrame:
-    """Add ``chances`` to ``targets``: the probability of each class, learned from ``history``.
+def predict(history: DataFrame, outcome: str, targets: DataFrame, shrinkage: float) -> DataFrame:
+    """Add to ``targets`` the ``probability`` of a true outcome, as learned from ``history``.
 
-    Both have a ``tokens`` column. History whose outcome is not one of ``classes`` is left out, a class
-    that never occurs gets 0, and without any history ``chances`` is null. ``shrinkage`` is the precision
-    of the weights' Gaussian prior, whose pull fades as the evidence grows.
+    Both have a ``tokens`` column. History with a null outcome is left out, and without any history the
+    probability is null. ``shrinkage`` pulls the weights toward 0, with a force that fades as the
+    evidence grows.
     """
-    labelled = project(history, "tokens", class_no=index_in(constant(classes), outcome))
-    counted = summarize(labelled.where("class_no >= 0"), ["tokens", "class_no"], weight="count(*)")
-    cells = stage(counted, "training")
-    per_class = summarize(cells, ["class_no"], examples="sum(weight)")
-    per_token = summarize(derive(cells, token="explode(tokens)"), ["token"], examples="sum(weight)")
-    commonest = per_token.orderBy(F.desc("examples"), "token").limit(VOCABULARY_SIZE)
-    examples, vocabulary = map(dict, concurrently(cells.sparkSession, per_class.collect, commonest.collect))
-
-    seen = sorted(examples)
-    if len(seen) < 2:
-        certain = constant([float(number in seen) for number in range(len(classes))])
-        return derive(targets, chances=f"IF({bool(seen)}, {certain}, NULL)")
-
-    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary), "tokens", "features")
-    model = LogisticRegression(
+    known = history.where(f"({outcome}) IS NOT NULL")
+    cells = summarize(known, ["tokens"], weight="count(*)", label=f"avg(int({outcome}))")
+    cells = stage(cells, "training")
+    overall = summarize(cells, examples="sum(weight)", rate="sum(label * weight) / sum(weight)")
+    per_token = summarize(derive(cells, token="explode(tokens)"), ["token"], uses="sum(weight)")
+    commonest = per_token.orderBy(F.desc("uses"), "token").limit(VOCABULARY_SIZE)
+    (examples, rate), vocabulary = concurrently(cells.sparkSession, overall.first, commonest.collect)
+    if rate in (None, 0, 1):
+        return derive(targets, probability=f"double({constant(rate)})")
+
+    encoder = CountVectorizerModel.from_vocabulary([t for t, _ in vocabulary], "tokens", "features")
+    regression = GeneralizedLinearRegression(
+        family="binomial",
         weightCol="weight",
-        regParam=shrinkage / sum(examples.values()),
-        standardization=False,
-        maxIter=100,
-        tol=1e-5,
-        rawPredictionCol="",
-        predictionCol="",
-    ).fit(encoder.transform(derive(cells, label=index_in(constant(seen), "class_no"))))
-    scored = model.transform(encoder.transform(targets))
-    chances = (f"fitted[{seen.index(n)}]" if n in seen else "0D" for n in range(len(classes)))
-    spread = derive(scored.withColumn("fitted", vector_to_array("probability")), chances=array(chances))
-    return spread.drop("features", "probability", "fitted")
+        regParam=shrinkage / (examples * rate * (1 - rate)),
+        tol=1e-2,
+        predictionCol="probability",
+    )
+    model = regression.fit(encoder.transform(cells))
+    return model.transform(encoder.transform(targets)).drop("features")

@@ -34,7 +34,7 @@ def predict_lateness(shipments: DataFrame, cutoff: date, fees: FeeSchedule = Fee
     is_past = f"ship_date < DATE '{cutoff.isoformat()}'"
     past, recent = described.where(is_past), described.where(f"NOT {is_past}")
     return project(
-        predict(past, "was_late", (False, True), recent, shrinkage=5.0),
+        predict(past, "was_late", recent, shrinkage=5.0),
         *("tracking_id", "service", "was_late"),
-        late_probability="coalesce(chances[1], 0.5D)",
+        late_probability="coalesce(probability, 0.5D)",
     )

@@ -5,67 +5,118 @@ Lines invoiced before the cut-off date train the models; the labels of later lin
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docktally.functions.expressions import array, derive, index_in, pick, project
+from docktally.functions.expressions import (
+    array,
+    constant,
+    derive,
+    double,
+    first_match,
+    is_among,
+    pick,
+    project,
+    record,
+    summarize,
+)
 from docktally.models.classifier import predict, tokens
-from docktally.operators.audit import FLAGS, RULES, WEIGHT_RULE, WEIGHT_RULES
+from docktally.operators.audit import RULES, WEIGHT_RULE, WEIGHT_RULES
+from docktally.operators.divisors import HIT_RANGE
+from docktally.plans.concurrency import concurrently
+from docktally.plans.joins import stacked
 
 # The columns of an audited line that the models read.
 MODEL_COLUMNS = (
-    *("invoice_line_id", "invoice_date", "service", "origin_dc", "error_label", "matched"),
-    *("overbilled", "hit_divisors", "excess_lb", "variance_usd", "exception_type", *FLAGS),
+    *("invoice_line_id", "invoice_date", "service", "origin_dc", "error_label"),
+    *("overbilled", *HIT_RANGE, "excess_lb", "exception_type", "flag_dim_misapplication"),
 )
 
-VERDICTS = ("none", *RULES)
+# Labels are free text, so only this many of the commonest pairs of finding and label are learned.
+MAX_VERDICT_PAIRS = 1000
 
 # One token per service and divisor that would explain the weight lets the model pick up a second
 # wrong divisor on a service, which the rule's single plateau books as scale errors.
-_WEIGHT_TOKENS = "concat({}, transform(hit_divisors, d -> concat(service, '/', d)))".format(
-    tokens(
-        weight_rule=WEIGHT_RULE,
-        explainable="size(hit_divisors) > 0",
-        billed_service="service",
-        site="origin_dc",
-        excess="least(ceil(excess_lb), 8)",
-    )
+_DIVISOR_TOKENS = "transform(sequence(first_hit, last_hit), d -> concat(service, '/', d))"
+_LINE_TOKENS = tokens(
+    rule=WEIGHT_RULE,
+    explainable="first_hit IS NOT NULL",
+    service="service",
+    site="origin_dc",
+    excess="least(ceil(excess_lb), 8)",
 )
 
 
-def _split(lines: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    is_past = f"invoice_date < DATE '{cutoff.isoformat()}'"
-    return lines.where(is_past), lines.where(f"NOT {is_past}")
+def _is_past(cutoff: date) -> str:
+    return f"invoice_date < DATE '{cutoff.isoformat()}'"
 
 
-def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
-    """The likeliest verdict on each line invoiced from ``cutoff`` on, and its probability."""
-    general = tokens(audit="exception_type", matched="matched", variance="sign(variance_usd)")
-    raised = array(f"IF({flag}, '{flag}', NULL)" for flag in FLAGS)
-    on_weight = f"IF(overbilled, {_WEIGHT_TOKENS}, array())"
-    described = f"concat({general}, array_compact({raised}), {on_weight})"
-    past, recent = _split(derive(audited, tokens=described), cutoff)
-    likeliest = index_in("chances", "array_max(chances)")
-    return project(
-        predict(past, "error_label", VERDICTS, recent, shrinkage=0.2),
-        *("invoice_line_id", "error_label"),
-        predicted_label=f"coalesce({pick(VERDICTS, likeliest)}, 'none')",
-        confidence="coalesce(array_max(chances), 0D)",
+def _with_dim_probability(audited: DataFrame, cutoff: date) -> DataFrame:
+    """The overbilled lines from the cut-off on. Without labelled history the audit's rule stands."""
+    described = f"concat({_LINE_TOKENS}, coalesce({_DIVISOR_TOKENS}, array()))"
+    overcharges = derive(audited.where("overbilled"), tokens=described)
+    scored = predict(
+        overcharges.where(f"{_is_past(cutoff)} AND {is_among('error_label', WEIGHT_RULES)}"),
+        "error_label = 'dim_misapplication'",
+        overcharges.where(f"NOT {_is_past(cutoff)}"),
+        shrinkage=3.0,
     )
+    return derive(scored, dim_probability="coalesce(probability, double(flag_dim_misapplication))")
 
 
 def attribute_overcharges(audited: DataFrame, cutoff: date) -> DataFrame:
-    """For each weight overbilled from ``cutoff`` on, the probability that a divisor is to blame.
+    """For each weight overbilled from ``cutoff`` on, the probability that a divisor is to blame."""
+    return project(
+        _with_dim_probability(audited, cutoff),
+        *("invoice_line_id", f"{WEIGHT_RULE} AS rule", "error_label", "dim_probability"),
+        predicted_rule=pick(WEIGHT_RULES, "IF(dim_probability >= 0.5, 0, 1)"),
+    )
+
+
+def _likeliest(verdicts: Counter[str], on_weight: bool) -> str:
+    """The commonest verdict and its share. The weight model divides the two weight rules' share."""
+    shares = {label: double(n / verdicts.total()) for label, n in verdicts.most_common(3)}
+    if on_weight and all(rule in verdicts for rule in WEIGHT_RULES):
+        joint = double(sum(verdicts[rule] for rule in WEIGHT_RULES) / verdicts.total())
+        split = (f"{joint} * dim_probability", f"{joint} * (1 - dim_probability)")
+        shares.update(zip(WEIGHT_RULES, split))
+    guesses = (shares or {"none": "0D"}).items()
+    return f"array_max({array(record(confidence=s, label=constant(label)) for label, s in guesses)})"
+
 
-    Without any labelled history the audit's own rule stands.
+def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
+    """The likeliest verdict on each line invoiced from ``cutoff`` on, and its probability.
+
+    The model learns how analysts have ruled on each kind of audit finding, and leaves the choice between
+    the two weight rules to the regression behind ``attribute_overcharges``.
     """
-    overcharges = derive(audited.where("overbilled"), rule=WEIGHT_RULE, tokens=_WEIGHT_TOKENS)
-    past, recent = _split(overcharges, cutoff)
-    probability = "coalesce(chances[0], double(flag_dim_misapplication))"
-    return project(
-        predict(past, "error_label", WEIGHT_RULES, recent),
-        *("invoice_line_id", "rule", "error_label"),
-        dim_probability=probability,
-        predicted_rule=pick(WEIGHT_RULES, f"IF({probability} >= 0.5, 0, 1)"),
+    labelled = audited.where(f"{_is_past(cutoff)} AND error_label IS NOT NULL")
+    pairs = summarize(labelled, ["exception_type", "error_label"], lines="count(*)")
+    history, overcharges = concurrently(
+        audited.sparkSession,
+        pairs.orderBy(F.desc("lines"), *pairs.columns).limit(MAX_VERDICT_PAIRS).collect,
+        lambda: _with_dim_probability(audited, cutoff),
+    )
+
+    def rulings(findings: tuple[str, ...]) -> Counter[str]:
+        return sum((Counter({label: n}) for kind, label, n in history if kind in findings), Counter())
+
+    overall = rulings(("none", *RULES))
+
+    def guess(findings: tuple[str, ...]) -> str:
+        # The audit's own finding counts as one more ruling, if analysts ever used that label.
+        own = Counter(finding for finding in findings if finding in overall)
+        return _likeliest(rulings(findings) + own or overall, on_weight=findings == WEIGHT_RULES)
+
+    about_weight = is_among("exception_type", WEIGHT_RULES)
+    others = [(f"exception_type = '{r}'", guess((r,))) for r in RULES if r not in WEIGHT_RULES]
+    shown = ("invoice_line_id", "error_label")
+    rest = audited.where(f"NOT {_is_past(cutoff)} AND NOT {about_weight}")
+    guessed = stacked(
+        project(overcharges.where(about_weight), *shown, guess=guess(WEIGHT_RULES)),
+        project(rest, *shown, guess=first_match(others, guess(("none",)))),
     )
+    return project(guessed, *shown, predicted_label="guess.label", confidence="guess.confidence")

@@ -15,8 +15,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate, combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from docktally.config import ShopPolicy
 from docktally.functions import money
@@ -169,18 +168,15 @@ def _with_favourites(rows: DataFrame, prices: Sequence[int]) -> DataFrame:
     return derive(netted, favourites=f"array_compact({tied})")
 
 
-def _assigned_pool(rows: DataFrame, quotas: Mapping[tuple[Pools, int], int]) -> Column:
+def _assigned_pool(rows: DataFrame, quotas: Mapping[tuple[Pools, int], int]) -> str:
     """A shipment's favourite pool. Those with several fill the quotas in the order of their labels."""
     runs = [(pool, size) for (choice, pool), size in quotas.items() if len(choice) > 1]
-    only = F.expr("IF(size(favourites) = 1, favourites[0], NULL)")
-    if not runs:
-        return only
     ends = list(accumulate(size for _, size in runs))
     key = "struct(favourites, tracking_id)"
-    undecided = stage(project(rows.where("size(favourites) > 1"), sort_key=key), "undecided")
-    last_of_run = ranking.keys_at(ranking.in_slices(undecided, ends[-1]), ends)
-    within = (F.when(F.expr(key) <= last_of_run[end], pool) for (pool, _), end in zip(runs, ends))
-    return F.coalesce(only, *within)
+    undecided = project(rows.where("size(favourites) > 1"), sort_key=key)
+    last_of_run = ranking.keys_at(undecided, ends, max(ends, default=0))
+    within = ((f"{key} <= {last_of_run[end]}", str(pool)) for (pool, _), end in zip(runs, ends))
+    return first_match([("size(favourites) = 1", "favourites[0]"), *within], "NULL")
 
 
 def allocate(
@@ -208,7 +204,7 @@ def allocate(
     quotas = share_out({tuple(choice): size for choice, size in sorted(wishes.collect())}, room, prices)
 
     rows = _with_favourites(choices, prices)
-    assigned = derive(rows.withColumn("pool", _assigned_pool(rows, quotas)), service_no="services[pool]")
+    assigned = derive(derive(rows, pool=_assigned_pool(rows, quotas)), service_no="services[pool]")
     terms = card.tariff()
     return project(
         assigned,

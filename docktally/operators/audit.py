@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docktally.config import AuditRules, FeeSchedule
 from docktally.functions import money, tariff
@@ -23,6 +22,7 @@ from docktally.functions.expressions import (
     first_match,
     pick,
     project,
+    summarize,
 )
 from docktally.operators import divisors
 from docktally.operators.rating import service_number
@@ -44,7 +44,7 @@ AUDIT_COLUMNS = (
     *("exception_type", "recovery_usd", "gsr_eligible", "gsr_refund_usd"),
 )
 # What the second pass needs of a screened line.
-EVIDENCE_COLUMNS = (*divisors.GROUP, "overbilled", "hit_divisors", *FLAGS)
+EVIDENCE_COLUMNS = (*divisors.GROUP, "overbilled", *divisors.HIT_RANGE, *FLAGS)
 
 IS_EXCEPTION = "exception_type <> 'none'"
 CLAIMED_WHOLE = "(flag_duplicate_billing OR flag_manifested_not_shipped)"
@@ -54,6 +54,11 @@ _EXCEPTION_TYPE = first_match(zip(FLAGS, map(constant, RULES)), "'none'")
 _PER_MILLION = 1_000_000
 
 
+def line_count(audited: DataFrame) -> str:
+    """Aggregate: the number of invoice lines, also where ``condensed_audit`` has merged some."""
+    return "coalesce(sum(line_count), 0)" if "line_count" in audited.columns else "count(*)"
+
+
 class Audit(NamedTuple):
     """The audited lines, and the wrong divisors that were learned from them."""
 
@@ -136,24 +141,18 @@ def settle(flagged: DataFrame) -> DataFrame:
 def screen(reconciled: DataFrame, card: RateCard, rules: AuditRules = AuditRules()) -> DataFrame:
     """Judge and price each reconciled line, counting every overbilled weight as a scale error."""
     flagged = derive(_compare(reconciled, card, rules), **_flags(card.fees, rules))
-    priced = derive(
-        flagged,
-        partial_claim=_partial_claim(card.fees),
-        hit_divisors=f"IF(overbilled, {divisors.hit_divisors(rules)}, NULL)",
-    )
-    return settle(priced)
+    return settle(derive(flagged, partial_claim=_partial_claim(card.fees), **divisors.hit_range(rules)))
 
 
 def attribute_weights(screened: DataFrame, learned: DataFrame) -> DataFrame:
     """Book the overbilled lines that a learned plateau explains as divisor errors."""
-    plateaus = F.broadcast(learned.select("service", "plateau"))  # at most one row per service
-    explained = "coalesce(arrays_overlap(hit_divisors, plateau), false)"
+    explained = divisors.explained_by(learned)
     attributed = derive(
-        screened.join(plateaus, "service", "left"),
+        screened,
         flag_dim_misapplication=explained,
         flag_weight_discrepancy=f"overbilled AND NOT {explained}",
     )
-    return derive(attributed, exception_type=_EXCEPTION_TYPE).drop("plateau")
+    return derive(attributed, exception_type=_EXCEPTION_TYPE)
 
 
 def audit(
@@ -169,7 +168,25 @@ def audit(
     needed = dict.fromkeys((*columns, *EVIDENCE_COLUMNS))
     staged = stage(screened.where(f"overbilled OR ({where})").selectExpr(*needed), "screened")
     learned = divisors.learn(staged, rules)
-    return Audit(attribute_weights(staged, learned).selectExpr(*columns), learned.drop("plateau"))
+    lines = attribute_weights(staged, learned).selectExpr(*dict.fromkeys(columns))
+    return Audit(lines, learned.drop("plateau"))
+
+
+def condensed_audit(
+    screened: DataFrame, rules: AuditRules, columns: Sequence[str], where: str
+) -> Audit:
+    """Like ``audit``, but the lines without a claim that ``where`` leaves out are kept as totals.
+
+    They merge into one row per client, carrier and ``matched``, with their ``line_count`` and summed
+    ``billed_total``, so one small table serves both line-level reports and scorecards.
+    """
+    account = ("client", "carrier", "matched", "recovery_usd", "gsr_refund_usd")
+    sums = {"line_count": "count(*)", "billed_total": money.total("billed_total")}
+    own = dict.fromkeys(("invoice_line_id", *columns, *EVIDENCE_COLUMNS))
+    details = ", ".join(column for column in own if column not in (*account, *sums))
+    kept = f"IF({IS_EXCEPTION} OR gsr_eligible OR ({where}), struct({details}), NULL)"
+    merged = summarize(derive(screened, line=kept), [*account, "line"], **sums)
+    return audit(merged.selectExpr(*account, *sums, "line.*"), rules, [*account, *sums, *columns])
 
 
 def unearned_fees(screened: DataFrame) -> DataFrame:

@@ -15,26 +15,56 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from docktally.config import AuditRules
-from docktally.functions.expressions import derive, double, project, summarize
+from docktally.functions.expressions import (
+    constant,
+    derive,
+    double,
+    first_match,
+    project,
+    summarize,
+)
 from docktally.plans.joins import stacked
-from docktally.plans.staging import stage
+from docktally.plans.staging import pin
 
 GROUP = ("carrier", "service", "contract_divisor")
+HIT_RANGE = ("first_hit", "last_hit")
 
+_ON_PLATEAU = "exists(plateau, d -> d >= p.first_hit AND d <= p.last_hit)"
 
-def hit_divisors(rules: AuditRules) -> str:
-    """The candidate divisors under which a line's DIM weight would govern and equal the bill's."""
-    candidates = f"sequence({rules.min_divisor}, {rules.max_divisor})"
-    explains = (
-        "d < contract_divisor AND ceil(box_cube_in3 / d) = billed_weight_lb"
-        " AND billed_weight_lb > ceil(manifest_weight_lb)"
+
+def hit_range(rules: AuditRules) -> dict[str, str]:
+    """The least and greatest candidate divisor that explain an overbilled weight, or nulls.
+
+    A divisor explains it if the DIM weight, rounded up, equals the billed weight and beats the scale.
+    """
+    first = f"greatest(ceil(box_cube_in3 / greatest(billed_weight_lb, 2)), {rules.min_divisor})"
+    last = (
+        "least(ceil(box_cube_in3 / greatest(billed_weight_lb - 1, 1)), contract_divisor,"
+        f" {rules.max_divisor + 1}) - 1"
+    )
+    explained = (
+        "overbilled AND billed_weight_lb = rint(billed_weight_lb)"
+        f" AND billed_weight_lb - 1 >= manifest_weight_lb AND {first} <= {last}"
     )
-    return f"filter({candidates}, d -> {explains})"
+    return {name: f"int(IF({explained}, {end}, NULL))" for name, end in zip(HIT_RANGE, (first, last))}
+
+
+def explained_by(learned: DataFrame) -> str:
+    """Whether a divisor on the learned plateau of a line's service explains its weight."""
+
+    def hits(plateau: Sequence[int]) -> str:
+        starts = [d for d in plateau if d - 1 not in plateau]
+        ends = [d for d in plateau if d + 1 not in plateau]
+        return " OR ".join(f"last_hit >= {a} AND first_hit <= {z}" for a, z in zip(starts, ends))
+
+    plateaus = learned.select("service", "plateau").collect()  # at most one row per service
+    cases = ((f"service = {constant(service)}", hits(plateau)) for service, plateau in plateaus)
+    return f"coalesce({first_match(cases, 'false')}, false)"
 
 
 def count_patterns(screened: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of overbilled lines per billed service, ``by`` columns and hit pattern."""
-    return summarize(screened.where("overbilled"), [*GROUP, *by, "hit_divisors"], lines="count(*)")
+    """The number of overbilled lines per billed service, ``by`` columns and range of hits."""
+    return summarize(screened.where("overbilled"), [*GROUP, *by, *HIT_RANGE], lines="count(*)")
 
 
 def gather_patterns(counts: DataFrame, rules: AuditRules, by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +75,7 @@ def gather_patterns(counts: DataFrame, rules: AuditRules, by: Sequence[str] = ()
         testable,
         [*GROUP, *by],
         candidates=f"sequence({rules.min_divisor}, {last})",
-        patterns="collect_list(struct(hit_divisors, lines))",
+        patterns="collect_list(struct(first_hit, last_hit, lines))",
     )
 
 
@@ -54,7 +84,7 @@ def _lines_where(condition: str) -> str:
 
 
 def _count_hits(groups: DataFrame) -> DataFrame:
-    hits = f"transform(candidates, d -> {_lines_where('array_contains(p.hit_divisors, d)')})"
+    hits = f"transform(candidates, d -> {_lines_where('d >= p.first_hit AND d <= p.last_hit')})"
     return derive(groups, overbilled_lines=_lines_where("true"), hits=hits)
 
 
@@ -88,7 +118,7 @@ def judge(groups: DataFrame, rules: AuditRules) -> DataFrame:
         ),
         plateau_min="array_min(plateau)",
         plateau_max="array_max(plateau)",
-        lines=_lines_where("arrays_overlap(p.hit_divisors, plateau)"),
+        lines=_lines_where(_ON_PLATEAU),
     ).drop("hits", "quiet")
 
 
@@ -104,7 +134,7 @@ def sweep(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
 
 def learn(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
     """One row per service with a systemic wrong divisor, with the ``plateau`` that stands for it."""
-    verdicts = judge(gather_patterns(count_patterns(screened), rules), rules)
+    verdicts = pin(judge(gather_patterns(count_patterns(screened), rules), rules))
     return verdicts.where("systemic").selectExpr(
         *("carrier", "service", "peak_divisor AS divisor_applied", "plateau_min", "plateau_max"),
         *("contract_divisor", "lines", "coincidence_baseline", "plateau"),
@@ -120,11 +150,11 @@ def peel(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
     groups = gather_patterns(count_patterns(screened), rules)
     findings = []
     for number in count(1):
-        systemic = stage(judge(groups, rules), "divisors").where("systemic")
+        systemic = pin(judge(groups, rules)).where("systemic")
         findings.append(derive(systemic, round_no=str(number)))
         if systemic.isEmpty():
             break
-        unexplained = "filter(patterns, p -> NOT arrays_overlap(p.hit_divisors, plateau))"
+        unexplained = f"filter(patterns, p -> {_ON_PLATEAU} IS NOT TRUE)"
         groups = project(systemic, *GROUP, "candidates", patterns=unexplained)
     return stacked(*findings).selectExpr(
         *("carrier", "service", "round_no", "overbilled_lines", "peak_divisor AS divisor_applied"),

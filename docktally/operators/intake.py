@@ -20,6 +20,7 @@ from docktally.functions.expressions import (
 )
 from docktally.functions.parcel import SIDES
 from docktally.plans.joins import skew_join
+from docktally.plans.staging import stage
 from docktally.sources.card import RateCard
 from docktally.sources.schemas import INVOICES, MANIFEST
 
@@ -83,7 +84,11 @@ def rejected_shipments(manifest: DataFrame, accepted: DataFrame, card: RateCard)
 
     A row with nothing wrong of its own shares its label with a different row: a conflicting_key.
     """
-    others = skew_join(manifest, accepted.select("tracking_id"), "tracking_id", "anti")
+    labels = manifest.select("tracking_id").distinct().join(accepted, "tracking_id", "anti")
+    # Staging tells Spark the size of this short list, so that it can spare the manifest a shuffle.
+    refused = derive(stage(labels, "refused-labels"), refused="true")
+    marked = skew_join(manifest, refused, "tracking_id", "left")
+    others = marked.where("refused OR tracking_id IS NULL")
     distinct = summarize(others, list(MANIFEST.columns), copies="count(*)")
     checked = derive(distinct, status=manifest_status(card))
     return derive(checked, status=f"IF({ACCEPTED}, 'conflicting_key', status)")
@@ -106,11 +111,15 @@ def valid_lines(invoices: DataFrame, card: RateCard) -> DataFrame:
     return invoices.where(f"{invoice_status(card)} = 'accepted'")
 
 
-def accepted_lines(invoices: DataFrame, card: RateCard) -> DataFrame:
-    """Each line that can be audited, once; ``copies`` counts how often it was sent."""
+def accepted_lines(
+    invoices: DataFrame, card: RateCard, columns: Iterable[str] = tuple(INVOICES.columns)
+) -> DataFrame:
+    """The ``columns`` of each line that can be audited, once; ``copies`` counts how often it came."""
+    rest = ", ".join(name for name in columns if name != "invoice_line_id")
+    lines = project(valid_lines(invoices, card), "invoice_line_id", line=f"struct({rest})")
     # Rows that share a line id are identical, so any of them will do.
-    rest = {name: f"first({name})" for name in INVOICES.columns if name != "invoice_line_id"}
-    return summarize(valid_lines(invoices, card), ["invoice_line_id"], **rest, copies="count(*)")
+    merged = summarize(lines, ["invoice_line_id"], line="first(line)", copies="count(*)")
+    return merged.selectExpr("invoice_line_id", "line.*", "copies")
 
 
 def rejected_lines(invoices: DataFrame, card: RateCard) -> DataFrame:

@@ -87,12 +87,14 @@ _COMPARISON = {
 }
 
 
-def reconcile(invoices: DataFrame, shipments: DataFrame, card: RateCard) -> DataFrame:
+def reconcile(
+    invoices: DataFrame, shipments: DataFrame, card: RateCard, hot: HotKeys | None = None
+) -> DataFrame:
     """One row per accepted invoice line, with its shipment's facts, ``matched`` and ``variance_usd``.
 
     ``invoices`` are raw. Carrier and service stay as billed; an unmatched line's facts are null.
     """
-    hot = hot_labels(invoices)
+    hot = hot or hot_labels(invoices)
     facts = shipment_facts(shipments).withColumnRenamed("tracking_id", "label")
 
     def attach(lines: DataFrame, known: DataFrame) -> DataFrame:

@@ -101,8 +101,10 @@ def to_plan(
 
 def all_quotes(shipments: DataFrame, card: RateCard) -> DataFrame:
     """One row per shipment and service. The cost is null where the service cannot carry the parcel."""
+    # The outer form keeps Spark from computing all offers once more just to test for an empty array.
     quotes = with_offers(shipments, card, slack_days=None).selectExpr(
-        "tracking_id", "zone", "service_no AS current_no", "posexplode(offers) AS (service_no, cost)"
+        *("tracking_id", "zone", "service_no AS current_no"),
+        "posexplode_outer(offers) AS (service_no, cost)",
     )
     terms = card.tariff()
     return project(
@@ -194,13 +196,13 @@ def migration_matrix(plan: DataFrame) -> DataFrame:
     )
 
 
-def air_to_ground(plan: DataFrame, card: RateCard) -> DataFrame:
-    """One row: the moves from Air to any other mode, and the premium that was paid on them."""
+def air_to_ground(migrations: DataFrame, card: RateCard) -> DataFrame:
+    """One row: a migration matrix's moves from Air to any other mode, and the premium paid on them."""
     air = [offer.service for offer in card.services if offer.mode == "Air"]
     grounded = f"{is_among('current_service', air)} AND NOT {is_among('optimal_service', air)}"
     return summarize(
-        plan.where(grounded),
-        air_to_ground_pkgs="count(*)",
+        migrations.where(grounded),
+        air_to_ground_pkgs="coalesce(sum(shipments), 0)",
         air_to_ground_savings=money.total("savings"),
     )
 

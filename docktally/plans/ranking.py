@@ -1,24 +1,31 @@
 """Exact ranks and running sums over more rows than one task can sort.
 
-The order is cut into consecutive slices of about equal size. A row's rank is the number of rows in
-earlier slices plus its rank in its own, so no window sees more than one slice, or one row per slice.
-Rows carry their place in the order as a ``sort_key`` struct. It must be unique, which also lets a
-run of equal amounts be cut like any other.
+Rows carry their place in the order as a ``sort_key`` struct. It must be unique, which lets a long run
+of equal amounts be cut like any other stretch. The rows are read more than once: stage them first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from docktally.functions.expressions import derive, project, summarize
+from docktally.functions.expressions import constant, derive, double, project, record, summarize
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
-SAMPLED_ROWS_PER_SLICE = 16
+SAMPLED_KEYS_PER_SLICE = 16
+
+# About how many keys a pass of ``keys_at`` gathers per position.
+SAMPLED_KEYS_PER_SEARCH = 10_000
+
+
+def _key_constant(json: str, rows: DataFrame, form: str = "{}") -> str:
+    key_type = rows.schema["sort_key"].dataType.simpleString()
+    return f"from_json({constant(json)}, '{form.format(key_type)}')"
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -28,31 +35,28 @@ def slice_count(spark: SparkSession) -> int:
 
 
 def in_slices(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Add ``slice``, a number that never falls as ``sort_key`` rises.
+    """Cut the order into stretches of about equal size, and add each row's ``slice`` number.
 
     The boundaries come from a sample of bounded size and are fixed in the plan, so a retried task
-    cuts its rows the same way. ``rows`` is read here and again later: stage it first.
+    cuts its rows the same way.
     """
-    wanted = SAMPLED_ROWS_PER_SLICE * slice_count(rows.sparkSession)
+    wanted = SAMPLED_KEYS_PER_SLICE * slice_count(rows.sparkSession)
     available = rows.count() if row_count is None else row_count
     sample = rows.select("sort_key").sample(wanted / max(available, wanted), seed=0)
-    spaced = f"filter(sort_array(collect_list(sort_key)), (k, i) -> i % {SAMPLED_ROWS_PER_SLICE} = 0)"
-    found = summarize(sample, cuts=f"size({spaced})", json=f"to_json({spaced})").first()
-
-    boundaries = F.from_json(F.lit(found.json), ArrayType(rows.schema["sort_key"].dataType))
-    halvings = [1 << bit for bit in range(found.cuts.bit_length(), -1, -1)]
+    spaced = f"filter(sort_array(collect_list(sort_key)), (k, i) -> i % {SAMPLED_KEYS_PER_SLICE} = 0)"
+    cuts, json = summarize(sample, cuts=f"size({spaced})", json=f"to_json({spaced})").first()
 
-    def advance(passed: Column, step: Column) -> Column:
-        ahead = passed + step
-        return F.when(F.try_element_at(boundaries, ahead) <= F.col("sort_key"), ahead).otherwise(passed)
-
-    return rows.withColumn("slice", F.aggregate(F.lit(halvings), F.lit(0), advance))
+    halvings = constant([1 << bit for bit in range(cuts.bit_length(), -1, -1)])
+    next_boundary = f"try_element_at({_key_constant(json, rows, 'array<{}>')}, passed + step)"
+    search = f"aggregate({halvings}, 0, (passed, step) -> passed + IF({next_boundary} <= k, step, 0))"
+    return derive(rows, slice=f"coalesce(transform(array(sort_key), k -> {search})[0], 0)")
 
 
 def running_sums(sliced: DataFrame, within: Sequence[str] = (), **amounts: str) -> DataFrame:
     """Add the running sum of each amount in ``sort_key`` order, restarting per ``within`` group.
 
-    The running sum of ``1`` is the row's position.
+    It is the sum over earlier slices plus the running sum in the row's own, so no window sees more
+    than one slice, or one row per slice. The running sum of ``1`` is the row's position.
     """
     rows = derive(sliced, _run=f"struct({', '.join(within) or 'true'})")
     per_slice = summarize(rows, ["_run", "slice"], **{n: f"sum({a})" for n, a in amounts.items()})
@@ -67,23 +71,62 @@ def running_sums(sliced: DataFrame, within: Sequence[str] = (), **amounts: str)
     return derive(rows.join(offsets, ["_run", "slice"]), **sums).drop("_run", *starts)
 
 
-def keys_at(sliced: DataFrame, positions: Collection[int]) -> dict[int, Column]:
+class _Bracket(NamedTuple):
+    """A stretch of the order, ends included, and about how many rows it holds."""
+
+    size: float
+    low: str | None = None
+    high: str | None = None
+
+
+def _probe(bracket: _Bracket, position: int, seed: int) -> str:
+    """Aggregate: whether a bracket holds the position, and the sampled keys on either side of it."""
+    below = f"sort_key < {bracket.low}" if bracket.low else "false"
+    inside = f"NOT ({below}) AND " + (f"sort_key <= {bracket.high}" if bracket.high else "true")
+    rate = min(SAMPLED_KEYS_PER_SEARCH / max(bracket.size, 1), 1)
+    drawn = f"xxhash64(sort_key, {seed}) <= {double((2 * rate - 1) * 2**63)}"
+    return record(
+        rank=f"{position} - count_if({below})",
+        held=f"count_if({inside})",
+        keys=f"sort_array(collect_list(sort_key) FILTER (WHERE {inside} AND {drawn}))",
+    )
+
+
+def _narrowed(probe: str) -> str:
+    rank, held, keys = (f"{probe}.{field}" for field in ("rank", "held", "keys"))
+    sampled = f"size({keys})"
+    # Four standard deviations of a sample rank, or none if the sample is the whole bracket.
+    reach = f"IF({sampled} = {held}, 0, int(2 * sqrt({sampled})) + 1)"
+    centre = f"try_cast(rint(try_divide({rank} * double({sampled}), {held})) AS int) - 1"
+    return record(
+        holds=f"{rank} BETWEEN 1 AND {held}",
+        size=f"try_divide((2 * {reach} + 1) * double({held}), {sampled})",
+        low=f"to_json(get({keys}, {centre} - {reach}))",
+        high=f"to_json(get({keys}, {centre} + {reach}))",
+    )
+
+
+def keys_at(rows: DataFrame, positions: Collection[int], max_rows: int) -> dict[int, str]:
     """The ``sort_key`` at each position from 1, as a constant. Positions without a row are left out.
 
-    Only the slices that hold a wanted position are shuffled and sorted.
+    This is Floyd and Rivest's selection (1975), and shuffles nothing. Each pass counts the rows before
+    a bracket exactly and samples those in it, which narrows it about 25-fold, until it is seen whole.
+    A bracket that turns out to have missed its position is given up for the one before it.
     """
-    wanted = "array(" + ", ".join(f"{position}L" for position in positions) + ")"
-    sizes = summarize(sliced, ["slice"], held="count(*)")
-    offsets = derive(sizes, before="sum(held) OVER (ORDER BY slice) - held")
-    holding = offsets.where(f"exists({wanted}, p -> p > before AND p <= before + held)")
-    ranked = project(
-        sliced.join(F.broadcast(holding), "slice"),  # at most one row per position
-        "sort_key",
-        position="before + row_number() OVER (PARTITION BY slice ORDER BY sort_key)",
-    )
-    found = ranked.where(f"array_contains({wanted}, position)")
-    key_type = sliced.schema["sort_key"].dataType
-    return {
-        position: F.from_json(F.lit(key), key_type)
-        for position, key in found.selectExpr("position", "to_json(sort_key)").collect()
-    }
+    searches = {position: [_Bracket(max_rows)] for position in positions if position > 0}
+    found = {}
+    for seed in count():
+        if not searches:
+            return found
+        probes = {f"at_{p}": _probe(brackets[-1], p, seed) for p, brackets in searches.items()}
+        outcomes = summarize(rows, **probes).selectExpr(*map(_narrowed, probes)).first()
+        for (position, brackets), outcome in zip(searches.items(), outcomes):
+            low, high = (end and _key_constant(end, rows) for end in (outcome.low, outcome.high))
+            if not outcome.holds:
+                brackets.pop()
+            elif low and low == high:
+                found[position] = low
+            else:
+                last = brackets[-1]
+                brackets.append(_Bracket(outcome.size or 0, low or last.low, high or last.high))
+        searches = {p: brackets for p, brackets in searches.items() if brackets and p not in found}

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally.sources.files import Folder
 
+MAX_PINNED_ROWS = 1000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -38,3 +40,11 @@ def stage(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) ->
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def pin(summary: DataFrame) -> DataFrame:
+    """Compute a summary once and hold it in the plan, or stage it if it has too many rows for that."""
+    rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
+    if rows.num_rows > MAX_PINNED_ROWS:
+        return stage(summary, "summary")
+    return summary.sparkSession.createDataFrame(rows)

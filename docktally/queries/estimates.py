@@ -22,7 +22,8 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_billed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct parcels that each carrier billed per month and year to date."""
     books = Books(spark, data_dir)
-    return estimates.billed_labels(intake.accepted_lines(books.invoices, books.card))
+    columns = ("carrier", "invoice_date", "tracking_id")
+    return estimates.billed_labels(intake.accepted_lines(books.invoices, books.card, columns))
 
 
 def sampled_savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

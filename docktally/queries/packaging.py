@@ -38,18 +38,20 @@ def right_size_boxes(spark: SparkSession, data_dir: str, output_dir: str | None
     outputs = Outputs(spark, output_dir)
     detail = _right_sized(spark, data_dir).selectExpr(*packaging.RIGHT_SIZED_COLUMNS, "dim_penalty_usd")
     stored = outputs.table("right_sized").replace(detail)
-    outputs.report("packaging_summary").replace(packaging.packaging_summary(stored))
+    summary = packaging.packaging_summary(packaging.packaging_totals(stored))
+    outputs.report("packaging_summary").replace(summary)
     return stored.drop("dim_penalty_usd")
 
 
 def packaging_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """DIM exposure and right-sizing savings over the whole manifest."""
-    return packaging.packaging_summary(_right_sized(spark, data_dir))
+    return packaging.packaging_summary(packaging.packaging_totals(_right_sized(spark, data_dir)))
 
 
 def packaging_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clients ship the most empty space, and what smaller boxes would save each."""
-    return packaging.packaging_by_client(_right_sized(spark, data_dir))
+    totals = packaging.packaging_totals(_right_sized(spark, data_dir), ["client"])
+    return packaging.packaging_by_client(totals)
 
 
 def utilization_histogram(spark: SparkSession, data_dir: str, bins: int = 28) -> DataFrame:

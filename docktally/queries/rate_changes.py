@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally.books import Books
 from docktally.config import NEXT_YEAR, RateChange
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.rate_outlook import publish_rate_change
 from docktally.operators import rate_change
-from docktally.plans.concurrency import concurrently
-from docktally.plans.staging import stage
 from docktally.sources import schemas
 from docktally.sources.card import read_scenarios
 from docktally.sources.readers import read_table
@@ -30,23 +29,15 @@ def rate_change_detail(spark: SparkSession, data_dir: str, change: RateChange =
 def rate_change_summary(spark: SparkSession, data_dir: str, change: RateChange = NEXT_YEAR) -> DataFrame:
     """Next year's effective increase on the real shipment mix, against the announced rate."""
     books = Books(spark, data_dir)
-    return rate_change.change_summary(books.shipments, books.card, change)
+    spend = rate_change.repriced_spend(books.shipments, books.card, change, by_lever=False)
+    return rate_change.change_summary(spend, change)
 
 
 def rate_change_levers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, change: RateChange = NEXT_YEAR
 ) -> DataFrame:
     """Publish next year's increase split by its four causes, with its summary and shipment detail."""
-    books, outputs = Books(spark, data_dir), Outputs(spark, output_dir)
-    shipments = stage(books.shipments.selectExpr(*rate_change.REPRICED_COLUMNS), "shipments")
-    inputs = (shipments, books.card, change)
-    levers, *_ = concurrently(
-        spark,
-        lambda: outputs.report("rate_change_levers").replace(rate_change.lever_impacts(*inputs)),
-        lambda: outputs.report("rate_change_summary").replace(rate_change.change_summary(*inputs)),
-        lambda: outputs.table("rate_change_detail").replace(rate_change.change_detail(*inputs)),
-    )
-    return levers
+    return publish_rate_change(Books(spark, data_dir), Outputs(spark, output_dir), change).levers
 
 
 def rate_change_mitigation(

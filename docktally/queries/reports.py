@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally.analyses import overview, run_analysis
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
-from docktally.jobs.review import run_review
+from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import run_analyses
 from docktally.operators import disputes, headlines, packaging, scorecards, shopping
 from docktally.operators.audit import IS_EXCEPTION
@@ -17,7 +17,7 @@ from docktally.plans.concurrency import concurrently
 
 def spend_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole review: store the rated tables and nine reports, and give 24 headline figures."""
-    return run_review(Books(spark, data_dir), Outputs(spark, output_dir))
+    return SpendReview(Books(spark, data_dir), Outputs(spark, output_dir)).run()
 
 
 def analysis_pack(
@@ -91,7 +91,7 @@ def opportunity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: headlines.plan_totals(plan_services(books.shipments, books.card)),
         lambda: headlines.billing_totals(books.screened),
-        lambda: packaging.packaging_summary(
+        lambda: packaging.packaging_totals(
             packaging.right_size(books.shipments, books.card, books.boxes)
         ),
     )

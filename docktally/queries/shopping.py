@@ -86,7 +86,8 @@ def migration_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def air_to_ground(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air shipments that a cheaper mode would deliver as soon, and the premium paid on them."""
     books = Books(spark, data_dir)
-    return shopping.air_to_ground(plan_services(books.shipments, books.card), books.card)
+    moves = shopping.migration_matrix(plan_services(books.shipments, books.card))
+    return shopping.air_to_ground(moves, books.card)
 
 
 def capped_vs_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:

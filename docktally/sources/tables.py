@@ -21,7 +21,7 @@ from docktally.plans.joins import join_groups
 from docktally.sources.files import Folder
 
 _MARKER = "_COMPLETE"
-_SCHEMA = "_schema.json"
+_LAYOUT = "_layout.json"
 _VERSION_NAME = re.compile(r"(\d+)-(full|added)(?:-([\w-]+))?")
 
 # A keyed table is rewritten as one version once a read would have to merge more than this many.
@@ -59,8 +59,16 @@ class _Version(NamedTuple):
     name: str
 
 
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
+    return derive(rows, _age=age).where("_age = 1").drop("_age")
+
+
 class Table:
-    """A stored result. With a ``key``, a row that is added replaces the earlier row of that key."""
+    """A stored result. With a ``key``, a row that is added replaces the earlier row of that key.
+
+    The key and the schema are stored with the rows, so a reader only needs the path and the format.
+    """
 
     def __init__(
         self,
@@ -73,7 +81,7 @@ class Table:
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self.key = tuple(key)
+        self._key = tuple(key)
         self._partition_by = tuple(partition_by)
         self._format = file_format
 
@@ -99,7 +107,7 @@ class Table:
         if tag is not None and tag in self.tags():
             return
         self._write(rows, "added" if tag is None else f"added-{tag}")
-        if self.key and len(self._current()) > MAX_MERGED_VERSIONS:
+        if self._key and len(self._current()) > MAX_MERGED_VERSIONS:
             self.replace(self.read())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -111,20 +119,16 @@ class Table:
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"no complete table at {self._folder.path}")
-        declared = self._folder.read_text(f"{versions[-1].name}/{_SCHEMA}")
-        schema = StructType.fromJson(json.loads(declared))
-        must_merge = bool(self.key) and len(versions) > 1
+        layout = json.loads(self._folder.read_text(f"{versions[-1].name}/{_LAYOUT}"))
+        key, schema = layout["key"], StructType.fromJson(layout["schema"])
+        must_merge = bool(key) and len(versions) > 1
         if must_merge and narrow is None:
-            changes = self._newest(self._load(versions[1:], schema))
-            untouched = join_groups(self._load(versions[:1], schema), changes, self.key, "anti")
+            changes = _newest(self._load(versions[1:], schema), key)
+            untouched = join_groups(self._load(versions[:1], schema), changes, key, "anti")
             return untouched.unionByName(changes).drop("_version")
         rows = self._load(versions, schema)
         rows = narrow(rows) if narrow else rows
-        return (self._newest(rows) if must_merge else rows).drop("_version")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC)"
-        return derive(rows, _age=age).where("_age = 1").drop("_age")
+        return (_newest(rows, key) if must_merge else rows).drop("_version")
 
     def _versions(self, complete_only: bool = True) -> list[_Version]:
         names = self._folder.subfolders(holding=_MARKER if complete_only else None)
@@ -142,11 +146,12 @@ class Table:
         parts = _VERSION_NAME.fullmatch(name)
         if parts is None:
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {kind}")
-        if self.key:
+        if self._key:
             rows = derive(rows, _version=str(number))
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.partitionBy(*self._partition_by).save(f"{self._folder.path}/{name}")
-        self._folder.write_text(f"{name}/{_SCHEMA}", rows.schema.json())
+        layout = {"key": self._key, "schema": rows.schema.jsonValue()}
+        self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self._folder.write_text(f"{name}/{_MARKER}", "")
         return _Version(number, parts[2] == "full", parts[3], name), rows.schema
 

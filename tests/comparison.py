@@ -46,3 +46,8 @@ def assert_same_rows(found: DataFrame | pa.Table, wanted: DataFrame | pa.Table)
             )
         else:
             assert left.equals(right), f"values differ in {field.name}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start to run, one operator per line."""
+    return rows._jdf.queryExecution().executedPlan().toString()
