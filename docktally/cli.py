@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally import queries
 from docktally.books import Books
-from docktally.jobs.outputs import Outputs
 from docktally.jobs.sql_pack import create_views
 from docktally.session import get_session
 from docktally.sources.readers import InputError
+from docktally.sources.tables import Table
 from docktally.streaming.runner import Pace
 
 
@@ -29,7 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the queries")
     run = commands.add_parser("run", parents=[common], help="run a query or job")
     run.add_argument("query", choices=queries.by_name(), metavar="QUERY")
-    run.add_argument("--output", help="folder that keeps the results")
+    run.add_argument("--output", help="folder for the tables and reports that a job keeps")
+    run.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table there")
     run.add_argument("--prefix", default="", help="analysis_pack: only analyses that start with this")
     run.add_argument("--interval", help='streams: keep running, with a batch every "1 minute", say')
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
@@ -46,10 +47,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "pace": Pace(options.interval, options.files_per_batch),
     }
     taken = inspect.signature(query).parameters
-    result = query(spark, options.input, **{k: v for k, v in offered.items() if k in taken})
     if options.output and "output_dir" not in taken:
-        return Outputs(spark, options.output).table(options.query).replace(result)
-    return result
+        raise SystemExit(f"docktally: {options.query} keeps no tables; use --save to store its rows")
+    result = query(spark, options.input, **{k: v for k, v in offered.items() if k in taken})
+    return Table(spark, options.save).replace(result) if options.save else result
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

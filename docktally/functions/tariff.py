@@ -13,11 +13,18 @@ from docktally.config import MIN_ZONE, FeeSchedule, SizeLimits
 from docktally.functions.expressions import constant, double, first_match, pick
 from docktally.functions.parcel import governing_weight
 
-# No published price falls below this share of the tariff's fixed term.
+# The tariff's fixed, per-zone, per-pound and per-pound-and-zone terms.
+_RATE_TERMS = ("rate_a", "rate_b", "rate_c", "rate_d")
+# No price falls below this share of the fixed term, as only a negative term could make it.
 MINIMUM_CHARGE_SHARE = 0.92
 
+# How many zones lie between the nearest one and the row's.
+DISTANCE = f"double(zone) - {MIN_ZONE}"
+
 FUEL_BEARING_FEES = ("acc_residential", "acc_das", "acc_additional_handling", "acc_large_package")
 FEES = (*FUEL_BEARING_FEES, "acc_address_correction", "acc_peak")
+# The charges that depend on the billable weight.
+BY_WEIGHT = ("base", "acc_peak")
 
 
 def in_peak_season(fees: FeeSchedule) -> str:
@@ -57,11 +64,16 @@ class Tariff:
 
     def __getitem__(self, term: str) -> str:
         values = [service[term] for service in self.services]
-        return constant(values[0]) if len(set(values)) == 1 else pick(values, "service_no")
+        distinct = list(dict.fromkeys(values))
+        if len(distinct) == 1:
+            return constant(values[0])
+        if isinstance(values[0], tuple) and 2 * len(distinct) < len(values):
+            return pick(distinct, pick([distinct.index(value) for value in values], "service_no"))
+        return pick(values, "service_no")
 
     def transit_days(self) -> str:
         """The promise in the row's zone; null where the service does not deliver."""
-        return f"get({self['transit_days']}, zone - {MIN_ZONE})"
+        return f"get({self['transit_days']}, zone)"
 
     def discount_pct(self) -> str:
         """The negotiated discount of the row's tier."""
@@ -74,7 +86,7 @@ class Tariff:
     def coverage(self) -> dict[str, str]:
         """The three tests that a parcel must pass for the service to carry it."""
         return {
-            "zone_ok": f"(zone >= {self['min_zone']} AND zone <= {self['max_zone']})",
+            "zone_ok": f"{self.transit_days()} IS NOT NULL",
             "weight_ok": f"{governing_weight(self['dim_divisor'])} <= {self['max_weight']}",
             "size_ok": f"({self['mode']} <> 'Postal' OR postal_size)",
         }
@@ -90,13 +102,16 @@ class Tariff:
 
     def published_price(self, pounds: str) -> str:
         """The list price of a whole weight in the row's zone."""
-        a, b, c, d = (self[term] for term in ("rate_a", "rate_b", "rate_c", "rate_d"))
-        distance = f"(zone - {MIN_ZONE})"
-        price = f"{a} + {b} * {distance} + {pounds} * ({c} + {d} * {distance})"
-        price = f"greatest({a} * {double(MINIMUM_CHARGE_SHARE)}, {price})"
+        a, b, c, d = (self[term] for term in _RATE_TERMS)
+        price = f"({a} + {b} * distance + {pounds} * ({c} + {d} * distance))"
+        if any(service[term] < 0 for service in self.services for term in _RATE_TERMS):
+            price = f"greatest({a} * {double(MINIMUM_CHARGE_SHARE)}, {price})"
         if any(service["listed_prices"] for service in self.services):
-            price = f"coalesce(get(get({self['listed_prices']}, {distance}), {pounds} - 1), {price})"
-        return f"({price} * {self['price_factor']})"
+            listed = f"get(get({self['listed_prices']}, zone - {MIN_ZONE}), {pounds} - 1)"
+            price = f"coalesce({listed}, {price})"
+        if any(service["price_factor"] != 1 for service in self.services):
+            price = f"({price} * {self['price_factor']})"
+        return price
 
     def charges(self, pounds: str = "billable_lb") -> dict[str, str]:
         """The discounted base, the six fees and the fuel index. Fees are never discounted."""

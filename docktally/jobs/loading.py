@@ -54,24 +54,18 @@ def store_rated_manifest(books: Books, outputs: Outputs) -> DataFrame:
     """Store ``rated_manifest`` in folders by month, and have the books read from it from now on."""
     # Rebalancing gives files of a good size, and splits a month that is too large for one task.
     by_month = books.shipments.hint("rebalance", "month")
-    books.shipments = outputs.table("rated_manifest", partition_by=["month"]).replace(by_month)
+    books.shipments = outputs.table("rated_manifest").replace(by_month, partition_by=["month"])
     return books.shipments
 
 
 def run_audit(books: Books, outputs: Outputs) -> Audit:
-    """Audit all invoices; store the rated manifest, both quarantines and ``learned_divisors``."""
-    books.require("invoices", "manifest", "card")
-    shipments = store_rated_manifest(books, outputs)
-    audit, *_ = concurrently(
+    """Audit all invoices, and store both quarantines and the ``learned_divisors``."""
+    books.require("hot_labels", "manifest", "card")
+    accepted = books.with_staged_intake().accepted
+    (lines, learned), *_ = concurrently(
         books.spark,
         books.audit,
-        lambda: quarantine_manifest(books, outputs, shipments),
+        lambda: quarantine_manifest(books, outputs, accepted),
         lambda: quarantine_invoices(books, outputs),
     )
-    return Audit(
-        *concurrently(
-            books.spark,
-            lambda: outputs.table("audited_lines").replace(audit.lines),
-            lambda: outputs.table("learned_divisors").replace(audit.divisors),
-        )
-    )
+    return Audit(lines, outputs.table("learned_divisors").replace(learned))

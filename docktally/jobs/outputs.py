@@ -20,9 +20,9 @@ class Outputs:
         self.spark = spark
         self.folder = folder or scratch_folder(spark, "outputs")
 
-    def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, key: Sequence[str] = ()) -> Table:
         """The Parquet table of that name."""
-        return Table(self.spark, f"{self.folder}/{name}", key=key, partition_by=partition_by)
+        return Table(self.spark, f"{self.folder}/{name}", key=key)
 
     def report(self, name: str) -> Table:
         """The CSV report of that name. Its files, in the order of their names, keep the row order."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -75,8 +75,12 @@ def _pool_choices(
     )
 
 
-def _best_net_gain(pools: Sequence[int], prices: Sequence[int]) -> str:
-    return f"array_max({array(f'gains[{pool}] - {prices[pool]}' for pool in pools)})"
+def _with_net_gains(rows: DataFrame, prices: Sequence[int]) -> DataFrame:
+    return derive(rows, net=f"zip_with(gains, {constant(prices)}, (gain, price) -> gain - price)")
+
+
+def _best_of(pools: Iterable[int]) -> str:
+    return f"array_max({array(f'net[{pool}]' for pool in pools)})"
 
 
 def _best_shift(
@@ -108,14 +112,11 @@ def _clearing_prices(classes: DataFrame, room: Sequence[int]) -> list[int]:
     """
     pools = range(len(room))
     subsets = [chosen for size in pools[1:] for chosen in combinations(pools[1:], size)]
+    margins = array(f"{_best_of(chosen)} - {_best_of(set(pools) - set(chosen))}" for chosen in subsets)
     prices = [0] * len(room)
     while subsets:
-        margins = array(
-            f"{_best_net_gain(chosen, prices)}"
-            f" - {_best_net_gain([pool for pool in pools if pool not in chosen], prices)}"
-            for chosen in subsets
-        )
-        spread = classes.selectExpr("shipments", f"posexplode({margins}) AS (subset, margin)")
+        netted = _with_net_gains(classes, prices)
+        spread = netted.selectExpr("shipments", f"posexplode({margins}) AS (subset, margin)")
         histogram = summarize(spread, ["subset", "margin"], shipments="sum(shipments)").toArrow()
         subset, margin, shipments = (column.to_numpy() for column in histogram.columns)
         steps = []
@@ -162,10 +163,8 @@ def share_out(
 
 
 def _with_favourites(rows: DataFrame, prices: Sequence[int]) -> DataFrame:
-    pools = range(len(prices))
-    netted = derive(rows, best_net=_best_net_gain(pools, prices))
-    tied = array(f"IF(gains[{p}] - {prices[p]} = best_net, {p}, NULL)" for p in pools)
-    return derive(netted, favourites=f"array_compact({tied})")
+    tied = f"filter({constant(range(len(prices)))}, pool -> net[pool] = array_max(net))"
+    return derive(_with_net_gains(rows, prices), favourites=tied)
 
 
 def _assigned_pool(rows: DataFrame, quotas: Mapping[tuple[Pools, int], int]) -> str:

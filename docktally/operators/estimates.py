@@ -35,7 +35,7 @@ def cost_quantiles(shipments: DataFrame) -> DataFrame:
 def billed_labels(lines: DataFrame) -> DataFrame:
     """The distinct labels that each carrier billed, per month and year to date.
 
-    Monthly theta sketches are merged for the year, so no label is ever shuffled. A sketch keeps the
+    Monthly theta sketches are merged for the year, so the lines are read once. A sketch keeps the
     smallest hashes, which makes the estimates independent of row order.
     """
     months = summarize(

@@ -84,7 +84,8 @@ def rejected_shipments(manifest: DataFrame, accepted: DataFrame, card: RateCard)
 
     A row with nothing wrong of its own shares its label with a different row: a conflicting_key.
     """
-    labels = manifest.select("tracking_id").distinct().join(accepted, "tracking_id", "anti")
+    all_labels = manifest.select("tracking_id").distinct()
+    labels = all_labels.join(accepted.hint("merge"), "tracking_id", "anti")
     # Staging tells Spark the size of this short list, so that it can spare the manifest a shuffle.
     refused = derive(stage(labels, "refused-labels"), refused="true")
     marked = skew_join(manifest, refused, "tracking_id", "left")

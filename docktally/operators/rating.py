@@ -25,13 +25,21 @@ def service_number(card: RateCard, service: str = "service") -> str:
     return index_in(constant(card.service_names), service)
 
 
+def lookup_keys(card: RateCard) -> dict[str, str]:
+    """The columns by which the tariff finds the terms of a row's service, tier and zone."""
+    return {
+        "service_no": service_number(card),
+        "tier_no": index_in(constant(card.tiers), "tier"),
+        "distance": tariff.DISTANCE,
+    }
+
+
 def measure(parcels: DataFrame, card: RateCard) -> DataFrame:
     """Add what the tariff's formulas read: cube, size flags, season, and service and tier numbers."""
     keep_code_compilable(parcels.sparkSession)
     return derive(
         parcels,
-        service_no=service_number(card),
-        tier_no=index_in(constant(card.tiers), "tier"),
+        **lookup_keys(card),
         box_cube_in3=parcel.CUBE,
         month="month(ship_date)",
         in_peak=tariff.in_peak_season(card.fees),
@@ -123,7 +131,7 @@ def price_list(services: DataFrame, card: RateCard) -> DataFrame:
     )
     terms = card.tariff()
     return derive(
-        derive(zones, weight_lb="explode(sequence(1, max_weight))"),
+        derive(zones, distance=tariff.DISTANCE, weight_lb="explode(sequence(1, max_weight))"),
         published_base=terms.published_price("weight_lb"),
         transit_days=terms.transit_days(),
     )

@@ -14,7 +14,7 @@ from docktally.functions import money
 from docktally.functions.expressions import derive, project, summarize
 from docktally.operators.intake import valid_lines
 from docktally.plans import ranking
-from docktally.plans.joins import HotKeys, skew_join
+from docktally.plans.joins import HotKeys, narrowed_to, skew_join
 from docktally.plans.staging import stage
 from docktally.sources.card import RateCard
 
@@ -103,15 +103,17 @@ def reconcile(
 
     joined = hot.route(
         _with_label(valid_lines(invoices, card)),
-        ordinary=lambda lines: attach(_originals_by_sorting(lines), facts),
+        ordinary=lambda lines: attach(_originals_by_sorting(lines), facts.hint("merge")),
         crowded=lambda lines: attach(_originals_by_broadcast(lines), hot.broadcast(facts)),
     )
     return derive(joined, is_duplicate=_IS_DUPLICATE, **_COMPARISON).drop("label", "shipped_label")
 
 
 def reconcile_alone(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Like ``reconcile`` for distinct accepted lines, each taken as if it were the only one."""
-    return derive(skew_join(lines, facts, "tracking_id", "left"), is_duplicate="false", **_COMPARISON)
+    """Like ``reconcile`` for a batch of distinct accepted lines, each taken as if it were the only one."""
+    wanted = narrowed_to(facts, lines, "tracking_id").hint("merge")
+    joined = skew_join(lines, wanted, "tracking_id", "left")
+    return derive(joined, is_duplicate="false", **_COMPARISON)
 
 
 def duplicate_bills(traced: DataFrame) -> DataFrame:

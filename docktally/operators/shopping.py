@@ -27,7 +27,7 @@ from docktally.functions.expressions import (
     summarize,
     unnest,
 )
-from docktally.functions.tariff import Tariff, weight_band
+from docktally.functions.tariff import BY_WEIGHT, Tariff, totals, weight_band
 from docktally.operators import rating
 from docktally.plans.joins import stacked
 from docktally.sources.card import RateCard, Service
@@ -40,7 +40,8 @@ BEST_SERVICE_NO = index_in("offers", BEST_COST)
 
 
 def _in_time(terms: Tariff, slack_days: int) -> str:
-    return f"{terms.transit_days()} <= promised_days + {slack_days}"
+    allowed = f"promised_days + {slack_days}" if slack_days else "promised_days"
+    return f"{terms.transit_days()} <= {allowed}"
 
 
 def with_offers(shipments: DataFrame, card: RateCard, slack_days: int | None = 0) -> DataFrame:
@@ -48,15 +49,23 @@ def with_offers(shipments: DataFrame, card: RateCard, slack_days: int | None = 0
 
     In time means within the promise plus ``slack_days``; with None any transit time will do.
     """
-    tariffs = {f"pounds_{number}": card.tariff(s) for number, s in enumerate(card.services)}
-    weights = {pounds: terms.billable_lb() for pounds, terms in tariffs.items()}
-
-    def offer(pounds: str, terms: Tariff) -> str:
-        in_time = "true" if slack_days is None else _in_time(terms, slack_days)
-        return f"IF({in_time} AND {terms.covered()}, {terms.total(pounds)}, NULL)"
-
-    weighed = derive(rating.measure(shipments, card), **weights)
-    return derive(weighed, offers=array(offer(*each) for each in tariffs.items())).drop(*weights)
+    shared: dict[str, str] = {}
+
+    def once(expression: str) -> str:
+        """The column for a weight or fee, which services with the same terms have in common."""
+        return shared.setdefault(expression, f"_shared_{len(shared)}")
+
+    def offer(terms: Tariff) -> str:
+        charges = terms.charges(pounds=once(terms.billable_lb()))
+        own = {name: sql if name in BY_WEIGHT else once(sql) for name, sql in charges.items()}
+        tests = terms.coverage()
+        if slack_days is not None:
+            tests["zone_ok"] = _in_time(terms, slack_days)
+        return f"IF({' AND '.join(tests.values())}, {totals(own)['total']}, NULL)"
+
+    offers = array(offer(card.tariff(service)) for service in card.services)
+    prepared = derive(rating.measure(shipments, card), **{c: sql for sql, c in shared.items()})
+    return derive(prepared, offers=offers).drop(*shared.values())
 
 
 def offers_where(card: RateCard, condition: Callable[[Service], str]) -> str:

@@ -16,6 +16,9 @@ SAMPLE_FRACTION = 0.005
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 2000
 
+# The most keys of a batch that are broadcast to thin out a large table.
+MAX_BROADCAST_KEYS = 250_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -68,6 +71,16 @@ def skew_join(many: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFra
     )
 
 
+def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Spare a large table most of its shuffle by keeping only the keys of a small batch.
+
+    For a batch of over ``MAX_BROADCAST_KEYS`` rows the table stays whole.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return large
+    return large.join(F.broadcast(batch.select(key)), key, "semi")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null is a value like any other. The left's key columns stay."""
     group = f"struct({', '.join(keys)})"

@@ -23,7 +23,7 @@ def invoice_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def invoice_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit every invoice line, and store the result with the learned divisors and the quarantines."""
+    """Audit every invoice line by nine rules; store the learned divisors and the rejected rows."""
     return loading.run_audit(Books(spark, data_dir), Outputs(spark, output_dir)).lines
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
-from docktally.operators import detection, disputes, intake
+from docktally.operators import blind_spots, detection, disputes, intake
 from docktally.operators.audit import IS_EXCEPTION
 
 
@@ -65,3 +65,21 @@ def joint_weight_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weight overcharges are caught even where their two causes are confused."""
     lines, _ = Books(spark, data_dir).audit(detection.SCORED_COLUMNS, detection.COUNTS_IN_SCORES)
     return detection.joint_weight_recall(lines)
+
+
+def zone_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines billed in a farther zone than the parcel went to, which no audit rule looks for."""
+    books = Books(spark, data_dir)
+    return blind_spots.zone_overcharges(books.screened, books.card)
+
+
+def misread_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unmatched lines that only case or outer spaces keep from their shipment."""
+    books = Books(spark, data_dir).with_staged_intake()
+    return blind_spots.misread_labels(books.reconciled, books.shipments)
+
+
+def scale_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing sites whose weights carriers correct so often that their scales need checking."""
+    lines, _ = Books(spark, data_dir).audit(blind_spots.SCALE_COLUMNS, where="matched")
+    return blind_spots.scale_drift(lines)

@@ -13,9 +13,17 @@ _EVERYWHERE = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs share most of their generated code, which overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Describing plans and recording call sites takes a noticeable share of a short job.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch work gains more from cheap garbage collection than from short pauses.
+_THROUGHPUT_JVM = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12"
+    " -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def get_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -28,6 +36,8 @@ def get_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "4m",
+            "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
         }
     chosen |= settings or {}
     return SparkSession.builder.appName("docktally").config(map=chosen).getOrCreate()

@@ -45,6 +45,11 @@ class Service(NamedTuple):
     rate_d: float
     price_factor: float = 1.0
 
+    @property
+    def zones(self) -> range:
+        """The zones that the service delivers to."""
+        return range(self.min_zone, self.max_zone + 1)
+
 
 @dataclass(frozen=True)
 class RateCard:
@@ -66,7 +71,7 @@ class RateCard:
         if not self.services or not self.discounts:
             raise InputError("the rate card needs at least one service and one discount tier")
         for offer in self.services:
-            lanes = {(offer.service, zone) for zone in range(offer.min_zone, offer.max_zone + 1)}
+            lanes = {(offer.service, zone) for zone in offer.zones}
             gaps = [
                 *(lanes - self.transit_days.keys()),
                 *({(tier, offer.mode) for tier in self.tiers} - self.discounts.keys()),
@@ -138,7 +143,10 @@ class RateCard:
         residential = fees.residential_air if offer.mode == "Air" else fees.residential_ground
         return {
             **offer._asdict(),
-            "transit_days": tuple(self.transit_days.get((offer.service, zone)) for zone in ZONES),
+            "transit_days": tuple(
+                self.transit_days[offer.service, zone] if zone in offer.zones else None
+                for zone in range(MAX_ZONE + 1)
+            ),
             "discounts": tuple(self.discounts[tier, offer.mode] for tier in self.tiers),
             "fuel_index": tuple(self.fuel_index[offer.mode, month] for month in MONTHS),
             "listed_prices": self._listed_prices(offer),

@@ -76,13 +76,11 @@ class Table:
         path: str,
         *,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._key = tuple(key)
-        self._partition_by = tuple(partition_by)
         self._format = file_format
 
     def exists(self) -> bool:
@@ -97,9 +95,9 @@ class Table:
         """The folders that hold the current rows. Older ones are no longer read."""
         return [f"{self._folder.path}/{version.name}" for version in self._current()]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        version, schema = self._write(rows, "full")
+        version, schema = self._write(rows, "full", partition_by)
         return self._load([version], schema).drop("_version")
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -140,7 +138,9 @@ class Table:
         start = max((index for index, v in enumerate(versions) if v.is_full), default=0)
         return versions[start:]
 
-    def _write(self, rows: DataFrame, kind: str) -> tuple[_Version, StructType]:
+    def _write(
+        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()
+    ) -> tuple[_Version, StructType]:
         number = 1 + max((v.number for v in self._versions(complete_only=False)), default=0)
         name = f"{number:06d}-{kind}"
         parts = _VERSION_NAME.fullmatch(name)
@@ -149,13 +149,16 @@ class Table:
         if self._key:
             rows = derive(rows, _version=str(number))
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(*self._partition_by).save(f"{self._folder.path}/{name}")
+        writer.partitionBy(*partition_by).save(f"{self._folder.path}/{name}")
         layout = {"key": self._key, "schema": rows.schema.jsonValue()}
         self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self._folder.write_text(f"{name}/{_MARKER}", "")
         return _Version(number, parts[2] == "full", parts[3], name), rows.schema
 
     def _load(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
+        if len(versions) > 1 and versions[0].is_full:
+            # Only a full version can be partitioned, and one scan cannot mix folder layouts.
+            return self._load(versions[:1], schema).union(self._load(versions[1:], schema))
         reader = self._spark.read.format(self._format.name).options(**self._format.read_options)
         rows = reader.schema(schema).load([f"{self._folder.path}/{v.name}" for v in versions])
-        return rows.selectExpr(*schema.names) if self._partition_by else rows
+        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)

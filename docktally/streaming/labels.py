@@ -8,8 +8,8 @@ from docktally.books import Books
 from docktally.functions.expressions import project, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import rating, shopping
-from docktally.plans.joins import skew_join, stacked
-from docktally.streaming.runner import Pace, StreamJob
+from docktally.plans.joins import narrowed_to, skew_join, stacked
+from docktally.streaming.runner import Pace, StreamJob, without_copies
 
 
 def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFrame:
@@ -18,7 +18,7 @@ def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFram
     A later row for the same label is priced too: a stream cannot know that a conflict will follow.
     """
     with StreamJob(books, outputs, "label_rating", pace) as job:
-        rated = rating.rate_shipments(job.manifest_rows().dropDuplicates(), books.card)
+        rated = rating.rate_shipments(without_copies(job.manifest_rows()), books.card)
         facts = ["ship_date", "manifest_weight_lb", "service", "billable_lb", "expected_total"]
         plan = shopping.least_cost_plan(rated, books.card, keep=facts)
         read_back = job.append("priced", plan.select("tracking_id", *facts, "optimal_service", "savings"))
@@ -28,7 +28,8 @@ def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFram
 def _pairs(lines: DataFrame, labels: DataFrame, max_days: int) -> DataFrame:
     # A tracking id has at most one label per calendar day, so only its lines can be many.
     shipped = project(labels.where("invoice_line_id IS NULL"), "tracking_id", ship_date="day")
-    joined = skew_join(lines.where("invoice_line_id IS NOT NULL"), shipped, "tracking_id", "inner")
+    billed = lines.where("invoice_line_id IS NOT NULL")
+    joined = skew_join(billed, shipped.hint("merge"), "tracking_id", "inner")
     return joined.where(f"datediff(day, ship_date) BETWEEN 0 AND {max_days}").selectExpr(
         *("invoice_line_id", "ship_date", "tracking_id", "carrier"),
         *("datediff(day, ship_date) AS days_to_invoice", "billed_total"),
@@ -45,12 +46,9 @@ def match_invoices(
     """
     with StreamJob(books, outputs, "invoice_matching", pace) as job:
         pairs, arrivals = job.outputs.table("pairs"), job.outputs.table("arrivals")
-        labels = project(job.manifest_rows(), "tracking_id", day="ship_date").dropDuplicates()
-        lines = project(
-            job.invoice_lines().where("tracking_id IS NOT NULL"),
-            *("tracking_id", "invoice_line_id", "carrier", "billed_total"),
-            day="invoice_date",
-        )
+        labels = without_copies(project(job.manifest_rows(), "tracking_id", day="ship_date"))
+        billed = ("invoice_line_id", "tracking_id", "carrier", "billed_total", "invoice_date AS day")
+        lines = job.invoice_lines(billed).where("tracking_id IS NOT NULL")
 
         def new_pairs(batch: DataFrame) -> DataFrame:
             if not arrivals.exists() or batch.isEmpty():
@@ -60,7 +58,9 @@ def match_invoices(
                 f"day BETWEEN date_from_unix_date({first - max_days})"
                 f" AND date_from_unix_date({last + max_days})"
             )
-            return stacked(_pairs(batch, stacked(batch, near), max_days), _pairs(near, batch, max_days))
+            earlier = narrowed_to(near, batch, "tracking_id")
+            of_new_lines = _pairs(batch, stacked(batch, earlier), max_days)
+            return stacked(of_new_lines, _pairs(earlier, batch, max_days))
 
         job.apply_batches(stacked(labels, lines), {pairs: new_pairs, arrivals: lambda batch: batch})
     return pairs.read()

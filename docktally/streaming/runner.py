@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -32,6 +33,21 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def without_copies(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come. A ``key`` shrinks the state.
+
+    Spark sends all copies of a row to one state partition without combining them first, so they are
+    merged within each Arrow batch beforehand. That cuts a flood of copies some thousandfold.
+    """
+
+    def merge_neighbours(batches):
+        for batch in batches:
+            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from rows.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(merge_neighbours, stream.schema).dropDuplicates(key)
+
+
 class StreamJob:
     """The queries of one job. Leaving the ``with`` block waits for them, and stops all if one fails.
 
@@ -63,10 +79,10 @@ class StreamJob:
         """The valid manifest rows, copies included. The others go to ``quarantine/manifest``."""
         return self._valid_rows(schemas.MANIFEST, intake.manifest_status(self._books.card), "manifest")
 
-    def invoice_lines(self) -> DataFrame:
+    def invoice_lines(self, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
         valid = self._valid_rows(schemas.INVOICES, intake.invoice_status(self._books.card), "invoices")
-        return valid.dropDuplicates(["invoice_line_id"])
+        return without_copies(valid.selectExpr(*columns), ["invoice_line_id"])
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append a stream to a Parquet table, and return the function that reads it back."""

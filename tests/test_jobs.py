@@ -142,7 +142,8 @@ def test_the_command_line_lists_runs_stores_and_reports_errors(spark, awkward_di
     assert cli.main(["list"]) == 0
     assert "spend_review" in capsys.readouterr().out
 
-    assert cli.main(["run", "carrier_cost_split", "--input", awkward_dir, "--output", str(tmp_path)]) == 0
+    saved = str(tmp_path / "carrier_cost_split")
+    assert cli.main(["run", "carrier_cost_split", "--input", awkward_dir, "--save", saved]) == 0
     assert "Quillon" in capsys.readouterr().out
     stored = Outputs(spark, str(tmp_path)).table("carrier_cost_split").read()
     assert_holds(stored, awkward_dir, "carrier_cost_split")

@@ -39,11 +39,12 @@ def test_csv_loses_nothing(spark, tmp_path):
 
 
 def test_replacing_doubles_nothing_and_keeps_the_column_order(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=["key"])
-    table.replace(pairs(spark, ("01", 1), ("b", 2)))
-    table.replace(pairs(spark, ("01", 3)))
-    assert table.read().collect() == [("01", 3)]
-    assert table.replace(pairs(spark)).collect() == []
+    table = Table(spark, str(tmp_path))
+    table.replace(pairs(spark, ("01", 1), ("b", 2)), partition_by=["key"])
+    table.replace(pairs(spark, ("01", 3)), partition_by=["key"])
+    table.add(pairs(spark, ("c", 4)))
+    assert sorted(table.read().collect()) == [("01", 3), ("c", 4)]
+    assert table.replace(pairs(spark), partition_by=["key"]).collect() == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
