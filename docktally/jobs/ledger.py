@@ -7,13 +7,16 @@ revisits just its own labels' originals and the overbilled lines, and writes jus
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from docktally.books import Books
-from docktally.functions.expressions import derive, project, summarize
+from docktally.config import AuditRules
+from docktally.functions.expressions import constant, derive, project, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import audit, divisors, reconcile
-from docktally.plans.joins import stacked
+from docktally.plans.joins import HotKeys, stacked
 from docktally.plans.staging import stage
 from docktally.sources.tables import Table
 
@@ -36,22 +39,32 @@ def _affected(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.where("overbilled").unionByName(rebilled)
 
 
-def _upserts(ledger: Table, batch: DataFrame, books: Books) -> DataFrame:
+def _divisors_after_each_batch(
+    ledger: Table, pending: DataFrame, starts: Sequence[str], rules: AuditRules
+) -> DataFrame:
+    """The learned divisors ``as_of`` each batch, from the ledger and the pending lines up to it."""
+    evidence = derive(pending.where("overbilled"), since="string(batch_start)")
+    if ledger.exists():
+        evidence = stacked(evidence, ledger.read(lambda history: history.where("overbilled")))
+    counts_for = f"filter(CAST({constant(starts)} AS array<string>), day -> since IS NULL OR since <= day)"
+    return divisors.learn(derive(evidence, as_of=f"explode({counts_for})"), rules, by=["as_of"])
+
+
+def _upserts(ledger: Table, batch: DataFrame, learned: DataFrame, hot: HotKeys) -> DataFrame:
     """The batch's lines with their verdicts, and the earlier lines whose verdict it changes."""
-    lines = evidence = derive(batch, is_new="true", first_exception_type="string(NULL)")
+    lines = derive(batch, is_new="true", first_exception_type="string(NULL)")
     if ledger.exists():
         earlier = ledger.read(lambda history: _affected(history, batch))
         lines = stacked(lines, derive(earlier, is_new="false"))
-        evidence = stacked(evidence, ledger.read(lambda history: history.where("overbilled")))
     rejudged = derive(
-        reconcile.trace_originals(lines, books.hot_labels),
+        reconcile.trace_originals(lines, hot),
         verdict_before=_REVISABLE,
         flag_duplicate_billing="is_duplicate OR (flag_duplicate_billing AND NOT is_new)",
     )
-    settled = audit.settle(audit.attribute_weights(rejudged, divisors.learn(evidence, books.rules)))
+    settled = audit.settle(audit.attribute_weights(rejudged, learned))
     return project(
         settled.where(f"is_new OR verdict_before <> {_REVISABLE}"),
-        *(*_SCREENED, "batch_start"),
+        *_SCREENED, "batch_start",
         first_exception_type="coalesce(first_exception_type, exception_type)",
     )
 
@@ -67,10 +80,15 @@ def load_ledger(books: Books, outputs: Outputs, max_batches: int | None = None)
     if ledger.exists():
         lines = lines.join(ledger.read().select("invoice_line_id"), "invoice_line_id", "anti")
     pending = stage(lines, "pending-lines", partition_by=("batch_start",))
-    quarters = summarize(pending, ["batch_start"], lowest_id="min(invoice_line_id)").collect()
-    for start, lowest_id in sorted(quarters)[:max_batches]:
+    quarters = summarize(pending, ["batch_start"], lowest_id="min(invoice_line_id)")
+    lowest_ids = dict(quarters.selectExpr("string(batch_start)", "lowest_id").collect())
+    starts = sorted(lowest_ids)[:max_batches]
+    learned = _divisors_after_each_batch(ledger, pending, starts, books.rules)
+
+    for start in starts:
         batch = pending.where(f"batch_start = DATE '{start}'")
-        ledger.add(_upserts(ledger, batch, books), tag=f"{start}-{lowest_id}")
+        changes = _upserts(ledger, batch, learned.where(f"as_of = '{start}'"), books.hot_labels)
+        ledger.add(changes, tag=f"{start}-{lowest_ids[start]}")
     if not ledger.exists():
-        ledger.replace(_upserts(ledger, pending.where("false"), books))
+        ledger.replace(_upserts(ledger, pending.where("false"), learned, books.hot_labels))
     return derive(ledger.read(), revised="exception_type <> first_exception_type")

@@ -52,9 +52,7 @@ def load_invoices(books: Books, outputs: Outputs) -> Intake:
 
 def store_rated_manifest(books: Books, outputs: Outputs) -> DataFrame:
     """Store ``rated_manifest`` in folders by month, and have the books read from it from now on."""
-    # Rebalancing gives files of a good size, and splits a month that is too large for one task.
-    by_month = books.shipments.hint("rebalance", "month")
-    books.shipments = outputs.table("rated_manifest").replace(by_month, partition_by=["month"])
+    books.shipments = outputs.table("rated_manifest").replace(books.shipments, partition_by=["month"])
     return books.shipments
 
 

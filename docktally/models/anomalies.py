@@ -61,8 +61,8 @@ def _rarity_by_service(binned: DataFrame) -> DataFrame:
 def score_anomalies(screened: DataFrame) -> DataFrame:
     """Every line without an exception, with its score, its main signal and its place in the ranking."""
     shown = (
-        *("invoice_line_id", "tracking_id", "client", "carrier", "service"),
-        *("billed_total", "expected_total", "variance_usd"),
+        "invoice_line_id", "tracking_id", "client", "carrier", "service",
+        "billed_total", "expected_total", "variance_usd",
     )
     bins = array(_bin(number, excess) for number, excess in enumerate(SIGNALS.values()))
     binned = stage(project(screened.where("exception_type = 'none'"), *shown, bins=bins), "signals")
@@ -83,7 +83,7 @@ def score_anomalies(screened: DataFrame) -> DataFrame:
     strongest = pick(list(SIGNALS), index_in("scores", "array_max(scores)"))
     return project(
         ranking.running_sums(ranking.in_slices(scored, binned.count()), position="1"),
-        *(*shown, "anomaly_score"),
+        *shown, "anomaly_score",
         main_signal=f"IF(anomaly_score > 0, {strongest}, NULL)",
         position="position",
     )

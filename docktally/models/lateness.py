@@ -35,6 +35,6 @@ def predict_lateness(shipments: DataFrame, cutoff: date, fees: FeeSchedule = Fee
     past, recent = described.where(is_past), described.where(f"NOT {is_past}")
     return project(
         predict(past, "was_late", recent, shrinkage=5.0),
-        *("tracking_id", "service", "was_late"),
+        "tracking_id", "service", "was_late",
         late_probability="coalesce(probability, 0.5D)",
     )

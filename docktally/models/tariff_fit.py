@@ -36,7 +36,7 @@ def fit_tariffs(reconciled: DataFrame) -> DataFrame:
     distance = f"(double(zone_billed) - {MIN_ZONE})"
     points = project(
         reconciled.where("matched AND zone_billed IS NOT NULL AND NOT is_duplicate"),
-        *("service", "tier"),
+        "service", "tier",
         z=distance,
         w="billed_weight_lb",
         zw=f"{distance} * billed_weight_lb",
@@ -59,7 +59,7 @@ def fit_tariffs(reconciled: DataFrame) -> DataFrame:
 
     slopes = derive(moments, fitted_b=slope("z"), fitted_c=slope("w"), fitted_d=slope("zw"))
     return slopes.selectExpr(
-        *("service", "tier", "lines"),
+        "service", "tier", "lines",
         "mean_y - fitted_b * mean_z - fitted_c * mean_w - fitted_d * mean_zw AS fitted_a",
-        *("fitted_b", "fitted_c", "fitted_d"),
+        "fitted_b", "fitted_c", "fitted_d",
     )

@@ -31,8 +31,8 @@ from docktally.plans.joins import stacked
 
 # The columns of an audited line that the models read.
 MODEL_COLUMNS = (
-    *("invoice_line_id", "invoice_date", "service", "origin_dc", "error_label"),
-    *("overbilled", *HIT_RANGE, "excess_lb", "exception_type", "flag_dim_misapplication"),
+    "invoice_line_id", "invoice_date", "service", "origin_dc", "error_label",
+    "overbilled", *HIT_RANGE, "excess_lb", "exception_type", "flag_dim_misapplication",
 )
 
 # Labels are free text, so only this many of the commonest pairs of finding and label are learned.
@@ -71,7 +71,7 @@ def attribute_overcharges(audited: DataFrame, cutoff: date) -> DataFrame:
     """For each weight overbilled from ``cutoff`` on, the probability that a divisor is to blame."""
     return project(
         _with_dim_probability(audited, cutoff),
-        *("invoice_line_id", f"{WEIGHT_RULE} AS rule", "error_label", "dim_probability"),
+        "invoice_line_id", f"{WEIGHT_RULE} AS rule", "error_label", "dim_probability",
         predicted_rule=pick(WEIGHT_RULES, "IF(dim_probability >= 0.5, 0, 1)"),
     )
 

@@ -69,7 +69,7 @@ def _pool_choices(
         services.append(f"IF({moves}, {index_in(f'offers_{pool}', cost)}, service_no)")
     return project(
         shopped,
-        *("tracking_id", "service", "expected_total", "home"),
+        "tracking_id", "service", "expected_total", "home",
         gains=array(gains),
         services=array(services),
     )

@@ -38,10 +38,10 @@ RULES = (*WHOLE_LINE_RULES, *WEIGHT_RULES, *PRICE_RULES, *FEE_RULES)
 FLAGS = tuple(f"flag_{rule}" for rule in RULES)
 
 AUDIT_COLUMNS = (
-    *("invoice_line_id", "tracking_id", "invoice_date", "carrier", "service", "billed_total"),
-    *("matched", "client", "month", "expected_total", "variance_usd"),
+    "invoice_line_id", "tracking_id", "invoice_date", "carrier", "service", "billed_total",
+    "matched", "client", "month", "expected_total", "variance_usd",
     *FLAGS,
-    *("exception_type", "recovery_usd", "gsr_eligible", "gsr_refund_usd"),
+    "exception_type", "recovery_usd", "gsr_eligible", "gsr_refund_usd",
 )
 # What the second pass needs of a screened line.
 EVIDENCE_COLUMNS = (*divisors.GROUP, "overbilled", *divisors.HIT_RANGE, *FLAGS)
@@ -194,6 +194,6 @@ def unearned_fees(screened: DataFrame) -> DataFrame:
     broken = array(f"IF(flag_{rule}, '{rule}', NULL)" for rule in FEE_RULES)
     listed = project(
         screened.where(" OR ".join(f"flag_{rule}" for rule in FEE_RULES)),
-        *("invoice_line_id", f"explode({broken}) AS rule", "tracking_id", "carrier", "ship_date"),
+        "invoice_line_id", f"explode({broken}) AS rule", "tracking_id", "carrier", "ship_date",
     )
     return listed.where("rule IS NOT NULL")

@@ -33,8 +33,8 @@ def zone_overcharges(screened: DataFrame, card: RateCard) -> DataFrame:
     excess = money.difference(f"least(billed_base, {net_price})", "right_price")
     return project(
         derive(as_billed, **rating.lookup_keys(card)),
-        *("invoice_line_id", "tracking_id", "client", "carrier", "service"),
-        *("shipped_zone", "zone_billed"),
+        "invoice_line_id", "tracking_id", "client", "carrier", "service",
+        "shipped_zone", "zone_billed",
         also_flagged=IS_EXCEPTION,
         overcharge_usd=money.to_cent(f"greatest({excess}, 0D) * (1 + expected_fuel_pct)"),
     )
@@ -48,7 +48,7 @@ def misread_labels(reconciled: DataFrame, shipments: DataFrame) -> DataFrame:
     spelling = "upper(trim(tracking_id))"
     strays = project(
         reconciled.where("NOT matched AND tracking_id IS NOT NULL"),
-        *("invoice_line_id", "tracking_id", "carrier", "billed_total"),
+        "invoice_line_id", "tracking_id", "carrier", "billed_total",
         spelling=spelling,
     )
     candidates = summarize(
@@ -59,7 +59,7 @@ def misread_labels(reconciled: DataFrame, shipments: DataFrame) -> DataFrame:
     )
     return project(
         skew_join(stage(strays, "unmatched"), candidates.where("alike = 1"), "spelling", "inner"),
-        *("invoice_line_id", "tracking_id", "carrier", "billed_total"),
+        "invoice_line_id", "tracking_id", "carrier", "billed_total",
         likely_tracking_id="shipment.tracking_id",
         client="shipment.client",
         variance_usd=money.difference("billed_total", "shipment.expected_total"),

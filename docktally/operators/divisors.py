@@ -127,17 +127,17 @@ def sweep(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
     counted = _count_hits(gather_patterns(count_patterns(screened), rules))
     cells = counted.selectExpr("*", "posexplode(hits) AS (place, hit_lines)")
     return cells.selectExpr(
-        *("carrier", "service", "candidates[place] AS divisor"),
-        *("contract_divisor", "overbilled_lines", "hit_lines AS hits"),
+        "carrier", "service", "candidates[place] AS divisor",
+        "contract_divisor", "overbilled_lines", "hit_lines AS hits",
     )
 
 
-def learn(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
+def learn(screened: DataFrame, rules: AuditRules = AuditRules(), by: Sequence[str] = ()) -> DataFrame:
     """One row per service with a systemic wrong divisor, with the ``plateau`` that stands for it."""
-    verdicts = pin(judge(gather_patterns(count_patterns(screened), rules), rules))
-    return verdicts.where("systemic").selectExpr(
-        *("carrier", "service", "peak_divisor AS divisor_applied", "plateau_min", "plateau_max"),
-        *("contract_divisor", "lines", "coincidence_baseline", "plateau"),
+    verdicts = judge(gather_patterns(count_patterns(screened, by), rules, by), rules)
+    return pin(verdicts.drop("patterns", "candidates")).where("systemic").selectExpr(
+        *by, "carrier", "service", "peak_divisor AS divisor_applied", "plateau_min", "plateau_max",
+        "contract_divisor", "lines", "coincidence_baseline", "plateau",
     )
 
 
@@ -157,6 +157,6 @@ def peel(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
         unexplained = f"filter(patterns, p -> {_ON_PLATEAU} IS NOT TRUE)"
         groups = project(systemic, *GROUP, "candidates", patterns=unexplained)
     return stacked(*findings).selectExpr(
-        *("carrier", "service", "round_no", "overbilled_lines", "peak_divisor AS divisor_applied"),
-        *("plateau_min", "plateau_max", "lines", "coincidence_baseline"),
+        "carrier", "service", "round_no", "overbilled_lines", "peak_divisor AS divisor_applied",
+        "plateau_min", "plateau_max", "lines", "coincidence_baseline",
     )

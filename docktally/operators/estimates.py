@@ -47,7 +47,7 @@ def billed_labels(lines: DataFrame) -> DataFrame:
     this_year = "PARTITION BY carrier, year(invoice_month) ORDER BY invoice_month"
     return project(
         months,
-        *("carrier", "invoice_month", "lines"),
+        "carrier", "invoice_month", "lines",
         labels="theta_sketch_estimate(sketch)",
         labels_ytd=f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS}) OVER ({this_year}))",
     )

@@ -19,7 +19,7 @@ from docktally.functions.expressions import (
     summarize,
 )
 from docktally.functions.parcel import SIDES
-from docktally.plans.joins import skew_join
+from docktally.plans.joins import skew_join, stacked
 from docktally.plans.staging import stage
 from docktally.sources.card import RateCard
 from docktally.sources.schemas import INVOICES, MANIFEST
@@ -84,10 +84,10 @@ def rejected_shipments(manifest: DataFrame, accepted: DataFrame, card: RateCard)
 
     A row with nothing wrong of its own shares its label with a different row: a conflicting_key.
     """
-    all_labels = manifest.select("tracking_id").distinct()
-    labels = all_labels.join(accepted.hint("merge"), "tracking_id", "anti")
+    seen = stacked(manifest.select("tracking_id"), project(accepted, "tracking_id", taken="true"))
+    labels = summarize(seen, ["tracking_id"], refused="count(taken) = 0")
     # Staging tells Spark the size of this short list, so that it can spare the manifest a shuffle.
-    refused = derive(stage(labels, "refused-labels"), refused="true")
+    refused = stage(labels.where("refused"), "refused-labels")
     marked = skew_join(manifest, refused, "tracking_id", "left")
     others = marked.where("refused OR tracking_id IS NULL")
     distinct = summarize(others, list(MANIFEST.columns), copies="count(*)")

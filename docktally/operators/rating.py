@@ -15,8 +15,8 @@ from docktally.sources.card import RateCard
 
 # The manifest columns that a price depends on.
 PRICED_FROM = (
-    *("service", "tier", "zone", "ship_date", "manifest_weight_lb", *parcel.SIDES),
-    *("is_residential", "das_type", "address_correction"),
+    "service", "tier", "zone", "ship_date", "manifest_weight_lb", *parcel.SIDES,
+    "is_residential", "das_type", "address_correction",
 )
 
 
@@ -102,10 +102,10 @@ def rate_shipments(accepted: DataFrame, card: RateCard, keep: tuple[str, ...] =
     return project(
         quote(choose_service(accepted, card), card),
         *keep,
-        *("tracking_id", "ship_date", "month", "client", "origin_dc", "zone"),
-        *("service", "carrier", "mode", "tier", "discount_pct"),
-        *("manifest_weight_lb", *parcel.SIDES, "box_id", "item_cube_in3", "box_cube_in3"),
-        *("is_residential", "das_type", "address_correction", "billable_lb"),
+        "tracking_id", "ship_date", "month", "client", "origin_dc", "zone",
+        "service", "carrier", "mode", "tier", "discount_pct",
+        "manifest_weight_lb", *parcel.SIDES, "box_id", "item_cube_in3", "box_cube_in3",
+        "is_residential", "das_type", "address_correction", "billable_lb",
         expected_base=to_cent("base"),
         expected_resi=to_cent("acc_residential"),
         expected_das=to_cent("acc_das"),

@@ -16,14 +16,15 @@ from docktally.operators.intake import valid_lines
 from docktally.plans import ranking
 from docktally.plans.joins import HotKeys, narrowed_to, skew_join
 from docktally.plans.staging import stage
+from docktally.session import shuffle_partitions
 from docktally.sources.card import RateCard
 
 # The columns of the rated manifest that the audit compares a line with.
 SHIPMENT_FACTS = (
-    *("client", "origin_dc", "tier", "ship_date", "month", "zone", "mode"),
-    *("manifest_weight_lb", "box_cube_in3", "billable_lb", "is_residential", "address_correction"),
-    *("expected_base", "expected_accessorials", "expected_fuel", "expected_total"),
-    *("expected_fuel_pct", "promised_days", "actual_days", "delivered_late", "service_guaranteed"),
+    "client", "origin_dc", "tier", "ship_date", "month", "zone", "mode",
+    "manifest_weight_lb", "box_cube_in3", "billable_lb", "is_residential", "address_correction",
+    "expected_base", "expected_accessorials", "expected_fuel", "expected_total",
+    "expected_fuel_pct", "promised_days", "actual_days", "delivered_late", "service_guaranteed",
 )
 
 
@@ -60,7 +61,9 @@ def _originals_by_broadcast(lines: DataFrame) -> DataFrame:
         original_line_id="min(invoice_line_id)",
         original_date="min_by(invoice_date, invoice_line_id)",
     )
-    once = lines.dropDuplicates(["invoice_line_id"])
+    # One label's lines compress so well that Spark would merge their partitions into very few.
+    tasks = shuffle_partitions(lines.sparkSession)
+    once = lines.dropDuplicates(["invoice_line_id"]).repartition(tasks, "invoice_line_id", "label")
     return once.join(F.broadcast(originals), "label", "left")  # one row per hot label
 
 
@@ -120,13 +123,13 @@ def duplicate_bills(traced: DataFrame) -> DataFrame:
     """Every bill after a label's first, with its place among the label's bills."""
     repeats = project(
         traced.where("is_duplicate"),
-        *("invoice_line_id", "tracking_id", "original_line_id", "billed_total"),
+        "invoice_line_id", "tracking_id", "original_line_id", "billed_total",
         days_after_original="datediff(invoice_date, original_date)",
     )
     ordered = derive(stage(repeats, "duplicates"), sort_key="struct(invoice_line_id)")
     numbered = ranking.running_sums(ranking.in_slices(ordered), within=["tracking_id"], repeat="1")
     return numbered.selectExpr(
-        *("invoice_line_id", "tracking_id", "original_line_id"),
+        "invoice_line_id", "tracking_id", "original_line_id",
         "repeat + 1 AS bill_number",
-        *("days_after_original", "billed_total"),
+        "days_after_original", "billed_total",
     )

@@ -93,7 +93,7 @@ def to_plan(
     terms = card.tariff()
     return project(
         chosen,
-        *("tracking_id", "client", "zone"),
+        "tracking_id", "client", "zone",
         current_service="service",
         current_carrier="carrier",
         current_cost="expected_total",
@@ -112,7 +112,7 @@ def all_quotes(shipments: DataFrame, card: RateCard) -> DataFrame:
     """One row per shipment and service. The cost is null where the service cannot carry the parcel."""
     # The outer form keeps Spark from computing all offers once more just to test for an empty array.
     quotes = with_offers(shipments, card, slack_days=None).selectExpr(
-        *("tracking_id", "zone", "service_no AS current_no"),
+        "tracking_id", "zone", "service_no AS current_no",
         "posexplode_outer(offers) AS (service_no, cost)",
     )
     terms = card.tariff()
@@ -237,7 +237,7 @@ def routing_guide(
     numbers = range(len(card.services))
     gains = project(
         with_offers(shipments, card),
-        *("origin_dc", "zone", "promised_days"),
+        "origin_dc", "zone", "promised_days",
         weight_band=pick(("light", "mid", "heavy"), weight_band(card.fees)),
         gains=array(saving(f"offers[{number}]", min_saving) for number in numbers),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docktally.functions.expressions import constant, derive, double, project, record, summarize
+from docktally.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 50_000
@@ -30,8 +31,7 @@ def _key_constant(json: str, rows: DataFrame, form: str = "{}") -> str:
 
 def slice_count(spark: SparkSession) -> int:
     """Enough slices to spread evenly over the session's shuffle partitions."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
 
 
 def in_slices(rows: DataFrame, row_count: int | None = None) -> DataFrame:

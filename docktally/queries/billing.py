@@ -17,8 +17,8 @@ def invoice_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
     accepted, rejected = loading.load_invoices(Books(spark, data_dir), Outputs(spark, output_dir))
     rows = derive(accepted, status="'accepted'").unionByName(rejected)
     return rows.selectExpr(
-        *("invoice_line_id", "tracking_id", "invoice_date", "carrier", "service"),
-        *("billed_total", "copies", "status"),
+        "invoice_line_id", "tracking_id", "invoice_date", "carrier", "service",
+        "billed_total", "copies", "status",
     )
 
 
@@ -32,16 +32,16 @@ def incremental_invoice_audit(
 ) -> DataFrame:
     """Audit invoices quarter by quarter into a ledger, revising earlier verdicts where needed."""
     return load_ledger(Books(spark, data_dir), Outputs(spark, output_dir)).selectExpr(
-        *("invoice_line_id", "batch_start", "first_exception_type", "exception_type"),
-        *("recovery_usd", "gsr_refund_usd", "revised"),
+        "invoice_line_id", "batch_start", "first_exception_type", "exception_type",
+        "recovery_usd", "gsr_refund_usd", "revised",
     )
 
 
 def reconcile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice line beside its shipment's contracted charge."""
     return Books(spark, data_dir).reconciled.selectExpr(
-        *("invoice_line_id", "tracking_id", "invoice_date", "carrier", "service", "billed_total"),
-        *("matched", "client", "month", "billable_lb", "expected_total", "variance_usd"),
+        "invoice_line_id", "tracking_id", "invoice_date", "carrier", "service", "billed_total",
+        "matched", "client", "month", "billable_lb", "expected_total", "variance_usd",
     )
 
 
@@ -54,7 +54,7 @@ def manifested_not_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that bill a label which never got an outbound scan."""
     return project(
         Books(spark, data_dir).bills.where("NOT shipped_scan"),
-        *("invoice_line_id", "tracking_id", "carrier", "invoice_date", "billed_total"),
+        "invoice_line_id", "tracking_id", "carrier", "invoice_date", "billed_total",
         also_duplicate="is_duplicate",
     )
 
@@ -77,8 +77,8 @@ def divisor_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each overbilled weight, as a systemic divisor error or a random scale error."""
     shown = (
-        *("invoice_line_id", "tracking_id", "carrier", "service"),
-        *("billed_weight_lb", "billable_lb", "excess_lb"),
+        "invoice_line_id", "tracking_id", "carrier", "service",
+        "billed_weight_lb", "billable_lb", "excess_lb",
     )
     lines, _ = Books(spark, data_dir).audit([*shown, "flag_dim_misapplication"], where="overbilled")
     return project(lines, *shown, rule=audit.WEIGHT_RULE)
@@ -88,8 +88,8 @@ def rate_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines billed at the right weight whose base exceeds the discounted contract price."""
     return project(
         Books(spark, data_dir).screened.where("flag_rate_variance"),
-        *("invoice_line_id", "tracking_id", "billed_base", "expected_base"),
-        *("base_gap", "tolerance_usd"),
+        "invoice_line_id", "tracking_id", "billed_base", "expected_base",
+        "base_gap", "tolerance_usd",
     )
 
 
@@ -97,8 +97,8 @@ def fuel_percentage_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose fuel charge implies a rate above the published index."""
     return project(
         Books(spark, data_dir).screened.where("flag_fuel_percentage_error"),
-        *("invoice_line_id", "tracking_id", "billed_fuel", "fuel_bearing"),
-        *("implied_fuel_pct", "expected_fuel_pct"),
+        "invoice_line_id", "tracking_id", "billed_fuel", "fuel_bearing",
+        "implied_fuel_pct", "expected_fuel_pct",
     )
 
 
@@ -117,7 +117,7 @@ def service_failure_refund(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds due on guaranteed shipments that were delivered late."""
     return project(
         Books(spark, data_dir).screened.where("gsr_eligible"),
-        *("invoice_line_id", "tracking_id", "client", "carrier", "invoice_date"),
+        "invoice_line_id", "tracking_id", "client", "carrier", "invoice_date",
         days_late="actual_days - promised_days",
         gsr_refund_usd="gsr_refund_usd",
     )

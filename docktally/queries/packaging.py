@@ -20,8 +20,8 @@ def dim_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full each box is, and what billing on its cube instead of its weight costs."""
     books = Books(spark, data_dir)
     return packaging.dim_exposure(books.parcels, books.card).selectExpr(
-        *("tracking_id", "actual_lb", "dim_lb", "dim_billed"),
-        *("dim_penalty_lb", "cube_utilization", "dim_penalty_usd"),
+        "tracking_id", "actual_lb", "dim_lb", "dim_billed",
+        "dim_penalty_lb", "cube_utilization", "dim_penalty_usd",
     )
 
 

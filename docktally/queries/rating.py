@@ -40,8 +40,8 @@ def manifest_amendment_merge(
     amendments = read_table(spark, data_dir, schemas.AMENDMENTS)
     merged = merge_amendments(Books(spark, data_dir), Outputs(spark, output_dir), amendments)
     return merged.selectExpr(
-        *("tracking_id", "amendment_id", "ship_date", "client", "service"),
-        *("billable_lb", "expected_total", "delivered_late"),
+        "tracking_id", "amendment_id", "ship_date", "client", "service",
+        "billable_lb", "expected_total", "delivered_late",
     )
 
 
@@ -63,8 +63,8 @@ def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment's carrier, divisor, discount, fuel index and promised days."""
     return Books(spark, data_dir).parcels.selectExpr(
-        *("tracking_id", "service", "carrier", "mode", "dim_divisor"),
-        *("month", "discount_pct", "fuel_pct", "promised_days"),
+        "tracking_id", "service", "carrier", "mode", "dim_divisor",
+        "month", "discount_pct", "fuel_pct", "promised_days",
     )
 
 
@@ -94,8 +94,8 @@ def shipment_quote(
     card = books.card.changed(change).with_divisors(divisors or {})
     quotes = rating.quote(books.parcels, card if prices is None else card.with_prices(prices))
     return quotes.selectExpr(
-        *("tracking_id", "billable_lb", "published_base", "base", *FEES),
-        *("accessorials", "fuel_pct", "fuel", "total"),
+        "tracking_id", "billable_lb", "published_base", "base", *FEES,
+        "accessorials", "fuel_pct", "fuel", "total",
     )
 
 

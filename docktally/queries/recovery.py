@@ -32,8 +32,8 @@ def dispute_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def divisor_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-by-month evidence for raising a wrong divisor with its carrier."""
     columns = (
-        *("carrier", "service", "invoice_date", "client"),
-        *("excess_lb", "exception_type", "recovery_usd"),
+        "carrier", "service", "invoice_date", "client",
+        "excess_lb", "exception_type", "recovery_usd",
     )
     return disputes.divisor_claims(Books(spark, data_dir).audit(columns, where="overbilled"))
 

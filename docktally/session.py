@@ -43,6 +43,11 @@ def get_session(
     return SparkSession.builder.appName("docktally").config(map=chosen).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner sized its shuffles to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
     """Give a session setting a value, unless its owner has chosen one."""
     if spark.conf.get(key, None) is None:

@@ -120,7 +120,7 @@ class Table:
         layout = json.loads(self._folder.read_text(f"{versions[-1].name}/{_LAYOUT}"))
         key, schema = layout["key"], StructType.fromJson(layout["schema"])
         must_merge = bool(key) and len(versions) > 1
-        if must_merge and narrow is None:
+        if must_merge and versions[0].is_full and narrow is None:
             changes = _newest(self._load(versions[1:], schema), key)
             untouched = join_groups(self._load(versions[:1], schema), changes, key, "anti")
             return untouched.unionByName(changes).drop("_version")

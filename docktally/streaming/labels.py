@@ -31,8 +31,8 @@ def _pairs(lines: DataFrame, labels: DataFrame, max_days: int) -> DataFrame:
     billed = lines.where("invoice_line_id IS NOT NULL")
     joined = skew_join(billed, shipped.hint("merge"), "tracking_id", "inner")
     return joined.where(f"datediff(day, ship_date) BETWEEN 0 AND {max_days}").selectExpr(
-        *("invoice_line_id", "ship_date", "tracking_id", "carrier"),
-        *("datediff(day, ship_date) AS days_to_invoice", "billed_total"),
+        "invoice_line_id", "ship_date", "tracking_id", "carrier",
+        "datediff(day, ship_date) AS days_to_invoice", "billed_total",
     )
 
 

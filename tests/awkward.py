@@ -21,12 +21,12 @@ CROWD = 7000
 PHOTOCOPIED = "L00001"
 
 CLIENTS = [
-    *("Acme", "acme", " Acme ", "", None, "Café", "Café", "\U0001f4e6 Crates", "￮"),
-    *('The "Q", Ltd', "back\\slash\\", "two\nlines", "car\rriage\r\nreturn", "null", "x" * 1100),
+    "Acme", "acme", " Acme ", "", None, "Caf\u00e9", "Cafe\u0301", "\U0001f4e6 Crates", "\uffee",
+    'The "Q", Ltd', "back\\slash\\", "two\nlines", "car\rriage\r\nreturn", "null", "x" * 1100,
 ]
 SIDES = [
-    *((5, 5, 4), (10, 10, 10), (5, 20, 10), (20, 20, 10), (17, 13, 9), (14, 14, 14), (23, 19, 16)),
-    *((48, 6, 6), (6, 50, 6), (22, 16, 2), (30, 30, 7.5), (31, 31, 3), (45, 15, 15), (40, 30, 30)),
+    (5, 5, 4), (10, 10, 10), (5, 20, 10), (20, 20, 10), (17, 13, 9), (14, 14, 14), (23, 19, 16),
+    (48, 6, 6), (6, 50, 6), (22, 16, 2), (30, 30, 7.5), (31, 31, 3), (45, 15, 15), (40, 30, 30),
 ]
 WEIGHTS = [0.3, 1.0, 2.01, 4.0, 5.0, 5.01, 10.0, 20.0, 25.5, 50.0, 50.01, 71.5]
 SEASON_EDGES = [date(2025, 10, 14), date(2025, 10, 15), date(2025, 1, 15), date(2025, 1, 16)]
@@ -34,15 +34,15 @@ SEASON_EDGES = [date(2025, 10, 14), date(2025, 10, 15), date(2025, 1, 15), date(
 MANIFEST_DAMAGE = [
     *({name: None} for name in MANIFEST.columns),
     *({"manifest_weight_lb": bad} for bad in (0.0, -0.0, -1.0, math.nan, math.inf)),
-    *({"height_in": math.nan}, {"item_cube_in3": 0.0}, {"item_cube_in3": -math.inf}),
-    *({"zone": 1}, {"zone": 9}, {"das_type": 4}, {"tier": "key"}, {"service": "GROUND "}),
+    {"height_in": math.nan}, {"item_cube_in3": 0.0}, {"item_cube_in3": -math.inf},
+    {"zone": 1}, {"zone": 9}, {"das_type": 4}, {"tier": "key"}, {"service": "GROUND "},
 ]
 INVOICE_DAMAGE = [
     *({name: None} for name in INVOICES.columns if name != "invoice_line_id"),
-    *({"billed_total": -5.0}, {"billed_fuel": math.nan}, {"billed_weight_lb": math.inf}),
-    *({"billed_peak": 2}, {"carrier": "Oxlip", "service": "GROUND"}, {"service": "ground"}),
-    *({"tracking_id": "unknown"}, {"tracking_id": ""}, {"billed_total": 0.0}, {"zone_billed": 99}),
-    *({"billed_weight_lb": 0.0}, {"billed_weight_lb": 30.5}, {"error_label": "who knows"}),
+    {"billed_total": -5.0}, {"billed_fuel": math.nan}, {"billed_weight_lb": math.inf},
+    {"billed_peak": 2}, {"carrier": "Oxlip", "service": "GROUND"}, {"service": "ground"},
+    {"tracking_id": "unknown"}, {"tracking_id": ""}, {"billed_total": 0.0}, {"zone_billed": 99},
+    {"billed_weight_lb": 0.0}, {"billed_weight_lb": 30.5}, {"error_label": "who knows"},
     {"billed_base": 0.0, "billed_accessorials": 0.0},
     {"carrier": "Quillon", "service": "EXPRESS"},
 ]

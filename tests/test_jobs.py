@@ -15,8 +15,8 @@ from tests import samples
 from tests.comparison import assert_same_rows, expected
 
 REPORTS = [
-    *("exception_register", "recovery_summary", "score_detection", "carrier_scorecard"),
-    *("client_scorecard", "migration_matrix", "packaging_by_client", "rate_change_levers"),
+    "exception_register", "recovery_summary", "score_detection", "carrier_scorecard",
+    "client_scorecard", "migration_matrix", "packaging_by_client", "rate_change_levers",
 ]
 
 

@@ -40,9 +40,11 @@ def test_predicted_verdicts_beat_the_audits_own(audited):
     predicted = verdicts.predict_verdicts(audited, PREDICT_FROM).toPandas()
     scored = predicted.dropna().merge(lines[["invoice_line_id", "exception_type"]])
 
-    assert sorted(predicted.invoice_line_id) == sorted(lines[lines.invoice_date >= PREDICT_FROM].invoice_line_id)
+    recent = lines[lines.invoice_date >= PREDICT_FROM]
+    assert sorted(predicted.invoice_line_id) == sorted(recent.invoice_line_id)
     assert predicted.confidence.between(0, 1).all()
-    assert mean_f1(scored.error_label, scored.predicted_label) > mean_f1(scored.error_label, scored.exception_type)
+    audits_own = mean_f1(scored.error_label, scored.exception_type)
+    assert mean_f1(scored.error_label, scored.predicted_label) > audits_own
 
 
 def test_learned_attribution_beats_the_rule(audited):
@@ -54,7 +56,8 @@ def test_learned_attribution_beats_the_rule(audited):
 
 
 def test_later_labels_influence_no_prediction(audited):
-    relabelled = derive(audited, error_label=f"IF(invoice_date < '{PREDICT_FROM}', error_label, 'weight_discrepancy')")
+    forged = f"IF(invoice_date < '{PREDICT_FROM}', error_label, 'weight_discrepancy')"
+    relabelled = derive(audited, error_label=forged)
     first, second = (verdicts.predict_verdicts(rows, PREDICT_FROM) for rows in (audited, relabelled))
     assert_same_rows(first.drop("error_label"), second.drop("error_label"))
 

@@ -63,17 +63,13 @@ def test_a_skew_join_equals_a_plain_join(spark, how):
 
 
 def test_a_photocopied_label_is_spread_over_all_tasks(spark, awkward_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    lines = Books(session, awkward_dir).reconciled.selectExpr("tracking_id", "spark_partition_id()")
+    lines = Books(spark, awkward_dir).reconciled.selectExpr("tracking_id", "spark_partition_id()")
     per_task = Counter(task for label, task in lines.collect() if label == awkward.PHOTOCOPIED)
     assert max(per_task.values()) < 0.3 * per_task.total()
 
 
 def test_pricing_adds_no_shuffle_to_intake_and_the_audit_only_one(spark, year_dir):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    books = Books(session, year_dir)
+    books = Books(spark, year_dir)
     shuffles = [
         physical_plan(rows).count("Exchange")
         for rows in (

@@ -32,7 +32,8 @@ def test_a_tighter_divisor_can_move_a_parcel_into_the_next_peak_band(spark, card
     home = shipment(
         sides=(10, 10, 7), manifest_weight_lb=1.0, is_residential=True, ship_date=date(2025, 11, 3)
     )
-    detail = rate_change.change_detail(samples.rated(spark, card, [home]), card, RateChange(ground_divisor=130))
+    rated = samples.rated(spark, card, [home])
+    detail = rate_change.change_detail(rated, card, RateChange(ground_divisor=130))
     assert detail.first().increase == pytest.approx(0.8 * 1.11 + 3.10 - 1.65, abs=0.01)
 
 

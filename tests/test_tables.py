@@ -21,6 +21,7 @@ def test_csv_loses_nothing(spark, tmp_path):
     # Made-up text that mixes everything a CSV writer or reader could trip over.
     chance = random.Random(5)
     pieces = [",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "é", "\U0001f4e6", "a", "null", "\\N"]
+    pieces += ["\x00", "\ufeff", "\u2028", "'"]
     texts = [None, "", '""', "x" * 5000, *pieces]
     texts += ["".join(chance.choices(pieces, k=chance.randint(2, 6))) for _ in range(1500)]
     rows = [
