@@ -66,4 +66,4 @@ def run_audit(books: Books, outputs: Outputs) -> Audit:
         lambda: quarantine_manifest(books, outputs, accepted),
         lambda: quarantine_invoices(books, outputs),
     )
-    return Audit(lines, outputs.table("learned_divisors").replace(learned))
+    return Audit(lines, outputs.table("learned_divisors").replace(learned.drop("plateau")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -79,8 +79,11 @@ def _with_net_gains(rows: DataFrame, prices: Sequence[int]) -> DataFrame:
     return derive(rows, net=f"zip_with(gains, {constant(prices)}, (gain, price) -> gain - price)")
 
 
-def _best_of(pools: Iterable[int]) -> str:
-    return f"array_max({array(f'net[{pool}]' for pool in pools)})"
+def _margin(chosen: Pools, pools: range) -> str:
+    """How much a shipment prefers the chosen pools to all others; one fixed extreme if it has no choice."""
+    inside, outside = ([f"net[{p}]" for p in pools if (p in chosen) == side] for side in (True, False))
+    extreme = -_UNAVAILABLE // 2
+    return f"least(greatest(array_max({array(inside)}) - array_max({array(outside)}), -{extreme}), {extreme})"
 
 
 def _best_shift(
@@ -112,7 +115,7 @@ def _clearing_prices(classes: DataFrame, room: Sequence[int]) -> list[int]:
     """
     pools = range(len(room))
     subsets = [chosen for size in pools[1:] for chosen in combinations(pools[1:], size)]
-    margins = array(f"{_best_of(chosen)} - {_best_of(set(pools) - set(chosen))}" for chosen in subsets)
+    margins = array(_margin(chosen, pools) for chosen in subsets)
     prices = [0] * len(room)
     while subsets:
         netted = _with_net_gains(classes, prices)

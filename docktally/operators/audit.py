@@ -169,7 +169,7 @@ def audit(
     staged = stage(screened.where(f"overbilled OR ({where})").selectExpr(*needed), "screened")
     learned = divisors.learn(staged, rules)
     lines = attribute_weights(staged, learned).selectExpr(*dict.fromkeys(columns))
-    return Audit(lines, learned.drop("plateau"))
+    return Audit(lines, learned)
 
 
 def condensed_audit(

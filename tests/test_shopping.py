@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from docktally import Books, ShopPolicy
@@ -67,3 +69,14 @@ def test_a_capped_plan_keeps_promises_floor_and_cap_and_saves_no_more(spark, yea
 def test_a_senseless_policy_is_refused(bad):
     with pytest.raises(ValueError):
         ShopPolicy(**bad)
+
+
+def test_a_catalog_of_sixty_services_can_be_shopped(spark, card, awkward_dir):
+    ground = card.services[0]
+    rivals = [ground._replace(service=f"R{n}", rate_a=9.9 - n / 10, dim_divisor=141 + n) for n in range(53)]
+    promises = {(rival.service, zone): 1 for rival in rivals for zone in rival.zones}
+    large = replace(card, services=(*card.services, *rivals), transit_days=card.transit_days | promises)
+    plan = shopping.least_cost_plan(Books(spark, awkward_dir, large).shipments, large)
+
+    chosen = {row.optimal_service for row in plan.collect()}
+    assert chosen & {rival.service for rival in rivals} == {"R52"}
