@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--prefix", default="", help="analysis_pack: only analyses that start with this")
     run.add_argument("--interval", help='streams: keep running, with a batch every "1 minute", say')
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
+    run.add_argument("--copies-within", help='streams: forget a row after "90 days", say')
     sql = commands.add_parser("sql", parents=[common], help="query shipments, invoices and audited")
     sql.add_argument("statement")
     return parser
@@ -44,7 +45,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     offered = {
         "output_dir": options.output,
         "prefix": options.prefix,
-        "pace": Pace(options.interval, options.files_per_batch),
+        "pace": Pace(options.interval, options.files_per_batch, options.copies_within),
     }
     taken = inspect.signature(query).parameters
     if options.output and "output_dir" not in taken:

@@ -42,7 +42,8 @@ BINS_PER_SIGNAL = 32
 
 
 def _bin(signal_no: int, excess: str) -> str:
-    cents = money.cents(excess)
+    # An excess that the line's other charges make up for has cost nothing.
+    cents = money.cents(f"IF({excess} > variance_usd, variance_usd, {excess})")
     size = f"int(least(floor(log2({cents})), {BINS_PER_SIGNAL - 1}))"
     return f"{signal_no * BINS_PER_SIGNAL} + IF({cents} > {ROUNDING_CENTS}, {size}, 0)"
 

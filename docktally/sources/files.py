@@ -12,18 +12,26 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._to_path(self.path).getFileSystem(settings)
+        self._files = self._child("").getFileSystem(settings)
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
-    def subfolders(self, holding: str | None = None) -> list[str]:
-        """Names of the folder's entries, or of those that contain the file ``holding``."""
-        found = self._files.globStatus(self._child(f"*/{holding}" if holding else "*")) or []
-        paths = (entry.getPath() for entry in found)
-        return [(path.getParent() if holding else path).getName() for path in paths]
+    def holds(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._files.exists(self._child(name))
+
+    def entries(self) -> list[str]:
+        """The names of the folder's files and subfolders; none if it does not exist."""
+        if not self.holds(""):
+            return []
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._child("")))
+        # One call fetches the whole listing; asking each entry for its name would take several per entry.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return [path.rpartition("/")[2] for path in listing.split(",") if path]
 
     def write_text(self, name: str, content: str) -> None:
         """Write a small new file; an existing one is an error."""
@@ -37,8 +45,7 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        path = self._to_path(self.path)
-        if self._files.exists(path):
+        if self.holds(""):
             raise FileExistsError(self.path)
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
+        self._files.mkdirs(self._child(""))
+        self._files.deleteOnExit(self._child(""))

@@ -86,11 +86,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions())
+        return any(map(self._is_complete, self._versions()))
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
-        return [version.tag for version in self._versions() if version.tag]
+        return [version.tag for version in self._versions() if version.tag and self._is_complete(version)]
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Older ones are no longer read."""
@@ -103,7 +103,7 @@ class Table:
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append rows, or upsert them into a keyed table. A tag is only ever written once."""
-        if tag is not None and tag in self.tags():
+        if tag is not None and any(v.tag == tag and self._is_complete(v) for v in self._versions()):
             return
         self._write(rows, "added" if tag is None else f"added-{tag}")
         if self._key and len(self._current()) > MAX_MERGED_VERSIONS:
@@ -129,20 +129,27 @@ class Table:
         rows = narrow(rows) if narrow else rows
         return (_newest(rows, key) if must_merge else rows).drop("_version")
 
-    def _versions(self, complete_only: bool = True) -> list[_Version]:
-        names = self._folder.subfolders(holding=_MARKER if complete_only else None)
-        matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+    def _versions(self) -> list[_Version]:
+        """All writes that were begun, oldest first."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.entries()))
         return sorted(_Version(int(m[1]), m[2] == "full", m[3], m[0]) for m in matches)
 
+    def _is_complete(self, version: _Version) -> bool:
+        return self._folder.holds(f"{version.name}/{_MARKER}")
+
     def _current(self) -> list[_Version]:
-        versions = self._versions()
-        start = max((index for index, v in enumerate(versions) if v.is_full), default=0)
-        return versions[start:]
+        """The last complete full version, if any, and the complete additions after it."""
+        current = []
+        for version in filter(self._is_complete, reversed(self._versions())):
+            current.append(version)
+            if version.is_full:
+                break
+        return current[::-1]
 
     def _write(
         self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()
     ) -> tuple[_Version, StructType]:
-        number = 1 + max((v.number for v in self._versions(complete_only=False)), default=0)
+        number = 1 + max((v.number for v in self._versions()), default=0)
         name = f"{number:06d}-{kind}"
         parts = _VERSION_NAME.fullmatch(name)
         if parts is None:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that follow the manifest and the invoices as their files arrive.
 
-A copy or a second bill can come months late and must still be recognized, so the jobs set no watermark
-and keep their state in RocksDB. Their results do not depend on arrival order or batch boundaries.
+A copy or a second bill can come months late and must still be recognized, so no row is dropped for being
+late and the state is kept in RocksDB. Results do not depend on arrival order or batch boundaries.
 """

@@ -9,7 +9,7 @@ from docktally.functions.expressions import project, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import rating, shopping
 from docktally.plans.joins import narrowed_to, skew_join, stacked
-from docktally.streaming.runner import Pace, StreamJob, without_copies
+from docktally.streaming.runner import Pace, StreamJob
 
 
 def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFrame:
@@ -18,7 +18,7 @@ def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFram
     A later row for the same label is priced too: a stream cannot know that a conflict will follow.
     """
     with StreamJob(books, outputs, "label_rating", pace) as job:
-        rated = rating.rate_shipments(without_copies(job.manifest_rows()), books.card)
+        rated = rating.rate_shipments(job.without_copies(job.manifest_rows()), books.card)
         facts = ["ship_date", "manifest_weight_lb", "service", "billable_lb", "expected_total"]
         plan = shopping.least_cost_plan(rated, books.card, keep=facts)
         read_back = job.append("priced", plan.select("tracking_id", *facts, "optimal_service", "savings"))
@@ -46,7 +46,7 @@ def match_invoices(
     """
     with StreamJob(books, outputs, "invoice_matching", pace) as job:
         pairs, arrivals = job.outputs.table("pairs"), job.outputs.table("arrivals")
-        labels = without_copies(project(job.manifest_rows(), "tracking_id", day="ship_date"))
+        labels = job.without_copies(project(job.manifest_rows(), "tracking_id", day="ship_date"))
         billed = ("invoice_line_id", "tracking_id", "carrier", "billed_total", "invoice_date AS day")
         lines = job.invoice_lines(billed).where("tracking_id IS NOT NULL")
 

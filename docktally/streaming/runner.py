@@ -26,26 +26,13 @@ class Pace:
     """How a job takes its input.
 
     With an ``interval``, such as "1 minute", it keeps running; without, it takes what has arrived and
-    stops. ``files_per_batch`` bounds the size of a micro-batch.
+    stops. ``files_per_batch`` bounds the size of a micro-batch. ``copies_within``, such as "90 days",
+    bounds the state that recognizes copies, for a feed that never re-sends a row later than that.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-
-
-def without_copies(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Each distinct row of a stream once, however late its copies come. A ``key`` shrinks the state.
-
-    Spark sends all copies of a row to one state partition without combining them first, so they are
-    merged within each Arrow batch beforehand. That cuts a flood of copies some thousandfold.
-    """
-
-    def merge_neighbours(batches):
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from rows.aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(merge_neighbours, stream.schema).dropDuplicates(key)
+    copies_within: str | None = None
 
 
 class StreamJob:
@@ -82,7 +69,27 @@ class StreamJob:
     def invoice_lines(self, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
         valid = self._valid_rows(schemas.INVOICES, intake.invoice_status(self._books.card), "invoices")
-        return without_copies(valid.selectExpr(*columns), ["invoice_line_id"])
+        return self.without_copies(valid.selectExpr(*columns), ["invoice_line_id"])
+
+    def without_copies(self, stream: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Each distinct row of a stream once. A ``key`` that only copies share makes the state smaller.
+
+        Spark sends all copies of a row to one state partition without combining them first, so they are
+        merged within each Arrow batch beforehand. That cuts a flood of copies some thousandfold.
+        """
+
+        def merge_neighbours(batches):
+            for batch in batches:
+                rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+                yield from rows.aggregate([]).cast(batch.schema).to_batches()
+
+        merged = stream.mapInArrow(merge_neighbours, stream.schema)
+        if self._pace.copies_within is None:
+            return merged.dropDuplicates(key)
+        # The watermark follows the time of arrival, so it only expires state and never drops a row.
+        stamped = derive(merged, arrived="current_timestamp()")
+        expiring = stamped.withWatermark("arrived", self._pace.copies_within)
+        return expiring.dropDuplicatesWithinWatermark(key or stream.columns).drop("arrived")
 
     def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
         """Append a stream to a Parquet table, and return the function that reads it back."""
