@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.functions.expressions import (
-    array,
     constant,
     derive,
     double,
@@ -48,6 +47,7 @@ _LINE_TOKENS = tokens(
     site="origin_dc",
     excess="least(ceil(excess_lb), 8)",
 )
+_LIKELIER_RULE = pick(WEIGHT_RULES, "IF(dim_probability >= 0.5, 0, 1)")
 
 
 def _is_past(cutoff: date) -> str:
@@ -72,23 +72,27 @@ def attribute_overcharges(audited: DataFrame, cutoff: date) -> DataFrame:
     return project(
         _with_dim_probability(audited, cutoff),
         "invoice_line_id", f"{WEIGHT_RULE} AS rule", "error_label", "dim_probability",
-        predicted_rule=pick(WEIGHT_RULES, "IF(dim_probability >= 0.5, 0, 1)"),
+        predicted_rule=_LIKELIER_RULE,
     )
 
 
-def _likeliest(verdicts: Counter[str], on_weight: bool) -> str:
-    """The commonest verdict and its share. The weight model divides the two weight rules' share."""
-    shares = {label: double(n / verdicts.total()) for label, n in verdicts.most_common(3)}
-    if on_weight and all(rule in verdicts for rule in WEIGHT_RULES):
-        joint = double(sum(verdicts[rule] for rule in WEIGHT_RULES) / verdicts.total())
-        split = (f"{joint} * dim_probability", f"{joint} * (1 - dim_probability)")
-        shares.update(zip(WEIGHT_RULES, split))
-    guesses = (shares or {"none": "0D"}).items()
-    return f"array_max({array(record(confidence=s, label=constant(label)) for label, s in guesses)})"
+def _verdict(rulings: Counter[str], overall: Counter[str], on_weight: bool) -> str:
+    """The label that best matches a finding, and how often it was right.
+
+    The match is their F1 score rather than the plain majority, which would lose rare errors to "none".
+    """
+    if not rulings:
+        return record(label="'none'", confidence="0D")
+    label = max(rulings, key=lambda name: rulings[name] / (rulings.total() + overall[name]))
+    if on_weight and label in WEIGHT_RULES and all(rule in overall for rule in WEIGHT_RULES):
+        either = double(sum(rulings[rule] for rule in WEIGHT_RULES) / rulings.total())
+        confidence = f"{either} * greatest(dim_probability, 1 - dim_probability)"
+        return record(label=_LIKELIER_RULE, confidence=confidence)
+    return record(label=constant(label), confidence=double(rulings[label] / rulings.total()))
 
 
 def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
-    """The likeliest verdict on each line invoiced from ``cutoff`` on, and its probability.
+    """The expected verdict on each line invoiced from ``cutoff`` on, and its probability.
 
     The model learns how analysts have ruled on each kind of audit finding, and leaves the choice between
     the two weight rules to the regression behind ``attribute_overcharges``.
@@ -109,7 +113,7 @@ def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
     def guess(findings: tuple[str, ...]) -> str:
         # The audit's own finding counts as one more ruling, if analysts ever used that label.
         own = Counter(finding for finding in findings if finding in overall)
-        return _likeliest(rulings(findings) + own or overall, on_weight=findings == WEIGHT_RULES)
+        return _verdict((rulings(findings) + own) or overall, overall, on_weight=findings == WEIGHT_RULES)
 
     about_weight = is_among("exception_type", WEIGHT_RULES)
     others = [(f"exception_type = '{r}'", guess((r,))) for r in RULES if r not in WEIGHT_RULES]

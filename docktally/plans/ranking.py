@@ -100,7 +100,7 @@ def _narrowed(probe: str) -> str:
     centre = f"try_cast(rint(try_divide({rank} * double({sampled}), {held})) AS int) - 1"
     return record(
         holds=f"{rank} BETWEEN 1 AND {held}",
-        size=f"try_divide((2 * {reach} + 1) * double({held}), {sampled})",
+        size=f"least({held}, try_divide((2 * {reach} + 1) * double({held}), {sampled}))",
         low=f"to_json(get({keys}, {centre} - {reach}))",
         high=f"to_json(get({keys}, {centre} + {reach}))",
     )
@@ -128,5 +128,5 @@ def keys_at(rows: DataFrame, positions: Collection[int], max_rows: int) -> dict[
                 found[position] = low
             else:
                 last = brackets[-1]
-                brackets.append(_Bracket(outcome.size or 0, low or last.low, high or last.high))
+                brackets.append(_Bracket(outcome.size, low or last.low, high or last.high))
         searches = {p: brackets for p, brackets in searches.items() if brackets and p not in found}

@@ -53,6 +53,22 @@ def test_keys_at_positions_equal_those_of_a_sort(spark, amounts, monkeypatch, sa
     assert list(names) == [in_order[position - 1]["name"] for position in keys]
 
 
+def test_a_search_recovers_from_an_empty_sample_and_from_a_missed_bracket(spark, amounts, monkeypatch):
+    rows, in_order = amounts
+    probe, sizes = ranking._probe, []
+
+    def misled(bracket, position, seed):
+        sizes.append(bracket.size)
+        too_high = bracket._replace(low="named_struct('amount', 19, 'name', '')")
+        return probe(too_high if seed == 1 else bracket, position, seed)
+
+    monkeypatch.setattr(ranking, "_probe", misled)
+    (key,) = ranking.keys_at(rows, [5], max_rows=10**15).values()
+
+    assert spark.sql(f"SELECT {key}.name").first()[0] == in_order[4]["name"]
+    assert sizes == [10**15, 3000, 10**15, 3000]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_skew_join_equals_a_plain_join(spark, how):
     many = spark.range(30_000).selectExpr("id", "elt(int(id % 3) + 1, 'hot', NULL, string(id)) AS key")
