@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docktally.functions.expressions import derive, summarize
+from docktally.session import shuffle_partitions
 
-# A key is hot from about MIN_SAMPLED_ROWS / SAMPLE_FRACTION rows on.
+# A key is hot if it would fill this share of an average shuffle partition, and the sample has
+# enough of its rows to tell.
+HOT_SHARE_OF_PARTITION = 0.25
 SAMPLE_FRACTION = 0.005
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 2000
@@ -34,9 +37,13 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
         """Estimate the heaviest keys from a sample of the one column."""
-        sampled = rows.select(column).sample(SAMPLE_FRACTION, seed=0).groupBy(column).count()
-        heavy = sampled.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy("count", ascending=False)
-        return cls(column, tuple(row[0] for row in heavy.limit(MAX_HOT_KEYS).collect()))
+        sample = rows.select(column).sample(SAMPLE_FRACTION, seed=0)
+        frequent = sample.groupBy(column).count().where(f"count >= {MIN_SAMPLED_ROWS}")
+        heaviest = frequent.orderBy("count", ascending=False).limit(MAX_HOT_KEYS).collect()
+        if not heaviest:
+            return cls(column)
+        enough = HOT_SHARE_OF_PARTITION * sample.count() / shuffle_partitions(rows.sparkSession)
+        return cls(column, tuple(key for key, sampled in heaviest if sampled >= enough))
 
     def _is_hot(self) -> Column:
         named = [value for value in self.values if value is not None]

@@ -107,7 +107,11 @@ class Table:
             return
         self._write(rows, "added" if tag is None else f"added-{tag}")
         if self._key and len(self._current()) > MAX_MERGED_VERSIONS:
-            self.replace(self.read())
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, so that reading them no longer has to merge any."""
+        self.replace(self.read())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.

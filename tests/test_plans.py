@@ -11,7 +11,7 @@ import pytest
 from docktally import Books
 from docktally.functions.expressions import constant, derive
 from docktally.operators import packaging, rate_change, shopping
-from docktally.plans import ranking, staging
+from docktally.plans import joins, ranking, staging
 from docktally.plans.joins import HotKeys, skew_join
 from tests import awkward
 from tests.comparison import assert_same_rows, physical_plan
@@ -78,6 +78,16 @@ def test_a_skew_join_equals_a_plain_join(spark, how):
     assert_same_rows(skew_join(many, lookup, "key", how), many.join(lookup, "key", how))
 
 
+def test_a_key_that_is_small_beside_a_partition_is_not_hot(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id < 20000, -1, IF(id < 200000, -2, id)) AS key")
+    assert HotKeys.find(rows, "key").values == (-2,)
+
+
+def test_only_a_small_batch_is_broadcast_to_thin_out_a_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    assert [joins.narrowed_to(spark.range(9), spark.range(n), "id").count() for n in (3, 4)] == [3, 9]
+
+
 def test_a_photocopied_label_is_spread_over_all_tasks(spark, awkward_dir):
     lines = Books(spark, awkward_dir).reconciled.selectExpr("tracking_id", "spark_partition_id()")
     per_task = Counter(task for label, task in lines.collect() if label == awkward.PHOTOCOPIED)

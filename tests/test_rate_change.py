@@ -4,8 +4,11 @@ import pytest
 
 from docktally import Books, RateChange
 from docktally.config import NEXT_YEAR
-from docktally.operators import rate_change
+from docktally.operators import rate_change, shopping
+from docktally.sources.readers import read_table
+from docktally.sources.schemas import SERVICES
 from tests import samples
+from tests.comparison import assert_same_rows
 from tests.samples import by_key, shipment
 
 
@@ -41,3 +44,11 @@ def test_the_effective_increase_exceeds_the_announced_one(spark, year_dir):
     books = Books(spark, year_dir)
     spend = rate_change.repriced_spend(books.shipments, books.card, by_lever=False)
     assert rate_change.change_summary(spend).first().increase_pct > NEXT_YEAR.ground_uplift
+
+
+def test_a_full_price_list_shops_like_the_uplift_it_was_made_from(spark, awkward_dir):
+    books, change = Books(spark, awkward_dir), RateChange(ground_uplift=-0.1, postal_uplift=0.3)
+    cells = rate_change.forward_price_list(read_table(spark, awkward_dir, SERVICES), books.card, change)
+    listed = books.card.with_prices(cells.withColumn("published_base", cells.next_year_base))
+    plans = (shopping.least_cost_plan(books.shipments, card) for card in (listed, books.card.changed(change)))
+    assert_same_rows(*plans)
