@@ -58,8 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in queries.by_name().items():
-            print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in queries.by_name().items()}
+        sys.stdout.write("".join(f"{name:27}{summary}\n" for name, summary in summaries.items()))
         return 0
     spark = get_session(options.local)
     try:

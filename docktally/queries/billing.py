@@ -13,7 +13,11 @@ from docktally.operators import audit, divisors, reconcile
 
 
 def invoice_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge re-sent invoice lines, store those that can be audited and quarantine the rest."""
+    """Merge re-sent invoice lines, store those that can be audited and quarantine the rest.
+
+    One row per line id, with its number of copies and the first status that applies: missing_value,
+    bad_amount, unknown_code or accepted. A re-sent copy is not a duplicate bill.
+    """
     accepted, rejected = loading.load_invoices(Books(spark, data_dir), Outputs(spark, output_dir))
     rows = derive(accepted, status="'accepted'").unionByName(rejected)
     return rows.selectExpr(
@@ -23,14 +27,22 @@ def invoice_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def invoice_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit every invoice line by nine rules; store the learned divisors and the rejected rows."""
+    """Audit every invoice line by nine rules; store the learned divisors and the rejected rows.
+
+    One row per accepted line, with a flag per rule, the first rule as its ``exception_type``, the amount
+    to dispute, and any refund for late delivery.
+    """
     return loading.run_audit(Books(spark, data_dir), Outputs(spark, output_dir)).lines
 
 
 def incremental_invoice_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Audit invoices quarter by quarter into a ledger, revising earlier verdicts where needed."""
+    """Audit invoices quarter by quarter into a ledger, revising earlier verdicts where needed.
+
+    One row per accepted line. ``revised`` says whether a later batch changed the verdict that the line
+    got in its own.
+    """
     return load_ledger(Books(spark, data_dir), Outputs(spark, output_dir)).selectExpr(
         "invoice_line_id", "batch_start", "first_exception_type", "exception_type",
         "recovery_usd", "gsr_refund_usd", "revised",
@@ -38,7 +50,11 @@ def incremental_invoice_audit(
 
 
 def reconcile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invoice line beside its shipment's contracted charge."""
+    """Every invoice line beside its shipment's contracted charge.
+
+    A line matches the shipment with exactly its tracking id. Unmatched lines stay, with nulls for the
+    shipment.
+    """
     return Books(spark, data_dir).reconciled.selectExpr(
         "invoice_line_id", "tracking_id", "invoice_date", "carrier", "service", "billed_total",
         "matched", "client", "month", "billable_lb", "expected_total", "variance_usd",
@@ -46,7 +62,11 @@ def reconcile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bill after the first for the same label."""
+    """Every bill after the first for the same label.
+
+    The first is the line with the lowest id, whatever its date, so ``days_after_original`` can be
+    negative.
+    """
     return reconcile.duplicate_bills(Books(spark, data_dir).bills)
 
 
@@ -65,7 +85,11 @@ def divisor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_divisors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The services that are systematically billed on a tighter divisor than the contract's."""
+    """The services that are systematically billed on a tighter divisor than the contract's.
+
+    ``divisor_applied`` explains the most overbilled lines. Its neighbours from ``plateau_min`` to
+    ``plateau_max`` explain nearly as many, because weights are billed in whole pounds.
+    """
     return divisors.learn(Books(spark, data_dir).screened).drop("plateau")
 
 
@@ -114,7 +138,10 @@ def price_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_failure_refund(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refunds due on guaranteed shipments that were delivered late."""
+    """The refunds due on guaranteed shipments that were delivered late.
+
+    The whole line is refunded, even if part of it is disputed too, and each label at most once.
+    """
     return project(
         Books(spark, data_dir).screened.where("gsr_eligible"),
         "invoice_line_id", "tracking_id", "client", "carrier", "invoice_date",

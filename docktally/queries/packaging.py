@@ -34,7 +34,10 @@ def smallest_fitting_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def right_size_boxes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every shipment re-rated in its smallest fitting box, with the summary as a report."""
+    """Store every shipment re-rated in its smallest fitting box, with the summary as a report.
+
+    One row per accepted shipment. Fit is by volume only, no box grows, and a dearer box saves 0.
+    """
     outputs = Outputs(spark, output_dir)
     detail = _right_sized(spark, data_dir).selectExpr(*packaging.RIGHT_SIZED_COLUMNS, "dim_penalty_usd")
     stored = outputs.table("right_sized").replace(detail)
@@ -71,7 +74,10 @@ def repack_and_shop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_catalog_extension(spark: SparkSession, data_dir: str, additions: int = 2) -> DataFrame:
-    """The new box sizes that close most of the right-sizing gap."""
+    """The new box sizes that close most of the right-sizing gap.
+
+    One row per added size, in the order chosen, with the catalog's total savings after it.
+    """
     books = Books(spark, data_dir)
     candidates = read_boxes(spark, data_dir, schemas.BOX_CANDIDATES)
     return catalog_design.extend_catalog(

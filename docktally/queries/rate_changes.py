@@ -36,7 +36,11 @@ def rate_change_summary(spark: SparkSession, data_dir: str, change: RateChange =
 def rate_change_levers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, change: RateChange = NEXT_YEAR
 ) -> DataFrame:
-    """Publish next year's increase split by its four causes, with its summary and shipment detail."""
+    """Publish next year's increase split by its four causes, with its summary and shipment detail.
+
+    The causes are base rates, the DIM divisor, accessorial fees and the fuel index. Only the first
+    appears in the announced rate.
+    """
     return publish_rate_change(Books(spark, data_dir), Outputs(spark, output_dir), change).levers
 
 

@@ -17,7 +17,12 @@ from docktally.sources.readers import read_table
 
 
 def manifest_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge re-sent manifest rows, store those that can be rated and quarantine the rest."""
+    """Merge re-sent manifest rows, store those that can be rated and quarantine the rest.
+
+    One row per distinct manifest row, with its number of copies and the first status that applies:
+    missing_value, bad_measure, unknown_code, conflicting_key or accepted. All other queries use the
+    accepted rows only.
+    """
     accepted, rejected = loading.load_manifest(Books(spark, data_dir), Outputs(spark, output_dir))
     rows = derive(accepted, status="'accepted'").unionByName(rejected)
     return rows.selectExpr(
@@ -26,7 +31,10 @@ def manifest_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def rate_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store what each shipment should cost and whether it arrived late, in folders by month."""
+    """Store what each shipment should cost and whether it arrived late, in folders by month.
+
+    One row per accepted shipment, as read back from the table. Rejected rows go to the quarantine.
+    """
     books, outputs = Books(spark, data_dir), Outputs(spark, output_dir)
     shipments = loading.store_rated_manifest(books, outputs)
     loading.quarantine_manifest(books, outputs, shipments)
@@ -36,7 +44,11 @@ def rate_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def manifest_amendment_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrections, late labels and voids into the stored rated manifest."""
+    """Merge corrections, late labels and voids into the stored rated manifest.
+
+    One row per label that remains. ``amendment_id`` names the amendment that won, and is null for a label
+    that was never amended.
+    """
     amendments = read_table(spark, data_dir, schemas.AMENDMENTS)
     merged = merge_amendments(Books(spark, data_dir), Outputs(spark, output_dir), amendments)
     return merged.selectExpr(
@@ -54,7 +66,10 @@ def rate_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each shipment's requested service can carry it, and the service used."""
+    """Whether each shipment's requested service can carry it, and the service used.
+
+    A parcel outside the service's zones, weight limit or Postal size limit goes by the default service.
+    """
     return Books(spark, data_dir).parcels.selectExpr(
         "tracking_id", "requested_service", "zone_ok", "weight_ok", "size_ok", "covered", "service"
     )
@@ -77,7 +92,10 @@ def billable_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accessorial_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shipment's six accessorial fees and their sum."""
+    """Each shipment's six accessorial fees and their sum.
+
+    Postal services charge none, and the large package fee replaces the additional handling fee.
+    """
     books = Books(spark, data_dir)
     return rating.quote(books.parcels, books.card).selectExpr("tracking_id", *FEES, "accessorials")
 

@@ -11,7 +11,11 @@ from docktally.operators.audit import IS_EXCEPTION
 
 
 def exception_register(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every flagged line as the CSV register to dispute from, largest recovery first."""
+    """Publish every flagged line as the CSV register to dispute from, largest recovery first.
+
+    The rows are returned as read back from the files, which keep any text intact and empty text apart
+    from null.
+    """
     lines, _ = Books(spark, data_dir).audit(disputes.REGISTER_COLUMNS, where=IS_EXCEPTION)
     register = Outputs(spark, output_dir).report("exception_register")
     return register.replace(disputes.exception_register(lines))
@@ -24,7 +28,10 @@ def recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dispute_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All disputes in order of recovery, and how much of the money each depth of the queue wins."""
+    """All disputes in order of recovery, and how much of the money each depth of the queue wins.
+
+    Disputes cost effort, so this shows where working down the queue stops paying, overall and per client.
+    """
     lines, _ = Books(spark, data_dir).audit(disputes.QUEUE_COLUMNS, where=IS_EXCEPTION)
     return disputes.dispute_queue(lines)
 
@@ -39,7 +46,10 @@ def divisor_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_claim_calendar(spark: SparkSession, data_dir: str, filing_days: int = 15) -> DataFrame:
-    """Late-delivery refunds by filing deadline, so that none lapses."""
+    """Late-delivery refunds by filing deadline, so that none lapses.
+
+    A claim is open from its invoice date through the day ``filing_days`` later.
+    """
     return disputes.refund_calendar(Books(spark, data_dir).screened, filing_days)
 
 
@@ -56,7 +66,10 @@ def unbilled_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each audit rule's recall and precision against the analysts' labels."""
+    """Each audit rule's recall and precision against the analysts' labels.
+
+    Always nine rows. Lines without a label are audited, but not scored.
+    """
     lines, _ = Books(spark, data_dir).audit(detection.SCORED_COLUMNS, detection.COUNTS_IN_SCORES)
     return detection.score_rules(lines)
 

@@ -23,7 +23,11 @@ def spend_review(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def analysis_pack(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = ""
 ) -> DataFrame:
-    """Open the books to SQL, publish the standing analyses and give an overview of their rows."""
+    """Open the books to SQL, publish the standing analyses and give an overview of their rows.
+
+    It registers the views ``shipments``, ``invoices`` and ``audited``, and writes each analysis whose
+    name starts with ``prefix`` in full, as a report.
+    """
     return overview(run_analyses(Books(spark, data_dir), Outputs(spark, output_dir), prefix))
 
 
@@ -67,7 +71,11 @@ def carrier_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracted spend and billing leakage for all twelve months."""
+    """Contracted spend and billing leakage for all twelve months.
+
+    Leakage is recoveries plus refunds. Unlike in ``recovery_by_month``, it is set against contracted
+    spend.
+    """
     books = Books(spark, data_dir)
     return scorecards.monthly_leakage(books.shipments, books.screened)
 

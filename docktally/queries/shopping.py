@@ -24,7 +24,11 @@ def quote_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_shop_plan(spark: SparkSession, data_dir: str, policy: ShopPolicy = EXECUTABLE) -> DataFrame:
-    """The cheapest service per shipment that keeps its promise, within the regional capacity."""
+    """The cheapest service per shipment that keeps its promise, within the regional capacity.
+
+    One row per accepted shipment. ``policy`` sets the caps, the slack on the promise and the smallest
+    saving worth a move.
+    """
     books = Books(spark, data_dir)
     return plan_services(books.shipments, books.card, policy)
 
@@ -42,7 +46,10 @@ def multi_cap_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimal_capacity_plan(
     spark: SparkSession, data_dir: str, shares: Mapping[str, float] = JOINT_LIMITS
 ) -> DataFrame:
-    """The cheapest plan in which several carriers' capacity limits all hold at once."""
+    """The cheapest plan in which several carriers' capacity limits all hold at once.
+
+    Unlike ``multi_cap_plan`` it never ends above a limit, unless the carrier is above it today.
+    """
     books = Books(spark, data_dir)
     return allocation.allocate(books.shipments, books.card, shares)
 
@@ -64,7 +71,10 @@ def materiality_floor(
 def capacity_curve(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (0, 5, 10, 18, 25, 30, 100)
 ) -> DataFrame:
-    """What each step of additional regional capacity is worth."""
+    """What each step of additional regional capacity is worth.
+
+    One row per cap, each the outcome of ``rate_shop_plan`` with that percentage of all shipments.
+    """
     books = Books(spark, data_dir)
     return Shortlist(books.shipments, books.card).curve(REGIONAL_CARRIER, percents)
 
@@ -98,6 +108,10 @@ def capped_vs_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_guide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One default service per lane, so that the shipping desk stops buying speed it does not need."""
+    """One default service per lane, so that the shipping desk stops buying speed it does not need.
+
+    A lane is a site, zone, promise and weight band. ``best_case_savings`` is what choosing per shipment
+    would save.
+    """
     books = Books(spark, data_dir)
     return shopping.routing_guide(books.shipments, books.card)

@@ -90,7 +90,7 @@ class Table:
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
-        return [version.tag for version in self._versions() if version.tag and self._is_complete(version)]
+        return list(dict.fromkeys(v.tag for v in self._versions() if v.tag and self._is_complete(v)))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows. Older ones are no longer read."""
@@ -98,20 +98,22 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        version, schema = self._write(rows, "full", partition_by)
+        version, schema = self._write(rows, "full", self._key, partition_by)
         return self._load([version], schema).drop("_version")
 
     def add(self, rows: DataFrame, tag: str | None = None) -> None:
         """Append rows, or upsert them into a keyed table. A tag is only ever written once."""
         if tag is not None and any(v.tag == tag and self._is_complete(v) for v in self._versions()):
             return
-        self._write(rows, "added" if tag is None else f"added-{tag}")
-        if self._key and len(self._current()) > MAX_MERGED_VERSIONS:
+        key = self._key or self._stored_key()
+        self._write(rows, "added" if tag is None else f"added-{tag}", key)
+        if key and len(self._current()) > MAX_MERGED_VERSIONS:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one version, so that reading them no longer has to merge any."""
-        self.replace(self.read())
+        # The newest tag is carried over, so that a replayed batch is known even without the old folders.
+        self._write(self.read(), "-".join(["full", *self.tags()[-1:]]), self._stored_key())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -122,8 +124,7 @@ class Table:
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"no complete table at {self._folder.path}")
-        layout = json.loads(self._folder.read_text(f"{versions[-1].name}/{_LAYOUT}"))
-        key, schema = layout["key"], StructType.fromJson(layout["schema"])
+        key, schema = self._layout(versions[-1])
         must_merge = bool(key) and len(versions) > 1
         if must_merge and versions[0].is_full and narrow is None:
             changes = _newest(self._load(versions[1:], schema), key)
@@ -150,19 +151,27 @@ class Table:
                 break
         return current[::-1]
 
+    def _layout(self, version: _Version) -> tuple[list[str], StructType]:
+        layout = json.loads(self._folder.read_text(f"{version.name}/{_LAYOUT}"))
+        return layout["key"], StructType.fromJson(layout["schema"])
+
+    def _stored_key(self) -> list[str]:
+        newest = next(filter(self._is_complete, reversed(self._versions())), None)
+        return self._layout(newest)[0] if newest else []
+
     def _write(
-        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, kind: str, key: Sequence[str], partition_by: Sequence[str] = ()
     ) -> tuple[_Version, StructType]:
         number = 1 + max((v.number for v in self._versions()), default=0)
         name = f"{number:06d}-{kind}"
         parts = _VERSION_NAME.fullmatch(name)
         if parts is None:
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {kind}")
-        if self._key:
+        if key:
             rows = derive(rows, _version=str(number))
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.partitionBy(*partition_by).save(f"{self._folder.path}/{name}")
-        layout = {"key": self._key, "schema": rows.schema.jsonValue()}
+        layout = {"key": key, "schema": rows.schema.jsonValue()}
         self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
         self._folder.write_text(f"{name}/{_MARKER}", "")
         return _Version(number, parts[2] == "full", parts[3], name), rows.schema

@@ -1,5 +1,6 @@
 import csv
 import random
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -72,3 +73,15 @@ def test_upserts_win_by_key_and_a_tag_is_written_once(spark, tmp_path, monkeypat
     table.add(pairs(spark, ("a", 9)), tag="one")
     assert len(table.folders()) == 1
     assert Counter(table.read().collect()) == Counter([("a", 4), ("z", 1), (None, 2), ("b", 3)])
+
+
+def test_a_table_keeps_its_key_and_newest_tag_when_superseded_folders_are_cleared(spark, tmp_path):
+    Table(spark, str(tmp_path), key=["key"]).add(pairs(spark, ("a", 1)), tag="one")
+    table = Table(spark, str(tmp_path))
+    (superseded,) = table.folders()
+    table.compact()
+    shutil.rmtree(superseded)
+
+    table.add(pairs(spark, ("b", 9)), tag="one")
+    table.add(pairs(spark, ("a", 2)), tag="two")
+    assert table.read().collect() == [("a", 2)]
