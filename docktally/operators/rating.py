@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from docktally.functions import parcel, tariff
 from docktally.functions.expressions import constant, derive, index_in, project
 from docktally.functions.money import to_cent
-from docktally.session import keep_code_compilable
+from docktally.plans.formulas import keep_code_compilable
 from docktally.sources.card import RateCard
 
 # The manifest columns that a price depends on.

@@ -29,6 +29,7 @@ from docktally.functions.expressions import (
 )
 from docktally.functions.tariff import BY_WEIGHT, Tariff, totals, weight_band
 from docktally.operators import rating
+from docktally.plans.formulas import computed_once
 from docktally.plans.joins import stacked
 from docktally.sources.card import RateCard, Service
 
@@ -65,7 +66,7 @@ def with_offers(shipments: DataFrame, card: RateCard, slack_days: int | None = 0
 
     offers = array(offer(card.tariff(service)) for service in card.services)
     prepared = derive(rating.measure(shipments, card), **{c: sql for sql, c in shared.items()})
-    return derive(prepared, offers=offers).drop(*shared.values())
+    return computed_once(derive(prepared, offers=offers).drop(*shared.values()))
 
 
 def offers_where(card: RateCard, condition: Callable[[Service], str]) -> str:
@@ -110,10 +111,8 @@ def to_plan(
 
 def all_quotes(shipments: DataFrame, card: RateCard) -> DataFrame:
     """One row per shipment and service. The cost is null where the service cannot carry the parcel."""
-    # The outer form keeps Spark from computing all offers once more just to test for an empty array.
     quotes = with_offers(shipments, card, slack_days=None).selectExpr(
-        "tracking_id", "zone", "service_no AS current_no",
-        "posexplode_outer(offers) AS (service_no, cost)",
+        "tracking_id", "zone", "service_no AS current_no", "posexplode(offers) AS (service_no, cost)"
     )
     terms = card.tariff()
     return project(

@@ -12,6 +12,7 @@ from docktally.jobs import loading
 from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.outputs import Outputs
 from docktally.operators import rating, scorecards
+from docktally.plans.formulas import computed_once
 from docktally.sources import schemas
 from docktally.sources.readers import read_table
 
@@ -111,7 +112,7 @@ def shipment_quote(
     books = Books(spark, data_dir)
     card = books.card.changed(change).with_divisors(divisors or {})
     quotes = rating.quote(books.parcels, card if prices is None else card.with_prices(prices))
-    return quotes.selectExpr(
+    return computed_once(quotes).selectExpr(
         "tracking_id", "billable_lb", "published_base", "base", *FEES,
         "accessorials", "fuel_pct", "fuel", "total",
     )

@@ -52,11 +52,3 @@ def set_if_unset(spark: SparkSession, key: str, value: str) -> None:
     """Give a session setting a value, unless its owner has chosen one."""
     if spark.conf.get(key, None) is None:
         spark.conf.set(key, value)
-
-
-def keep_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split a stage whose fused code would be too long for the JVM to compile.
-
-    HotSpot only interprets methods above 8000 bytes, which makes the rate shop several times slower.
-    """
-    set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", "8000")

@@ -109,6 +109,16 @@ def test_pricing_adds_no_shuffle_to_intake_and_the_audit_only_one(spark, year_di
     assert shuffles == [1, 1, 1, 1, 2]
 
 
+def test_a_filter_on_a_price_does_not_copy_its_formulas(spark, year_dir):
+    books = Books(spark, year_dir)
+    for rows, condition in (
+        (shopping.least_cost_plan(books.shipments, books.card), "switched AND savings > 1"),
+        (packaging.right_size(books.shipments, books.card, books.boxes), "packaging_savings > 0"),
+        (rate_change.change_detail(books.shipments, books.card), "increase > 1"),
+    ):
+        assert len(physical_plan(rows.where(condition))) < len(physical_plan(rows)) + 2000
+
+
 def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark):
     large = staging.pin(spark.range(staging.MAX_PINNED_ROWS + 1))
     assert large.count() == staging.MAX_PINNED_ROWS + 1
