@@ -14,6 +14,7 @@ from docktally.functions import money
 from docktally.functions.expressions import derive, project, summarize
 from docktally.operators.intake import valid_lines
 from docktally.plans import ranking
+from docktally.plans.formulas import computed_once
 from docktally.plans.joins import HotKeys, narrowed_to, skew_join
 from docktally.plans.staging import stage
 from docktally.session import shuffle_partitions
@@ -102,7 +103,8 @@ def reconcile(
 
     def attach(lines: DataFrame, known: DataFrame) -> DataFrame:
         same_label = F.expr("label = shipped_label AND tracking_id IS NOT NULL")
-        return lines.join(known.withColumnRenamed("label", "shipped_label"), same_label, "left")
+        shipped = computed_once(known.withColumnRenamed("label", "shipped_label"))
+        return lines.join(shipped, same_label, "left")
 
     joined = hot.route(
         _with_label(valid_lines(invoices, card)),

@@ -89,7 +89,9 @@ def test_only_a_small_batch_is_broadcast_to_thin_out_a_table(spark, monkeypatch)
 
 
 def test_a_photocopied_label_is_spread_over_all_tasks(spark, awkward_dir):
-    lines = Books(spark, awkward_dir).reconciled.selectExpr("tracking_id", "spark_partition_id()")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    lines = Books(session, awkward_dir).reconciled.selectExpr("tracking_id", "spark_partition_id()")
     per_task = Counter(task for label, task in lines.collect() if label == awkward.PHOTOCOPIED)
     assert max(per_task.values()) < 0.3 * per_task.total()
 
@@ -107,6 +109,7 @@ def test_pricing_adds_no_shuffle_to_intake_and_the_audit_only_one(spark, year_di
         )
     ]
     assert shuffles == [1, 1, 1, 1, 2]
+    assert "Broadcast" not in physical_plan(books.screened)
 
 
 def test_a_filter_on_a_price_does_not_copy_its_formulas(spark, year_dir):
@@ -115,6 +118,7 @@ def test_a_filter_on_a_price_does_not_copy_its_formulas(spark, year_dir):
         (shopping.least_cost_plan(books.shipments, books.card), "switched AND savings > 1"),
         (packaging.right_size(books.shipments, books.card, books.boxes), "packaging_savings > 0"),
         (rate_change.change_detail(books.shipments, books.card), "increase > 1"),
+        (books.screened, "expected_total > 50 AND gsr_eligible"),
     ):
         assert len(physical_plan(rows.where(condition))) < len(physical_plan(rows)) + 2000
 
