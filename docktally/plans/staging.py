@@ -8,14 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docktally.session import temporarily
 from docktally.sources.files import Folder
 
 MAX_PINNED_ROWS = 1000
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES_EARLY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -42,6 +49,23 @@ def stage(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a many-step job a function that stages its working tables, and remove them after the block.
+
+    Each step's shuffle files go as soon as it ends. What must outlast the block needs ``stage``.
+    """
+    folder = Folder(spark, f"{shared_folder(spark)}/docktally-{purpose}-{uuid.uuid4().hex}")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    with folder.during_block(), temporarily(spark, {_FREE_SHUFFLES_EARLY: "true"}):
+        yield keep
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once and hold it in the plan, or stage it if it has too many rows for that."""
     rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +50,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._child(""))
         self._files.deleteOnExit(self._child(""))
+
+    @contextmanager
+    def during_block(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._files.delete(self._child(""), True)
