@@ -1,0 +1,45 @@
+"""Selecting documents by a list of ids without shuffling the texts of all the others."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The bitmap is broadcast as at most this many rows of 64 bits, however many ids there are.
+BITMAP_WORDS = 1 << 20
+
+
+def _word_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    scattered = F.xxhash64(doc_id.cast("long"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(scattered, 58).cast("int"))
+    return F.pmod(scattered, BITMAP_WORDS), bit
+
+
+class IdFilter:
+    """The ``doc_id`` values of a stored table, with a hashed bitmap of them.
+
+    A row whose bit is clear is certainly not listed, and stays where it is. Only the others are joined
+    with the list. A fuller bitmap sends more rows to that join and changes no result.
+    """
+
+    def __init__(self, listed: DataFrame) -> None:
+        self._ids = listed.select("doc_id")
+        word, bit = _word_and_bit(F.col("doc_id"))
+        self._bitmap = F.broadcast(self._ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+    def _by_bitmap(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bit = _word_and_bit(F.col("doc_id"))
+        is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
+        return rows.join(self._bitmap.alias("bitmap"), is_set, how)
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All listed rows and a few others, without any shuffle."""
+        return self._by_bitmap(rows, "semi")
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the listed rows."""
+        return self.likely(rows).join(self._ids, "doc_id", "semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not listed."""
+        return self._by_bitmap(rows, "anti").unionByName(self.likely(rows).join(self._ids, "doc_id", "anti"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktally.llm import language_id, quality, secret_scan
+from docktally.llm import decontamination, language_id, lm_scoring, packing, quality, secret_scan
 from docktally.llm.bpe import Encoder
 from docktally.llm.corpus import read
+from docktally.llm.near_duplicates import find_near_duplicates
+from docktally.llm.ngram_tables import fit_katz
 from docktally.llm.token_counts import count_tokens
 
 
@@ -15,6 +17,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.75 over five-word shingles."""
+    return find_near_duplicates(read(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     return count_tokens(read(spark, data_dir, "documents"), Encoder(tokenizer_path))
@@ -47,6 +54,45 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.assess(docs, model).drop("line_is_content")
 
 
+def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
+    pieces = packing.cut_into_pieces(docs, Encoder(tokenizer_path))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens, one row for each piece."""
+    return packing_plan(read(spark, data_dir, "documents"), tokenizer_path)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a Katz bigram model. A seventh is ``held_out`` from training."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = fit_katz(docs.where(~held_out))
+    scores = lm_scoring.add_one_scores(docs, model).join(lm_scoring.katz_scores(docs, model), "doc_id")
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in ten-word windows of ``benchmark``, with a digest of the items.
+
+    ``n_near`` counts the further matches in which words are one position out of place.
+    """
+    docs = read(spark, data_dir, "documents")
+    matches = decontamination.find_matches(docs, read(spark, data_dir, "benchmark"), slop=1)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.summarize_matches(docs, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents is ``held_out`` from training."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, 5)
