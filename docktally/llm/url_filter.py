@@ -21,7 +21,7 @@ ACTIONS = ("remove", "allow", "block")
 PERIODS = 16
 
 # Scheme, user, host, port and path. Only the host, which may be an IPv6 address, and the path are kept.
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*)?"
+_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#]*)?"
 
 
 def _host_labels(url: str) -> Column:
@@ -29,7 +29,7 @@ def _host_labels(url: str) -> Column:
 
 
 def _path_steps(url: str) -> Column:
-    path = F.regexp_extract(url, _URL, 2)
+    path = F.btrim(F.regexp_extract(url, _URL, 2), F.lit(" \t\r\n"))
     return F.array_remove(F.split(F.coalesce(F.try_url_decode(path), path), "/"), "")
 
 
