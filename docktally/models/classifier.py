@@ -2,23 +2,21 @@
 
 A row is described by tokens such as ``zone=5``. Rows with the same tokens are counted first and the
 model is fitted on those counts, so its iterations cost the same whether history holds a million rows
-or a trillion. Tokens unseen in training are ignored.
+or a trillion. The solver is sparse, so every token of the training rows gets a weight, however rare.
+Tokens unseen in training are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docktally.functions.expressions import array, constant, derive, summarize
 from docktally.plans.concurrency import concurrently
 from docktally.plans.staging import stage
 
-# The model has a weight for each of this many commonest tokens; Spark's solver takes up to 4096.
-VOCABULARY_SIZE = 2000
-
 
 def tokens(**features: str) -> str:
     """An array with one ``name=value`` token per feature; a null value gives the bare name."""
@@ -32,23 +30,17 @@ def predict(history: DataFrame, outcome: str, targets: DataFrame, shrinkage: flo
     probability is null. ``shrinkage`` pulls the weights toward 0, with a force that fades as the
     evidence grows.
     """
-    known = history.where(f"({outcome}) IS NOT NULL")
-    cells = summarize(known, ["tokens"], weight="count(*)", label=f"avg(int({outcome}))")
-    cells = stage(cells, "training")
+    known = derive(history.where(f"({outcome}) IS NOT NULL"), label=f"double({outcome})")
+    cells = stage(summarize(known, ["tokens", "label"], weight="count(*)"), "training")
     overall = summarize(cells, examples="sum(weight)", rate="sum(label * weight) / sum(weight)")
-    per_token = summarize(derive(cells, token="explode(tokens)"), ["token"], uses="sum(weight)")
-    commonest = per_token.orderBy(F.desc("uses"), "token").limit(VOCABULARY_SIZE)
-    (examples, rate), vocabulary = concurrently(cells.sparkSession, overall.first, commonest.collect)
+    vocabulary = cells.selectExpr("explode(tokens)").distinct()
+    (examples, rate), distinct_tokens = concurrently(cells.sparkSession, overall.first, vocabulary.count)
     if rate in (None, 0, 1):
         return derive(targets, probability=f"double({constant(rate)})")
 
-    encoder = CountVectorizerModel.from_vocabulary([t for t, _ in vocabulary], "tokens", "features")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="weight",
-        regParam=shrinkage / (examples * rate * (1 - rate)),
-        tol=1e-2,
-        predictionCol="probability",
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=distinct_tokens).fit(cells)
+    regression = LogisticRegression(
+        weightCol="weight", regParam=shrinkage / examples, standardization=False, tol=1e-5
     )
-    model = regression.fit(encoder.transform(cells))
-    return model.transform(encoder.transform(targets)).drop("features")
+    scored = regression.fit(encoder.transform(cells)).transform(encoder.transform(targets))
+    return scored.select(*targets.columns, vector_to_array(scored.probability)[1].alias("probability"))

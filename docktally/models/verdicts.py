@@ -5,10 +5,9 @@ Lines invoiced before the cut-off date train the models; the labels of later lin
 
 from __future__ import annotations
 
-from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from docktally.functions.expressions import (
@@ -27,6 +26,7 @@ from docktally.operators.audit import RULES, WEIGHT_RULE, WEIGHT_RULES
 from docktally.operators.divisors import HIT_RANGE
 from docktally.plans.concurrency import concurrently
 from docktally.plans.joins import stacked
+from docktally.plans.staging import stage
 
 # The columns of an audited line that the models read.
 MODEL_COLUMNS = (
@@ -34,8 +34,8 @@ MODEL_COLUMNS = (
     "overbilled", *HIT_RANGE, "excess_lb", "exception_type", "flag_dim_misapplication",
 )
 
-# Labels are free text, so only this many of the commonest pairs of finding and label are learned.
-MAX_VERDICT_PAIRS = 1000
+# The two weight rules are one kind of finding, and a kind without history is judged like all lines.
+_WEIGHT, _ANY = "weight", "any"
 
 # One token per service and divisor that would explain the weight lets the model pick up a second
 # wrong divisor on a service, which the rule's single plateau books as scale errors.
@@ -76,19 +76,43 @@ def attribute_overcharges(audited: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _verdict(rulings: Counter[str], overall: Counter[str], on_weight: bool) -> str:
-    """The label that best matches a finding, and how often it was right.
+def _finding(rule: str) -> str:
+    return f"IF({is_among(rule, WEIGHT_RULES)}, '{_WEIGHT}', {rule})"
+
+
+def best_labels(labelled: DataFrame) -> DataFrame:
+    """One row per kind of ``finding``: the ``label`` that best matches it, out of any number of labels.
 
     The match is their F1 score rather than the plain majority, which would lose rare errors to "none".
+    The audit's own finding counts as one more ruling, if analysts ever used that label.
     """
-    if not rulings:
+    found = project(labelled, finding=_finding("exception_type"), label="error_label")
+    pairs = stage(summarize(found, ["finding", "label"], lines="count(*)"), "rulings")
+    uses = summarize(pairs, ["label"], uses="sum(lines)")
+    own = project(uses.where(is_among("label", ("none", *RULES))), "label", finding=_finding("label"), lines="1")
+    overall = derive(pairs, finding=constant(_ANY))
+    rulings = summarize(stacked(pairs, own, overall), ["finding", "label"], lines="sum(lines)")
+    on_weight = is_among("label", WEIGHT_RULES)
+    findings = summarize(
+        rulings,
+        ["finding"],
+        total="sum(lines)",
+        weight_lines=f"sum(lines) FILTER (WHERE {on_weight})",
+        weight_labels=f"count_if({on_weight})",
+    )
+    matches = rulings.join(uses, "label").join(F.broadcast(findings), "finding")  # ten findings at most
+    best = "min(struct(-lines / (total + uses) AS mismatch, label, lines, total, weight_lines, weight_labels))"
+    return summarize(matches, ["finding"], best=best).select("finding", "best.*")
+
+
+def _verdict(best: Row | None) -> str:
+    """The label to predict for a finding, and how often it was right."""
+    if best is None:
         return record(label="'none'", confidence="0D")
-    label = max(rulings, key=lambda name: rulings[name] / (rulings.total() + overall[name]))
-    if on_weight and label in WEIGHT_RULES and all(rule in overall for rule in WEIGHT_RULES):
-        either = double(sum(rulings[rule] for rule in WEIGHT_RULES) / rulings.total())
-        confidence = f"{either} * greatest(dim_probability, 1 - dim_probability)"
+    if best.finding == _WEIGHT and best.label in WEIGHT_RULES and best.weight_labels == len(WEIGHT_RULES):
+        confidence = f"{double(best.weight_lines / best.total)} * greatest(dim_probability, 1 - dim_probability)"
         return record(label=_LIKELIER_RULE, confidence=confidence)
-    return record(label=constant(label), confidence=double(rulings[label] / rulings.total()))
+    return record(label=constant(best.label), confidence=double(best.lines / best.total))
 
 
 def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
@@ -98,29 +122,21 @@ def predict_verdicts(audited: DataFrame, cutoff: date) -> DataFrame:
     the two weight rules to the regression behind ``attribute_overcharges``.
     """
     labelled = audited.where(f"{_is_past(cutoff)} AND error_label IS NOT NULL")
-    pairs = summarize(labelled, ["exception_type", "error_label"], lines="count(*)")
     history, overcharges = concurrently(
         audited.sparkSession,
-        pairs.orderBy(F.desc("lines"), *pairs.columns).limit(MAX_VERDICT_PAIRS).collect,
+        lambda: {row.finding: row for row in best_labels(labelled).collect()},
         lambda: _with_dim_probability(audited, cutoff),
     )
 
-    def rulings(findings: tuple[str, ...]) -> Counter[str]:
-        return sum((Counter({label: n}) for kind, label, n in history if kind in findings), Counter())
-
-    overall = rulings(("none", *RULES))
-
-    def guess(findings: tuple[str, ...]) -> str:
-        # The audit's own finding counts as one more ruling, if analysts ever used that label.
-        own = Counter(finding for finding in findings if finding in overall)
-        return _verdict((rulings(findings) + own) or overall, overall, on_weight=findings == WEIGHT_RULES)
+    def guess(finding: str) -> str:
+        return _verdict(history.get(finding, history.get(_ANY)))
 
     about_weight = is_among("exception_type", WEIGHT_RULES)
-    others = [(f"exception_type = '{r}'", guess((r,))) for r in RULES if r not in WEIGHT_RULES]
+    others = [(f"exception_type = '{r}'", guess(r)) for r in RULES if r not in WEIGHT_RULES]
     shown = ("invoice_line_id", "error_label")
     rest = audited.where(f"NOT {_is_past(cutoff)} AND NOT {about_weight}")
     guessed = stacked(
-        project(overcharges.where(about_weight), *shown, guess=guess(WEIGHT_RULES)),
-        project(rest, *shown, guess=first_match(others, guess(("none",)))),
+        project(overcharges.where(about_weight), *shown, guess=guess(_WEIGHT)),
+        project(rest, *shown, guess=first_match(others, guess("none"))),
     )
     return project(guessed, *shown, predicted_label="guess.label", confidence="guess.confidence")

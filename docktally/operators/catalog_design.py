@@ -25,9 +25,6 @@ from docktally.operators import packaging
 from docktally.plans.staging import stage
 from docktally.sources.card import Box, RateCard
 
-# Needs up to this many cubic inches are told apart exactly; larger ones to one part in this many.
-EXACT_NEEDS_IN3 = 100_000
-
 
 def _possible_fits(ladder: Sequence[Box], stocked: set[int], step: int) -> list[int]:
     """The boxes that can become the fit of contents for which ``step`` is the first large enough."""
@@ -141,21 +138,16 @@ def redesign_catalog(
     Only contents that fit a box of today's catalog count, so its largest box bounds the distinct needs.
     """
     fitting = packaging.fit_boxes(parcels, catalog, void_allowance).where("fits")
-    coarse = f"ceil({EXACT_NEEDS_IN3} * (1 + ln(need / {EXACT_NEEDS_IN3})))"
-    needs = derive(
-        project(fitting, need="ceil(needed_in3)"),
-        cell=f"IF(need <= {EXACT_NEEDS_IN3}, need, {coarse})",
-    )
-    cells = summarize(needs, ["cell"], largest="max(need)", parcels="count(*)", filled="sum(need)")
-    histogram = stage(cells, "needs")
-    found = histogram.select("largest", "parcels").toArrow().sort_by("largest")
+    needs = project(fitting, need="ceil(needed_in3)")
+    histogram = stage(summarize(needs, ["need"], parcels="count(*)"), "needs")
+    found = histogram.toArrow().sort_by("need")
     volumes = least_waste_volumes(*(column.to_numpy() for column in found.columns), len(catalog))
 
-    holds = ((f"largest <= {volume}", str(n)) for n, volume in enumerate(volumes, start=1))
+    holds = ((f"need <= {volume}", str(n)) for n, volume in enumerate(volumes, start=1))
     return summarize(
         derive(histogram, box_no=first_match(holds, "0")),
         ["box_no"],
-        volume_in3="max(largest)",
+        volume_in3="max(need)",
         shipments="sum(parcels)",
-        waste_in3="max(largest) * sum(parcels) - sum(filled)",
+        waste_in3="max(need) * sum(parcels) - sum(need * parcels)",
     )
