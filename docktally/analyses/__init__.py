@@ -24,10 +24,14 @@ ANALYSES = {
 }
 
 
+def sql_text(name: str) -> str:
+    """The statement in the file of that name."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def run_analysis(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
     """Run one analysis on the tables that it names. The rows come in the order of ``position``."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return spark.sql(text, **tables)
+    return spark.sql(sql_text(name), **tables)
 
 
 def overview(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally.config import AuditRules
 from docktally.operators import audit, intake, rating, reconcile
 from docktally.plans.concurrency import concurrently
-from docktally.plans.joins import HotKeys
+from docktally.plans.joins import HotKeys, KeyFilter
 from docktally.plans.staging import stage
 from docktally.sources import schemas
 from docktally.sources.card import Box, RateCard, read_boxes
@@ -45,6 +45,14 @@ class Books:
         self.accepted = stage(self.accepted, "accepted")
         return self
 
+    def only_for(self, invoices: DataFrame) -> Books:
+        """Books for auditing just some stored lines, with the manifest thinned out to their labels."""
+        part = Books(self.spark, self.folder, self.card, self.rules)
+        part.invoices = invoices
+        source = "shipments" if "shipments" in vars(self) else "manifest"
+        setattr(part, source, KeyFilter(invoices, "tracking_id").likely(getattr(self, source)))
+        return part
+
     @cached_property
     def card(self) -> RateCard:
         """The contract rate card."""

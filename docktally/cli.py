@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or run SQL on the books."""
+"""The command line: list the queries, run one, or run SQL on a finished review."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally import queries
 from docktally.books import Books
-from docktally.jobs.sql_pack import create_views
+from docktally.jobs.outputs import Outputs
+from docktally.jobs.sql_pack import query_review, store_views
 from docktally.session import get_session
 from docktally.sources.readers import InputError
 from docktally.sources.tables import Table
@@ -20,7 +21,6 @@ from docktally.streaming.runner import Pace
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder with the input tables")
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     common.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
 
@@ -29,14 +29,17 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the queries")
     run = commands.add_parser("run", parents=[common], help="run a query or job")
     run.add_argument("query", choices=queries.by_name(), metavar="QUERY")
+    run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the tables and reports that a job keeps")
     run.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table there")
     run.add_argument("--prefix", default="", help="analysis_pack: only analyses that start with this")
     run.add_argument("--interval", help='streams: keep running, with a batch every "1 minute", say')
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
-    run.add_argument("--copies-within", help='streams: forget a row after "90 days", say')
     sql = commands.add_parser("sql", parents=[common], help="query shipments, invoices and audited")
-    sql.add_argument("statement")
+    sql.add_argument("statement", help="SQL, or the start of a standing analysis's name")
+    source = sql.add_mutually_exclusive_group(required=True)
+    source.add_argument("--review", metavar="FOLDER", help="output folder of a finished spend_review")
+    source.add_argument("--input", help="folder with the input tables, to rate and audit first")
     return parser
 
 
@@ -45,7 +48,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     offered = {
         "output_dir": options.output,
         "prefix": options.prefix,
-        "pace": Pace(options.interval, options.files_per_batch, options.copies_within),
+        "pace": Pace(options.interval, options.files_per_batch),
     }
     taken = inspect.signature(query).parameters
     if options.output and "output_dir" not in taken:
@@ -63,11 +66,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     spark = get_session(options.local)
     try:
-        if options.command == "sql":
-            create_views(Books(spark, options.input))
-            result = spark.sql(options.statement)
-        else:
+        if options.command == "run":
             result = _run(spark, options)
+        elif options.review:
+            result = query_review(spark, options.review, options.statement)
+        else:
+            result = store_views(Books(spark, options.input), Outputs(spark)).answer(options.statement)
     except InputError as error:
         print(f"docktally: {error}", file=sys.stderr)
         return 2

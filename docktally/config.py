@@ -81,8 +81,9 @@ class AuditRules:
 class RateChange:
     """A what-if change to the rate card. The defaults change nothing.
 
-    ``ground_divisor`` replaces the DIM divisor of Ground services that reach the farthest zone.
-    ``fuel_shift`` is added to the fuel index of every mode but Postal. The peak fee never changes.
+    ``ground_divisor`` replaces the DIM divisor of Ground services that reach the farthest zone, and
+    ``divisors`` then that of any named service. ``fuel_shift`` is added to the fuel index of every mode
+    but Postal. The peak fee never changes.
     """
 
     ground_uplift: float = 0.0
@@ -97,6 +98,7 @@ class RateChange:
     address_correction_uplift: float = 0.0
     fuel_shift: float = 0.0
     ground_divisor: int | None = None
+    divisors: Mapping[str, int] = field(default_factory=dict)
 
 
 BASE_UPLIFTS = ("ground_uplift", "air_uplift", "postal_uplift")

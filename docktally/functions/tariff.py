@@ -55,12 +55,14 @@ class Tariff:
     """The formulas for whichever of ``services`` a row's ``service_no`` points at.
 
     Each service is a mapping of its terms. They become constants of the plan, so pricing needs no
-    join, and a term that all the services share needs no lookup either.
+    join, and a term that all the services share needs no lookup either. ``listed_price`` names a column
+    whose value, where it has one, takes the place of the tariff's own price.
     """
 
     services: Sequence[Mapping[str, object]]
     fees: FeeSchedule
     limits: SizeLimits
+    listed_price: str | None = None
 
     def __getitem__(self, term: str) -> str:
         values = [service[term] for service in self.services]
@@ -71,22 +73,28 @@ class Tariff:
             return pick(distinct, pick([distinct.index(value) for value in values], "service_no"))
         return pick(values, "service_no")
 
+    def _look_up(self, term: str, index: str, kind: str, table: str) -> str:
+        """A value from one of the card's tables. Without that table, only a plan that uses it fails."""
+        if self.services[0][term] is None:
+            return f"{kind}(raise_error('input table {table} is missing'))"
+        return f"get({self[term]}, {index})"
+
     def transit_days(self) -> str:
         """The promise in the row's zone; null where the service does not deliver."""
-        return f"get({self['transit_days']}, zone)"
+        return self._look_up("transit_days", "zone", "int", "transit_times")
 
     def discount_pct(self) -> str:
         """The negotiated discount of the row's tier."""
-        return f"get({self['discounts']}, tier_no)"
+        return self._look_up("discounts", "tier_no", "double", "discount_tiers")
 
     def fuel_pct(self) -> str:
         """The fuel index of the row's month."""
-        return f"get({self['fuel_index']}, month - 1)"
+        return self._look_up("fuel_index", "month - 1", "double", "fuel_rates")
 
     def coverage(self) -> dict[str, str]:
         """The three tests that a parcel must pass for the service to carry it."""
         return {
-            "zone_ok": f"{self.transit_days()} IS NOT NULL",
+            "zone_ok": f"(zone >= {self['min_zone']} AND zone <= {self['max_zone']})",
             "weight_ok": f"{governing_weight(self['dim_divisor'])} <= {self['max_weight']}",
             "size_ok": f"({self['mode']} <> 'Postal' OR postal_size)",
         }
@@ -109,6 +117,8 @@ class Tariff:
         if any(service["listed_prices"] for service in self.services):
             listed = f"get(get({self['listed_prices']}, zone - {MIN_ZONE}), {pounds} - 1)"
             price = f"coalesce({listed}, {price})"
+        if self.listed_price:
+            price = f"coalesce({self.listed_price}, {price})"
         if any(service["price_factor"] != 1 for service in self.services):
             price = f"({price} * {self['price_factor']})"
         return price

@@ -2,29 +2,30 @@
 
 After each batch the ledger equals a full audit of all lines loaded so far. A batch can change earlier
 verdicts in two ways only: it brings a lower line id for a label, or it moves a learned divisor. So it
-revisits just its own labels' originals and the overbilled lines, and writes just what changed.
+revisits just its own labels' originals and the overbilled lines of services whose plateau moved, and
+writes just what changed. The divisors are learned from counts that are noted with each batch.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from docktally.books import Books
-from docktally.config import AuditRules
-from docktally.functions.expressions import constant, derive, project, summarize
+from docktally.functions.expressions import derive, is_among, project, summarize
 from docktally.jobs.outputs import Outputs
-from docktally.operators import audit, divisors, reconcile
-from docktally.plans.joins import HotKeys, stacked
+from docktally.operators import audit, divisors, intake, reconcile
+from docktally.plans.joins import HotKeys, KeyFilter, stacked
 from docktally.plans.staging import stage
 from docktally.sources.tables import Table
 
-# The audit's columns, and what it takes to judge a line again without its invoice or shipment.
-_SCREENED = tuple(
-    dict.fromkeys((*audit.AUDIT_COLUMNS, *audit.EVIDENCE_COLUMNS, "partial_claim", "late_guaranteed"))
-)
 _REVISABLE = "struct(flag_duplicate_billing, flag_dim_misapplication)"
+_COUNTS = pa.schema(
+    zip(("as_of", *divisors.PATTERN, "lines"), [pa.string()] * 3 + [pa.int32()] * 3 + [pa.int64()], strict=True)
+)
 
 
 def open_ledger(outputs: Outputs) -> Table:
@@ -32,29 +33,37 @@ def open_ledger(outputs: Outputs) -> Table:
     return outputs.table("audit_ledger", key=["invoice_line_id"])
 
 
-def _affected(history: DataFrame, batch: DataFrame) -> DataFrame:
-    # At most one line per label and batch was not a duplicate at once, so no label is hot here.
-    originals = history.where("NOT overbilled AND first_exception_type <> 'duplicate_billing'")
-    rebilled = originals.join(batch.select("tracking_id").distinct(), "tracking_id", "semi")
-    return history.where("overbilled").unionByName(rebilled)
+def _counts_after_each_batch(ledger: Table, pending: DataFrame, starts: Sequence[str]) -> dict[str, list]:
+    """The overbilled lines per hit pattern, of which a service has a few hundred at most."""
+    by_batch = divisors.count_patterns(pending, ["batch_start"])
+    added = by_batch.selectExpr("string(batch_start)", *divisors.PATTERN, "lines").collect()
+    lines, after = Counter({tuple(pattern): n for *pattern, n in ledger.notes().get("counts", ())}), {}
+    for start in starts:
+        lines.update({tuple(pattern): n for batch_start, *pattern, n in added if batch_start == start})
+        after[start] = [(*pattern, n) for pattern, n in lines.items()]
+    return after
 
 
-def _divisors_after_each_batch(
-    ledger: Table, pending: DataFrame, starts: Sequence[str], rules: AuditRules
-) -> DataFrame:
-    """The learned divisors ``as_of`` each batch, from the ledger and the pending lines up to it."""
-    evidence = derive(pending.where("overbilled"), since="string(batch_start)")
-    if ledger.exists():
-        evidence = stacked(evidence, ledger.read(lambda history: history.where("overbilled")))
-    counts_for = f"filter(CAST({constant(starts)} AS array<string>), day -> since IS NULL OR since <= day)"
-    return divisors.learn(derive(evidence, as_of=f"explode({counts_for})"), rules, by=["as_of"])
+def affected_lines(ledger: Table, batch: DataFrame, plateaus: dict[str, list[int]]) -> DataFrame:
+    """The ledger's lines whose verdict can change with a batch and the plateaus learned after it."""
+    before = ledger.notes().get("plateaus", {})
+    moved = [service for service in {*before, *plateaus} if before.get(service) != plateaus.get(service)]
+    on_moved_plateau = f"(overbilled AND {is_among('service', sorted(moved))})"
+
+    def narrow(history: DataFrame) -> DataFrame:
+        # At most one line per label and batch was not a duplicate at once, so no label is hot here.
+        originals = history.where(f"NOT {on_moved_plateau} AND first_exception_type <> 'duplicate_billing'")
+        rebilled = KeyFilter(batch.select("tracking_id").distinct(), "tracking_id").only(originals)
+        return history.where(on_moved_plateau).unionByName(rebilled)
+
+    return ledger.read(narrow)
 
 
 def _upserts(ledger: Table, batch: DataFrame, learned: DataFrame, hot: HotKeys) -> DataFrame:
     """The batch's lines with their verdicts, and the earlier lines whose verdict it changes."""
     lines = derive(batch, is_new="true", first_exception_type="string(NULL)")
     if ledger.exists():
-        earlier = ledger.read(lambda history: _affected(history, batch))
+        earlier = affected_lines(ledger, batch, divisors.plateaus(learned))
         lines = stacked(lines, derive(earlier, is_new="false"))
     rejudged = derive(
         reconcile.trace_originals(lines, hot),
@@ -64,31 +73,43 @@ def _upserts(ledger: Table, batch: DataFrame, learned: DataFrame, hot: HotKeys)
     settled = audit.settle(audit.attribute_weights(rejudged, learned))
     return project(
         settled.where(f"is_new OR verdict_before <> {_REVISABLE}"),
-        *_SCREENED, "batch_start",
+        *audit.REVISABLE_COLUMNS, "batch_start",
         first_exception_type="coalesce(first_exception_type, exception_type)",
     )
 
 
+def _load(books: Books, ledger: Table, max_batches: int | None) -> None:
+    """Load all lines of the books, of which the ledger must have none yet."""
+    lines = project(books.screened, *audit.REVISABLE_COLUMNS, batch_start="trunc(invoice_date, 'quarter')")
+    pending = stage(lines, "pending-lines", partition_by=("batch_start",))
+    quarters = summarize(pending, ["batch_start"], lowest_id="min(invoice_line_id)")
+    lowest_ids = dict(quarters.selectExpr("string(batch_start)", "lowest_id").collect())
+    counts = _counts_after_each_batch(ledger, pending, sorted(lowest_ids)[:max_batches])
+    rows = [dict(zip(_COUNTS.names, (start, *row))) for start, own in counts.items() for row in own]
+    evidence = books.spark.createDataFrame(pa.Table.from_pylist(rows, _COUNTS))
+    learned = divisors.learn_from_counts(evidence, books.rules, by=["as_of"])
+
+    for start in counts:
+        batch, now = pending.where(f"batch_start = DATE '{start}'"), learned.where(f"as_of = '{start}'")
+        notes = {"counts": counts[start], "plateaus": divisors.plateaus(now)}
+        ledger.add(_upserts(ledger, batch, now, books.hot_labels), f"{start}-{lowest_ids[start]}", notes)
+    if not ledger.exists():
+        ledger.replace(_upserts(ledger, pending.where("false"), learned, books.hot_labels))
+
+
 def load_ledger(books: Books, outputs: Outputs, max_batches: int | None = None) -> DataFrame:
     """Load the accepted lines that the ledger lacks, oldest quarter first, and read the ledger back.
 
     A batch and the record that it is complete are written as one step, so a stopped run resumes at the
     first incomplete batch. Lines that arrive after their quarter was loaded form a batch of their own.
+    Only the shipments that new lines bill are rated, and without new lines the manifest is not opened.
     """
     ledger = open_ledger(outputs)
-    lines = project(books.screened, *_SCREENED, batch_start="trunc(invoice_date, 'quarter')")
-    if ledger.exists():
-        lines = lines.join(ledger.read().select("invoice_line_id"), "invoice_line_id", "anti")
-    pending = stage(lines, "pending-lines", partition_by=("batch_start",))
-    quarters = summarize(pending, ["batch_start"], lowest_id="min(invoice_line_id)")
-    lowest_ids = dict(quarters.selectExpr("string(batch_start)", "lowest_id").collect())
-    starts = sorted(lowest_ids)[:max_batches]
-    learned = _divisors_after_each_batch(ledger, pending, starts, books.rules)
-
-    for start in starts:
-        batch = pending.where(f"batch_start = DATE '{start}'")
-        changes = _upserts(ledger, batch, learned.where(f"as_of = '{start}'"), books.hot_labels)
-        ledger.add(changes, tag=f"{start}-{lowest_ids[start]}")
     if not ledger.exists():
-        ledger.replace(_upserts(ledger, pending.where("false"), learned, books.hot_labels))
+        _load(books, ledger, max_batches)
+    else:
+        valid = intake.valid_lines(books.invoices, books.card)
+        new_lines = stage(valid.join(ledger.read_keys(), "invoice_line_id", "anti"), "new-lines")
+        if not new_lines.isEmpty():
+            _load(books.only_for(new_lines), ledger, max_batches)
     return derive(ledger.read(), revised="exception_type <> first_exception_type")

@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame
 
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
-from docktally.operators import intake
+from docktally.operators import audit, divisors, intake
 from docktally.operators.audit import Audit
+from docktally.operators.reconcile import SHIPMENT_FACTS
 from docktally.plans.concurrency import concurrently
+from docktally.sources.schemas import INVOICES
+
+# The tables from which the rated shipments, the accepted lines and the audit can be opened again.
+STORED_BOOKS = ("rated_manifest", "accepted_lines", "screened_lines", "divisor_plateaus")
+
+# A stored audit has each line's own columns, its shipment's facts and the findings.
+_AUDITED = tuple(dict.fromkeys((*INVOICES.columns, "service_used", *SHIPMENT_FACTS, *audit.AUDIT_COLUMNS)))
 
 
 class Intake(NamedTuple):
@@ -52,13 +60,37 @@ def load_invoices(books: Books, outputs: Outputs) -> Intake:
 
 def store_rated_manifest(books: Books, outputs: Outputs) -> DataFrame:
     """Store ``rated_manifest`` in folders by month, and have the books read from it from now on."""
-    books.shipments = outputs.table("rated_manifest").replace(books.shipments, partition_by=["month"])
+    books.card.require()
+    books.shipments = outputs.table("rated_manifest", partition_by=["month"]).replace(books.shipments)
     return books.shipments
 
 
+def store_accepted_lines(books: Books, outputs: Outputs) -> DataFrame:
+    """Load the invoices, and have the books read the stored accepted lines from now on."""
+    books.invoices = load_invoices(books, outputs).accepted.drop("copies")
+    books.require("hot_labels")
+    return books.invoices
+
+
+def finish_audit(screened: DataFrame, learned: DataFrame) -> DataFrame:
+    """The audited lines from their two stored tables. It is a projection, so filters reach the files."""
+    return audit.attribute_weights(screened, learned).select(*_AUDITED)
+
+
+def store_audit(books: Books, outputs: Outputs) -> DataFrame:
+    """Store ``screened_lines`` in folders by ship month and the ``divisor_plateaus`` learned from them."""
+    first_pass = books.screened.select(*dict.fromkeys((*_AUDITED, *audit.EVIDENCE_COLUMNS)))
+    table = outputs.table("screened_lines", partition_by=["month"])
+    screened = table.replace(first_pass.drop(*audit.ATTRIBUTED_COLUMNS))
+    learned = divisors.learn(screened, books.rules)
+    outputs.table("divisor_plateaus").replace(learned.coalesce(1))
+    return finish_audit(screened, learned)
+
+
 def run_audit(books: Books, outputs: Outputs) -> Audit:
     """Audit all invoices, and store both quarantines and the ``learned_divisors``."""
     books.require("hot_labels", "manifest", "card")
+    books.card.require()
     accepted = books.with_staged_intake().accepted
     (lines, learned), *_ = concurrently(
         books.spark,

@@ -1,7 +1,8 @@
-"""Publishing what an announced rate change will cost."""
+"""Publishing what an announced rate change or a proposed tariff will cost."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from docktally.jobs.outputs import Outputs
 from docktally.operators import rate_change
 from docktally.plans.concurrency import concurrently
 from docktally.plans.staging import pin, stage
+from docktally.sources.prices import PriceList
 
 
 class RateOutlook(NamedTuple):
@@ -38,3 +40,20 @@ def publish_rate_change(
         outputs.report("rate_change_summary").replace(rate_change.change_summary(spend, change)),
         detail,
     )
+
+
+class ProposalImpact(NamedTuple):
+    """What a proposed tariff costs per shipment and per service, as read back."""
+
+    detail: DataFrame
+    by_service: DataFrame
+
+
+def publish_proposal(
+    books: Books, outputs: Outputs, prices: DataFrame, divisors: Mapping[str, int]
+) -> ProposalImpact:
+    """Write the shipments' costs under a price list and divisors as a table, and the impacts as a report."""
+    per_shipment = rate_change.proposal_detail(books.shipments, books.card, PriceList(prices), divisors)
+    detail = outputs.table("proposed_tariff_detail").replace(per_shipment)
+    by_service = rate_change.proposal_by_service(detail).orderBy("service")
+    return ProposalImpact(detail, outputs.report("proposed_tariff_by_service").replace(by_service))

@@ -1,9 +1,10 @@
 """Ranking the invoice lines that pass every rule by how unusual their charges are.
 
 No rule looks at the billed zone, at delivery area and size fees, or at whether a total is the sum of
-its parts. So each line is measured on several ways of costing too much, and each excess scores by how
-rarely the same service shows one as large: 1 for one line in ten, 3 for one in a thousand. The score
-is their sum, after Goldstein and Dengel's histogram-based outlier score (2012).
+its parts. So each line is measured on several ways of costing too much. An excess has a rarity, after
+Goldstein and Dengel's histogram-based outlier score (2012): 1 if one line in ten of the same service
+shows one as large, 3 for one in a thousand. The score sums the excess dollars, each times its rarity,
+so a rare gap of cents stays below a real overcharge.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ SIGNALS = {
     "fees_above_contract": "billed_accessorials - expected_accessorials",
     "fuel_above_index": "billed_fuel - fuel_bearing * expected_fuel_pct",
     "total_above_its_parts": "billed_total - billed_base - billed_accessorials - billed_fuel",
-    "no_shipment_on_file": "IF(matched, 0D, billed_total)",
 }
+UNMATCHED = "no_shipment_on_file"
 
 # An excess of this many cents or fewer is rounding.
 ROUNDING_CENTS = 2
@@ -41,11 +42,15 @@ ROUNDING_CENTS = 2
 BINS_PER_SIGNAL = 32
 
 
-def _bin(signal_no: int, excess: str) -> str:
+def _cents(excess: str) -> str:
     # An excess that the line's other charges make up for has cost nothing.
-    cents = money.cents(f"IF({excess} > variance_usd, variance_usd, {excess})")
-    size = f"int(least(floor(log2({cents})), {BINS_PER_SIGNAL - 1}))"
-    return f"{signal_no * BINS_PER_SIGNAL} + IF({cents} > {ROUNDING_CENTS}, {size}, 0)"
+    cents = money.cents(f"least({excess}, variance_usd)")
+    return f"IF(matched AND {cents} > {ROUNDING_CENTS}, {cents}, 0D)"
+
+
+def _bin(signal_no: int) -> str:
+    size = f"int(least(floor(log2(greatest(cents[{signal_no}], 1))), {BINS_PER_SIGNAL - 1}))"
+    return f"{signal_no * BINS_PER_SIGNAL} + {size}"
 
 
 def _rarity_by_service(binned: DataFrame) -> DataFrame:
@@ -60,22 +65,26 @@ def _rarity_by_service(binned: DataFrame) -> DataFrame:
 
 
 def score_anomalies(screened: DataFrame) -> DataFrame:
-    """Every line without an exception, with its score, its main signal and its place in the ranking."""
+    """Every line without an exception, with its score, its main signal and its place in the ranking.
+
+    An unmatched line has no contract price to exceed. Those come last, by their amount, with score 0.
+    """
     shown = (
         "invoice_line_id", "tracking_id", "client", "carrier", "service",
         "billed_total", "expected_total", "variance_usd",
     )
-    bins = array(_bin(number, excess) for number, excess in enumerate(SIGNALS.values()))
-    binned = stage(project(screened.where("exception_type = 'none'"), *shown, bins=bins), "signals")
-    rarity = F.broadcast(pin(_rarity_by_service(binned)))  # one row per service
+    excesses = project(screened.where("exception_type = 'none'"), *shown, "matched", cents=array(map(_cents, SIGNALS.values())))
+    binned = derive(stage(excesses, "signals"), bins=array(map(_bin, range(len(SIGNALS)))))
+    rarity = F.broadcast(pin(_rarity_by_service(binned.where("matched"))))  # one row per service
 
-    parts = [f"rarity[bins[{number}]]" for number in range(len(SIGNALS))]
+    parts = [f"coalesce(rarity[bins[{n}]], 0D) * cents[{n}] / 100" for n in range(len(SIGNALS))]
     score = f"({' + '.join(parts)})"
     scored = derive(
-        binned.join(rarity, "service"),
+        binned.join(rarity, "service", "left"),
         scores=array(parts),
         anomaly_score=score,
         sort_key=record(
+            unmatched="NOT matched",
             usualness=f"0D - {score}",
             shortfall="0D - coalesce(variance_usd, billed_total)",
             line="invoice_line_id",
@@ -85,6 +94,6 @@ def score_anomalies(screened: DataFrame) -> DataFrame:
     return project(
         ranking.running_sums(ranking.in_slices(scored, binned.count()), position="1"),
         *shown, "anomaly_score",
-        main_signal=f"IF(anomaly_score > 0, {strongest}, NULL)",
+        main_signal=f"CASE WHEN NOT matched THEN '{UNMATCHED}' WHEN anomaly_score > 0 THEN {strongest} END",
         position="position",
     )

@@ -22,7 +22,6 @@ from docktally.functions.expressions import (
     first_match,
     pick,
     project,
-    summarize,
 )
 from docktally.operators import divisors
 from docktally.operators.rating import service_number
@@ -43,8 +42,11 @@ AUDIT_COLUMNS = (
     *FLAGS,
     "exception_type", "recovery_usd", "gsr_eligible", "gsr_refund_usd",
 )
-# What the second pass needs of a screened line.
-EVIDENCE_COLUMNS = (*divisors.GROUP, "overbilled", *divisors.HIT_RANGE, *FLAGS)
+# What the second pass needs of a screened line, and the columns that only that pass settles.
+EVIDENCE_COLUMNS = (*divisors.PATTERN, "overbilled")
+ATTRIBUTED_COLUMNS = (*(f"flag_{rule}" for rule in WEIGHT_RULES), "exception_type")
+# The audit's columns, and what it takes to judge a line again without its invoice or shipment.
+REVISABLE_COLUMNS = tuple(dict.fromkeys((*AUDIT_COLUMNS, *EVIDENCE_COLUMNS, "partial_claim", "late_guaranteed")))
 
 IS_EXCEPTION = "exception_type <> 'none'"
 CLAIMED_WHOLE = "(flag_duplicate_billing OR flag_manifested_not_shipped)"
@@ -54,11 +56,6 @@ _EXCEPTION_TYPE = first_match(zip(FLAGS, map(constant, RULES)), "'none'")
 _PER_MILLION = 1_000_000
 
 
-def line_count(audited: DataFrame) -> str:
-    """Aggregate: the number of invoice lines, also where ``condensed_audit`` has merged some."""
-    return "coalesce(sum(line_count), 0)" if "line_count" in audited.columns else "count(*)"
-
-
 class Audit(NamedTuple):
     """The audited lines, and the wrong divisors that were learned from them."""
 
@@ -144,15 +141,19 @@ def screen(reconciled: DataFrame, card: RateCard, rules: AuditRules = AuditRules
     return settle(derive(flagged, partial_claim=_partial_claim(card.fees), **divisors.hit_range(rules)))
 
 
-def attribute_weights(screened: DataFrame, learned: DataFrame) -> DataFrame:
-    """Book the overbilled lines that a learned plateau explains as divisor errors."""
+def split_weight_flags(screened: DataFrame, learned: DataFrame) -> DataFrame:
+    """Flag the overbilled lines that a learned plateau explains as divisor errors, and no longer as scale errors."""
     explained = divisors.explained_by(learned)
-    attributed = derive(
+    return derive(
         screened,
         flag_dim_misapplication=explained,
         flag_weight_discrepancy=f"overbilled AND NOT {explained}",
     )
-    return derive(attributed, exception_type=_EXCEPTION_TYPE)
+
+
+def attribute_weights(screened: DataFrame, learned: DataFrame) -> DataFrame:
+    """Split the weight flags, and bring the exception type in line with them."""
+    return derive(split_weight_flags(screened, learned), exception_type=_EXCEPTION_TYPE)
 
 
 def audit(
@@ -165,28 +166,12 @@ def audit(
 
     Both passes need the screened lines, so they are staged; asking for less makes that cheaper.
     """
-    needed = dict.fromkeys((*columns, *EVIDENCE_COLUMNS))
+    typed = "exception_type" in columns
+    needed = dict.fromkeys((*columns, *EVIDENCE_COLUMNS, *(FLAGS if typed else ())))
     staged = stage(screened.where(f"overbilled OR ({where})").selectExpr(*needed), "screened")
     learned = divisors.learn(staged, rules)
-    lines = attribute_weights(staged, learned).selectExpr(*dict.fromkeys(columns))
-    return Audit(lines, learned)
-
-
-def condensed_audit(
-    screened: DataFrame, rules: AuditRules, columns: Sequence[str], where: str
-) -> Audit:
-    """Like ``audit``, but the lines without a claim that ``where`` leaves out are kept as totals.
-
-    They merge into one row per client, carrier and ``matched``, with their ``line_count`` and summed
-    ``billed_total``, so one small table serves both line-level reports and scorecards.
-    """
-    account = ("client", "carrier", "matched", "recovery_usd", "gsr_refund_usd")
-    sums = {"line_count": "count(*)", "billed_total": money.total("billed_total")}
-    own = dict.fromkeys(("invoice_line_id", *columns, *EVIDENCE_COLUMNS))
-    details = ", ".join(column for column in own if column not in (*account, *sums))
-    kept = f"IF({IS_EXCEPTION} OR gsr_eligible OR ({where}), struct({details}), NULL)"
-    merged = summarize(derive(screened, line=kept), [*account, "line"], **sums)
-    return audit(merged.selectExpr(*account, *sums, "line.*"), rules, [*account, *sums, *columns])
+    lines = attribute_weights(staged, learned) if typed else split_weight_flags(staged, learned)
+    return Audit(lines.selectExpr(*dict.fromkeys(columns)), learned)
 
 
 def unearned_fees(screened: DataFrame) -> DataFrame:

@@ -1,42 +1,54 @@
-"""Leaks that the nine billing rules cannot see, or see only one line at a time."""
+"""Causes of overcharges that the nine billing rules do not name, or see only one line at a time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from docktally.config import AuditRules
 from docktally.functions import money
-from docktally.functions.expressions import derive, double, project, summarize
-from docktally.operators import rating
-from docktally.operators.audit import CLAIMED_WHOLE, FLAGS, IS_EXCEPTION
+from docktally.functions.expressions import derive, double, is_among, project, summarize
+from docktally.operators import divisors, rating
+from docktally.operators.audit import CLAIMED_WHOLE, EVIDENCE_COLUMNS, WEIGHT_RULES, split_weight_flags
 from docktally.plans.joins import skew_join
 from docktally.plans.staging import stage
 from docktally.sources.card import RateCard
 
-SCALE_COLUMNS = ("origin_dc", "matched", "excess_lb", *FLAGS)
+IN_FARTHER_ZONE = "zone_billed > zone"
+# The columns of an audited line that ``zone_overcharges`` reads.
+ZONE_COLUMNS = (
+    "invoice_line_id", "tracking_id", "client", "carrier", "service", "tier", "zone", "zone_billed",
+    "billed_weight_lb", "billed_base", "expected_fuel_pct", "exception_type", "recovery_usd",
+    "flag_duplicate_billing", "flag_manifested_not_shipped",
+)
 
 
-def zone_overcharges(screened: DataFrame, card: RateCard) -> DataFrame:
+def zone_overcharges(audited: DataFrame, card: RateCard) -> DataFrame:
     """The lines billed in a farther zone than the parcel went to, and what that added with its fuel.
 
     The amount is how far the billed base exceeds the contract price of the billed service and weight
     in the right zone, up to the price gap between the two zones. Lines claimed whole are left out.
+    Mostly this names the cause of an excess base that the audit claims anyway: that part is
+    ``claimed_usd``, and only ``unclaimed_usd`` may be added to the recovery.
     """
     terms = card.tariff()
     net_price = f"{terms.published_price('pounds')} * (1 - {terms.discount_pct()})"
     lines = derive(
-        screened.where(f"zone_billed > zone AND NOT {CLAIMED_WHOLE}"),
+        audited.where(f"{IN_FARTHER_ZONE} AND NOT {CLAIMED_WHOLE}"),
         **rating.lookup_keys(card),
         shipped_zone="zone",
         pounds=f"int(greatest(least(ceil(billed_weight_lb), {card.limits.max_billable_lb}), 1))",
     )
     as_billed = derive(lines, right_price=money.to_cent(net_price), zone="zone_billed")
     excess = money.difference(f"least(billed_base, {net_price})", "right_price")
+    overcharge = money.to_cent(f"greatest({excess}, 0D) * (1 + expected_fuel_pct)")
+    claims_base = is_among("exception_type", (*WEIGHT_RULES, "rate_variance"))
+    claimed = f"IF({claims_base}, least(overcharge_usd, recovery_usd), 0D)"
     return project(
-        derive(as_billed, **rating.lookup_keys(card)),
+        derive(derive(as_billed, **rating.lookup_keys(card)), overcharge_usd=overcharge),
         "invoice_line_id", "tracking_id", "client", "carrier", "service",
-        "shipped_zone", "zone_billed",
-        also_flagged=IS_EXCEPTION,
-        overcharge_usd=money.to_cent(f"greatest({excess}, 0D) * (1 + expected_fuel_pct)"),
+        "shipped_zone", "zone_billed", "exception_type", "overcharge_usd",
+        claimed_usd=claimed,
+        unclaimed_usd=money.difference("overcharge_usd", claimed),
     )
 
 
@@ -66,14 +78,17 @@ def misread_labels(reconciled: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def scale_drift(audited: DataFrame, min_z: float = 3.0) -> DataFrame:
+def scale_drift(screened: DataFrame, rules: AuditRules = AuditRules(), min_z: float = 3.0) -> DataFrame:
     """Each packing site's rate of weight discrepancies, tested against the rate of all other sites.
 
-    Wrong divisors are the carrier's doing and do not count. A site that lies ``min_z`` standard errors
-    above the others probably weighs light, so its disputes would be lost until its scales are checked.
+    Wrong divisors are the carrier's doing and do not count, however many of them a service uses. A site
+    that lies ``min_z`` standard errors above the others probably weighs light, so its disputes would be
+    lost until its scales are checked.
     """
+    columns = ("origin_dc", "excess_lb", "flag_duplicate_billing", *EVIDENCE_COLUMNS)
+    lines = stage(screened.where("matched").select(*columns), "weights")
     sites = summarize(
-        audited.where("matched AND NOT flag_duplicate_billing"),
+        split_weight_flags(lines, divisors.peel(lines, rules)).where("NOT flag_duplicate_billing"),
         ["origin_dc"],
         lines="count(*)",
         discrepancies="count_if(flag_weight_discrepancy)",

@@ -28,6 +28,7 @@ from docktally.plans.staging import pin
 
 GROUP = ("carrier", "service", "contract_divisor")
 HIT_RANGE = ("first_hit", "last_hit")
+PATTERN = (*GROUP, *HIT_RANGE)
 
 _ON_PLATEAU = "exists(plateau, d -> d >= p.first_hit AND d <= p.last_hit)"
 
@@ -49,16 +50,23 @@ def hit_range(rules: AuditRules) -> dict[str, str]:
     return {name: f"int(IF({explained}, {end}, NULL))" for name, end in zip(HIT_RANGE, (first, last))}
 
 
+def plateaus(learned: DataFrame) -> dict[str, list[int]]:
+    """The divisors on each service's plateaus. A service has at most one plateau per candidate."""
+    found: dict[str, list[int]] = {}
+    for service, plateau in learned.select("service", "plateau").collect():
+        found[service] = sorted({*found.get(service, ()), *plateau})
+    return found
+
+
 def explained_by(learned: DataFrame) -> str:
-    """Whether a divisor on the learned plateau of a line's service explains its weight."""
+    """Whether a divisor on a learned plateau of a line's service explains its weight."""
 
     def hits(plateau: Sequence[int]) -> str:
         starts = [d for d in plateau if d - 1 not in plateau]
         ends = [d for d in plateau if d + 1 not in plateau]
         return " OR ".join(f"last_hit >= {a} AND first_hit <= {z}" for a, z in zip(starts, ends))
 
-    plateaus = learned.select("service", "plateau").collect()  # at most one row per service
-    cases = ((f"service = {constant(service)}", hits(plateau)) for service, plateau in plateaus)
+    cases = ((f"service = {constant(service)}", hits(own)) for service, own in plateaus(learned).items())
     return f"coalesce({first_match(cases, 'false')}, false)"
 
 
@@ -132,9 +140,14 @@ def sweep(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
     )
 
 
-def learn(screened: DataFrame, rules: AuditRules = AuditRules(), by: Sequence[str] = ()) -> DataFrame:
+def learn(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
     """One row per service with a systemic wrong divisor, with the ``plateau`` that stands for it."""
-    verdicts = judge(gather_patterns(count_patterns(screened, by), rules, by), rules)
+    return learn_from_counts(count_patterns(screened), rules)
+
+
+def learn_from_counts(counts: DataFrame, rules: AuditRules, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``learn``, from the result of ``count_patterns``."""
+    verdicts = judge(gather_patterns(counts, rules, by), rules)
     return pin(verdicts.drop("patterns", "candidates")).where("systemic").selectExpr(
         *by, "carrier", "service", "peak_divisor AS divisor_applied", "plateau_min", "plateau_max",
         "contract_divisor", "lines", "coincidence_baseline", "plateau",
@@ -158,5 +171,5 @@ def peel(screened: DataFrame, rules: AuditRules = AuditRules()) -> DataFrame:
         groups = project(systemic, *GROUP, "candidates", patterns=unexplained)
     return stacked(*findings).selectExpr(
         "carrier", "service", "round_no", "overbilled_lines", "peak_divisor AS divisor_applied",
-        "plateau_min", "plateau_max", "lines", "coincidence_baseline",
+        "plateau_min", "plateau_max", "lines", "coincidence_baseline", "plateau",
     )

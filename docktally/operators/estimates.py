@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.functions import money
-from docktally.functions.expressions import derive, project, summarize
-from docktally.operators import shopping
+from docktally.functions.expressions import constant, derive, first_match, project, summarize
+from docktally.operators import intake, rating, shopping
 from docktally.plans import ranking
+from docktally.plans.staging import pin, stage
 from docktally.sources.card import RateCard
 
 # A quantile's rank is off by at most one part in this many.
@@ -17,6 +20,9 @@ QUANTILE_ACCURACY = 1000
 # Sketches of 2^14 hashes count exactly up to that many labels, and beyond to 0.8% (one sigma).
 SKETCH_BITS = 14
 
+# How many times the expected sample is kept while the exact sizes of the services are still unknown.
+SAMPLE_HEADROOM = 1.5
+
 
 def cost_quantiles(shipments: DataFrame) -> DataFrame:
     """The median and the tail of cost per package for each client and carrier."""
@@ -53,33 +59,50 @@ def billed_labels(lines: DataFrame) -> DataFrame:
     )
 
 
-def sample_per_service(shipments: DataFrame, one_in: int, at_least: int) -> DataFrame:
+def sample_per_service(
+    shipments: DataFrame, one_in: int, at_least: int, rough_sizes: Mapping[str, int] | None = None
+) -> DataFrame:
     """A uniform sample of exact size from each service, with its ``population`` and ``sample_size``.
 
-    It holds the shipments with the smallest hashes, so the same input gives the same sample. Counts
-    per slice of the hash range tell which slices are needed; only those are shuffled and ranked.
+    It holds the shipments with the smallest hashes, so the same input gives the same sample. One pass
+    counts every slice of the hash range, and keeps the rows of the slices that ``rough_sizes`` call
+    for. Should those be too few, a second pass keeps all.
     """
-    shift = 64 - (one_in * ranking.slice_count(shipments.sparkSession)).bit_length()
+    bits = (one_in * ranking.slice_count(shipments.sparkSession)).bit_length()
     draw = "xxhash64(tracking_id)"
-    sliced = derive(shipments, slice=f"shiftrightunsigned({draw}, {shift})")
+    shares = {service: SAMPLE_HEADROOM * max(at_least / n, 1 / one_in) for service, n in (rough_sizes or {}).items()}
+    reach = ((f"service = {constant(service)}", f"slice <= {int(share * 2**bits)}") for service, share in shares.items())
+    is_kept = first_match(reach, "true")
+    sliced = project(shipments, "service", slice=f"shiftrightunsigned({draw}, {64 - bits})", row="struct(*)")
+    thinned = derive(sliced, row=f"IF({is_kept}, row, NULL)")
+    counted = stage(summarize(thinned, ["service", "slice", "row"], held="count(*)"), "sample")
+
     sizes = derive(
-        summarize(sliced, ["service", "slice"], held="count(*)"),
+        summarize(counted, ["service", "slice"], held="sum(held)"),
         population="sum(held) OVER (PARTITION BY service)",
         before="sum(held) OVER (PARTITION BY service ORDER BY slice) - held",
     )
     wanted = f"least(population, greatest({at_least}, (population + {one_in - 1}) div {one_in}))"
-    needed = derive(sizes, sample_size=wanted).where("before < sample_size")
+    needed = pin(derive(sizes, sample_size=wanted).where("before < sample_size"))
+    if not needed.where(f"NOT {is_kept}").isEmpty():
+        return sample_per_service(shipments, one_in, at_least)
     place = f"before + row_number() OVER (PARTITION BY service, slice ORDER BY {draw}, tracking_id)"
-    candidates = sliced.join(F.broadcast(needed), ["service", "slice"])  # services x slices at most
+    kept = counted.where("row IS NOT NULL").select("slice", "row.*")
+    candidates = kept.join(F.broadcast(needed), ["service", "slice"])  # services x slices at most
     return derive(candidates, place=place).where("place <= sample_size")
 
 
-def sampled_savings(
-    shipments: DataFrame, card: RateCard, one_in: int = 20, at_least: int = 500
-) -> DataFrame:
-    """Each service's rate-shop savings and their standard error, from shopping only a sample."""
-    sample = sample_per_service(shipments, one_in, at_least)
-    plan = shopping.least_cost_plan(sample, card, keep=["population"])
+def sampled_savings(manifest: DataFrame, card: RateCard, one_in: int = 20, at_least: int = 500) -> DataFrame:
+    """Each service's rate-shop savings and their standard error, from rating and shopping only a sample.
+
+    The raw ``manifest`` goes through intake once. Its valid rows, copies and all, give the rough sizes.
+    """
+    valid = manifest.where(f"{intake.manifest_status(card)} = 'accepted'")
+    rough_sizes = dict(rating.choose_service(valid, card).groupBy("service").count().collect())
+    parcels = rating.choose_service(intake.accepted_shipments(manifest, card), card).select(*manifest.columns)
+    sample = sample_per_service(parcels, one_in, at_least, rough_sizes)
+    rated = rating.rate_shipments(sample, card, keep=("population",))
+    plan = shopping.least_cost_plan(rated, card, keep=["population"])
     unsampled_share = "(1 - count(*) / max(population))"
     variance = "coalesce(var_samp(savings), 0D)"
     return summarize(

@@ -5,6 +5,8 @@ Rating is a projection: it needs no join and no shuffle, and works on streams as
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from docktally.functions import parcel, tariff
@@ -12,6 +14,7 @@ from docktally.functions.expressions import constant, derive, index_in, project
 from docktally.functions.money import to_cent
 from docktally.plans.formulas import keep_code_compilable
 from docktally.sources.card import RateCard
+from docktally.sources.prices import PriceList
 
 # The manifest columns that a price depends on.
 PRICED_FROM = (
@@ -81,16 +84,19 @@ def weigh(parcels: DataFrame, card: RateCard) -> DataFrame:
     )
 
 
-def quote(parcels: DataFrame, card: RateCard) -> DataFrame:
+def quote(parcels: DataFrame, card: RateCard, prices: PriceList | None = None) -> DataFrame:
     """Add the unrounded quote of measured parcels: weights, base, six fees, fuel and total.
 
-    For a what-if quote pass ``card.changed(...)``, ``card.with_prices(...)`` or
-    ``card.with_divisors(...)``. The service stays, and its coverage is not tested again.
+    For a what-if quote pass ``card.changed(...)``, or ``prices`` for the cells that depart from the
+    tariff. The service stays, and its coverage is not tested again.
     """
-    terms = card.tariff()
+    terms, weighed = card.tariff(), weigh(parcels, card)
+    if prices:
+        terms = replace(terms, listed_price="listed_base")
+        weighed = prices.look_up(weighed, "billable_lb", terms.listed_price)
     charges = terms.charges()
     published = terms.published_price("billable_lb")
-    charged = derive(weigh(parcels, card), published_base=published, **charges)
+    charged = derive(weighed, published_base=published, **charges)
     return derive(charged, **tariff.totals({column: column for column in charges}))
 
 

@@ -7,6 +7,8 @@ often, such as a photocopied one, is spread by line id instead and has those fac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from docktally.functions.expressions import derive, project, summarize
 from docktally.operators.intake import valid_lines
 from docktally.plans import ranking
 from docktally.plans.formulas import computed_once
-from docktally.plans.joins import HotKeys, narrowed_to, skew_join
-from docktally.plans.staging import stage
+from docktally.plans.joins import HotKeys, skew_join
+from docktally.plans.staging import stage, stage_bucketed
 from docktally.session import shuffle_partitions
 from docktally.sources.card import RateCard
 
@@ -85,10 +87,14 @@ def shipment_facts(shipments: DataFrame) -> DataFrame:
     return project(shipments, "tracking_id", *SHIPMENT_FACTS, service_used="service")
 
 
-_COMPARISON = {
-    "matched": "service_used IS NOT NULL",
-    "variance_usd": money.difference("billed_total", "expected_total"),
-}
+def compare(lines: DataFrame, is_duplicate: str) -> DataFrame:
+    """Finish reconciling lines that stand beside their shipments' facts, or beside nulls."""
+    return derive(
+        lines,
+        is_duplicate=is_duplicate,
+        matched="service_used IS NOT NULL",
+        variance_usd=money.difference("billed_total", "expected_total"),
+    )
 
 
 def reconcile(
@@ -111,14 +117,24 @@ def reconcile(
         ordinary=lambda lines: attach(_originals_by_sorting(lines), facts.hint("merge")),
         crowded=lambda lines: attach(_originals_by_broadcast(lines), hot.broadcast(facts)),
     )
-    return derive(joined, is_duplicate=_IS_DUPLICATE, **_COMPARISON).drop("label", "shipped_label")
+    return compare(joined, _IS_DUPLICATE).drop("label", "shipped_label")
+
+
+class ShipmentIndex:
+    """Some ``facts`` of the rated shipments, stored in sorted buckets by label.
+
+    Lines are joined to it batch after batch, and only they are ever shuffled or sorted.
+    """
 
+    def __init__(self, shipments: DataFrame, facts: Sequence[str] = SHIPMENT_FACTS) -> None:
+        known, kept = shipment_facts(shipments), ("tracking_id", "service_used", *facts)
+        self._stored = stage_bucketed(known.select(*kept), "tracking_id", "shipment-facts")
+        self._left_out = {name: f"CAST(NULL AS {kind})" for name, kind in known.dtypes if name not in kept}
 
-def reconcile_alone(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """Like ``reconcile`` for a batch of distinct accepted lines, each taken as if it were the only one."""
-    wanted = narrowed_to(facts, lines, "tracking_id").hint("merge")
-    joined = skew_join(lines, wanted, "tracking_id", "left")
-    return derive(joined, is_duplicate="false", **_COMPARISON)
+    def reconcile(self, lines: DataFrame) -> DataFrame:
+        """Reconcile distinct accepted lines, each as if it were the only one. Other facts are null."""
+        joined = skew_join(lines, self._stored.hint("merge"), "tracking_id", "left")
+        return compare(derive(joined, **self._left_out), is_duplicate="false")
 
 
 def duplicate_bills(traced: DataFrame) -> DataFrame:

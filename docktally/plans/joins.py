@@ -19,8 +19,8 @@ SAMPLE_FRACTION = 0.005
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 2000
 
-# The most keys of a batch that are broadcast to thin out a large table.
-MAX_BROADCAST_KEYS = 250_000
+# A key filter is broadcast as at most this many rows of 64 bits, however many or long its keys are.
+BITMAP_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -78,14 +78,40 @@ def skew_join(many: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFra
     )
 
 
-def narrowed_to(large: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Spare a large table most of its shuffle by keeping only the keys of a small batch.
+class KeyFilter:
+    """Picks the rows of a large table by a stored list of keys, without shuffling all the other rows.
 
-    For a batch of over ``MAX_BROADCAST_KEYS`` rows the table stays whole.
+    The keys are hashed into a bitmap. A row whose bit is clear is certainly not listed, and stays where it
+    is; only the others are joined with the list. A fuller bitmap lets more through, and changes no result.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return large
-    return large.join(F.broadcast(batch.select(key)), key, "semi")
+
+    def __init__(self, listed: DataFrame, key: str) -> None:
+        self._key, self._keys = key, listed.select(key)
+        word, bit = self._word_and_bit()
+        self._bitmap = F.broadcast(self._keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+
+    def _word_and_bit(self) -> tuple[Column, Column]:
+        scattered = f"xxhash64(CAST({self._key} AS {self._keys.dtypes[0][1]}))"
+        bit = f"shiftleft(1L, int(shiftrightunsigned({scattered}, 58)))"
+        return F.expr(f"pmod({scattered}, {BITMAP_WORDS})"), F.expr(bit)
+
+    def _by_bitmap(self, rows: DataFrame, how: str) -> DataFrame:
+        word, bit = self._word_and_bit()
+        is_set = (word == F.col("bitmap.word")) & (bit.bitwiseAND(F.col("bitmap.bits")) != 0)
+        return rows.join(self._bitmap.alias("bitmap"), is_set, how)
+
+    def likely(self, rows: DataFrame) -> DataFrame:
+        """All listed rows and a few others, without any shuffle."""
+        return self._by_bitmap(rows, "semi")
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the listed rows."""
+        return self.likely(rows).join(self._keys, self._key, "semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not listed."""
+        doubtful = self.likely(rows).join(self._keys, self._key, "anti")
+        return self._by_bitmap(rows, "anti").unionByName(doubtful)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -9,7 +9,10 @@ from docktally.functions.expressions import derive, project
 from docktally.jobs import loading
 from docktally.jobs.ledger import load_ledger
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.reaudit import reaudit
 from docktally.operators import audit, divisors, reconcile
+from docktally.sources import schemas
+from docktally.sources.readers import read_table
 
 
 def invoice_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,6 +52,16 @@ def incremental_invoice_audit(
     )
 
 
+def amendment_reaudit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry manifest corrections through to the stored audit, and list the claims that change.
+
+    One row per line whose exception type, recovery or refund differs from the audit of the unamended
+    manifest. ``action`` says whether to raise, withdraw or revise the claim.
+    """
+    amendments = read_table(spark, data_dir, schemas.AMENDMENTS)
+    return reaudit(Books(spark, data_dir), Outputs(spark, output_dir), amendments)
+
+
 def reconcile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice line beside its shipment's contracted charge.
 
@@ -95,7 +108,7 @@ def learned_divisors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divisor_peeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """All wrong divisors per service, found one after another on the lines still unexplained."""
-    return divisors.peel(Books(spark, data_dir).screened)
+    return divisors.peel(Books(spark, data_dir).screened).drop("plateau")
 
 
 def weight_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def approx_billed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_savings_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate-shop opportunity per service, sized from a random sample."""
     books = Books(spark, data_dir)
-    return estimates.sampled_savings(books.shipments, books.card)
+    return estimates.sampled_savings(books.manifest, books.card)
 
 
 def implied_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:

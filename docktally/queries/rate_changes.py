@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docktally.books import Books
 from docktally.config import NEXT_YEAR, RateChange
+from docktally.functions.expressions import derive
 from docktally.jobs.outputs import Outputs
-from docktally.jobs.rate_outlook import publish_rate_change
-from docktally.operators import rate_change
+from docktally.jobs.rate_outlook import publish_proposal, publish_rate_change
+from docktally.operators import rate_change, rating
 from docktally.sources import schemas
 from docktally.sources.card import read_scenarios
 from docktally.sources.readers import read_table
 
+# The proposal that is tried if none is given: cells from 4% cheaper to 12% dearer, in no order, and a
+# tighter divisor on every other service of the catalog.
+TRIAL_PRICE = "published_base * (96 + (7 * zone + 13 * weight_lb) % 17) / 100"
+TRIAL_DIVISOR = 120
+
 
 def forward_rate_card(spark: SparkSession, data_dir: str, change: RateChange = NEXT_YEAR) -> DataFrame:
     """Next year's published prices and divisors beside today's."""
@@ -56,3 +64,23 @@ def rate_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's spend under every what-if card, for budgeting and negotiation."""
     books = Books(spark, data_dir)
     return rate_change.scenario_sweep(books.shipments, books.card, read_scenarios(spark, data_dir))
+
+
+def proposed_tariff_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prices: DataFrame | None = None,
+    divisors: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Reprice every shipment on a carrier's proposal: its price list, its divisors, and both.
+
+    ``prices`` has a row per service, zone and weight_lb with its published_base, and ``divisors`` maps
+    services to new divisors. The impacts per service go to the report ``proposed_tariff_by_service``.
+    """
+    books = Books(spark, data_dir)
+    cells = rating.price_list(read_table(spark, data_dir, schemas.SERVICES), books.card)
+    if prices is None and divisors is None:
+        prices = derive(cells, published_base=TRIAL_PRICE)
+        divisors = {offer.service: TRIAL_DIVISOR for offer in books.card.services if offer.service_ord % 2}
+    return publish_proposal(books, Outputs(spark, output_dir), prices or cells, divisors or {}).detail

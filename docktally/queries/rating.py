@@ -14,6 +14,7 @@ from docktally.jobs.outputs import Outputs
 from docktally.operators import rating, scorecards
 from docktally.plans.formulas import computed_once
 from docktally.sources import schemas
+from docktally.sources.prices import PriceList
 from docktally.sources.readers import read_table
 
 
@@ -111,7 +112,7 @@ def shipment_quote(
     """Each shipment's full unrounded quote, optionally under a rate change, price list or divisors."""
     books = Books(spark, data_dir)
     card = books.card.changed(change).with_divisors(divisors or {})
-    quotes = rating.quote(books.parcels, card if prices is None else card.with_prices(prices))
+    quotes = rating.quote(books.parcels, card, None if prices is None else PriceList(prices))
     return computed_once(quotes).selectExpr(
         "tracking_id", "billable_lb", "published_base", "base", *FEES,
         "accessorials", "fuel_pct", "fuel", "total",

@@ -76,14 +76,15 @@ def score_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joint_weight_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether weight overcharges are caught even where their two causes are confused."""
-    lines, _ = Books(spark, data_dir).audit(detection.SCORED_COLUMNS, detection.COUNTS_IN_SCORES)
+    lines, _ = Books(spark, data_dir).audit(detection.WEIGHT_COLUMNS, detection.LABELLED_WEIGHT)
     return detection.joint_weight_recall(lines)
 
 
 def zone_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines billed in a farther zone than the parcel went to, which no audit rule looks for."""
+    """The lines billed in a farther zone than the parcel went to, and what is not yet claimed of that."""
     books = Books(spark, data_dir)
-    return blind_spots.zone_overcharges(books.screened, books.card)
+    lines, _ = books.audit(blind_spots.ZONE_COLUMNS, where=blind_spots.IN_FARTHER_ZONE)
+    return blind_spots.zone_overcharges(lines, books.card)
 
 
 def misread_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +95,4 @@ def misread_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packing sites whose weights carriers correct so often that their scales need checking."""
-    lines, _ = Books(spark, data_dir).audit(blind_spots.SCALE_COLUMNS, where="matched")
-    return blind_spots.scale_drift(lines)
+    return blind_spots.scale_drift(Books(spark, data_dir).screened)

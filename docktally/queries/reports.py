@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docktally.analyses import overview, run_analysis
+from docktally.analyses import overview, run_analysis, sql_text
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
 from docktally.jobs.review import SpendReview
-from docktally.jobs.sql_pack import run_analyses
+from docktally.jobs.sql_pack import query_review, run_analyses
 from docktally.operators import disputes, headlines, packaging, scorecards, shopping
 from docktally.operators.audit import IS_EXCEPTION
 from docktally.operators.capacity import plan_services
@@ -25,12 +25,25 @@ def analysis_pack(
 ) -> DataFrame:
     """Open the books to SQL, publish the standing analyses and give an overview of their rows.
 
-    It registers the views ``shipments``, ``invoices`` and ``audited``, and writes each analysis whose
-    name starts with ``prefix`` in full, as a report.
+    It stores the tables behind the views ``shipments``, ``invoices`` and ``audited``, registers those, and
+    writes each analysis whose name starts with ``prefix`` in full, as a report.
     """
     return overview(run_analyses(Books(spark, data_dir), Outputs(spark, output_dir), prefix))
 
 
+def stored_review_sql(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, statement: str | None = None
+) -> DataFrame:
+    """Run the review, then answer a SQL statement from its stored tables alone.
+
+    The default statement traces, per carrier, in which months each month's shipments were billed. To ask
+    a review that has already run, call ``query_review`` with its folder.
+    """
+    outputs = Outputs(spark, output_dir)
+    SpendReview(Books(spark, data_dir), outputs).run()
+    return query_review(spark, outputs.folder, statement or sql_text("billing_months"))
+
+
 def carrier_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracted spend, unit costs, surcharge share and punctuality by carrier and zone band."""
     shipments = Books(spark, data_dir).shipments

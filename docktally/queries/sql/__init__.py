@@ -3,6 +3,7 @@
 These statements take the direct route, with global windows and full joins, and share no code with the
 Spark jobs; the tests compare the two. A file may read another as a table of that name, and
 ``@step(a, b)`` stands for the file ``step.sql`` with ``$1`` and ``$2`` filled in.
+``@result[table := other]`` is the named result as it would be with one file in the place of another.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cache
 from importlib import resources
 
 _STEP = re.compile(r"@(\w+)\(([^()@]*)\)")
+_WHAT_IF = re.compile(r"@(\w+)\[(\w+) := (\w+)\]")
 _TABLE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
@@ -35,15 +37,16 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
-def statement(name: str) -> str:
+def statement(name: str, **swapped: str) -> str:
     """One self-contained statement over the input tables that computes the named result."""
     tables: dict[str, str] = {}
 
     def add(table: str) -> None:
-        text = _with_steps(_files()[table])
+        text = _with_steps(_files()[swapped.get(table, table)])
         for needed in _TABLE.findall(text):
             if needed in _files() and needed not in tables:
                 add(needed)
+        text = _WHAT_IF.sub(lambda call: f"({statement(call[1], **{call[2]: call[3]})})", text)
         tables[table] = f"{table} AS MATERIALIZED (\n{text})"
 
     add(name)

@@ -1,22 +1,7 @@
-WITH winners AS (
-    FROM manifest_amendments
-    QUALIFY row_number() OVER (PARTITION BY tracking_id ORDER BY amended_at DESC, amendment_id DESC) = 1
-),
-valid AS (
-    FROM winners
-    WHERE NOT is_void AND ship_date IS NOT NULL AND is_residential IS NOT NULL
-        AND address_correction IS NOT NULL AND zone BETWEEN 2 AND 8 AND das_type BETWEEN 0 AND 3
-        AND service IN (SELECT service FROM carrier_services)
-        AND tier IN (SELECT tier FROM discount_tiers)
-        AND len([
-            x FOR x IN [manifest_weight_lb, length_in, width_in, height_in, coalesce(item_cube_in3, 1)]
-            IF x > 0 AND isfinite(x)
-        ]) = 5
-)
 SELECT tracking_id, NULL::BIGINT AS amendment_id, ship_date, client, service, billable_lb,
     expected_total, delivered_late
-FROM rate_manifest ANTI JOIN winners USING (tracking_id)
+FROM rate_manifest ANTI JOIN winning_amendments USING (tracking_id)
 UNION ALL
 SELECT tracking_id, w.amendment_id, q.ship_date, q.client, q.service, q.billable_lb,
     q.total_cents / 100, coalesce(q.actual_days > q.transit_days, false)
-FROM @on_service_used(valid) q JOIN winners w USING (tracking_id)
+FROM @on_service_used(valid_amendments) q JOIN winning_amendments w USING (tracking_id)

@@ -6,10 +6,13 @@ SELECT origin_dc, lines, discrepancies, avg_excess_lb,
     ) AS z_score,
     coalesce(z_score >= 3, false) AS check_scales
 FROM (
-    SELECT origin_dc, count(*) AS lines, count(*) FILTER (flag_weight_discrepancy) AS discrepancies,
-        avg(billed_weight_lb - billable_lb) FILTER (flag_weight_discrepancy) AS avg_excess_lb,
+    SELECT origin_dc, count(*) AS lines, count(*) FILTER (by_scale) AS discrepancies,
+        avg(billed_weight_lb - billable_lb) FILTER (by_scale) AS avg_excess_lb,
         sum(lines) OVER () AS all_lines, sum(discrepancies) OVER () AS all_found
-    FROM audited_lines
+    FROM (
+        SELECT *, overbilled AND invoice_line_id NOT IN (SELECT unnest(explained) FROM peeled_divisors) AS by_scale
+        FROM audited_lines
+    )
     WHERE matched AND NOT flag_duplicate_billing
     GROUP BY origin_dc
 )

@@ -1,7 +1,9 @@
 SELECT invoice_line_id, tracking_id, client, carrier, service, zone AS shipped_zone, zone_billed,
-    exception_type <> 'none' AS also_flagged,
+    exception_type,
     round_even(greatest(least(billed_cents, far_cents) - right_cents, 0) / 100 * (1 + expected_fuel_pct) * 100, 0)
-        / 100 AS overcharge_usd
+        / 100 AS overcharge_usd,
+    IF(overbilled OR flag_rate_variance, least(overcharge_usd, recovery_usd), 0) AS claimed_usd,
+    round(overcharge_usd - claimed_usd, 2) AS unclaimed_usd
 FROM (
     SELECT a.*,
         greatest(least(ceil(billed_weight_lb), 70), 1) AS pounds,

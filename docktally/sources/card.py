@@ -22,10 +22,14 @@ from docktally.config import (
     RateChange,
     SizeLimits,
 )
+from docktally.functions.expressions import constant, derive, index_in
 from docktally.functions.tariff import Tariff
 from docktally.plans.concurrency import concurrently
 from docktally.sources import schemas
-from docktally.sources.readers import InputError, conform, read_settings, settings_rows
+from docktally.sources.prices import PriceList
+from docktally.sources.readers import InputError, MissingTable, read_settings
+
+_LOOKUPS = {"transit_days": schemas.TRANSIT, "discounts": schemas.DISCOUNTS, "fuel_index": schemas.FUEL}
 
 
 class Service(NamedTuple):
@@ -56,42 +60,55 @@ class RateCard:
     """Everything needed to price a parcel.
 
     ``services`` are in catalog order, which breaks ties; the first is the default service.
-    ``prices`` lists the (service, zone, pounds) cells that depart from the tariff's formula.
+    ``prices`` lists the (service, zone, pounds) cells that depart from the tariff's formula. A lookup
+    is None if its table is missing, which stops only the work that needs it.
     """
 
     services: tuple[Service, ...]
-    transit_days: Mapping[tuple[str, int], int]
-    discounts: Mapping[tuple[str, str], float]
-    fuel_index: Mapping[tuple[str, int], float]
+    transit_days: Mapping[tuple[str, int], int] | None
+    discounts: Mapping[tuple[str, str], float] | None
+    fuel_index: Mapping[tuple[str, int], float] | None
     fees: FeeSchedule = FeeSchedule()
     limits: SizeLimits = SizeLimits()
     prices: Mapping[tuple[str, int, int], float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not self.services or not self.discounts:
+        if not self.services or self.discounts == {}:
             raise InputError("the rate card needs at least one service and one discount tier")
         for offer in self.services:
-            lanes = {(offer.service, zone) for zone in offer.zones}
-            gaps = [
-                *(lanes - self.transit_days.keys()),
-                *({(tier, offer.mode) for tier in self.tiers} - self.discounts.keys()),
-                *({(offer.mode, month) for month in MONTHS} - self.fuel_index.keys()),
-            ]
-            if gaps:
+            needs = (
+                (self.transit_days, {(offer.service, zone) for zone in offer.zones}),
+                (self.discounts, {(tier, offer.mode) for tier, _ in self.discounts or ()}),
+                (self.fuel_index, {(offer.mode, month) for month in MONTHS}),
+            )
+            if gaps := [key for lookup, keys in needs if lookup is not None for key in keys - lookup.keys()]:
                 raise InputError(f"the rate card has no transit time, discount or fuel for {gaps}")
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> RateCard:
-        """Load the card's four tables from ``folder``, with the default fees and limits."""
-        tables = (schemas.SERVICES, schemas.TRANSIT, schemas.DISCOUNTS, schemas.FUEL)
-        loaders = (partial(read_settings, spark, folder, table) for table in tables)
-        services, *lookups = concurrently(spark, *loaders)
+        """Load the services and whichever lookups ``folder`` has, with the default fees and limits."""
+
+        def lookup(table: schemas.Schema) -> dict | None:
+            try:
+                return {row[:2]: row[2] for row in read_settings(spark, folder, table)}
+            except MissingTable:
+                return None
+
+        loaders = (partial(lookup, table) for table in _LOOKUPS.values())
+        services, *lookups = concurrently(spark, lambda: read_settings(spark, folder, schemas.SERVICES), *loaders)
         catalog = sorted((Service(*row) for row in services), key=lambda offer: offer.service_ord)
-        return cls(tuple(catalog), *({row[:2]: row[2] for row in rows} for rows in lookups))
+        return cls(tuple(catalog), *lookups)
+
+    def require(self, *lookups: str) -> None:
+        """Stop now if the table of a named lookup is missing; without names, of any."""
+        for name in lookups or _LOOKUPS:
+            if getattr(self, name) is None:
+                raise MissingTable(f"input table {_LOOKUPS[name].table} is missing")
 
     @cached_property
     def tiers(self) -> list[str]:
         """The discount tiers; a row's ``tier_no`` is an index into them."""
+        self.require("discounts")
         return sorted({tier for tier, _ in self.discounts})
 
     @cached_property
@@ -104,12 +121,20 @@ class RateCard:
         return Tariff([self._terms(s) for s in only or self.services], self.fees, self.limits)
 
     def with_prices(self, prices: DataFrame) -> RateCard:
-        """A card with a price list (service, zone, weight_lb, published_base) laid over its tariff."""
-        rows = settings_rows(conform(prices, schemas.PRICES), schemas.PRICES)
-        return replace(self, prices={row[:3]: row.published_base for row in rows})
+        """A card with a price list (service, zone, weight_lb, published_base) laid over its tariff.
+
+        This is for the rate shop and right-sizing, which try many cells per parcel. Only the cells that
+        the card covers are loaded, so it bounds them. To price one cell per parcel, join a ``PriceList``.
+        """
+        terms = self.tariff()
+        cells = derive(PriceList(prices).cells, service_no=index_in(constant(self.service_names), "service"))
+        covered = f"service_no >= 0 AND {terms.coverage()['zone_ok']} AND weight_lb BETWEEN 1 AND {terms['max_weight']}"
+        return replace(self, prices={row[:3]: row.published_base for row in cells.where(covered).collect()})
 
     def with_divisors(self, divisors: Mapping[str, int]) -> RateCard:
         """A card on which the named services have other DIM divisors."""
+        if wrong := {name: d for name, d in divisors.items() if name not in self.service_names or d <= 0}:
+            raise InputError(f"a divisor must be above 0 and for a service of the card: {wrong}")
         services = (
             offer._replace(dim_divisor=divisors.get(offer.service, offer.dim_divisor))
             for offer in self.services
@@ -127,28 +152,25 @@ class RateCard:
             offer._replace(price_factor=offer.price_factor * (1 + uplift[offer.mode]))
             for offer in self.services
         )
-        fuel_index = {
+        fuel_index = self.fuel_index and {
             (mode, month): pct if mode == "Postal" else pct + change.fuel_shift
             for (mode, month), pct in self.fuel_index.items()
         }
         card = replace(self, services=services, fuel_index=fuel_index, fees=_raised(self.fees, change))
-        if change.ground_divisor is None:
-            return card
-        national = (s.service for s in services if s.mode == "Ground" and s.max_zone == MAX_ZONE)
-        return card.with_divisors(dict.fromkeys(national, change.ground_divisor))
+        national = [s.service for s in services if s.mode == "Ground" and s.max_zone == MAX_ZONE]
+        on_ground = {} if change.ground_divisor is None else dict.fromkeys(national, change.ground_divisor)
+        return card.with_divisors({**on_ground, **change.divisors})
 
     def _terms(self, offer: Service) -> dict[str, object]:
         fees = self.fees
         charged = 0.0 if offer.mode == "Postal" else 1.0
         residential = fees.residential_air if offer.mode == "Air" else fees.residential_ground
+        lanes = [(offer.service, zone) if zone in offer.zones else None for zone in range(MAX_ZONE + 1)]
         return {
             **offer._asdict(),
-            "transit_days": tuple(
-                self.transit_days[offer.service, zone] if zone in offer.zones else None
-                for zone in range(MAX_ZONE + 1)
-            ),
-            "discounts": tuple(self.discounts[tier, offer.mode] for tier in self.tiers),
-            "fuel_index": tuple(self.fuel_index[offer.mode, month] for month in MONTHS),
+            "transit_days": self.transit_days and tuple(self.transit_days.get(lane) for lane in lanes),
+            "discounts": self.discounts and tuple(self.discounts[tier, offer.mode] for tier in self.tiers),
+            "fuel_index": self.fuel_index and tuple(self.fuel_index[offer.mode, m] for m in MONTHS),
             "listed_prices": self._listed_prices(offer),
             "residential_fee": charged * residential,
             "das_fees": tuple(charged * fee for fee in fees.das_by_type),

@@ -18,6 +18,10 @@ class InputError(ValueError):
     """An input table is missing or does not have the declared form."""
 
 
+class MissingTable(InputError):
+    """An input table is not in the folder."""
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Give ``rows`` exactly the declared columns and types. Absent optional columns are null."""
     found = rows.dtypes
@@ -42,7 +46,7 @@ def _open(reader: DataFrameReader, folder: str, schema: Schema) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        raise InputError(f"input table {schema.table} is missing: no Parquet at {path}") from error
+        raise MissingTable(f"input table {schema.table} is missing: no Parquet at {path}") from error
 
 
 def read_table(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:

@@ -8,10 +8,12 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,9 +24,9 @@ from docktally.sources.files import Folder
 
 _MARKER = "_COMPLETE"
 _LAYOUT = "_layout.json"
-_VERSION_NAME = re.compile(r"(\d+)-(full|added)(?:-([\w-]+))?")
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:full|(?P<added>added)|since(?P<first>\d+))(?:-(?P<tag>[\w-]+))?")
 
-# A keyed table is rewritten as one version once a read would have to merge more than this many.
+# Once a read would have to open more versions than this, the newer ones are rewritten as one.
 MAX_MERGED_VERSIONS = 32
 
 
@@ -54,11 +56,27 @@ CSV = FileFormat(
 
 
 class _Version(NamedTuple):
+    """A write. It stands in for all versions from ``first`` up to itself; from 0 it is the whole table."""
+
     number: int
-    is_full: bool
+    first: int
     tag: str | None
     name: str
 
+    @classmethod
+    def named(cls, name: str) -> _Version | None:
+        if parts := _VERSION_NAME.fullmatch(name):
+            first = parts["number"] if parts["added"] else parts["first"] or 0
+            return cls(int(parts["number"]), int(first), parts["tag"], name)
+        return None
+
+
+class _Layout(NamedTuple):
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    notes: Mapping[str, Any] | None = None
+    schema: Mapping[str, Any] | None = None
+
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY _version DESC)"
@@ -68,7 +86,8 @@ def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 class Table:
     """A stored result. With a ``key``, a row that is added replaces the earlier row of that key.
 
-    The key and the schema are stored with the rows, so a reader only needs the path and the format.
+    The key, partitioning and schema are stored with the rows, so a reader only needs the path and the
+    format. A write can also carry a few ``notes``, which then take effect together with its rows.
     """
 
     def __init__(
@@ -77,16 +96,25 @@ class Table:
         path: str,
         *,
         key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._key = tuple(key)
+        self._declared = _Layout(tuple(key), tuple(partition_by))
         self._format = file_format
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(map(self._is_complete, self._versions()))
+        return self._latest() is not None
+
+    def version(self) -> int:
+        """The number of the last completed write, by which ``read`` finds this state again."""
+        return self._current()[-1].number
+
+    def notes(self) -> Mapping[str, Any]:
+        """The notes of the last completed write."""
+        return self._stored_layout().notes or {}
 
     def tags(self) -> list[str]:
         """The tags of the completed writes, oldest first."""
@@ -96,90 +124,109 @@ class Table:
         """The folders that hold the current rows. Older ones are no longer read."""
         return [f"{self._folder.path}/{version.name}" for version in self._current()]
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        version, schema = self._write(rows, "full", self._key, partition_by)
-        return self._load([version], schema).drop("_version")
+        version, layout = self._write(rows, "full", None, self._declared._replace(notes=notes))
+        return self._load([version], layout).drop("_version")
 
-    def add(self, rows: DataFrame, tag: str | None = None) -> None:
+    def add(self, rows: DataFrame, tag: str | None = None, notes: Mapping[str, Any] | None = None) -> None:
         """Append rows, or upsert them into a keyed table. A tag is only ever written once."""
         if tag is not None and any(v.tag == tag and self._is_complete(v) for v in self._versions()):
             return
-        key = self._key or self._stored_key()
-        self._write(rows, "added" if tag is None else f"added-{tag}", key)
-        if key and len(self._current()) > MAX_MERGED_VERSIONS:
-            self.compact()
+        self._write(rows, "added", tag, self._stored_layout()._replace(notes=notes))
+        current = self._current()
+        if len(current) > MAX_MERGED_VERSIONS:
+            # A version is rewritten only together with as many newer writes as it holds, so a row is
+            # rewritten once for each doubling of the table.
+            newest = current[-1].number
+            start = next(n for n, v in enumerate(current) if v.number - v.first <= newest - v.number)
+            self._fold(current[start:], whole=start == 0)
 
     def compact(self) -> None:
         """Rewrite the current rows as one version, so that reading them no longer has to merge any."""
-        # The newest tag is carried over, so that a replayed batch is known even without the old folders.
-        self._write(self.read(), "-".join(["full", *self.tags()[-1:]]), self._stored_key())
+        self._fold(self._current(), whole=True)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows.
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, as_of: float = math.inf) -> DataFrame:
+        """The current rows, or those of an earlier ``version``.
 
         ``narrow`` picks rows before the versions of a keyed table are merged, which spares the merge
         all other rows. It must keep or drop all versions of a key alike.
         """
-        versions = self._current()
-        if not versions:
-            raise FileNotFoundError(f"no complete table at {self._folder.path}")
-        key, schema = self._layout(versions[-1])
-        must_merge = bool(key) and len(versions) > 1
-        if must_merge and versions[0].is_full and narrow is None:
-            changes = _newest(self._load(versions[1:], schema), key)
-            untouched = join_groups(self._load(versions[:1], schema), changes, key, "anti")
+        return self._merged(self._current(as_of), narrow)
+
+    def read_keys(self) -> DataFrame:
+        """The keys in the table, without the cost of a merge; a key that was replaced can repeat."""
+        layout = self._stored_layout()
+        return self._load(self._current(), layout).select(*layout.key)
+
+    def _merged(
+        self, versions: Sequence[_Version], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        layout = self._layout(versions[-1])
+        must_merge = bool(layout.key) and len(versions) > 1
+        if must_merge and versions[0].first == 0 and narrow is None:
+            changes = _newest(self._load(versions[1:], layout), layout.key)
+            untouched = join_groups(self._load(versions[:1], layout), changes, layout.key, "anti")
             return untouched.unionByName(changes).drop("_version")
-        rows = self._load(versions, schema)
+        rows = self._load(versions, layout)
         rows = narrow(rows) if narrow else rows
-        return (_newest(rows, key) if must_merge else rows).drop("_version")
+        return (_newest(rows, layout.key) if must_merge else rows).drop("_version")
+
+    def _fold(self, versions: Sequence[_Version], whole: bool) -> None:
+        layout, rows = self._layout(versions[-1]), self._merged(versions)
+        if layout.partition_by:
+            rows = rows.hint("rebalance", *layout.partition_by)
+        # The newest tag is carried over, so that a replayed batch is known even without the old folders.
+        tag = next((version.tag for version in reversed(versions) if version.tag), None)
+        self._write(rows, "full" if whole else f"since{versions[0].first}", tag, layout)
 
     def _versions(self) -> list[_Version]:
         """All writes that were begun, oldest first."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, self._folder.entries()))
-        return sorted(_Version(int(m[1]), m[2] == "full", m[3], m[0]) for m in matches)
+        return sorted(filter(None, map(_Version.named, self._folder.entries())))
 
     def _is_complete(self, version: _Version) -> bool:
         return self._folder.holds(f"{version.name}/{_MARKER}")
 
-    def _current(self) -> list[_Version]:
-        """The last complete full version, if any, and the complete additions after it."""
+    def _latest(self) -> _Version | None:
+        return next(filter(self._is_complete, reversed(self._versions())), None)
+
+    def _current(self, as_of: float = math.inf) -> list[_Version]:
+        """The complete versions for which no later one stands in, oldest first."""
         current = []
-        for version in filter(self._is_complete, reversed(self._versions())):
-            current.append(version)
-            if version.is_full:
-                break
+        for version in reversed(self._versions()):
+            if version.number <= as_of and self._is_complete(version):
+                current.append(version)
+                as_of = version.first - 1
+        if not current:
+            raise FileNotFoundError(f"no complete table at {self._folder.path}")
         return current[::-1]
 
-    def _layout(self, version: _Version) -> tuple[list[str], StructType]:
-        layout = json.loads(self._folder.read_text(f"{version.name}/{_LAYOUT}"))
-        return layout["key"], StructType.fromJson(layout["schema"])
+    def _layout(self, version: _Version) -> _Layout:
+        return _Layout(**json.loads(self._folder.read_text(f"{version.name}/{_LAYOUT}")))
 
-    def _stored_key(self) -> list[str]:
-        newest = next(filter(self._is_complete, reversed(self._versions())), None)
-        return self._layout(newest)[0] if newest else []
+    def _stored_layout(self) -> _Layout:
+        latest = self._latest()
+        return self._layout(latest) if latest else self._declared
 
-    def _write(
-        self, rows: DataFrame, kind: str, key: Sequence[str], partition_by: Sequence[str] = ()
-    ) -> tuple[_Version, StructType]:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, layout: _Layout) -> tuple[_Version, _Layout]:
         number = 1 + max((v.number for v in self._versions()), default=0)
-        name = f"{number:06d}-{kind}"
-        parts = _VERSION_NAME.fullmatch(name)
-        if parts is None:
-            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {kind}")
-        if key:
+        version = _Version.named(f"{number:06d}-{kind}" + ("" if tag is None else f"-{tag}"))
+        if version is None:
+            raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag}")
+        if layout.key:
             rows = derive(rows, _version=str(number))
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(*partition_by).save(f"{self._folder.path}/{name}")
-        layout = {"key": key, "schema": rows.schema.jsonValue()}
-        self._folder.write_text(f"{name}/{_LAYOUT}", json.dumps(layout))
-        self._folder.write_text(f"{name}/{_MARKER}", "")
-        return _Version(number, parts[2] == "full", parts[3], name), rows.schema
-
-    def _load(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
-        if len(versions) > 1 and versions[0].is_full:
-            # Only a full version can be partitioned, and one scan cannot mix folder layouts.
-            return self._load(versions[:1], schema).union(self._load(versions[1:], schema))
-        reader = self._spark.read.format(self._format.name).options(**self._format.read_options)
-        rows = reader.schema(schema).load([f"{self._folder.path}/{v.name}" for v in versions])
-        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+        writer.partitionBy(*layout.partition_by).save(f"{self._folder.path}/{version.name}")
+        layout = layout._replace(schema=rows.schema.jsonValue())
+        self._folder.write_text(f"{version.name}/{_LAYOUT}", json.dumps(layout._asdict()))
+        self._folder.write_text(f"{version.name}/{_MARKER}", "")
+        return version, layout
+
+    def _load(self, versions: Sequence[_Version], layout: _Layout) -> DataFrame:
+        schema = StructType.fromJson(layout.schema)
+        reader = self._spark.read.format(self._format.name).options(**self._format.read_options).schema(schema)
+        paths = [f"{self._folder.path}/{version.name}" for version in versions]
+        if not layout.partition_by:
+            return reader.load(paths)
+        # One scan cannot take its partitions from several folders.
+        return reduce(DataFrame.union, map(reader.load, paths)).selectExpr(*schema.names)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from docktally.books import Books
-from docktally.functions.expressions import project, summarize
+from docktally.functions.expressions import derive, is_among, project
 from docktally.jobs.outputs import Outputs
 from docktally.operators import rating, shopping
-from docktally.plans.joins import narrowed_to, skew_join, stacked
-from docktally.streaming.runner import Pace, StreamJob
+from docktally.plans.joins import KeyFilter, skew_join, stacked
+from docktally.streaming.runner import Pace, StreamJob, without_copies
+
+# Arrivals are stored in folders of this many days.
+PERIOD_DAYS = 28
 
 
 def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFrame:
@@ -18,11 +21,24 @@ def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFram
     A later row for the same label is priced too: a stream cannot know that a conflict will follow.
     """
     with StreamJob(books, outputs, "label_rating", pace) as job:
-        rated = rating.rate_shipments(job.without_copies(job.manifest_rows()), books.card)
+        rated = rating.rate_shipments(without_copies(job.manifest_rows()), books.card)
         facts = ["ship_date", "manifest_weight_lb", "service", "billable_lb", "expected_total"]
         plan = shopping.least_cost_plan(rated, books.card, keep=facts)
-        read_back = job.append("priced", plan.select("tracking_id", *facts, "optimal_service", "savings"))
-    return read_back()
+        priced = job.outputs.table("priced")
+        job.apply_batches(plan.select("tracking_id", *facts, "optimal_service", "savings"), {priced: lambda batch: batch})
+    return priced.read()
+
+
+def _period(days_later: str = "0") -> str:
+    return f"int(floor((unix_date(day) + {days_later}) / {PERIOD_DAYS}))"
+
+
+def possible_partners(arrivals: DataFrame, batch: DataFrame, max_days: int) -> DataFrame:
+    """The earlier arrivals that a row of the batch could pair with, from only the periods in its reach."""
+    ahead = f"IF(invoice_line_id IS NULL, {max_days}, 0)"
+    reach = f"explode(sequence({_period(f'{ahead} - {max_days}')}, {_period(ahead)}))"
+    periods = [period for (period,) in batch.selectExpr(reach).distinct().collect()]  # the calendar bounds them
+    return KeyFilter(batch, "tracking_id").likely(arrivals.where(is_among("period", periods)))
 
 
 def _pairs(lines: DataFrame, labels: DataFrame, max_days: int) -> DataFrame:
@@ -45,22 +61,18 @@ def match_invoices(
     arrivals are kept in a table, and each batch is joined to the part of it that is near in date.
     """
     with StreamJob(books, outputs, "invoice_matching", pace) as job:
-        pairs, arrivals = job.outputs.table("pairs"), job.outputs.table("arrivals")
-        labels = job.without_copies(project(job.manifest_rows(), "tracking_id", day="ship_date"))
+        pairs, arrivals = job.outputs.table("pairs"), job.outputs.table("arrivals", partition_by=["period"])
+        labels = without_copies(project(job.manifest_rows(), "tracking_id", day="ship_date"))
         billed = ("invoice_line_id", "tracking_id", "carrier", "billed_total", "invoice_date AS day")
         lines = job.invoice_lines(billed).where("tracking_id IS NOT NULL")
 
         def new_pairs(batch: DataFrame) -> DataFrame:
-            if not arrivals.exists() or batch.isEmpty():
+            if not arrivals.exists():
                 return _pairs(batch, batch, max_days)
-            first, last = summarize(batch, a="unix_date(min(day))", z="unix_date(max(day))").first()
-            near = arrivals.read().where(
-                f"day BETWEEN date_from_unix_date({first - max_days})"
-                f" AND date_from_unix_date({last + max_days})"
-            )
-            earlier = narrowed_to(near, batch, "tracking_id")
+            earlier = possible_partners(arrivals.read(), batch, max_days)
             of_new_lines = _pairs(batch, stacked(batch, earlier), max_days)
             return stacked(of_new_lines, _pairs(earlier, batch, max_days))
 
-        job.apply_batches(stacked(labels, lines), {pairs: new_pairs, arrivals: lambda batch: batch})
+        both = derive(stacked(labels, lines), period=_period())
+        job.apply_batches(both, {pairs: new_pairs, arrivals: lambda batch: batch})
     return pairs.read()

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docktally.books import Books
-from docktally.functions.expressions import derive
+from docktally.functions.expressions import derive, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import intake
 from docktally.session import set_if_unset
@@ -26,13 +25,24 @@ class Pace:
     """How a job takes its input.
 
     With an ``interval``, such as "1 minute", it keeps running; without, it takes what has arrived and
-    stops. ``files_per_batch`` bounds the size of a micro-batch. ``copies_within``, such as "90 days",
-    bounds the state that recognizes copies, for a feed that never re-sends a row later than that.
+    stops. ``files_per_batch`` bounds the size of a micro-batch.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    copies_within: str | None = None
+
+
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it, however late a copy comes.
+
+    Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle. The timestamp
+    is that of the micro-batch, which a replay keeps. The query must run in update mode.
+    """
+    # Spark doubts a second aggregate after this one, since it cannot know that no row comes out twice.
+    set_if_unset(stream.sparkSession, "spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false")
+    stamped = derive(stream, batch="current_timestamp()")
+    seen = summarize(stamped, stream.columns, is_new="min(batch) = max(batch)")
+    return seen.where("is_new").drop("is_new")
 
 
 class StreamJob:
@@ -66,43 +76,16 @@ class StreamJob:
         """The valid manifest rows, copies included. The others go to ``quarantine/manifest``."""
         return self._valid_rows(schemas.MANIFEST, intake.manifest_status(self._books.card), "manifest")
 
-    def invoice_lines(self, columns: Sequence[str] = ("*",)) -> DataFrame:
+    def invoice_lines(self, columns: Sequence[str] = ("* EXCEPT (zone_billed, error_label)",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
         valid = self._valid_rows(schemas.INVOICES, intake.invoice_status(self._books.card), "invoices")
-        return self.without_copies(valid.selectExpr(*columns), ["invoice_line_id"])
-
-    def without_copies(self, stream: DataFrame, key: list[str] | None = None) -> DataFrame:
-        """Each distinct row of a stream once. A ``key`` that only copies share makes the state smaller.
+        return without_copies(valid.selectExpr(*columns))
 
-        Spark sends all copies of a row to one state partition without combining them first, so they are
-        merged within each Arrow batch beforehand. That cuts a flood of copies some thousandfold.
-        """
+    def append(self, name: str, stream: DataFrame) -> None:
+        """Append a stream without state to a folder of Parquet files."""
+        self._start(name, stream.writeStream.format("parquet").option("path", f"{self.outputs.folder}/{name}"))
 
-        def merge_neighbours(batches):
-            for batch in batches:
-                rows = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-                yield from rows.aggregate([]).cast(batch.schema).to_batches()
-
-        merged = stream.mapInArrow(merge_neighbours, stream.schema)
-        if self._pace.copies_within is None:
-            return merged.dropDuplicates(key)
-        # The watermark follows the time of arrival, so it only expires state and never drops a row.
-        stamped = derive(merged, arrived="current_timestamp()")
-        expiring = stamped.withWatermark("arrived", self._pace.copies_within)
-        return expiring.dropDuplicatesWithinWatermark(key or stream.columns).drop("arrived")
-
-    def append(self, name: str, stream: DataFrame) -> Callable[[], DataFrame]:
-        """Append a stream to a Parquet table, and return the function that reads it back."""
-        path = f"{self.outputs.folder}/{name}"
-        self._start(name, stream.writeStream.format("parquet").option("path", path))
-        return lambda: self._books.spark.read.schema(stream.schema).parquet(path)
-
-    def apply_batches(
-        self,
-        stream: DataFrame,
-        changes: Mapping[Table, Callable[[DataFrame], DataFrame]],
-        output_mode: str = "append",
-    ) -> None:
+    def apply_batches(self, stream: DataFrame, changes: Mapping[Table, Callable[[DataFrame], DataFrame]]) -> None:
         """Add to each table, in order, the rows that its function makes of each micro-batch.
 
         Every write is tagged with the batch's number, so a batch that is replayed is not added again.
@@ -117,7 +100,7 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        self._start("batches", stream.writeStream.outputMode(output_mode).foreachBatch(apply))
+        self._start("batches", stream.writeStream.outputMode("update").foreachBatch(apply))
 
     def _valid_rows(self, schema: schemas.Schema, status: str, name: str) -> DataFrame:
         books = self._books

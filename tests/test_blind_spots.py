@@ -21,10 +21,13 @@ def test_a_wrong_zone_claims_at_most_the_price_gap_between_the_zones(spark, card
         {"zone_billed": 4},
         {"zone_billed": None},
         {"zone_billed": 7, "shipped_scan": False},
+        {"zone_billed": 6, "billed_base": 21.3},
     ]
     _, lines = reconciled(spark, card, [shipment(str(n)) for n in range(len(changes))], changes)
     found = by_key(blind_spots.zone_overcharges(audit.screen(lines, card), card))
-    assert {label: row.overcharge_usd for label, row in found.items()} == {"0": 4.4, "1": 2.2, "2": 0}
+    assert {label: row.overcharge_usd for label, row in found.items()} == {"0": 4.4, "1": 2.2, "2": 0, "6": 0.33}
+    assert (found["0"].exception_type, found["0"].claimed_usd, found["0"].unclaimed_usd) == ("rate_variance", 4.4, 0)
+    assert (found["6"].exception_type, found["6"].claimed_usd, found["6"].unclaimed_usd) == ("none", 0, 0.33)
 
 
 def test_a_misread_label_needs_exactly_one_candidate(spark, card):
@@ -44,3 +47,12 @@ def test_only_a_site_well_above_the_others_has_its_scales_checked(spark, card):
 
     assert found["North"].z_score == pytest.approx((0.3 - 0.1) / (0.2 * 0.8 * 0.02) ** 0.5)
     assert (found["North"].check_scales, found[None].check_scales) == (True, False)
+
+
+def test_a_second_wrong_divisor_is_no_scale_error(spark, card):
+    rows = [shipment(str(n), sides=(20, 20, 15), origin_dc="North" if n < 60 else "South") for n in range(90)]
+    changes = [{"billed_weight_lb": 55.0 if n < 60 else 48.0} for n in range(len(rows))]
+    screened = audit.screen(reconciled(spark, card, rows, changes)[1], card)
+
+    assert audit.audit(screened).lines.where("flag_weight_discrepancy").count() == 30
+    assert [site.discrepancies for site in blind_spots.scale_drift(screened).collect()] == [0, 0]

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docktally import InputError, RateCard
+from docktally import Books, InputError, RateCard
 from docktally.operators import intake
 from docktally.sources import readers, schemas
 from tests import samples
@@ -92,9 +92,20 @@ def test_wider_types_are_cast_and_labels_are_optional(spark, card, tmp_path):
 
 def test_an_oversized_or_incomplete_card_is_refused(spark, card):
     too_many = spark.range(readers.MAX_SETTINGS_ROWS + 1).selectExpr(
-        "'GROUND' AS service", "2 AS zone", "id AS weight_lb", "1 AS published_base"
+        "string(id) AS service", "2 AS zone", "1 AS transit_days"
     )
     with pytest.raises(InputError, match="has over"):
-        card.with_prices(too_many)
+        readers.settings_rows(too_many, schemas.TRANSIT)
     with pytest.raises(InputError, match="no transit time, discount or fuel"):
         replace(card, fuel_index={})
+
+
+def test_a_missing_lookup_stops_only_the_work_that_needs_it(spark, tmp_path):
+    folder = samples.write_books(tmp_path, [shipment()])
+    (tmp_path / "transit_times.parquet").unlink()
+    books = Books(spark, folder)
+    assert books.shipments.select("expected_total").collect() == [(23.1,)]
+    with pytest.raises(Exception, match="transit_times is missing"):
+        books.shipments.select("delivered_late").collect()
+    with pytest.raises(InputError, match="transit_times is missing"):
+        books.card.require()

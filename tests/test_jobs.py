@@ -1,18 +1,22 @@
 import csv
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from docktally import Books, InputError, Outputs, cli
+from docktally import Books, InputError, Outputs, cli, query_review
+from docktally.analyses import ANALYSES
 from docktally.jobs import ledger, loading
 from docktally.jobs.amendments import merge_amendments
+from docktally.jobs.reaudit import reaudit
 from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import run_analyses
 from docktally.sources import schemas
 from docktally.sources.readers import conform, read_table
 from tests import samples
-from tests.comparison import assert_same_rows, expected
+from tests.comparison import assert_same_rows, expected, physical_plan
 
 REPORTS = [
     "exception_register", "recovery_summary", "score_detection", "carrier_scorecard",
@@ -59,6 +63,27 @@ def test_the_review_stores_or_quarantines_every_input_row(reviewed, awkward_dir)
     assert (Path(reviewed.table("rated_manifest").folders()[0]) / "month=6").is_dir()
 
 
+def test_a_later_session_answers_sql_from_the_last_finished_review(spark, reviewed, awkward_dir, empty_dir, tmp_path):
+    session, folder = spark.newSession(), str(shutil.copytree(reviewed.folder, tmp_path / "review"))
+    # As if a rerun on other books had stopped after its first table.
+    loading.store_rated_manifest(Books(spark, empty_dir), Outputs(spark, folder))
+
+    assert_holds(query_review(session, folder, "SELECT * FROM audited"), awkward_dir, "invoice_audit")
+    assert_holds(query_review(session, folder, "0"), awkward_dir, "analysis_pack")
+    for name in ANALYSES:
+        assert_same_rows(query_review(session, folder, name[:2]), expected(awkward_dir, name[3:]))
+    with pytest.raises(InputError, match="no finished spend review"):
+        query_review(session, str(tmp_path), "SELECT 1")
+
+
+@pytest.mark.parametrize("view", ["shipments", "audited"])
+def test_filters_on_a_view_reach_its_files(spark, reviewed, view):
+    statement = f"SELECT * FROM {view} WHERE month = 3 AND tracking_id = 'X'"
+    plan = physical_plan(query_review(spark.newSession(), reviewed.folder, statement))
+    assert "PartitionFilters: [isnotnull(month" in plan and "EqualTo(tracking_id,X)" in plan
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_the_register_files_list_the_largest_recovery_first(reviewed):
     order = []
     for path in sorted(Path(reviewed.report("exception_register").folders()[0]).glob("*.csv")):
@@ -101,6 +126,18 @@ def test_amendments_in_any_batches_and_order_give_the_same_table(spark, awkward_
     assert {row.status for row in rejected.values()} == {"missing_value", "bad_measure", "unknown_code"}
 
 
+def test_a_reaudit_in_batches_and_repeated_lists_each_changed_claim_once(spark, year_dir):
+    outputs, amendments = Outputs(spark), read_table(spark, year_dir, schemas.AMENDMENTS)
+    for batch in ("amendment_id % 2 = 0", "true", "amendment_id % 3 = 0"):
+        changes = reaudit(Books(spark, year_dir), outputs, amendments.where(batch))
+
+    assert_same_rows(changes, expected(year_dir, "amendment_reaudit"))
+    assert {row.action for row in changes.collect()} == {"raise", "withdraw", "revise"}
+    stored = outputs.table("amended_audit")
+    assert stored.read().count() == len(expected(year_dir, "accepted_lines"))
+    assert spark.read.parquet(stored.folders()[-1]).isEmpty()
+
+
 def test_the_ledger_is_a_full_audit_after_any_stop_and_takes_late_lines(spark, awkward_dir):
     outputs = Outputs(spark)
 
@@ -120,8 +157,17 @@ def test_the_ledger_is_a_full_audit_after_any_stop_and_takes_late_lines(spark, a
     assert not resumed.where("revised").isEmpty()
 
     complete = ledger.open_ledger(outputs).folders()
-    ledger.load_ledger(books_with("true"), outputs)
+    unchanged = books_with("true")
+    ledger.load_ledger(unchanged, outputs)
     assert ledger.open_ledger(outputs).folders() == complete
+    assert "manifest" not in vars(unchanged)
+
+    table = ledger.open_ledger(outputs)
+    plateaus, label = table.notes()["plateaus"], resumed.where("exception_type = 'none' AND matched").first().tracking_id
+    batch = spark.range(1).select(F.lit(label).alias("tracking_id"))
+    assert {row.tracking_id for row in ledger.affected_lines(table, batch, plateaus).collect()} == {label}
+    moved = ledger.affected_lines(table, batch.where("false"), plateaus | {"GROUND": [101]})
+    assert {(row.service, row.overbilled) for row in moved.collect()} == {("GROUND", True)}
 
 
 def test_a_prefix_selects_analyses_and_the_views_answer_sql(spark, awkward_dir):

@@ -7,7 +7,7 @@ import pytest
 
 from docktally import Books
 from docktally.functions.expressions import derive
-from docktally.models import anomalies, lateness, tariff_fit, verdicts
+from docktally.models import anomalies, classifier, lateness, tariff_fit, verdicts
 from docktally.queries.estimates import PREDICT_FROM, implied_tariff_fit
 from tests import samples
 from tests.comparison import assert_same_rows, expected
@@ -71,6 +71,32 @@ def test_without_history_the_models_fall_back(spark, card, audited):
     assert risk.first().late_probability == 0.5
 
 
+def test_a_rare_error_is_learned_among_any_number_of_free_text_labels(spark):
+    lines = spark.range(81_060).selectExpr(
+        "id AS invoice_line_id",
+        f"date_add(DATE '{PREDICT_FROM}', IF(id < 81030, -1, 0)) AS invoice_date",
+        "IF(id < 81000, 'none', 'rate_variance') AS exception_type",
+        "IF(id BETWEEN 50000 AND 80999, concat('note ', id % 1000), exception_type) AS error_label",
+        *(f"false AS {name}" for name in ("overbilled", "flag_dim_misapplication")),
+        *(f"'any' AS {name}" for name in ("service", "origin_dc")),
+        *(f"int(NULL) AS {name}" for name in ("first_hit", "last_hit", "excess_lb")),
+    )
+    predicted = verdicts.predict_verdicts(lines, PREDICT_FROM)
+    assert predicted.groupBy("predicted_label").count().collect() == [("rate_variance", 30)]
+
+
+def test_the_rarest_of_five_thousand_sites_still_moves_its_prediction(spark):
+    parcels = derive(
+        spark.range(5000 * 40 - 10),
+        site="id div 40",
+        late="id div 40 = 4999 OR id % 10 = 0",
+        tokens=classifier.tokens(site="id div 40"),
+    )
+    scored = classifier.predict(parcels, "late", parcels.where("id IN (0, 199989)"), shrinkage=5.0)
+    usual, rare = (row.probability for row in scored.orderBy("site").collect())
+    assert usual == pytest.approx(0.1, abs=0.01) and rare > 0.5
+
+
 def test_late_risk_ranks_better_than_the_services_late_rates(spark, year_dir):
     shipments = expected(year_dir, "rate_manifest").to_pandas()
     past = shipments[(shipments.ship_date < PREDICT_FROM) & shipments.actual_days.notna()]
@@ -151,3 +177,14 @@ def test_overcharges_that_no_rule_sees_rank_first(spark, card, tmp_path):
         "fees_above_contract",
     ]
     assert {(row.anomaly_score, row.main_signal) for row in ranked[32:]} == {(0, None)}
+
+
+def test_planted_overcharges_rank_above_unmatched_lines_and_gaps_of_cents(spark, year_dir):
+    books, planted = Books(spark, year_dir), "invoice_line_id % 997 = 0"
+    books.invoices = derive(books.invoices, billed_total=f"billed_total + IF({planted}, 6, 0)")
+    ranked = derive(anomalies.score_anomalies(books.screened), planted=planted).toPandas()
+
+    overcharged = ranked[ranked.planted & (ranked.variance_usd >= 6)]
+    harmless = ranked[ranked.variance_usd.isna() | (ranked.variance_usd < 1)]
+    assert len(overcharged) > 10 and ranked.variance_usd.isna().any()
+    assert overcharged.position.max() < harmless.position.min()

@@ -83,9 +83,14 @@ def test_a_key_that_is_small_beside_a_partition_is_not_hot(spark):
     assert HotKeys.find(rows, "key").values == (-2,)
 
 
-def test_only_a_small_batch_is_broadcast_to_thin_out_a_table(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
-    assert [joins.narrowed_to(spark.range(9), spark.range(n), "id").count() for n in (3, 4)] == [3, 9]
+@pytest.mark.parametrize(("words", "most_let_through"), [(1, 5000), (joins.BITMAP_WORDS, 505)])
+def test_a_key_filter_is_exact_however_full_its_bitmap(spark, monkeypatch, words, most_let_through):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = spark.range(5000).selectExpr("'x' AS bits", "int(id) AS id")
+    listed = joins.KeyFilter(spark.range(0, 5000, 10), "id")
+    assert 500 <= listed.likely(rows).count() <= most_let_through
+    assert_same_rows(listed.only(rows).select(*rows.columns), rows.where("id % 10 = 0"))
+    assert_same_rows(listed.without(rows), rows.where("id % 10 > 0"))
 
 
 def test_a_photocopied_label_is_spread_over_all_tasks(spark, awkward_dir):

@@ -1,42 +1,93 @@
-"""Every query against its SQL statement, on ordinary, awkward and empty books."""
+"""Every query against its SQL statement, on ordinary, odd, awkward and empty books."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from docktally import queries
+from docktally.operators import rating
 from docktally.queries.sql import has_statement
-from tests.comparison import assert_same_rows, expected, physical_plan
+from tests.comparison import assert_same_rows, expected
+from tests.plan_watch import faults, recorded_plans, session_for
 
 QUERIES = queries.by_name()
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# Tables of the rate card, and the queries whose results do not depend on them. They run without them.
+NOT_NEEDED_BY = {
+    ("discount_tiers", "fuel_rates", "transit_times"): """
+        approx_billed_labels duplicate_billing forward_rate_card invoice_intake manifested_not_shipped
+        stream_duplicate_billing
+    """,
+    ("fuel_rates", "transit_times"): """
+        accessorial_fees billable_weight box_catalog_redesign divisor_peeling divisor_sweep
+        implied_tariff_fit joint_weight_recall learned_divisors manifest_intake overcharge_attribution
+        rate_variance service_coverage smallest_fitting_box stream_divisor_watch stream_invoice_matching
+        unearned_fees utilization_histogram weight_overcharges
+    """,
+    ("discount_tiers", "fuel_rates"): """
+        rate_table
+    """,
+    ("transit_times",): """
+        approx_cost_quantiles box_catalog_extension carrier_cost_split carrier_mix_shift dim_exposure
+        dim_exposure_by_box dispute_queue divisor_claims exception_classifier exception_register
+        fuel_percentage_error invoice_anomaly_scores pack_line_compliance packaging_by_client
+        packaging_summary price_recovery proposed_tariff_impact rate_change_detail rate_change_levers
+        rate_change_summary rate_scenario_sweep reconcile_lines right_size_boxes score_detection
+        shipment_quote stream_weekly_spend top_recovery_accounts unbilled_accrual variance_bridge
+    """,
+    ("fuel_rates",): """
+        delivery_performance refund_claim_calendar service_failure_refund
+    """,
+}
 
-@pytest.fixture(scope="module", params=["year_dir", "awkward_dir", "empty_dir"])
+
+@pytest.fixture(scope="module", params=["year_dir", "odd_dir", "awkward_dir", "empty_dir"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folder):
-    """The plan and rows of each selected query. Running several at once hides their start-up time."""
+def outcomes(request, spark, folder, tmp_path_factory):
+    """The plans and rows of each selected query. Running several at once hides their start-up time."""
 
-    def run(name: str):
-        result = QUERIES[name](spark, folder)
-        return physical_plan(result), result.toArrow()
+    def run(name: str, inbox: Path):
+        spared = next((tables for tables, names in NOT_NEEDED_BY.items() if name in names.split()), ())
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem not in spared:
+                (inbox / table.name).symlink_to(table)
+        rows = QUERIES[name](session_for(spark, name), str(inbox)).toArrow()
+        return plans[name], rows
 
-    own = (item for item in request.session.items if item.module is request.module)
+    own = (item for item in request.session.items if "outcomes" in item.fixturenames)
     selected = dict.fromkeys(item.callspec.params["name"] for item in own)
-    pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans() as plans:
+        pool = ThreadPoolExecutor(6)
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_has_a_scalable_plan_and_matches_its_sql(folder, outcomes, name):
-    plan, rows = outcomes[name].result()
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
+def test_query_runs_only_scalable_plans_and_matches_its_sql(folder, outcomes, name):
+    plans, rows = outcomes[name].result()
+    assert plans and not [fault for plan in plans for fault in faults(plan)]
     if has_statement(name):
         assert_same_rows(rows, expected(folder, name))
+
+
+@pytest.mark.parametrize(
+    ("flaw", "reported"),
+    [
+        (lambda rows: rows.crossJoin(rows.sparkSession.range(2)), "BroadcastNestedLoopJoin"),
+        (lambda rows: rows.selectExpr("*", "rank() OVER (ORDER BY zone) AS place"), "Window"),
+        (lambda rows: rows.mapInArrow(lambda batches: batches, rows.schema), "MapInArrow"),
+    ],
+)
+def test_a_flaw_planted_before_a_stored_table_is_reported(spark, empty_dir, monkeypatch, flaw, reported):
+    rate_shipments = rating.rate_shipments
+    monkeypatch.setattr(rating, "rate_shipments", lambda *inputs: flaw(rate_shipments(*inputs)))
+    with recorded_plans() as plans:
+        QUERIES["rate_manifest"](session_for(spark, "flawed"), empty_dir)
+    assert [fault.split()[0] for plan in plans["flawed"] for fault in faults(plan)] == [reported]

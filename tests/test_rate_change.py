@@ -1,10 +1,13 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
-from docktally import Books, RateChange
+from docktally import Books, InputError, Outputs, RateChange
 from docktally.config import NEXT_YEAR
-from docktally.operators import rate_change, shopping
+from docktally.operators import rate_change, rating, shopping
+from docktally.queries.rate_changes import proposed_tariff_impact
+from docktally.sources import prices
 from docktally.sources.readers import read_table
 from docktally.sources.schemas import SERVICES
 from tests import samples
@@ -52,3 +55,42 @@ def test_a_full_price_list_shops_like_the_uplift_it_was_made_from(spark, awkward
     listed = books.card.with_prices(cells.withColumn("published_base", cells.next_year_base))
     plans = (shopping.least_cost_plan(books.shipments, card) for card in (listed, books.card.changed(change)))
     assert_same_rows(*plans)
+
+
+@pytest.mark.parametrize("most_bytes", [prices.MAX_BROADCAST_BYTES, 0])
+def test_a_full_list_for_sixty_services_is_joined(spark, card, monkeypatch, most_bytes):
+    monkeypatch.setattr(prices, "MAX_BROADCAST_BYTES", most_bytes)
+    services = tuple(card.services[0]._replace(service=f"S{n}") for n in range(60))
+    large = replace(card, services=services, transit_days=None)
+    listed = spark.range(60 * 7 * 70).selectExpr(
+        "concat('S', id div 490) AS service", "id div 70 % 7 + 2 AS zone", "id % 70 + 1 AS weight_lb", "id AS published_base"
+    )
+    rows = [samples.shipment(str(n), service=f"S{n}", zone=2 + n % 7, manifest_weight_lb=10.0 + n) for n in range(60)]
+    parcels = rating.choose_service(samples.manifest(spark, rows), large)
+    quotes = rating.quote(parcels, large, prices.PriceList(listed.union(listed))).select("tracking_id", "base")
+    assert dict(quotes.collect()) == {str(n): 490 * n + 70 * (n % 7) + 9 + n for n in range(60)}
+
+
+def test_two_prices_for_one_cell_are_refused(spark):
+    listed = spark.range(2).selectExpr("'GROUND' AS service", "2 AS zone", "1 AS weight_lb", "id AS published_base")
+    with pytest.raises(InputError, match="two prices"):
+        prices.PriceList(listed)
+
+
+def test_a_new_air_divisor_counts_as_the_divisor_lever(spark, card):
+    shipments = samples.rated(spark, card, [samples.shipment(sides=(20, 13, 10), service="EXPRESS")])
+    spend = rate_change.repriced_spend(shipments, card, RateChange(divisors={"EXPRESS": 100}))
+    impacts = {row.lever: row.impact_usd for row in rate_change.lever_impacts(spend).collect()}
+    assert impacts == pytest.approx(dict.fromkeys(rate_change.LEVERS, 0) | {"DIM divisor tightening": 6 * 1.6 * 1.2})
+    with pytest.raises(InputError, match="service of the card"):
+        card.changed(RateChange(divisors={"UNKNOWN": 100}))
+
+
+def test_todays_prices_change_nothing_and_unpriced_shipments_are_counted_apart(spark, awkward_dir):
+    outputs = Outputs(spark)
+    detail = proposed_tariff_impact(spark, awkward_dir, outputs.folder, divisors={"POST": 20})
+    report = samples.by_key(outputs.report("proposed_tariff_by_service").read(), "service")
+
+    assert detail.where("service <> 'POST' AND NOT increase <=> 0").isEmpty()
+    assert report["POST"].proposed_unpriced == detail.where("increase IS NULL").count() > 0
+    assert {(row.list_only_impact, row.list_only_unpriced) for row in report.values()} == {(0, 0)}

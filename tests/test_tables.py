@@ -10,7 +10,7 @@ import pytest
 
 from docktally.sources import tables
 from docktally.sources.tables import CSV, Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def pairs(spark, *rows):
@@ -41,12 +41,12 @@ def test_csv_loses_nothing(spark, tmp_path):
 
 
 def test_replacing_doubles_nothing_and_keeps_the_column_order(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(pairs(spark, ("01", 1), ("b", 2)), partition_by=["key"])
-    table.replace(pairs(spark, ("01", 3)), partition_by=["key"])
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    table.replace(pairs(spark, ("01", 1), ("b", 2)))
+    table.replace(pairs(spark, ("01", 3)))
     table.add(pairs(spark, ("c", 4)))
     assert sorted(table.read().collect()) == [("01", 3), ("c", 4)]
-    assert table.replace(pairs(spark), partition_by=["key"]).collect() == []
+    assert table.replace(pairs(spark)).collect() == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -85,3 +85,17 @@ def test_a_table_keeps_its_key_and_newest_tag_when_superseded_folders_are_cleare
     table.add(pairs(spark, ("b", 9)), tag="one")
     table.add(pairs(spark, ("a", 2)), tag="two")
     assert table.read().collect() == [("a", 2)]
+
+
+def test_many_additions_are_folded_in_tiers_and_keep_their_partitions_and_notes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_MERGED_VERSIONS", 2)
+    Table(spark, str(tmp_path), partition_by=["key"]).add(pairs(spark, ("0", 0)))
+    table = Table(spark, str(tmp_path))
+    for number in range(1, 7):
+        table.add(pairs(spark, (str(number % 2), number)), notes={"last": number})
+
+    assert [Path(folder).name for folder in table.folders()] == ["000007-full", "000010-since8"]
+    assert sorted(row.value for row in table.read().collect()) == list(range(7))
+    assert physical_plan(table.read().where("key = '1'")).count("PartitionFilters: [isnotnull(key") == 2
+    assert table.notes() == {"last": 6}
+    assert table.read(as_of=1).collect() == [("0", 0)]
