@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.llm.corpus import clean_text, documents, one_per_id
-from docktally.llm.id_filter import IdFilter
 from docktally.llm.phrase_index import TERM, PhraseSearch, postings_of, terms_of
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage, workspace
 
 
@@ -64,4 +64,4 @@ def summarize_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The documents without any match, with all their columns."""
     matched = find_matches(docs, benchmark, window_words, slop).select("doc_id").distinct()
-    return IdFilter(matched).without(one_per_id(docs))
+    return KeyFilter(matched, "doc_id").without(one_per_id(docs))

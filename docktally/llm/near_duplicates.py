@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from docktally.llm.chosen_path import BRANCHES, Search, candidate_groups
 from docktally.llm.components import connected_components
 from docktally.llm.corpus import documents, one_per_id
-from docktally.llm.id_filter import IdFilter
 from docktally.llm.set_links import confirmed_links
 from docktally.llm.shingles import full_sets, sketch
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage, workspace
 
 
@@ -32,7 +32,7 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
         sketches = keep(sketch(docs, search.shingle_words, search.trees * BRANCHES))
         firsts = keep(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         groups = candidate_groups(keep(sketches.join(firsts, "doc_id", "semi")), search, keep)
-        candidates = IdFilter(groups).only(docs)
+        candidates = KeyFilter(groups, "doc_id").only(docs)
         sets = keep(full_sets(candidates, search.shingle_words))
         components = connected_components(confirmed_links(groups, sets, search.threshold_percent, keep), keep)
 
@@ -47,4 +47,5 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """The one kept document of each component, with all its columns."""
-    return IdFilter(find_near_duplicates(docs, search).where("NOT kept")).without(one_per_id(docs))
+    copies = find_near_duplicates(docs, search).where("NOT kept")
+    return KeyFilter(copies, "doc_id").without(one_per_id(docs))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docktally.llm.id_filter import IdFilter
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import Keep
 
 # A term is a run of ASCII letters and digits and of any characters beyond ASCII.
@@ -70,7 +70,7 @@ class PhraseSearch:
         expected = candidates.join(self._send(terms.select("phrase_id", "offset", "term")), "phrase_id")
         expected = expected.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
         expected = expected.withColumn("position", F.expr("start + offset + shift"))
-        lists = self.relevant(IdFilter(candidates).likely(postings), terms)
+        lists = self.relevant(KeyFilter(candidates, "doc_id").likely(postings), terms)
         present = expected.join(lists, ["doc_id", "position", "term"])
         occurrence = ("phrase_id", "doc_id", "start", "length")
         # Both aggregates share this one shuffle.

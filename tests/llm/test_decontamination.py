@@ -2,8 +2,9 @@ import re
 
 import pytest
 
-from docktally.llm import id_filter, phrase_index, queries
+from docktally.llm import phrase_index, queries
 from docktally.llm.decontamination import find_matches, summarize_matches
+from docktally.plans import joins
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, lowered, prose, statement
 
@@ -45,7 +46,7 @@ def benchmark(spark):
 
 def test_exact_matches_equal_a_plain_search_even_without_broadcasts(spark, benchmark, monkeypatch):
     monkeypatch.setattr(phrase_index, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(id_filter, "BITMAP_WORDS", 1)
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     docs, wanted = corpus(spark, TEXTS), plain_matches()
     matches = find_matches(docs, benchmark)
     assert (matches.count(), set(matches.collect())) == (len(wanted), wanted)
