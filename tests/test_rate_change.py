@@ -61,7 +61,8 @@ def test_a_full_price_list_shops_like_the_uplift_it_was_made_from(spark, awkward
 def test_a_full_list_for_sixty_services_is_joined(spark, card, monkeypatch, most_bytes):
     monkeypatch.setattr(prices, "MAX_BROADCAST_BYTES", most_bytes)
     services = tuple(card.services[0]._replace(service=f"S{n}") for n in range(60))
-    large = replace(card, services=services, transit_days=None)
+    days = {(offer.service, zone): 3 for offer in services for zone in offer.zones}
+    large = replace(card, services=services, transit_days=days)
     listed = spark.range(60 * 7 * 70).selectExpr(
         "concat('S', id div 490) AS service", "id div 70 % 7 + 2 AS zone", "id % 70 + 1 AS weight_lb", "id AS published_base"
     )

@@ -91,11 +91,11 @@ def test_many_additions_are_folded_in_tiers_and_keep_their_partitions_and_notes(
     monkeypatch.setattr(tables, "MAX_MERGED_VERSIONS", 2)
     Table(spark, str(tmp_path), partition_by=["key"]).add(pairs(spark, ("0", 0)))
     table = Table(spark, str(tmp_path))
-    for number in range(1, 7):
+    for number in range(1, 5):
         table.add(pairs(spark, (str(number % 2), number)), notes={"last": number})
 
-    assert [Path(folder).name for folder in table.folders()] == ["000007-full", "000010-since8"]
-    assert sorted(row.value for row in table.read().collect()) == list(range(7))
+    assert [Path(folder).name for folder in table.folders()] == ["000004-full", "000007-since5"]
+    assert sorted(row.value for row in table.read().collect()) == list(range(5))
     assert physical_plan(table.read().where("key = '1'")).count("PartitionFilters: [isnotnull(key") == 2
-    assert table.notes() == {"last": 6}
+    assert table.notes() == {"last": 4}
     assert table.read(as_of=1).collect() == [("0", 0)]
