@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,14 +35,21 @@ class PhraseSearch:
         length = F.size("terms").alias("length")
         self._terms = keep(phrases.select("phrase_id", length, F.posexplode("terms").alias("offset", "term")))
         (size,) = self._terms.agg(F.sum(F.octet_length("term") + _ROW_OVERHEAD_BYTES)).first()
-        self._send: Callable[[DataFrame], DataFrame] = F.broadcast if (size or 0) <= MAX_BROADCAST_BYTES else keep
+        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
-    def relevant(self, postings: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    def relevant(self, postings: DataFrame) -> DataFrame:
         """The lists of the phrases' terms, which is all of an index that this search reads."""
-        return postings.join(self._send((terms or self._terms).select("term").distinct()), "term", "semi")
+        return self._lists(postings, self._terms)
+
+    def _lists(self, postings: DataFrame, terms: DataFrame) -> DataFrame:
+        return postings.join(self._send(terms.select("term").distinct()), "term", "semi")
+
+    def _send(self, by_term: DataFrame) -> DataFrame:
+        """Broadcast a table no larger than the phrases, or store it so that its joins can be split."""
+        return F.broadcast(by_term) if self._is_small else self._keep(by_term)
 
     def matches(self, postings: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence in stored postings: ``phrase_id``, ``doc_id``, ``start``, ``length``, ``distance``.
+        """Each occurrence (``phrase_id``, ``doc_id``, ``start``, ``length``) in stored postings.
 
         The rarest term of a phrase fixes ``start``. Each other term must lie within ``slop`` positions
         of where the phrase puts it, and ``distance`` is the farthest that one does: 0 is an exact
@@ -56,12 +61,13 @@ class PhraseSearch:
         counted = self._terms.join(self._send(frequencies), "term", "left")
         ranked = self._keep(counted.withColumn("rank", F.row_number().over(by_rarity)))
 
-        found = postings.join(self._send(ranked.where("rank = 1")), "term").select(
-            "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start"), "length", F.lit(0).alias("distance")
+        anchors = postings.join(self._send(ranked.where("rank = 1")), "term").selectExpr(
+            "phrase_id", "doc_id", "position - offset AS start", "length", "0 AS distance"
         )
-        for ranks, needed in (("rank = least(2, length)", "1"), ("rank >= least(3, length)", "greatest(1, length - 2)")):
-            found = self._intersect(self._keep(found), postings, ranked.where(ranks), F.expr(needed), slop)
-        return found
+        # A phrase of one or two terms checks its last term again, so that it needs no path of its own.
+        second, rest = ranked.where("rank = least(2, length)"), ranked.where("rank >= least(3, length)")
+        pairs = self._intersect(self._keep(anchors), postings, second, F.lit(1), slop)
+        return self._intersect(self._keep(pairs), postings, rest, F.expr("greatest(1, length - 2)"), slop)
 
     def _intersect(
         self, candidates: DataFrame, postings: DataFrame, terms: DataFrame, needed: Column, slop: int
@@ -70,7 +76,7 @@ class PhraseSearch:
         expected = candidates.join(self._send(terms.select("phrase_id", "offset", "term")), "phrase_id")
         expected = expected.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
         expected = expected.withColumn("position", F.expr("start + offset + shift"))
-        lists = self.relevant(KeyFilter(candidates, "doc_id").likely(postings), terms)
+        lists = self._lists(KeyFilter(candidates, "doc_id").likely(postings), terms)
         present = expected.join(lists, ["doc_id", "position", "term"])
         occurrence = ("phrase_id", "doc_id", "start", "length")
         # Both aggregates share this one shuffle.
