@@ -159,7 +159,8 @@ class Encoder:
 
         whole, short = np.flatnonzero(is_whole), np.flatnonzero(is_short)
         parts = [(whole, self._whole_ids[entry[whole]], np.ones(len(whole), np.int64))]
-        parts += self._merge(short, self._byte_ids[data[ranges(bounds[short], lengths[short])]], lengths[short])
+        short_bytes = data[ranges(bounds[short], lengths[short])]
+        parts += self._merge(short, self._byte_ids[short_bytes], lengths[short])
         for piece in np.flatnonzero(~is_whole & ~is_short):
             ids = self._library.encode(pieces[piece].as_py().decode(), add_special_tokens=False).ids
             parts.append(([piece], np.array(ids, np.int32), [len(ids)]))

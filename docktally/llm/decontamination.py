@@ -45,12 +45,14 @@ def summarize_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """
     exact = F.col("distance") == 0
     words = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    hit = matches.where(exact).select("doc_id", words).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
+    covered = matches.where(exact).select("doc_id", words).distinct()
+    hit = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
     items = matches.groupBy("doc_id").agg(
         F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("item_ids"),
         F.count_if(~exact).alias("n_near"),
     )
-    sizes = documents(docs).select("doc_id", F.regexp_count("text", F.lit(TERM)).cast("long").alias("n_words"))
+    n_words = F.regexp_count("text", F.lit(TERM)).cast("long")
+    sizes = documents(docs).select("doc_id", n_words.alias("n_words"))
     return sizes.join(items.join(hit, "doc_id", "left"), "doc_id", "left").select(
         "doc_id",
         "n_words",
@@ -61,7 +63,9 @@ def summarize_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
+) -> DataFrame:
     """The documents without any match, with all their columns."""
     matched = find_matches(docs, benchmark, window_words, slop).select("doc_id").distinct()
     return KeyFilter(matched, "doc_id").without(one_per_id(docs))

@@ -83,7 +83,9 @@ class Packer:
         child = np.where(injected, len(loads) + donor, receiver)
         return self.best_fit(child, np.flatnonzero(removed[receiver] & ~injected))
 
-    def evolve(self, packings: list[np.ndarray], births: int, random: np.random.Generator) -> list[np.ndarray]:
+    def evolve(
+        self, packings: list[np.ndarray], births: int, random: np.random.Generator
+    ) -> list[np.ndarray]:
         """Breed, each child replacing its receiver unless it is worse. The result has the best first."""
         packings, costs, least = list(packings), [self.cost(p) for p in packings], self.least_bins()
         for _ in range(births):

@@ -82,7 +82,8 @@ def count_ngrams(texts: pa.Array) -> Vectors:
     keys = np.sort(np.concatenate(keys))
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
-    return Vectors((distinct % FEATURES).astype(np.int32), np.diff(runs), np.searchsorted(distinct, first_keys))
+    features = (distinct % FEATURES).astype(np.int32)
+    return Vectors(features, np.diff(runs), np.searchsorted(distinct, first_keys))
 
 
 @dataclass(frozen=True)

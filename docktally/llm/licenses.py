@@ -32,7 +32,8 @@ def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     spelled = F.transform(words, lambda word: F.replace(word, F.lit("licence"), F.lit("license")))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.array_compact(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)))
-    terms = passages.select(*keys, spelled.alias("words")).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
+    worded = passages.select(*keys, spelled.alias("words"))
+    terms = worded.select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
@@ -72,27 +73,33 @@ def _own_licenses(files: DataFrame, templates: TemplateIndex, min_cosine: float)
     parts = F.concat(F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK))
     passages = F.array_distinct(F.concat(whole, F.filter(parts, lambda part: part.rlike(CUES))))
     cued = files.where(F.col("is_license_file") | F.col("text").rlike(CUES))
-    scored = templates.cosines(cued.select("doc_id", F.posexplode(passages).alias("place", "passage")), "doc_id", "place")
-    return scored.where(F.col("cosine") >= min_cosine).groupBy("doc_id").agg(_best().alias("best")).select("doc_id", "best.license", "best.cosine")
+    notices = cued.select("doc_id", F.posexplode(passages).alias("place", "passage"))
+    matches = templates.cosines(notices, "doc_id", "place").where(F.col("cosine") >= min_cosine)
+    best = matches.groupBy("doc_id").agg(_best().alias("best"))
+    return best.select("doc_id", "best.license", "best.cosine")
 
 
 def _best(*others: str) -> Column:
     """The best match of a group: any grant before a bare reservation, then by cosine, then by name."""
-    return F.min(F.struct(F.col("license") == RIGHTS_RESERVED, -F.col("cosine"), "license", "cosine", *others))
+    grants_nothing = F.col("license") == RIGHTS_RESERVED
+    return F.min(F.struct(grants_nothing, -F.col("cosine"), "license", "cosine", *others))
 
 
 def _inherited(located: DataFrame) -> DataFrame:
     """For each folder that has one, the licence file in the nearest folder at or above it."""
-    grants = located.where("is_license_file AND license IS NOT NULL").groupBy("repo", F.col("folder").alias("ancestor"))
-    grants = grants.agg(_best("doc_id").alias("granted"))
+    granting = located.where("is_license_file AND license IS NOT NULL")
+    grants = granting.groupBy("repo", F.col("folder").alias("ancestor")).agg(_best("doc_id").alias("granted"))
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice("folder", 1, depth))).alias("ancestor")
     chains = located.select("repo", "folder").distinct().select("repo", "folder", ancestors)
     nearest = F.max_by("granted", F.size("ancestor")).alias("granted")
-    return chains.join(stage(grants, "license-files"), ["repo", "ancestor"]).groupBy("repo", "folder").agg(nearest)
+    reached = chains.join(stage(grants, "license-files"), ["repo", "ancestor"])
+    return reached.groupBy("repo", "folder").agg(nearest)
 
 
-def scan_licenses(files: DataFrame, templates: TemplateIndex | None = None, min_cosine: float = 0.5) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: TemplateIndex | None = None, min_cosine: float = 0.5
+) -> DataFrame:
     """Per file (``doc_id``, ``repo``, ``path``, ``text``): its ``license``, and where that comes from.
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or ``none``. ``cosine`` is that of the
@@ -107,7 +114,7 @@ def scan_licenses(files: DataFrame, templates: TemplateIndex | None = None, min_
         "text",
         "repo",
         F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0))).alias("folder"),
-        F.coalesce(F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+        F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True).alias("is_license_file"),
     )
     own = _own_licenses(files, templates or TemplateIndex(spark), min_cosine)
     # Both sides of the join on folders are stored, so that adaptive execution can split a huge folder.

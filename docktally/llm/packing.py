@@ -126,14 +126,16 @@ def pack(pieces: DataFrame, capacity: int = 1024, plan: Evolution = Evolution())
     shards, full_shards = (max(1, math.ceil(n / plan.shard_pieces)) for n in (n_short, n_full))
 
     scattered = F.xxhash64("doc_id", "piece")
-    shard = F.when(length < capacity, F.pmod(scattered, shards)).otherwise(shards + F.pmod(scattered, full_shards))
-    dealt = pieces.select(F.struct("*").alias("row"), length.cast("long").alias("length"), shard.alias("shard"))
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy(length.desc(), "row.doc_id", "row.piece")) - 1
+    shard = F.when(length < capacity, F.pmod(scattered, shards))
+    shard = shard.otherwise(shards + F.pmod(scattered, full_shards))
+    dealt = pieces.select(F.struct("*"), length.cast("long"), shard).toDF("row", "length", "shard")
+    longest_first = Window.partitionBy("shard").orderBy(length.desc(), "row.doc_id", "row.piece")
+    slot = F.row_number().over(longest_first) - 1
     bins = _best_bins(dealt.where(length < capacity), shards, capacity, plan)
     placed = dealt.withColumn("slot", slot).join(bins, ["shard", "slot"], "left")
     placed = placed.withColumn("sequence_id", F.shiftleft("shard", 32) + F.coalesce("bin", "slot"))
     offset = F.sum(length).over(Window.partitionBy("sequence_id").orderBy("slot")) - length
-    return placed.select("row", "sequence_id", offset.alias("offset")).select("row.*", "sequence_id", "offset")
+    return placed.withColumn("offset", offset).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -82,5 +82,7 @@ class PhraseSearch:
         # Both aggregates share this one shuffle.
         by_term = present.repartition(*occurrence).groupBy(*occurrence, "offset")
         nearest = by_term.agg(F.min(F.greatest("distance", F.abs("shift"))).alias("distance"))
-        checked = nearest.groupBy(*occurrence).agg(F.max("distance").alias("distance"), F.count("*").alias("found"))
+        checked = nearest.groupBy(*occurrence).agg(
+            F.max("distance").alias("distance"), F.count("*").alias("found")
+        )
         return checked.where(F.col("found") == needed).drop("found")

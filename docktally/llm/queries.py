@@ -35,7 +35,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", written)
 
     known = [kind for kind in secret_scan.KINDS if kind != secret_scan.RANDOM]
     return secret_scan.find_secrets(docs, secret_scan.calibrate(docs)).select(
@@ -71,7 +72,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_katz(docs.where(~held_out))
     scores = lm_scoring.add_one_scores(docs, model).join(lm_scoring.katz_scores(docs, model), "doc_id")
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,12 +61,13 @@ def sketch(docs: DataFrame, width: int, root_tokens: int) -> DataFrame:
     def sketch_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
         shingles, bounds = shingle_sets(batch["text"], width)
         rows = np.arange(len(batch) + 1)
+        roots = _minima(shingles, bounds, root_tokens).view(np.int64)
         signatures = _minima(shingles.astype(np.uint32), bounds, SIGNATURE_TOKENS).astype(TOKEN_TYPE)
         yield {
             "doc_id": batch["doc_id"],
             "n_shingles": np.diff(bounds),
             "digest": [hashlib.sha256(shingles[a:b]).digest()[:16] for a, b in pairwise(bounds.tolist())],
-            "roots": list_array(_minima(shingles, bounds, root_tokens).ravel().view(np.int64), rows * root_tokens),
+            "roots": list_array(roots.ravel(), rows * root_tokens),
             "signature": binary_array(signatures.ravel(), rows * SIGNATURE_TOKENS),
         }
 

@@ -21,7 +21,11 @@ ACTIONS = ("remove", "allow", "block")
 PERIODS = 16
 
 # Scheme, user, host, port and path. Only the host, which may be an IPv6 address, and the path are kept.
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#]*)?"
+_URL = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#]*)?"
+)
+_RULE = ("pattern", "category", "action", "valid_from", "valid_to")
 
 
 def _host_labels(url: str) -> Column:
@@ -55,11 +59,29 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("expires_at").cast("timestamp").alias("expires_at"),
     )
     usable = parsed.where((F.col("n_labels") > 0) & F.col("action").isin(*ACTIONS)).distinct()
-    order = (F.asc_nulls_first("valid_from"), F.array_position(F.lit(list(ACTIONS)), F.col("action")), F.asc_nulls_last("expires_at"))
-    successor = F.lead(F.struct("valid_from")).over(Window.partitionBy("pattern", "category").orderBy(*order))
-    dated = usable.withColumn("successor", successor).where("successor IS NULL OR NOT successor.valid_from <=> valid_from")
-    intervals = dated.withColumn("valid_to", F.least("successor.valid_from", "expires_at"))
-    return intervals.where("action != 'remove' AND (valid_from < valid_to) IS NOT FALSE").drop("successor", "expires_at")
+    strength = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
+    log = Window.partitionBy("pattern", "category").orderBy(
+        F.asc_nulls_first("valid_from"), strength, F.asc_nulls_last("expires_at")
+    )
+    return (
+        usable.withColumn("successor", F.lead(F.struct("valid_from")).over(log))
+        .where("successor IS NULL OR NOT successor.valid_from <=> valid_from")
+        .withColumn("valid_to", F.least("successor.valid_from", "expires_at"))
+        .where("action != 'remove' AND (valid_from < valid_to) IS NOT FALSE")
+        .drop("successor", "expires_at")
+    )
+
+
+def _probes(captures: DataFrame, most_labels: int, most_steps: int) -> DataFrame:
+    """Each ``pattern`` that would cover a capture, up to the lengths of the longest rules."""
+    pattern = _key(F.expr("slice(labels, -suffix, suffix)"), F.expr("slice(steps, 1, prefix)"))
+    return (
+        captures.withColumns({"labels": _host_labels("url"), "steps": _path_steps("url")})
+        .where("size(labels) > 0")
+        .withColumn("suffix", F.expr(f"explode(sequence(1, least(size(labels), {most_labels})))"))
+        .withColumn("prefix", F.expr(f"explode(sequence(0, least(size(steps), {most_steps})))"))
+        .select("page_id", "at", pattern.alias("pattern"))
+    )
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -73,34 +95,24 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     captures = one_per_id(captures.select("page_id", "url", "fetched_at"), "page_id", "url")
     rules = stage(validity_intervals(entries), "url-rules")
-    most_labels, most_steps = (n or 0 for n in rules.agg(F.max("n_labels"), F.max("n_steps")).first())
-    fetched = F.col("fetched_at").cast("timestamp")
-    first, last = (n or 0 for n in captures.agg(F.min(F.unix_seconds(fetched)), F.max(F.unix_seconds(fetched))).first())
+    longest = rules.selectExpr("coalesce(max(n_labels), 1)", "coalesce(max(n_steps), 0)").first()
+    timed = captures.withColumn("at", F.col("fetched_at").cast("timestamp"))
+    first, last = (n or 0 for n in timed.selectExpr("unix_seconds(min(at))", "unix_seconds(max(at))").first())
 
-    def period(time: Column | str, if_null: int) -> Column:
+    def period(time: str, if_null: int) -> Column:
         number = F.floor((F.unix_seconds(time) - first) * PERIODS / (last - first + 1))
         return F.least(F.greatest(F.coalesce(number, F.lit(if_null)), F.lit(0)), F.lit(PERIODS - 1))
 
-    by_period = rules.withColumn("period", F.explode(F.sequence(period("valid_from", 0), period("valid_to", PERIODS))))
-    parsed = captures.select("page_id", fetched.alias("at"), _host_labels("url").alias("labels"), _path_steps("url").alias("steps"))
-    # No rule is longer than the longest, so longer suffixes and prefixes need no lookup.
-    probes = (
-        parsed.where("size(labels) > 0")
-        .withColumn("suffix", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(max(most_labels, 1))))))
-        .withColumn("prefix", F.explode(F.sequence(F.lit(0), F.least(F.size("steps"), F.lit(most_steps)))))
-        .select(
-            "page_id",
-            "at",
-            _key(F.slice("labels", -F.col("suffix"), F.col("suffix")), F.slice("steps", 1, F.col("prefix"))).alias("pattern"),
-            period("at", PERIODS).alias("period"),
-        )
-    )
-    in_force = probes.join(by_period, ["pattern", "period"]).where(
-        "(valid_from <= at) IS NOT FALSE AND (valid_to IS NULL OR at < valid_to)"
+    lifetime = F.sequence(period("valid_from", 0), period("valid_to", PERIODS))
+    in_force = (
+        _probes(timed, *longest)
+        .withColumn("period", period("at", PERIODS))
+        .join(rules.withColumn("period", F.explode(lifetime)), ["pattern", "period"])
+        .where("(valid_from <= at) IS NOT FALSE AND (valid_to IS NULL OR at < valid_to)")
     )
-    rule = ("pattern", "category", "action", "valid_from", "valid_to")
-    precedence = F.struct(-F.col("n_labels"), -F.col("n_steps"), F.col("action") != "block", *rule)
+    precedence = F.struct(-F.col("n_labels"), -F.col("n_steps"), F.col("action") != "block", *_RULE)
     decided = in_force.groupBy("page_id").agg(F.min(precedence).alias("rule"))
+    kept = ~F.col("rule.action").eqNullSafe("block")
     return captures.join(decided, "page_id", "left").select(
-        *captures.columns, (~F.col("rule.action").eqNullSafe("block")).alias("kept"), *(f"rule.{name}" for name in rule)
+        *captures.columns, kept.alias("kept"), *(f"rule.{name}" for name in _RULE)
     )

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "two words",
-    "É é İ ß ſ KK",
-    "no break spaces\x85stay\x1cinside\x00words",
+    "É é İ ß ſ K\u212a",
+    "no\u00a0break\u2003spaces\x85stay\x1cinside\x00words",
     "日本語のテキスト。\n\U0001f4e6 \U0001f4e6\n\n",
     "same line\nsame line\nsame line\r\n\n \nsame line",
     "x" * 70_000,
@@ -45,7 +45,9 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-def corpus(spark: SparkSession, texts: Mapping[int, str | None] | Iterable[str | None], **others) -> DataFrame:
+def corpus(
+    spark: SparkSession, texts: Mapping[int, str | None] | Iterable[str | None], **others
+) -> DataFrame:
     """Documents in three partitions, numbered from 0 unless they come with ids."""
     texts = texts if isinstance(texts, Mapping) else dict(enumerate(texts))
     columns = {"doc_id": pa.array(texts.keys(), pa.int64()), "text": pa.array(texts.values(), pa.string())}

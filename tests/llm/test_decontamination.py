@@ -9,7 +9,16 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, lowered, prose, statement
 
 QUESTION = "Which of the nine old harbour cranes was painted green in the spring of 1921?"
-ITEMS = [(10, QUESTION), (10, QUESTION), (9, f"Quiz: {QUESTION}"), (2, "La"), (3, "É é"), (4, None), (5, "?!"), (None, "two words")]
+ITEMS = [
+    (10, QUESTION),
+    (10, QUESTION),
+    (9, f"Quiz: {QUESTION}"),
+    (2, "La"),
+    (3, "É é"),
+    (4, None),
+    (5, "?!"),
+    (None, "two words"),
+]
 ITEMS += [(6, "tick tock " * 7), (7, prose(1, 30))]
 TEXTS = [
     *ODD_TEXTS,
@@ -35,7 +44,11 @@ def plain_matches() -> set[tuple]:
         length = min(len(own), 10)
         windows = {tuple(own[n : n + length]) for n in range(len(own) - length + 1) if own}
         for doc_id, words in enumerate(map(terms, TEXTS)):
-            found |= {(doc_id, item_id, n, length, 0) for n in range(len(words)) if tuple(words[n : n + length]) in windows}
+            found |= {
+                (doc_id, item_id, n, length, 0)
+                for n in range(len(words))
+                if tuple(words[n : n + length]) in windows
+            }
     return found
 
 

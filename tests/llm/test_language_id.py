@@ -16,19 +16,29 @@ def test_counts_equal_a_plain_count_of_the_runs():
     for text, start, stop in zip(texts, vectors.bounds, vectors.bounds[1:]):
         spaced = " " + re.sub(r"[\W\d]", " ", text.lower()) + "  "
         runs = Counter(spaced[n : n + size] for size in (1, 2, 3) for n in range(len(spaced) - size + 1))
-        assert sorted(vectors.values[start:stop]) == sorted(count for run, count in runs.items() if run.strip())
+        assert sorted(vectors.values[start:stop]) == sorted(
+            count for run, count in runs.items() if run.strip()
+        )
 
 
 def test_a_language_in_two_scripts_gets_a_centroid_for_each_and_strangers_are_rejected(spark):
     plain = [prose(n, 60).lower() for n in range(45)]
-    texts = [*plain[:15], *(t.translate(CYRILLIC) for t in plain[15:26]), *(t.translate(GREEK) for t in plain[26:40])]
+    texts = [
+        *plain[:15],
+        *(t.translate(CYRILLIC) for t in plain[15:26]),
+        *(t.translate(GREEK) for t in plain[26:40]),
+    ]
     langs = ["two"] * 26 + ["one"] * 14 + [None, "mute", "mute"]
     model = language_id.fit_languages(corpus(spark, [*texts, "日本語", None, "123"], lang=langs))
-    asked = [plain[40], plain[41].translate(CYRILLIC), plain[42].translate(GREEK), "日本語のテキスト", None, "", "1 + 2"]
+    asked = [
+        plain[40], plain[41].translate(CYRILLIC), plain[42].translate(GREEK), "日本語のテキスト", None, "", "1 + 2"
+    ]
     found = sorted(language_id.identify(corpus(spark, asked), model).collect())
 
     assert set(model.languages) == {"one", "two"}
-    assert [(row.lang_pred, row.rejected) for row in found[:3]] == [("two", False), ("two", False), ("one", False)]
+    assert [(row.lang_pred, row.rejected) for row in found[:3]] == [
+        ("two", False), ("two", False), ("one", False)
+    ]
     assert min(row.score for row in found[:3]) > 0.7
     assert found[3].rejected and found[3].lang_pred in model.languages
     assert [row[1:] for row in found[4:]] == [("und", 0, True)] * 3
@@ -36,7 +46,8 @@ def test_a_language_in_two_scripts_gets_a_centroid_for_each_and_strangers_are_re
 
 def test_without_examples_every_text_is_undetermined(spark):
     docs = corpus(spark, ["some text", "42"], lang=[None, "digits"])
-    assert {row[1:] for row in language_id.identify(docs, language_id.fit_languages(docs)).collect()} == {("und", 0, True)}
+    found = language_id.identify(docs, language_id.fit_languages(docs))
+    assert {row[1:] for row in found.collect()} == {("und", 0, True)}
 
 
 def test_held_out_documents_get_their_language(spark, data_root):

@@ -24,10 +24,24 @@ FILES = [
     ("a", "./src//vendor/COPYING.txt", LONGEST["BSD-3-Clause"], "BSD-3-Clause", "license_file", 2),
     ("a", "src/vendor/deep/er/lib.py", None, "BSD-3-Clause", "inherited", 2),
     ("a", "src/vendored/lib.py", "", "MIT", "inherited", 0),
-    ("a", "src/vendor/own.py", f"# All rights reserved.\n#\n{commented(LONGEST['GPL-2.0'])}\n\n{prose(2, 80)}", "GPL-2.0", "notice", 5),
+    (
+        "a",
+        "src/vendor/own.py",
+        f"# All rights reserved.\n#\n{commented(LONGEST['GPL-2.0'])}\n\n{prose(2, 80)}",
+        "GPL-2.0",
+        "notice",
+        5,
+    ),
     ("a", "docs/LICENSE.md", prose(3, 80), "MIT", "inherited", 0),
     ("a", "docs/end.txt", f"{prose(4, 9000)}\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", 7),
-    ("a", "docs/next.txt", "They lost their driving licence, and need permission to park.", "MIT", "inherited", 0),
+    (
+        "a",
+        "docs/next.txt",
+        "They lost their driving licence, and need permission to park.",
+        "MIT",
+        "inherited",
+        0,
+    ),
     ("b", "src/license.py", "// SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "notice", 9),
     ("b", "src/main.py", prose(5, 80), None, "none", None),
     ("b", "page.html", "(c) Example. All rights reserved.", RIGHTS_RESERVED, "notice", 11),
@@ -66,7 +80,11 @@ def test_cosines_equal_those_of_plain_vectors(spark, templates):
 
     passage = "This work, the whole work, is licensed under the GNU General Public License, version 3."
     own = vector(passage)
-    wanted = [sum(weight * own.get(term, 0) for term, weight in vector(text).items()) for _, text in TEMPLATES]
-    found = templates.cosines(spark.createDataFrame([(1, passage)], "key int, passage string"), "key").collect()
+    wanted = [
+        sum(weight * own.get(term, 0) for term, weight in vector(text).items()) for _, text in TEMPLATES
+    ]
+    found = templates.cosines(
+        spark.createDataFrame([(1, passage)], "key int, passage string"), "key"
+    ).collect()
     assert sorted(row.cosine for row in found) == pytest.approx(sorted(filter(None, wanted)), abs=1e-6)
     assert max(found, key=lambda row: row.cosine).license == "GPL-3.0"

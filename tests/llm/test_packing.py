@@ -13,7 +13,9 @@ HARD_FOR_BEST_FIT = [51] * 6 + [27] * 6 + [26] * 6 + [23] * 12
 
 
 def test_the_sequences_give_back_every_document(spark, encoder, library):
-    texts = [*ODD_TEXTS, *(" the" * n for n in (1022, 1023, 1024, 2047)), *(prose(n, 7 * n) for n in range(90))]
+    texts = [
+        *ODD_TEXTS, *(" the" * n for n in (1022, 1023, 1024, 2047)), *(prose(n, 7 * n) for n in range(90))
+    ]
     pieces = cut_into_pieces(corpus(spark, texts), encoder)
     packed = stage(pack(pieces, plan=Evolution(shard_pieces=40, births=20)), "packed")
     sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble(packed).collect()}

@@ -25,12 +25,22 @@ def menu(lines: int) -> str:
 
 
 def path_score(scores, labels, cost: float) -> float:
-    return sum(s for s, content in zip(scores, labels) if content) - cost * sum(a != b for a, b in pairwise(labels))
+    switches = sum(a != b for a, b in pairwise(labels))
+    return sum(score for score, content in zip(scores, labels) if content) - cost * switches
 
 
 def test_measures_equal_a_plain_count(spark):
     distinct = " ".join(f"w{n}" for n in range(50))
-    texts = [*ODD_TEXTS, distinct, distinct[:-4], f"{distinct}{' a b' * 25}", f"{distinct}{' a b' * 25} a", "a b", "c a b", "c"]
+    texts = [
+        *ODD_TEXTS,
+        distinct,
+        distinct[:-4],
+        f"{distinct}{' a b' * 25}",
+        f"{distinct}{' a b' * 25} a",
+        "a b",
+        "c a b",
+        "c",
+    ]
     texts += [f"{prose(n, 30 * n)}\n{menu(n)}\n{prose(n, 9 * n)}" for n in range(12)]
     found = sorted(quality.assess(corpus(spark, texts)).collect())
     assert [row[1:7] for row in found] == [plain_measures(text) for text in texts]
@@ -65,7 +75,8 @@ def test_viterbi_and_the_likelihood_agree_with_trying_all_labellings():
 def test_a_trained_model_agrees_with_held_out_labels(spark, data_root):
     docs, labels = (read(spark, str(data_root / "sf0.01"), name) for name in ("documents", "labels"))
     model = quality.fit_line_model(docs, labels.where("doc_id % 2 = 0"))
-    judged = quality.assess(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed").toPandas()
+    held_out = quality.assess(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = held_out.where("NOT base_failed").toPandas()
 
     assert model != quality.PRIOR_MODEL
     assert judged.kept[judged.quality == 1].mean() >= 0.99

@@ -21,7 +21,7 @@ TEXTS = [
     *ODD_TEXTS,
     f'\U0001f4e6 é Token = "{HEX}" and API_KEY\':  {ACCESS} then {HEX[:23]} {HEX[:24]}',
     f"password=short secret=token=abcdef passwd:\tnot_after_a_tab toKen:abcde apikey={ACCESS[:-1]}",
-    "paſſword=unicode_case toKen=unicode_case",
+    "paſſword=unicode_case to\u212aen=unicode_case",
     f"Send it with {OPAQUE} to https://files.example.com/v1/upload/reports/monthly/summary/{OPAQUE}/status",
     prose(1, 500),
 ]
@@ -38,8 +38,10 @@ def plain_spans(text: str) -> list[tuple]:
 def test_known_forms_are_all_found_and_the_battery_adds_random_strings(spark):
     docs = corpus(spark, TEXTS)
     found = [spans for _, spans in sorted(find_secrets(docs, calibrate(docs)).collect())]
-    assert [[s for s in spans if s.kind != "random"] for spans in found] == [plain_spans(t or "") for t in TEXTS]
-    assert [text[s.start : s.end] for text, spans in zip(TEXTS, found) for s in spans if s.kind == "random"] == [HEX[:23], OPAQUE, OPAQUE]
+    known = [[span for span in spans if span.kind != "random"] for spans in found]
+    assert known == [plain_spans(text or "") for text in TEXTS]
+    added = [text[s.start : s.end] for text, spans in zip(TEXTS, found) for s in spans if s.kind == "random"]
+    assert added == [HEX[:23], OPAQUE, OPAQUE]
 
 
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
@@ -81,6 +83,7 @@ def test_the_chi_squared_tail_is_close_to_the_tables():
 def test_a_band_full_of_lookalikes_gets_a_stricter_mark_than_other_lengths(spark):
     serials = [drawn(n, "0123456789" + "01234", 24) for n in range(4000)]
     keys = [drawn(n, digits, 60) for n in range(300)]
-    marks = calibrate(corpus(spark, [" ".join(serials), " ".join(keys), f"{'0123' * 2}{keys[0][8:]} " * 5000])).pass_marks
+    one_repeated = f"{'0123' * 2}{keys[0][8:]} " * 5000
+    marks = calibrate(corpus(spark, [" ".join(serials), " ".join(keys), one_repeated])).pass_marks
     assert marks["decimal", 9] > marks["decimal", 11] == PASS_MARKS[0]
     assert choose_pass_mark([1, 1, 1, 0, 0, 0, 0, 0], 0.05) == PASS_MARKS[0]

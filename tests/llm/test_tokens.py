@@ -12,18 +12,46 @@ from docktally.llm.bpe import DEFAULT_FILE, Encoder
 from docktally.llm.token_counts import count_tokens
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
-TRICKY = ["'", "s", "t", "re", "ll", "'v", "e", " ", "  ", "\n", " ", "　", "\x1c", "1", "²", "!", "é", "<|endoftext|>", "a" * 40]
+TRICKY = [
+    "'",
+    "s",
+    "t",
+    "re",
+    "ll",
+    "'v",
+    "e",
+    " ",
+    "  ",
+    "\n",
+    "\u00a0",
+    "\u3000",
+    "\x1c",
+    "1",
+    "²",
+    "!",
+    "é",
+    "<|endoftext|>",
+    "a" * 40,
+]
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1
+    )
+)
 def test_ids_equal_the_librarys(encoder, library, texts):
     ids, bounds = encoder.encode(pa.array(texts))
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(text).ids for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        library.encode(text).ids for text in texts
+    ]
 
 
 def test_counts_equal_the_librarys(spark, encoder, library):
-    texts = [*ODD_TEXTS, "a<|endoftext|>b", " the" * 1024, " the" * 1025, *(prose(n, 40 * n) for n in range(30))]
+    texts = [
+        *ODD_TEXTS, "a<|endoftext|>b", " the" * 1024, " the" * 1025, *(prose(n, 40 * n) for n in range(30))
+    ]
     sizes = [(len((text or "").encode()), len(library.encode(text or ""))) for text in texts]
     found = count_tokens(corpus(spark, texts), encoder)
     assert sorted(found.collect()) == [(n, *size, size[1] > 1024) for n, size in enumerate(sizes)]
@@ -33,7 +61,9 @@ def test_an_entry_that_the_merges_never_reach_takes_no_shortcut(tmp_path):
     spec = json.loads((Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE).read_text("utf-8"))
     single_bytes = {entry: number for entry, number in spec["model"]["vocab"].items() if number < 256}
     spec["added_tokens"] = []
-    spec["model"] |= {"vocab": single_bytes | {"ab": 256, "bc": 257, "abc": 258}, "merges": ["a b", "b c", "a bc"]}
+    spec["model"] |= {
+        "vocab": single_bytes | {"ab": 256, "bc": 257, "abc": 258}, "merges": ["a b", "b c", "a bc"]
+    }
     path = tmp_path / "small.json"
     path.write_text(json.dumps(spec))
 

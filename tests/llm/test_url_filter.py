@@ -13,7 +13,9 @@ def day(number: int | None) -> datetime | None:
 
 def verdicts(spark, entries: list[tuple], captures: list[tuple]) -> list[bool]:
     log = spark.createDataFrame([(*entry[:3], day(entry[3]), day(entry[4])) for entry in entries], ENTRIES)
-    pages = spark.createDataFrame([(n, url, day(when)) for n, (url, when, *_) in enumerate(captures)], CAPTURES)
+    pages = spark.createDataFrame(
+        [(n, url, day(when)) for n, (url, when, *_) in enumerate(captures)], CAPTURES
+    )
     return [row.kept for row in filter_captures(pages, log).orderBy("page_id").collect()]
 
 
@@ -30,7 +32,10 @@ def test_each_capture_meets_the_list_of_its_own_day(spark):
         ("news.example", "spam", None, 0, None),
     ]
     captures = [
-        *(("http://bets.example/", when, kept) for when, kept in ((9, True), (10, False), (20, True), (30, False), (None, False))),
+        *(
+            ("http://bets.example/", when, kept)
+            for when, kept in ((9, True), (10, False), (20, True), (30, False), (None, False))
+        ),
         ("HTTP://user:made-up@WWW.Bets.Example.:8080?q=1", 15, False),
         ("http://notbets.example/", 15, True),
         ("http://bets.example.org/bets.example", 15, True),
@@ -53,13 +58,27 @@ def test_verdicts_equal_replaying_the_log_for_each_capture(spark):
     chance = random.Random(3)
     hosts, paths = ["x.example", "a.x.example", "b.a.x.example", "y.example"], ["", "/p", "/p/q", "/r"]
     entries = [
-        (chance.choice(hosts) + chance.choice(paths), chance.choice(["spam", None]), chance.choice(ACTIONS), chance.choice([None, *range(30)]), chance.choice([None, None, chance.randrange(40)]))
+        (
+            chance.choice(hosts) + chance.choice(paths),
+            chance.choice(["spam", None]),
+            chance.choice(ACTIONS),
+            chance.choice([None, *range(30)]),
+            chance.choice([None, None, chance.randrange(40)]),
+        )
         for _ in range(150)
     ]
-    captures = [(f"https://{host}{path}/page", when, host, path) for host in hosts for path in paths for when in range(-1, 42)]
+    captures = [
+        (f"https://{host}{path}/page", when, host, path)
+        for host in hosts
+        for path in paths
+        for when in range(-1, 42)
+    ]
 
     def replay(when: int, host: str, path: str) -> bool:
-        order = sorted(entries, key=lambda e: (-99 if e[3] is None else e[3], ACTIONS.index(e[2]), 99 if e[4] is None else e[4]))
+        order = sorted(
+            entries,
+            key=lambda e: (-99 if e[3] is None else e[3], ACTIONS.index(e[2]), 99 if e[4] is None else e[4]),
+        )
         latest = {entry[:2]: entry for entry in order if entry[3] is None or entry[3] <= when}
         rules = [(0, 0, False)]
         for pattern, _, action, _, expires in latest.values():
