@@ -24,7 +24,9 @@ from docktally.sources.tables import Table
 
 _REVISABLE = "struct(flag_duplicate_billing, flag_dim_misapplication)"
 _COUNTS = pa.schema(
-    zip(("as_of", *divisors.PATTERN, "lines"), [pa.string()] * 3 + [pa.int32()] * 3 + [pa.int64()], strict=True)
+    dict.fromkeys(("as_of", "carrier", "service"), pa.string())
+    | dict.fromkeys(("contract_divisor", *divisors.HIT_RANGE), pa.int32())
+    | {"lines": pa.int64()}
 )
 
 

@@ -29,11 +29,15 @@ def _revisions(books: Books, stored: DataFrame, manifest: DataFrame) -> DataFram
     """The stored lines that the merged manifest changes, with their new verdicts."""
     facts = f"struct({', '.join(reconcile.SHIPMENT_FACTS)}, service AS service_used, amendment_id)"
     amended = stage(project(manifest.where("amendment_id IS NOT NULL"), "tracking_id", now=facts), "amended")
-    marked = derive(skew_join(stored, amended, "tracking_id", "left"), stale="NOT now.amendment_id <=> amendment_id")
+    marked = derive(
+        skew_join(stored, amended, "tracking_id", "left"), stale="NOT now.amendment_id <=> amendment_id"
+    )
     open_lines = stage(marked.where("stale OR overbilled"), "open-lines")
 
     # A removed label's facts are null, which leaves its lines unmatched.
-    stale = open_lines.where("stale").select(*INVOICES.columns, *_OLD_VERDICT, "flag_duplicate_billing", "stale", "now.*")
+    stale = open_lines.where("stale").select(
+        *INVOICES.columns, *_OLD_VERDICT, "flag_duplicate_billing", "stale", "now.*"
+    )
     screened = audit.screen(reconcile.compare(stale, "flag_duplicate_billing"), books.card, books.rules)
     lines = screened.select(*_STORED, "stale").union(open_lines.where("NOT stale").select(*_STORED, "stale"))
     learned = divisors.learn(lines, books.rules)

@@ -73,7 +73,12 @@ def score_anomalies(screened: DataFrame) -> DataFrame:
         "invoice_line_id", "tracking_id", "client", "carrier", "service",
         "billed_total", "expected_total", "variance_usd",
     )
-    excesses = project(screened.where("exception_type = 'none'"), *shown, "matched", cents=array(map(_cents, SIGNALS.values())))
+    excesses = project(
+        screened.where("exception_type = 'none'"),
+        *shown,
+        "matched",
+        cents=array(map(_cents, SIGNALS.values())),
+    )
     binned = derive(stage(excesses, "signals"), bins=array(map(_bin, range(len(SIGNALS)))))
     rarity = F.broadcast(pin(_rarity_by_service(binned.where("matched"))))  # one row per service
 

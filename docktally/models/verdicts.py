@@ -89,7 +89,9 @@ def best_labels(labelled: DataFrame) -> DataFrame:
     found = project(labelled, finding=_finding("exception_type"), label="error_label")
     pairs = stage(summarize(found, ["finding", "label"], lines="count(*)"), "rulings")
     uses = summarize(pairs, ["label"], uses="sum(lines)")
-    own = project(uses.where(is_among("label", ("none", *RULES))), "label", finding=_finding("label"), lines="1")
+    own = project(
+        uses.where(is_among("label", ("none", *RULES))), "label", finding=_finding("label"), lines="1"
+    )
     overall = derive(pairs, finding=constant(_ANY))
     rulings = summarize(stacked(pairs, own, overall), ["finding", "label"], lines="sum(lines)")
     on_weight = is_among("label", WEIGHT_RULES)
@@ -101,7 +103,7 @@ def best_labels(labelled: DataFrame) -> DataFrame:
         weight_labels=f"count_if({on_weight})",
     )
     matches = rulings.join(uses, "label").join(F.broadcast(findings), "finding")  # ten findings at most
-    best = "min(struct(-lines / (total + uses) AS mismatch, label, lines, total, weight_lines, weight_labels))"
+    best = "min(struct(-lines / (total + uses), label, lines, total, weight_lines, weight_labels))"
     return summarize(matches, ["finding"], best=best).select("finding", "best.*")
 
 
@@ -110,7 +112,8 @@ def _verdict(best: Row | None) -> str:
     if best is None:
         return record(label="'none'", confidence="0D")
     if best.finding == _WEIGHT and best.label in WEIGHT_RULES and best.weight_labels == len(WEIGHT_RULES):
-        confidence = f"{double(best.weight_lines / best.total)} * greatest(dim_probability, 1 - dim_probability)"
+        either = double(best.weight_lines / best.total)
+        confidence = f"{either} * greatest(dim_probability, 1 - dim_probability)"
         return record(label=_LIKELIER_RULE, confidence=confidence)
     return record(label=constant(best.label), confidence=double(best.lines / best.total))
 

@@ -46,7 +46,9 @@ AUDIT_COLUMNS = (
 EVIDENCE_COLUMNS = (*divisors.PATTERN, "overbilled")
 ATTRIBUTED_COLUMNS = (*(f"flag_{rule}" for rule in WEIGHT_RULES), "exception_type")
 # The audit's columns, and what it takes to judge a line again without its invoice or shipment.
-REVISABLE_COLUMNS = tuple(dict.fromkeys((*AUDIT_COLUMNS, *EVIDENCE_COLUMNS, "partial_claim", "late_guaranteed")))
+REVISABLE_COLUMNS = tuple(
+    dict.fromkeys((*AUDIT_COLUMNS, *EVIDENCE_COLUMNS, "partial_claim", "late_guaranteed"))
+)
 
 IS_EXCEPTION = "exception_type <> 'none'"
 CLAIMED_WHOLE = "(flag_duplicate_billing OR flag_manifested_not_shipped)"
@@ -142,7 +144,7 @@ def screen(reconciled: DataFrame, card: RateCard, rules: AuditRules = AuditRules
 
 
 def split_weight_flags(screened: DataFrame, learned: DataFrame) -> DataFrame:
-    """Flag the overbilled lines that a learned plateau explains as divisor errors, and no longer as scale errors."""
+    """Flag the overbilled lines that a learned plateau explains as divisor errors, not scale errors."""
     explained = divisors.explained_by(learned)
     return derive(
         screened,

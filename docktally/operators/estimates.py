@@ -70,8 +70,10 @@ def sample_per_service(
     """
     bits = (one_in * ranking.slice_count(shipments.sparkSession)).bit_length()
     draw = "xxhash64(tracking_id)"
-    shares = {service: SAMPLE_HEADROOM * max(at_least / n, 1 / one_in) for service, n in (rough_sizes or {}).items()}
-    reach = ((f"service = {constant(service)}", f"slice <= {int(share * 2**bits)}") for service, share in shares.items())
+    reach = []
+    for service, size in (rough_sizes or {}).items():
+        share = SAMPLE_HEADROOM * max(at_least / size, 1 / one_in)
+        reach.append((f"service = {constant(service)}", f"slice <= {int(share * 2**bits)}"))
     is_kept = first_match(reach, "true")
     sliced = project(shipments, "service", slice=f"shiftrightunsigned({draw}, {64 - bits})", row="struct(*)")
     thinned = derive(sliced, row=f"IF({is_kept}, row, NULL)")

@@ -83,4 +83,5 @@ def proposed_tariff_impact(
     if prices is None and divisors is None:
         prices = derive(cells, published_base=TRIAL_PRICE)
         divisors = {offer.service: TRIAL_DIVISOR for offer in books.card.services if offer.service_ord % 2}
-    return publish_proposal(books, Outputs(spark, output_dir), prices or cells, divisors or {}).detail
+    listed = cells if prices is None else prices
+    return publish_proposal(books, Outputs(spark, output_dir), listed, divisors or {}).detail

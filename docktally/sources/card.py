@@ -95,7 +95,9 @@ class RateCard:
                 return None
 
         loaders = (partial(lookup, table) for table in _LOOKUPS.values())
-        services, *lookups = concurrently(spark, lambda: read_settings(spark, folder, schemas.SERVICES), *loaders)
+        services, *lookups = concurrently(
+            spark, lambda: read_settings(spark, folder, schemas.SERVICES), *loaders
+        )
         catalog = sorted((Service(*row) for row in services), key=lambda offer: offer.service_ord)
         return cls(tuple(catalog), *lookups)
 
@@ -128,7 +130,8 @@ class RateCard:
         """
         terms = self.tariff()
         cells = derive(PriceList(prices).cells, service_no=index_in(constant(self.service_names), "service"))
-        covered = f"service_no >= 0 AND {terms.coverage()['zone_ok']} AND weight_lb BETWEEN 1 AND {terms['max_weight']}"
+        in_zone, most_pounds = terms.coverage()["zone_ok"], terms["max_weight"]
+        covered = f"service_no >= 0 AND {in_zone} AND weight_lb BETWEEN 1 AND {most_pounds}"
         return replace(self, prices={row[:3]: row.published_base for row in cells.where(covered).collect()})
 
     def with_divisors(self, divisors: Mapping[str, int]) -> RateCard:

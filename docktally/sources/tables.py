@@ -24,7 +24,9 @@ from docktally.sources.files import Folder
 
 _MARKER = "_COMPLETE"
 _LAYOUT = "_layout.json"
-_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?:full|(?P<added>added)|since(?P<first>\d+))(?:-(?P<tag>[\w-]+))?")
+_VERSION_NAME = re.compile(
+    r"(?P<number>\d+)-(?:full|(?P<added>added)|since(?P<first>\d+))(?:-(?P<tag>[\w-]+))?"
+)
 
 # Once a read would have to open more versions than this, the newer ones are rewritten as one.
 MAX_MERGED_VERSIONS = 32
@@ -146,7 +148,9 @@ class Table:
         """Rewrite the current rows as one version, so that reading them no longer has to merge any."""
         self._fold(self._current(), whole=True)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None, as_of: float = math.inf) -> DataFrame:
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] | None = None, as_of: float = math.inf
+    ) -> DataFrame:
         """The current rows, or those of an earlier ``version``.
 
         ``narrow`` picks rows before the versions of a keyed table are merged, which spares the merge
@@ -208,7 +212,9 @@ class Table:
         latest = self._latest()
         return self._layout(latest) if latest else self._declared
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, layout: _Layout) -> tuple[_Version, _Layout]:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None, layout: _Layout
+    ) -> tuple[_Version, _Layout]:
         number = 1 + max((v.number for v in self._versions()), default=0)
         version = _Version.named(f"{number:06d}-{kind}" + ("" if tag is None else f"-{tag}"))
         if version is None:
@@ -224,7 +230,8 @@ class Table:
 
     def _load(self, versions: Sequence[_Version], layout: _Layout) -> DataFrame:
         schema = StructType.fromJson(layout.schema)
-        reader = self._spark.read.format(self._format.name).options(**self._format.read_options).schema(schema)
+        reader = self._spark.read.schema(schema)
+        reader = reader.format(self._format.name).options(**self._format.read_options)
         paths = [f"{self._folder.path}/{version.name}" for version in versions]
         if not layout.partition_by:
             return reader.load(paths)

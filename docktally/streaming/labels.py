@@ -25,7 +25,9 @@ def rate_labels(books: Books, outputs: Outputs, pace: Pace = Pace()) -> DataFram
         facts = ["ship_date", "manifest_weight_lb", "service", "billable_lb", "expected_total"]
         plan = shopping.least_cost_plan(rated, books.card, keep=facts)
         priced = job.outputs.table("priced")
-        job.apply_batches(plan.select("tracking_id", *facts, "optimal_service", "savings"), {priced: lambda batch: batch})
+        job.apply_batches(
+            plan.select("tracking_id", *facts, "optimal_service", "savings"), {priced: lambda batch: batch}
+        )
     return priced.read()
 
 
@@ -37,7 +39,7 @@ def possible_partners(arrivals: DataFrame, batch: DataFrame, max_days: int) -> D
     """The earlier arrivals that a row of the batch could pair with, from only the periods in its reach."""
     ahead = f"IF(invoice_line_id IS NULL, {max_days}, 0)"
     reach = f"explode(sequence({_period(f'{ahead} - {max_days}')}, {_period(ahead)}))"
-    periods = [period for (period,) in batch.selectExpr(reach).distinct().collect()]  # the calendar bounds them
+    periods = [period for (period,) in batch.selectExpr(reach).distinct().collect()]  # 13 a year
     return KeyFilter(batch, "tracking_id").likely(arrivals.where(is_among("period", periods)))
 
 

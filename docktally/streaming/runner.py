@@ -39,7 +39,9 @@ def without_copies(stream: DataFrame) -> DataFrame:
     is that of the micro-batch, which a replay keeps. The query must run in update mode.
     """
     # Spark doubts a second aggregate after this one, since it cannot know that no row comes out twice.
-    set_if_unset(stream.sparkSession, "spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false")
+    set_if_unset(
+        stream.sparkSession, "spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false"
+    )
     stamped = derive(stream, batch="current_timestamp()")
     seen = summarize(stamped, stream.columns, is_new="min(batch) = max(batch)")
     return seen.where("is_new").drop("is_new")
@@ -83,9 +85,13 @@ class StreamJob:
 
     def append(self, name: str, stream: DataFrame) -> None:
         """Append a stream without state to a folder of Parquet files."""
-        self._start(name, stream.writeStream.format("parquet").option("path", f"{self.outputs.folder}/{name}"))
+        self._start(
+            name, stream.writeStream.format("parquet").option("path", f"{self.outputs.folder}/{name}")
+        )
 
-    def apply_batches(self, stream: DataFrame, changes: Mapping[Table, Callable[[DataFrame], DataFrame]]) -> None:
+    def apply_batches(
+        self, stream: DataFrame, changes: Mapping[Table, Callable[[DataFrame], DataFrame]]
+    ) -> None:
         """Add to each table, in order, the rows that its function makes of each micro-batch.
 
         Every write is tagged with the batch's number, so a batch that is replayed is not added again.

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.comparison import physical_plan
-
 _JOB_NAME = "tests.watched.job"
 _BANNED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|\w*EvalPython|\w+In(Arrow|Pandas)|Join Cross")
 _FEW_ROWS = re.compile(r"\w*Aggregate|TakeOrdered|\w*Limit|LocalTableScan|Range")
@@ -33,7 +31,8 @@ class Node:
 
     def has_fact_rows(self) -> bool:
         """Whether rows get here from a scan without having been aggregated or limited."""
-        return not _FEW_ROWS.match(self.text) and (not self.children or any(map(Node.has_fact_rows, self.children)))
+        from_scan = not self.children or any(child.has_fact_rows() for child in self.children)
+        return from_scan and not _FEW_ROWS.match(self.text)
 
 
 def nodes(plan: str) -> list[Node]:
@@ -52,9 +51,12 @@ def faults(plan: str) -> list[str]:
 
     def is_single_task_window(node: Node) -> bool:
         shuffle = next((below for below in node.subtree() if below.text.startswith("Exchange")), node)
-        return node.text.startswith("Window ") and "SinglePartition" in shuffle.text and shuffle.has_fact_rows()
+        in_one_task = "SinglePartition" in shuffle.text and shuffle.has_fact_rows()
+        return node.text.startswith("Window ") and in_one_task
 
-    return [node.text[:200] for node in nodes(plan) if _BANNED.match(node.text) or is_single_task_window(node)]
+    return [
+        node.text[:200] for node in nodes(plan) if _BANNED.match(node.text) or is_single_task_window(node)
+    ]
 
 
 def session_for(spark: SparkSession, job: str) -> SparkSession:
@@ -72,7 +74,8 @@ def recorded_plans() -> Iterator[dict[str, list[str]]]:
     def recording(action):
         def record_and_run(owner, *args, **kwargs):
             rows = owner if isinstance(owner, DataFrame) else owner._df
-            plan = rows._jdf.queryExecution().analyzed().toString() if rows.isStreaming else physical_plan(rows)
+            execution = rows._jdf.queryExecution()
+            plan = (execution.analyzed() if rows.isStreaming else execution.executedPlan()).toString()
             plans[rows.sparkSession.conf.get(_JOB_NAME, "")].append(plan)
             return action(owner, *args, **kwargs)
 

@@ -25,9 +25,10 @@ def test_a_wrong_zone_claims_at_most_the_price_gap_between_the_zones(spark, card
     ]
     _, lines = reconciled(spark, card, [shipment(str(n)) for n in range(len(changes))], changes)
     found = by_key(blind_spots.zone_overcharges(audit.screen(lines, card), card))
-    assert {label: row.overcharge_usd for label, row in found.items()} == {"0": 4.4, "1": 2.2, "2": 0, "6": 0.33}
-    assert (found["0"].exception_type, found["0"].claimed_usd, found["0"].unclaimed_usd) == ("rate_variance", 4.4, 0)
-    assert (found["6"].exception_type, found["6"].claimed_usd, found["6"].unclaimed_usd) == ("none", 0, 0.33)
+    amounts = {label: (row.overcharge_usd, row.unclaimed_usd) for label, row in found.items()}
+    assert amounts == {"0": (4.4, 0), "1": (2.2, 0), "2": (0, 0), "6": (0.33, 0.33)}
+    assert (found["0"].exception_type, found["0"].claimed_usd) == ("rate_variance", 4.4)
+    assert (found["6"].exception_type, found["6"].claimed_usd) == ("none", 0)
 
 
 def test_a_misread_label_needs_exactly_one_candidate(spark, card):

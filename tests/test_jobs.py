@@ -63,7 +63,9 @@ def test_the_review_stores_or_quarantines_every_input_row(reviewed, awkward_dir)
     assert (Path(reviewed.table("rated_manifest").folders()[0]) / "month=6").is_dir()
 
 
-def test_a_later_session_answers_sql_from_the_last_finished_review(spark, reviewed, awkward_dir, empty_dir, tmp_path):
+def test_a_later_session_answers_sql_from_the_last_finished_review(
+    spark, reviewed, awkward_dir, empty_dir, tmp_path
+):
     session, folder = spark.newSession(), str(shutil.copytree(reviewed.folder, tmp_path / "review"))
     # As if a rerun on other books had stopped after its first table.
     loading.store_rated_manifest(Books(spark, empty_dir), Outputs(spark, folder))
@@ -163,7 +165,8 @@ def test_the_ledger_is_a_full_audit_after_any_stop_and_takes_late_lines(spark, a
     assert "manifest" not in vars(unchanged)
 
     table = ledger.open_ledger(outputs)
-    plateaus, label = table.notes()["plateaus"], resumed.where("exception_type = 'none' AND matched").first().tracking_id
+    plateaus = table.notes()["plateaus"]
+    label = resumed.where("exception_type = 'none' AND matched").first().tracking_id
     batch = spark.range(1).select(F.lit(label).alias("tracking_id"))
     assert {row.tracking_id for row in ledger.affected_lines(table, batch, plateaus).collect()} == {label}
     moved = ledger.affected_lines(table, batch.where("false"), plateaus | {"GROUND": [101]})

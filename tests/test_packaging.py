@@ -94,5 +94,7 @@ def test_redesign_copes_with_freight_sized_contents(spark):
 def test_large_needs_one_cubic_inch_apart_get_a_box_each(spark):
     catalog = [Box("crate", 60.0, 60.0, 60.0), *BOXES[:3]]
     rows = [shipment(str(n), item_cube_in3=200_000.0 + n) for n in range(4)]
-    boxes = catalog_design.redesign_catalog(samples.manifest(spark, rows), catalog, void_allowance=1).collect()
+    boxes = catalog_design.redesign_catalog(
+        samples.manifest(spark, rows), catalog, void_allowance=1
+    ).collect()
     assert sorted(boxes) == [(n + 1, 200_000 + n, 1, 0) for n in range(4)]

@@ -64,16 +64,26 @@ def test_a_full_list_for_sixty_services_is_joined(spark, card, monkeypatch, most
     days = {(offer.service, zone): 3 for offer in services for zone in offer.zones}
     large = replace(card, services=services, transit_days=days)
     listed = spark.range(60 * 7 * 70).selectExpr(
-        "concat('S', id div 490) AS service", "id div 70 % 7 + 2 AS zone", "id % 70 + 1 AS weight_lb", "id AS published_base"
+        "concat('S', id div 490) AS service",
+        "id div 70 % 7 + 2 AS zone",
+        "id % 70 + 1 AS weight_lb",
+        "id AS published_base",
     )
-    rows = [samples.shipment(str(n), service=f"S{n}", zone=2 + n % 7, manifest_weight_lb=10.0 + n) for n in range(60)]
+    rows = [
+        samples.shipment(str(n), service=f"S{n}", zone=2 + n % 7, manifest_weight_lb=10.0 + n)
+        for n in range(60)
+    ]
     parcels = rating.choose_service(samples.manifest(spark, rows), large)
-    quotes = rating.quote(parcels, large, prices.PriceList(listed.union(listed))).select("tracking_id", "base")
+    quotes = rating.quote(
+        parcels, large, prices.PriceList(listed.union(listed))
+    ).select("tracking_id", "base")
     assert dict(quotes.collect()) == {str(n): 490 * n + 70 * (n % 7) + 9 + n for n in range(60)}
 
 
 def test_two_prices_for_one_cell_are_refused(spark):
-    listed = spark.range(2).selectExpr("'GROUND' AS service", "2 AS zone", "1 AS weight_lb", "id AS published_base")
+    listed = spark.range(2).selectExpr(
+        "'GROUND' AS service", "2 AS zone", "1 AS weight_lb", "id AS published_base"
+    )
     with pytest.raises(InputError, match="two prices"):
         prices.PriceList(listed)
 
@@ -82,7 +92,9 @@ def test_a_new_air_divisor_counts_as_the_divisor_lever(spark, card):
     shipments = samples.rated(spark, card, [samples.shipment(sides=(20, 13, 10), service="EXPRESS")])
     spend = rate_change.repriced_spend(shipments, card, RateChange(divisors={"EXPRESS": 100}))
     impacts = {row.lever: row.impact_usd for row in rate_change.lever_impacts(spend).collect()}
-    assert impacts == pytest.approx(dict.fromkeys(rate_change.LEVERS, 0) | {"DIM divisor tightening": 6 * 1.6 * 1.2})
+    assert impacts == pytest.approx(
+        dict.fromkeys(rate_change.LEVERS, 0) | {"DIM divisor tightening": 6 * 1.6 * 1.2}
+    )
     with pytest.raises(InputError, match="service of the card"):
         card.changed(RateChange(divisors={"UNKNOWN": 100}))
 
