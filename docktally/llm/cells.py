@@ -1,19 +1,24 @@
 """Shuffling n-grams by the thousand, because a Spark row for each token would outweigh the corpus.
 
 A cell is one Spark row that holds all that a slice of text sends to one shard: a small matrix of
-unsigned 64-bit numbers, one column per n-gram, compressed to a few bytes each.
+unsigned 64-bit numbers, one column per n-gram, compressed to a few bytes each. With very many shards a
+slice would have next to nothing for each, so cells then go to ranges of shards first, and are merged
+and dealt again from there. Where an n-gram goes never depends on the order of rows, so a task that is
+run again sends the same data to the same places.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from docktally.llm.arrays import run_bounds
@@ -24,15 +29,19 @@ CELLS = "shard long, kind int, cell binary"
 # Cells of one kind are opened together until they have this many columns.
 BATCH_COLUMNS = 1 << 19
 
+# The most cells that one matrix is dealt into.
+FAN_OUT = 1024
+
 _HEADER_BYTES = 16
 
 
 def _planes(values: np.ndarray) -> bytes:
     """All first bytes, then all second bytes and so on, so that the unused high bytes compress away."""
     compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    blocks = [compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + compressor.flush()
+    blocks = []
+    for plane in values.view(np.uint8).reshape(-1, values.itemsize).T:
+        blocks += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*blocks, compressor.flush()])
 
 
 def _from_planes(packed: bytes, kind: str) -> np.ndarray:
@@ -42,10 +51,19 @@ def _from_planes(packed: bytes, kind: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Codec:
-    """Packs matrices into cells. A value among the ``common`` ones is written as its place there."""
+    """Packs matrices into cells for so many ``shards``. A ``common`` value is written as its place there."""
 
+    shards: int
     common: pd.Index = field(default_factory=lambda: pd.Index([0], dtype=np.uint64))
 
+    @property
+    def spans(self) -> list[int]:
+        """How many shards a cell is meant for after each shuffle, down to one."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.shards:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
     def pack(self, matrix: np.ndarray) -> bytes:
         """One cell."""
         values = matrix.ravel()
@@ -65,12 +83,20 @@ class Codec:
         """A row of ``CELLS``."""
         return {"shard": [shard], "kind": [kind], "cell": [self.pack(matrix)]}
 
-    def deal(self, shards: np.ndarray, kind: int, matrix: np.ndarray) -> Columns:
-        """Rows of ``CELLS`` that send each column of the matrix to its shard."""
+    def deal(self, shards: np.ndarray, kind: int, matrix: np.ndarray, hop: int = 0) -> Columns:
+        """Rows of ``CELLS`` that send each column of the matrix towards its shard.
+
+        A cell for a range carries the shards as a last row, and has the complement of its kind. Each
+        task picks another member of the range to pass it on.
+        """
+        if (span := self.spans[hop]) > 1:
+            matrix, kind = np.vstack([matrix, shards]), ~kind
+            shards = shards // span * span + TaskContext.get().partitionId() % span
         order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), stable=True)
         bounds = run_bounds(shards[order])
         cells = [self.pack(matrix.take(order[a:b], axis=1)) for a, b in pairwise(bounds.tolist())]
-        return {"shard": shards[order[bounds[:-1]]].astype(np.int64), "kind": [kind] * len(cells), "cell": cells}
+        targets = shards[order[bounds[:-1]]].astype(np.int64)
+        return {"shard": targets, "kind": [kind] * len(cells), "cell": cells}
 
     def opened(self, rows: Iterator[dict]) -> Iterator[tuple[int, np.ndarray]]:
         """The kinds and matrices of rows of ``CELLS``, joined into batches."""
@@ -101,6 +127,21 @@ def map_shards(
     return map_batches(cells, map_partition, ddl)
 
 
-def gather(cells: DataFrame) -> DataFrame:
-    """Shuffle the cells of each shard together, in the order of their kinds."""
+def _by_shard(cells: DataFrame) -> DataFrame:
     return cells.repartition("shard").sortWithinPartitions("shard", "kind")
+
+
+def _pass_on(
+    codec: Codec, hop: int, shard: int, cells: Iterator[tuple[int, np.ndarray]]
+) -> Iterator[Columns]:
+    for kind, matrix in cells:
+        yield codec.deal(
+            matrix[-1], ~kind, matrix[:-1], hop
+        ) if kind < 0 else codec.single(shard, kind, matrix)
+
+
+def gather(cells: DataFrame, codec: Codec, table: DataFrame | None = None) -> DataFrame:
+    """Bring dealt cells, and those of a stored table, to their shards in the order of their kinds."""
+    for hop in range(1, len(codec.spans)):
+        cells = map_shards(_by_shard(cells), codec, partial(_pass_on, codec, hop))
+    return _by_shard(cells if table is None else cells.union(table))

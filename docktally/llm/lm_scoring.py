@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,16 +26,19 @@ from docktally.llm.ngram_tables import (
 )
 from docktally.plans.staging import Keep, stage, workspace
 
-# Takes tokens, as n-grams over their documents' ids, with a table's two lookups; gives cells.
-Judge = Callable[[np.ndarray, Lookup, Lookup], Iterator[Columns]]
+# Tokens are a matrix of n-grams over a row of their documents' ids. A judge takes them with a table's two
+# lookups, and gives sums per document and the cells of any tokens that a lower order has to decide.
+Judge = Callable[[np.ndarray, Lookup, Lookup], tuple[np.ndarray, list[Columns]]]
 
+# Sums for this many consecutive ids travel through the same shard, mostly as one cell.
+_IDS_TOGETHER = 4096
 
-def _subtotals(codec: Codec, level: Level, ids: np.ndarray, *measures: np.ndarray) -> Columns:
-    """A cell with each document's sums of some measures of its tokens. Any shard may carry it."""
+
+def _subtotals(ids: np.ndarray, *measures: np.ndarray) -> np.ndarray:
+    """The distinct ids over the bits of their sums of each measure."""
     number, distinct = pd.factorize(ids)
     totals = np.array([np.bincount(number, measure) for measure in measures], float)
-    carrier = int(mix(distinct).sum()) % level.shards
-    return codec.single(carrier, SETTLED, np.vstack([distinct, totals.view(np.uint64)]))
+    return np.vstack([distinct, totals.view(np.uint64)])
 
 
 def _tokens(docs: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFrame:
@@ -46,7 +48,8 @@ def _tokens(docs: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFr
         grams, bounds = grams_of(batch["text"], level.order)
         tokens = np.vstack([grams, np.repeat(batch["doc_id"].to_numpy().view(np.uint64), np.diff(bounds))])
         in_head = level.head.keys.get_indexer(chain_hash(grams)) >= 0
-        yield from judge(tokens.compress(in_head, axis=1), level.head, level.hot)
+        subtotals, _ = judge(tokens.compress(in_head, axis=1), level.head, level.hot)
+        yield codec.deal(mix(subtotals[0] // _IDS_TOGETHER) % level.shards, SETTLED, subtotals)
         tokens = tokens.compress(~in_head, axis=1)
         yield codec.deal(level.shard_of(tokens[:-1]), OPEN, tokens)
 
@@ -58,9 +61,11 @@ def _judged(cells: DataFrame, table: DataFrame, codec: Codec, level: Level, judg
 
     def judge_shard(shard: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         for kind, matrix, grams, contexts in consult(level, own):
-            yield from judge(matrix, grams, contexts) if kind == OPEN else [codec.single(shard, kind, matrix)]
+            subtotals, undecided = judge(matrix, grams, contexts) if kind == OPEN else (matrix, [])
+            yield codec.single(shard, SETTLED, subtotals)
+            yield from undecided
 
-    return map_shards(gather(cells.union(table)), codec, judge_shard)
+    return map_shards(gather(cells, codec, table), codec, judge_shard)
 
 
 def _totals(cells: DataFrame, codec: Codec, *names: str) -> DataFrame:
@@ -68,42 +73,48 @@ def _totals(cells: DataFrame, codec: Codec, *names: str) -> DataFrame:
 
     def as_rows(_: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         for _, matrix in own:
-            number, distinct = pd.factorize(matrix[0].view(np.int64))
-            yield {"doc_id": distinct} | {n: np.bincount(number, m) for n, m in zip(names, matrix[1:].view(float))}
+            merged = _subtotals(matrix[0], *matrix[1:].view(float))
+            yield {"doc_id": merged[0].view(np.int64), **dict(zip(names, merged[1:].view(float)))}
 
+    # The shards no longer matter, and without them a task merges its cells in larger batches.
     settled = cells.where(F.col("kind") == SETTLED).withColumn("shard", F.lit(0))
-    rows = map_shards(settled, codec, as_rows, ", ".join(["doc_id long", *(f"{name} double" for name in names)]))
+    rows = map_shards(settled, codec, as_rows, "doc_id long" + "".join(f", {name} double" for name in names))
     return rows.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def _backoff_judge(model: KatzModel, order: int) -> Judge:
-    """One step of the recursion: a seen n-gram has its probability, and any other its context's
-    backoff weight times what the next lower order says of it.
+    """One step of Katz's recursion.
+
+    A seen n-gram has its discounted probability. Any other has its context's backoff weight times what
+    the next lower order says, whose head may know that at once.
     """
     codec, levels, n_unseen = model.codec, model.levels, model.n_unseen
 
-    def judge(tokens: np.ndarray, grams: Lookup, contexts: Lookup) -> Iterator[Columns]:
+    def judge(tokens: np.ndarray, grams: Lookup, contexts: Lookup) -> tuple[np.ndarray, list[Columns]]:
         (factor,) = grams.get(chain_hash(tokens[:-1]), probability=0.0)
-        unseen = tokens.compress(factor == 0, axis=1)
+        is_unseen, undecided = factor == 0, []
+        unseen = tokens.compress(is_unseen, axis=1)
         (backoff,) = contexts.get(context_keys(unseen[:-1]), backoff=1.0)
-        factor[factor == 0] = backoff if order > 1 else backoff / n_unseen
-        yield _subtotals(codec, levels[order - 1], tokens[-1], np.log10(factor))
-        if order > 1:
-            lower, shorter = levels[order - 2], unseen[1:]
-            (probability,) = lower.head.get(chain_hash(shorter[:-1]), probability=0.0)
-            in_head = probability > 0
-            yield _subtotals(codec, lower, shorter[-1, in_head], np.log10(probability[in_head]))
-            shorter = shorter.compress(~in_head, axis=1)
-            yield codec.deal(lower.shard_of(shorter[:-1]), OPEN, shorter)
+        if order == 1:
+            factor[is_unseen] = backoff / n_unseen
+        else:
+            lower = levels[order - 2]
+            count, probability = lower.head.get(chain_hash(unseen[1:-1]), count=0, probability=1.0)
+            factor[is_unseen] = backoff * probability
+            shorter = unseen[1:].compress(count == 0, axis=1)
+            undecided.append(codec.deal(lower.shard_of(shorter[:-1]), OPEN, shorter))
+        return _subtotals(tokens[-1], np.log10(factor)), undecided
 
     return judge
 
 
-def _back_off(cells: DataFrame, model: KatzModel, order: int, keep: Keep) -> list[DataFrame]:
-    """The subtotals of this order and of all below it."""
+def _back_off(cells: DataFrame, model: KatzModel, order: int, keep: Keep) -> DataFrame:
+    """Cells with the subtotals of this order and of all below it."""
     judge = _backoff_judge(model, order)
     judged = keep(_judged(cells, model.tables[order - 1], model.codec, model.levels[order - 1], judge))
-    return [judged, *(_back_off(judged.where(F.col("kind") == OPEN), model, order - 1, keep) if order > 1 else [])]
+    if order == 1:
+        return judged
+    return judged.union(_back_off(judged.where(F.col("kind") != SETTLED), model, order - 1, keep))
 
 
 def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -115,7 +126,7 @@ def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     order = len(model.levels)
     with workspace(docs.sparkSession, "lm-scores") as keep:
         tokens = _tokens(docs, model.codec, model.levels[-1], _backoff_judge(model, order))
-        subtotals = reduce(DataFrame.union, _back_off(tokens, model, order, keep))
+        subtotals = _back_off(tokens, model, order, keep)
         return stage(_totals(subtotals, model.codec, "score"), "lm-scores")
 
 
@@ -126,11 +137,11 @@ def add_one_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     codec, level, outcomes = model.codec, model.levels[0], model.n_tokens + model.n_distinct + 1
 
-    def judge(tokens: np.ndarray, grams: Lookup, _: Lookup) -> Iterator[Columns]:
+    def judge(tokens: np.ndarray, grams: Lookup, _: Lookup) -> tuple[np.ndarray, list[Columns]]:
         (count,) = grams.get(tokens[0], count=0)
-        yield _subtotals(codec, level, tokens[1], np.ones(len(count)), count > 0, np.log10((count + 1) / outcomes))
+        return _subtotals(tokens[1], np.ones(len(count)), count > 0, np.log10((count + 1) / outcomes)), []
 
     with workspace(docs.sparkSession, "word-scores") as keep:
         judged = keep(_judged(_tokens(docs, codec, level, judge), model.tables[0], codec, level, judge))
-        totals = _totals(judged, codec, "n_tokens", "n_known", "base_score")
-        return stage(totals.withColumns({n: F.col(n).cast("long") for n in ("n_tokens", "n_known")}), "word-scores")
+        totals = stage(_totals(judged, codec, "n_tokens", "n_known", "base_score"), "word-scores")
+    return totals.withColumns({name: F.col(name).cast("long") for name in ("n_tokens", "n_known")})

@@ -64,7 +64,8 @@ class Lookup:
         places = self.keys.get_indexer(keys)
         if self.keys.empty:
             return [np.full(len(keys), default) for default in defaults.values()]
-        return [np.where(places < 0, default, self.columns[name][places]) for name, default in defaults.items()]
+        absent = places < 0
+        return [np.where(absent, default, self.columns[name][places]) for name, default in defaults.items()]
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,8 @@ class Shard:
     def lookups(self) -> tuple[Lookup, Lookup]:
         """The ``count`` and ``probability`` by n-gram, and the ``backoff`` weight by context."""
         hot, freed = self.level.hot, given_up(self.counts, self.level.discounted)
-        own, backoff = context_weights(sums(self.counts, self.bounds), sums(freed, self.bounds), self.lower_mass)
+        totals = sums(self.counts, self.bounds)
+        own, backoff = context_weights(totals, sums(freed, self.bounds), self.lower_mass)
         (merged,) = hot.get(self.contexts, denominator=0)
         probability = (self.counts - freed) / np.where(merged > 0, merged, own)[owners(self.bounds)]
         contexts = np.append(self.contexts[merged == 0], hot.keys)
@@ -148,7 +150,9 @@ def _merged(matrix: np.ndarray, order: int) -> np.ndarray:
     return merged
 
 
-def _counted(texts: DataFrame, level: Level, codec: Codec, below: tuple[Level, DataFrame] | None) -> DataFrame:
+def _counted(
+    texts: DataFrame, level: Level, codec: Codec, below: tuple[Level, DataFrame] | None
+) -> DataFrame:
     """Count a level's n-grams. Each picks up its probability one order lower on the way to its shard."""
     order, lower = level.order, below and below[0]
 
@@ -188,8 +192,8 @@ def _counted(texts: DataFrame, level: Level, codec: Codec, below: tuple[Level, D
 
     cells = map_texts(texts, count_slice, CELLS, GRAM_SLICE_BYTES)
     if below:
-        cells = map_shards(gather(cells.union(below[1])), codec, look_up_lower)
-    return map_shards(gather(cells), codec, merge_shard)
+        cells = map_shards(gather(cells, codec, below[1]), codec, look_up_lower)
+    return map_shards(gather(cells, codec), codec, merge_shard)
 
 
 def _census(table: DataFrame, level: Level, codec: Codec) -> pd.DataFrame:
@@ -210,7 +214,9 @@ def _census(table: DataFrame, level: Level, codec: Codec) -> pd.DataFrame:
             )
             yield grams.groupby(["hot", "seen"], as_index=False).sum().to_dict("series")
 
-    partial = map_shards(table, codec, survey, "hot long, seen long, grams long, total long, lower_mass double")
+    partial = map_shards(
+        table, codec, survey, "hot long, seen long, grams long, total long, lower_mass double"
+    )
     summed = partial.groupBy("hot", "seen").agg(*(F.sum(name).alias(name) for name in partial.columns[2:]))
     return summed.toArrow().to_pandas()
 
@@ -220,7 +226,9 @@ def _normalised(level: Level, census: pd.DataFrame) -> Level:
     discounted = good_turing_counts(census.groupby("seen")["grams"].sum())
     census = census.assign(freed=census["grams"] * given_up(census["seen"].to_numpy(), discounted))
     merged = census.groupby("hot").sum().reindex(range(len(level.hot.keys)), fill_value=0)
-    denominator, backoff = context_weights(*(merged[name].to_numpy() for name in ("total", "freed", "lower_mass")))
+    denominator, backoff = context_weights(
+        *(merged[name].to_numpy() for name in ("total", "freed", "lower_mass"))
+    )
     hot = Lookup(level.hot.keys, **level.hot.columns, denominator=denominator, backoff=backoff)
     return replace(level, hot=hot, discounted=discounted)
 
@@ -228,8 +236,7 @@ def _normalised(level: Level, census: pd.DataFrame) -> Level:
 def _with_head(level: Level, table: DataFrame, codec: Codec, census: pd.DataFrame, most: int) -> Level:
     """The level with its n-grams above the lowest count that leaves at most ``most`` of them."""
     at_least = census.groupby("seen")["grams"].sum().sort_index(ascending=False).cumsum()
-    too_many = at_least.index[at_least > most]
-    least = min(at_least.index.difference(too_many), default=math.inf)
+    least = min(at_least.index[at_least <= most], default=math.inf)
 
     def frequent(shard: int, cells: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         for _, cell in cells:
@@ -239,7 +246,8 @@ def _with_head(level: Level, table: DataFrame, codec: Codec, census: pd.DataFram
             yield {name: column[chosen] for name, column in {"key": keys, **grams.columns}.items()}
 
     head = map_shards(table, codec, frequent, "key long, count long, probability double").toArrow()
-    key, count, probability = (c.to_numpy() for c in head.sort_by([("count", "descending"), ("key", "ascending")]))
+    head = head.sort_by([("count", "descending"), ("key", "ascending")])
+    key, count, probability = (column.to_numpy() for column in head.columns)
     return replace(level, head=Lookup(key.view(np.uint64), count=count, probability=probability))
 
 
@@ -251,7 +259,9 @@ def _next_level(lower: Level, n_texts: int, n_tokens: int) -> Level:
     return Level(lower.order + 1, lower.shards, Lookup(keys[salts > 1], salts=salts[salts > 1]))
 
 
-def fit_katz(docs: DataFrame, order: int = 2, head_size: int = 1 << 18, shard_bytes: int = 8 << 20) -> KatzModel:
+def fit_katz(
+    docs: DataFrame, order: int = 2, head_size: int = 1 << 18, shard_bytes: int = 8 << 20
+) -> KatzModel:
     """Train a model of any ``order`` on all words of the documents, with A to Z lower-cased.
 
     Each text, also a null or empty one, ends in one end token. There is a shard for every
@@ -268,16 +278,20 @@ def fit_katz(docs: DataFrame, order: int = 2, head_size: int = 1 << 18, shard_by
 
     with workspace(spark, "ngram-counts") as keep:
         level = Level(1, shards, Lookup([0], salts=np.array([shards])))
-        plain = Codec()
+        plain = Codec(shards)
         words = keep(_counted(texts, level, plain, None))
         level, vocabulary = finished(level, words, plain)
         n_tokens, words_seen = int(vocabulary["total"].sum()), vocabulary.groupby("seen")["grams"].sum()
 
-        codec = Codec(plain.common.append(level.head.keys).unique())
-        repacked = map_shards(words, plain, lambda shard, cells: (codec.single(shard, *cell) for cell in cells))
+        codec = Codec(shards, plain.common.append(level.head.keys).unique())
+        repacked = map_shards(
+            words, plain, lambda shard, cells: (codec.single(shard, *cell) for cell in cells)
+        )
         levels, tables = [level], [stage(repacked, "ngrams")]
         while len(levels) < order:
             level = _next_level(levels[-1], n_texts, n_tokens)
             tables.append(stage(_counted(texts, level, codec, (levels[-1], tables[-1])), "ngrams"))
             levels.append(finished(level, tables[-1], codec)[0])
-    return KatzModel(tuple(levels), tuple(tables), codec, n_tokens, int(words_seen.sum()), unseen_words(words_seen))
+    return KatzModel(
+        tuple(levels), tuple(tables), codec, n_tokens, int(words_seen.sum()), unseen_words(words_seen)
+    )

@@ -6,6 +6,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from docktally.llm import cells
 from docktally.llm.cells import Codec
 from docktally.llm.lm_scoring import add_one_scores, katz_scores
 from docktally.llm.ngram_tables import fit_katz
@@ -61,8 +62,12 @@ def plain_katz(texts: list, order: int):
 
 @pytest.fixture(scope="module")
 def trigrams(spark):
-    """So small a head and so many shards that contexts are salted and most n-grams are shuffled."""
-    return fit_katz(corpus(spark, TRAINING), order=3, head_size=30, shard_bytes=20_000)
+    """So small a head and so many shards that contexts are salted and most n-grams are shuffled twice."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cells, "FAN_OUT", 5)
+        model = fit_katz(corpus(spark, TRAINING), order=3, head_size=30, shard_bytes=20_000)
+        assert model.codec.spans == [5, 1]
+        yield model
 
 
 def test_scores_equal_those_of_a_plain_model(spark, trigrams):
@@ -78,7 +83,16 @@ def test_scores_equal_those_of_a_plain_model(spark, trigrams):
 def test_the_probabilities_after_any_context_sum_to_one():
     probability, unseen = plain_katz(TRAINING, 3)
     vocabulary = {word for text in TRAINING for (word,) in grams_of(text, 1)}
-    for context in [(START, START), (START, "w1"), ("w1", "w2"), ("la", "la"), ("new", "w3"), ("two", "words"), ("w1", "new")]:
+    
+    for context in [
+        (START, START),
+        (START, "w1"),
+        ("w1", "w2"),
+        ("la", "la"),
+        ("new", "w3"),
+        ("two", "words"),
+        ("w1", "new"),
+    ]:
         known = math.fsum(probability((*context, word)) for word in vocabulary)
         assert known + unseen * probability((*context, "unknown")) == pytest.approx(1, abs=1e-9)
 
@@ -89,7 +103,9 @@ def test_add_one_scores_follow_the_word_counts(spark, trigrams):
     for row in add_one_scores(corpus(spark, SCORED), trigrams).collect():
         own = [counts[gram] for gram in grams_of(SCORED[row.doc_id], 1)]
         assert (row.n_tokens, row.n_known) == (len(own), sum(count > 0 for count in own))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((c + 1) / (counts.total() + len(counts) + 1)) for c in own)
+        )
 
 
 def test_good_turing_frees_as_much_as_was_seen_once():
@@ -107,5 +123,6 @@ def test_without_training_text_every_score_is_zero(spark):
 
 @pytest.mark.parametrize("columns", [0, 1, 70_000])
 def test_a_cell_gives_back_its_matrix(columns):
-    matrix = np.random.default_rng(0).integers(0, 2**64, (3, columns), np.uint64) >> np.array([[0], [40], [63]], np.uint64)
-    assert np.array_equal(Codec().unpack(Codec().pack(matrix)), matrix)
+    matrix = np.random.default_rng(0).integers(0, 2**64, (3, columns), np.uint64)
+    matrix >>= np.array([[0], [40], [63]], np.uint64)
+    assert np.array_equal(Codec(1).unpack(Codec(1).pack(matrix)), matrix)

@@ -7,7 +7,14 @@ from string import ascii_letters, digits
 import pytest
 
 from docktally.llm.randomness import ENCODINGS, chi_squared_tail, run_battery
-from docktally.llm.secret_scan import PASS_MARKS, Scanner, calibrate, choose_pass_mark, find_secrets, redact_secrets
+from docktally.llm.secret_scan import (
+    PASS_MARKS,
+    Scanner,
+    calibrate,
+    choose_pass_mark,
+    find_secrets,
+    redact_secrets,
+)
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
 
