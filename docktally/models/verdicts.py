@@ -29,10 +29,11 @@ from docktally.plans.joins import stacked
 from docktally.plans.staging import stage
 
 # The columns of an audited line that the models read.
-MODEL_COLUMNS = (
+ATTRIBUTION_COLUMNS = (
     "invoice_line_id", "invoice_date", "service", "origin_dc", "error_label",
-    "overbilled", *HIT_RANGE, "excess_lb", "exception_type", "flag_dim_misapplication",
+    "overbilled", *HIT_RANGE, "excess_lb", "flag_dim_misapplication",
 )
+MODEL_COLUMNS = (*ATTRIBUTION_COLUMNS, "exception_type")
 
 # The two weight rules are one kind of finding, and a kind without history is judged like all lines.
 _WEIGHT, _ANY = "weight", "any"

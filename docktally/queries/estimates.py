@@ -45,7 +45,7 @@ def exception_classifier(spark: SparkSession, data_dir: str, cutoff: date = PRED
 
 def overcharge_attribution(spark: SparkSession, data_dir: str, cutoff: date = PREDICT_FROM) -> DataFrame:
     """Whether each newer weight overcharge comes from a divisor or a scale, learned from past ones."""
-    lines, _ = Books(spark, data_dir).audit(verdicts.MODEL_COLUMNS, where="overbilled")
+    lines, _ = Books(spark, data_dir).audit(verdicts.ATTRIBUTION_COLUMNS, where="overbilled")
     return verdicts.attribute_overcharges(lines, cutoff)
 
 
