@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.llm.corpus import clean_text, documents, one_per_id
-from docktally.llm.phrase_index import TERM, PhraseSearch, postings_of, terms_of
+from docktally.llm.phrase_index import PhraseSearch, postings_of, terms_of, words_of
 from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage, workspace
 
@@ -15,9 +15,9 @@ def _windows(benchmark: DataFrame, words: int) -> DataFrame:
     """Each item's distinct windows. Equal windows of different items have the same ``phrase_id``."""
     items = benchmark.select("item_id", terms_of(clean_text()).alias("terms")).where("size(terms) > 0")
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - words + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.slice("terms", first, words))
-    cut = items.select("item_id", F.explode(windows).alias("terms")).distinct()
-    return cut.withColumn("phrase_id", F.unhex(F.md5(F.concat_ws(" ", "terms"))))
+    each = items.withColumn("first", F.explode(firsts))
+    cut = each.select("item_id", F.slice("terms", "first", words).alias("terms")).distinct()
+    return cut.withColumn("phrase_id", F.unhex(F.md5(F.col("terms").cast("string"))))
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
@@ -51,7 +51,7 @@ def summarize_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("item_ids"),
         F.count_if(~exact).alias("n_near"),
     )
-    n_words = F.regexp_count("text", F.lit(TERM)).cast("long")
+    n_words = F.size(words_of("text")).cast("long")
     sizes = documents(docs).select("doc_id", n_words.alias("n_words"))
     return sizes.join(items.join(hit, "doc_id", "left"), "doc_id", "left").select(
         "doc_id",

@@ -2,24 +2,36 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import Keep
 
-# A term is a run of ASCII letters and digits and of any characters beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Words are separated by any ASCII but letters and digits. Java matches a class that lists its characters
+# by one table lookup, and a class of ranges several times more slowly.
+_SEPARATORS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
+
+# Phrases with up to this many terms in all, of some 100 bytes each, are broadcast. More are shuffled.
+MAX_BROADCAST_TERMS = 600_000
+
 
-# Phrases that take up to this many bytes, with their rows' overhead, are broadcast. More are shuffled.
-MAX_BROADCAST_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 100
+def words_of(text: Column | str) -> Column:
+    """A text's words in order."""
+    return F.array_remove(F.split(text, _SEPARATORS), "")
 
 
 def terms_of(text: Column | str) -> Column:
-    """A text's terms in order, with A to Z lower-cased."""
-    return F.regexp_extract_all(F.translate(text, _UPPER, _UPPER.lower()), F.lit(TERM), 0)
+    """The 64-bit hashes of a text's words, with A to Z lower-cased."""
+
+    def term(word: Column) -> Column:
+        # ``lower`` is much faster than ``translate``, but would also change letters beyond ASCII.
+        lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word))
+        return F.xxhash64(lowered.otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
+
+    return F.transform(words_of(text), term)
 
 
 def postings_of(docs: DataFrame) -> DataFrame:
@@ -34,8 +46,7 @@ class PhraseSearch:
         self._keep = keep
         length = F.size("terms").alias("length")
         self._terms = keep(phrases.select("phrase_id", length, F.posexplode("terms").alias("offset", "term")))
-        (size,) = self._terms.agg(F.sum(F.octet_length("term") + _ROW_OVERHEAD_BYTES)).first()
-        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        self._is_small = self._terms.count() <= MAX_BROADCAST_TERMS
 
     def relevant(self, postings: DataFrame) -> DataFrame:
         """The lists of the phrases' terms, which is all of an index that this search reads."""

@@ -58,7 +58,7 @@ def benchmark(spark):
 
 
 def test_exact_matches_equal_a_plain_search_even_without_broadcasts(spark, benchmark, monkeypatch):
-    monkeypatch.setattr(phrase_index, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(phrase_index, "MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     docs, wanted = corpus(spark, TEXTS), plain_matches()
     matches = find_matches(docs, benchmark)
