@@ -6,29 +6,34 @@ for each of them. Two documents share such a token as often as their Jaccard sim
 similar pair stays together down some path, while most documents are alone after the first step.
 
 A node stops branching when it is small, and then all its members are compared. It also stops when its
-members are so alike that its children would hold more pairs than it does.
+members are so alike that its children would hold more pairs than it does. Large nodes branch by
+shuffles; as soon as a node fits a task, that task grows the rest of its tree.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktally.llm.arrays import byte_lists
+from docktally.llm.arrays import byte_lists, run_bounds
 from docktally.llm.components import first_reachable
-from docktally.llm.corpus import Columns, map_groups
+from docktally.llm.corpus import Columns, map_groups, per_key
 from docktally.llm.shingles import SIGNATURE_TOKENS, TOKEN_TYPE
 from docktally.plans.staging import Keep
 
 BRANCHES = 2
 
+# The most members of a node that one task takes. Their signatures are half a megabyte.
+TASK_MEMBERS = 2048
+
 # Branching must cut a node's pairs to at most this share, which bounds the depth of a tree.
 _WORTHWHILE_SHRINKAGE = 0.9
 
@@ -59,7 +64,7 @@ class Search:
         lost = (100 / self.threshold_percent - 1) ** BRANCHES
         return math.ceil(math.log((1 - self.recall) / 2, lost)) if lost else 1
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
         """How many signature tokens a pair must share, so that this test loses only the other half."""
         share, n = self.threshold_percent / 100, SIGNATURE_TOKENS
@@ -80,83 +85,92 @@ def _children(members: DataFrame) -> DataFrame:
     return members.select(F.explode(F.array(*paths)).alias("node"), "doc_id", "signature")
 
 
-def _in_company(members: DataFrame, keep: Keep) -> DataFrame:
+def _in_company(members: DataFrame) -> DataFrame:
     """The members of nodes that have several, with the node's ``size``."""
-    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(keep(sizes), "node")
+    return members.join(per_key(members, "node", F.count("*").alias("size")).where("size > 1"), "node")
+
+
+def _is_dense(similarity: float | Column) -> bool | Column:
+    return similarity * BRANCHES > _WORTHWHILE_SHRINKAGE
 
 
-def _dense_nodes(crowded: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes that are not worth branching, each with its most typical member as ``hub``.
+def _measure(signatures: np.ndarray) -> tuple[float, int, int]:
+    """The members' mean similarity, the first of the most typical ones, and its number of odd tokens."""
+    shuffled = np.random.default_rng(0).permutation(signatures)
+    odd_tokens = (signatures != np.sort(signatures, axis=0)[len(signatures) // 2]).sum(axis=1)
+    return np.mean(shuffled == np.roll(shuffled, 1, axis=0)), odd_tokens.argmin(), odd_tokens.min()
+
+
+def _dense_nodes(crowded: DataFrame, block_size: int) -> DataFrame:
+    """The large nodes that are not worth branching, each with its most typical member as ``hub``.
 
     A node is measured in random blocks, since no task may hold all of it.
     """
 
     def measure_blocks(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        signatures, ids = _signatures(batch), batch["doc_id"].to_numpy()
-        typical, similarity = [], []
-        for start, stop in pairwise(bounds.tolist()):
-            block = signatures[start:stop]
-            agreement = (block == np.sort(block, axis=0)[len(block) // 2]).sum(axis=1)
-            typical.append((SIGNATURE_TOKENS - agreement.max(), ids[start:stop][agreement == agreement.max()].min()))
-            similarity.append((block[1:] == block[:-1]).sum() / SIGNATURE_TOKENS)
-        oddness, hubs = zip(*typical)
-        return {
-            "node": batch["node"].take(bounds[:-1]),
-            "hub": hubs,
-            "oddness": oddness,
-            "similarity": similarity,
-            "pairs": np.diff(bounds) - 1,
-        }
-
-    scattered = F.xxhash64("doc_id", "node")
-    block = F.xxhash64("node", F.pmod(scattered, F.ceil(F.col("size") / leaf_size)))
-    ddl = "node long, hub long, oddness long, similarity double, pairs long"
-    blocks = map_groups(crowded.withColumn("block", block), "block", [scattered], measure_blocks, ddl)
-    nodes = blocks.groupBy("node").agg(
-        F.min(F.struct("oddness", "hub"))["hub"].alias("hub"),
-        F.try_divide(F.sum("similarity"), F.sum("pairs")).alias("similarity"),
-    )
-    return nodes.where(F.col("similarity") * BRANCHES > _WORTHWHILE_SHRINKAGE).select("node", "hub")
-
-
-def _compare_leaves(leaves: DataFrame, min_agreement: int) -> DataFrame:
-    """Compare all signatures in each leaf. Members that are plausibly linked gather round the first."""
-
-    def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-        signatures, ids = _signatures(batch), batch["doc_id"].to_numpy()
-        hub = np.empty(len(ids), np.int64)
+        blocks = np.split(_signatures(batch), bounds[1:-1])
+        similarity, typical, odd_tokens = zip(*map(_measure, blocks))
+        hubs = batch.take(bounds[:-1] + typical)
+        return {"node": hubs["node"], "hub": hubs["doc_id"], "odd": odd_tokens, "similarity": similarity}
+
+    block = F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("size") / block_size)))
+    ddl = "node long, hub long, odd long, similarity double"
+    blocks = map_groups(crowded.withColumn("block", block), "block", ["doc_id"], measure_blocks, ddl)
+    hub = F.min(F.struct("odd", "hub"))["hub"].alias("hub")
+    return per_key(blocks, "node", hub, _is_dense(F.avg("similarity")).alias("dense")).where("dense")
+
+
+def _grow(signatures: np.ndarray, members: np.ndarray, path: tuple, search: Search) -> Iterator[np.ndarray]:
+    """Finish the tree below one node. Gives rows of hubs over rows of the members that gather round them."""
+    own = signatures[members]
+    if len(members) <= search.leaf_size:
+        hubs = first_reachable((own[:, None] == own).sum(axis=2, dtype=np.uint8) >= search.min_agreement)
+        yield np.stack([members[hubs], members])[:, np.bincount(hubs)[hubs] > 1]
+        return
+    similarity, typical, _ = _measure(own)
+    if _is_dense(similarity):
+        yield np.stack([np.full_like(members, members[typical]), members])
+        return
+    for branch, chosen in enumerate(np.random.default_rng(path).integers(SIGNATURE_TOKENS, size=BRANCHES)):
+        order = np.argsort(own[:, chosen], stable=True)
+        for start, stop in pairwise(run_bounds(own[order, chosen]).tolist()):
+            if stop - start > 1:
+                yield from _grow(signatures, members[order[start:stop]], (*path, branch, stop), search)
+
+
+def _finish_trees(nodes: DataFrame, search: Search) -> DataFrame:
+    def finish(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
+        signatures, paths = _signatures(batch), batch["node"].to_numpy().view(np.uint64)
+        gathered = [np.zeros((2, 0), np.int64)]
         for start, stop in pairwise(bounds.tolist()):
-            leaf = signatures[start:stop]
-            agreement = (leaf[:, None] == leaf).sum(axis=2, dtype=np.uint8)
-            hub[start:stop] = start + first_reachable(agreement >= min_agreement)
-        gathered = np.bincount(hub)[hub] > 1
-        return {"hub": ids[hub[gathered]], "doc_id": ids[gathered]}
+            gathered += _grow(signatures, np.arange(start, stop), (int(paths[start]),), search)
+        hubs, members = batch["doc_id"].to_numpy()[np.hstack(gathered)]
+        return {"hub": hubs, "doc_id": members}
 
-    return map_groups(leaves, "node", ["doc_id"], compare, "hub long, doc_id long")
+    return map_groups(nodes, "node", ["doc_id"], finish, "hub long, doc_id long")
 
 
 def candidate_groups(sketches: DataFrame, search: Search, keep: Keep) -> DataFrame:
     """Groups (``hub``, ``doc_id``) such that a similar pair shares one. A hub is in its own group.
 
-    The trees mostly find the same documents, and what they gather round one hub is one group, so
-    repeating the trees does not repeat the work on full sets.
+    In a leaf, members whose signatures make a link plausible gather round the first of them. The trees
+    mostly find the same documents, and what they gather round one hub is one group, so repeating the
+    trees does not repeat the work on full sets.
     """
     roots = sketches.select("doc_id", F.posexplode("roots").alias("branch", "token"))
     roots = roots.select(F.xxhash64("branch", "token").alias("node"), "doc_id")
-    level = keep(_in_company(roots, keep).join(sketches.select("doc_id", "signature"), "doc_id"))
-    leaves, groups = [], []
+    level = keep(_in_company(roots).join(sketches.select("doc_id", "signature"), "doc_id"))
+    fits_a_task, small, groups = F.col("size") <= TASK_MEMBERS, [], []
     while True:
-        is_leaf = F.col("size") <= search.leaf_size
-        leaves.append(level.where(is_leaf).select("node", "doc_id", "signature"))
-        crowded = level.where(~is_leaf)
+        small.append(level.where(fits_a_task).select("node", "doc_id", "signature"))
+        crowded = level.where(~fits_a_task)
         if crowded.isEmpty():
             break
-        judged = keep(crowded.join(keep(_dense_nodes(crowded, search.leaf_size)), "node", "left"))
+        judged = keep(crowded.join(_dense_nodes(crowded, search.leaf_size), "node", "left"))
         groups.append(judged.where("hub IS NOT NULL").select("hub", "doc_id"))
         branching = judged.where("hub IS NULL")
         if branching.isEmpty():
             break
-        level = keep(_in_company(_children(branching), keep))
-    groups.append(_compare_leaves(reduce(DataFrame.union, leaves), search.min_agreement))
+        level = keep(_in_company(_children(branching)))
+    groups.append(_finish_trees(reduce(DataFrame.union, small), search))
     return keep(reduce(DataFrame.union, groups).distinct())

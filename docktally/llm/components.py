@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docktally.llm.corpus import per_key
 from docktally.plans.staging import Keep
 
 
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     edges = keep(links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")))
     while True:
         edges = edges.select("child", "parent").where("child > parent")
-        least = keep(edges.groupBy("child").agg(F.min("parent").alias("least")))
+        least = per_key(edges, "child", F.min("parent").alias("least"))
         above = least.select(F.col("child").alias("parent"), F.col("least").alias("grandparent"))
         joined = edges.join(least, "child").join(above, "parent", "left")
         source = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("least"))

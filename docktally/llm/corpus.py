@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from docktally.llm.arrays import run_bounds
 from docktally.llm.text import SLICE_BYTES, slices
+from docktally.plans.joins import KeyFilter
+from docktally.plans.staging import stage
 from docktally.session import set_if_unset
 
 Columns = Mapping[str, Any]
@@ -30,14 +32,16 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str = "doc_id", greatest: str = "text") -> DataFrame:
     """One whole row for each id that is not null: the row with the greatest value in a column.
 
-    Only the ids are shuffled unless one of them repeats.
+    Only the ids are shuffled, and the rows of those that repeat.
     """
     identified = rows.where(F.col(key).isNotNull())
-    if identified.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = identified.groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
         return identified
-    whole = F.struct("*")
+    contested, whole = KeyFilter(stage(repeated, "repeated-ids"), key), F.struct("*")
     chosen = F.max_by(whole, F.struct(greatest, F.to_json(whole))).alias("chosen")
-    return identified.groupBy(key).agg(chosen).select("chosen.*")
+    winners = contested.only(identified).groupBy(key).agg(chosen).select("chosen.*")
+    return contested.without(identified).unionByName(winners)
 
 
 def clean_text(text: Column | str = "text") -> Column:
@@ -56,6 +60,15 @@ def hash_fraction(key: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 11) / float(1 << 53)
 
 
+def per_key(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """An aggregate that can be joined back to its rows even if one key has a large share of them.
+
+    Grouping by a wrapped key hides the partitioning from Spark. The join then shuffles both sides,
+    which is the only case in which adaptive execution splits a hot key over many tasks.
+    """
+    return rows.groupBy(F.struct(key).alias(key)).agg(*measures).withColumn(key, F.col(key)[key])
+
+
 def _schemas(spark: SparkSession, ddl: str) -> tuple[StructType, pa.Schema]:
     set_if_unset(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH_BYTES))
     schema = StructType.fromDDL(ddl)

@@ -2,8 +2,8 @@
 
 Documents with equal sets count once, so a million copies cost what one does. Candidates come from
 ``chosen_path`` and are confirmed on their full sets by ``set_links``. No task ever holds a whole
-group: aggregates combine before the shuffle, large nodes are cut into blocks, and both sides of each
-join on a group's key are stored tables, which lets adaptive execution split the join.
+group: aggregates combine before the shuffle, large nodes are cut into blocks, and every join on a
+group's key is one that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ def find_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
     docs = documents(docs)
     with workspace(docs.sparkSession, "near-duplicates") as keep:
         sketches = keep(sketch(docs, search.shingle_words, search.trees * BRANCHES))
-        firsts = keep(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-        groups = candidate_groups(keep(sketches.join(firsts, "doc_id", "semi")), search, keep)
+        shared = (F.first(tokens).alias(tokens) for tokens in ("roots", "signature"))
+        equal_sets = sketches.where("n_shingles > 0").groupBy("digest")
+        firsts = keep(equal_sets.agg(F.min("doc_id").alias("doc_id"), *shared))
+        groups = candidate_groups(firsts, search, keep)
         candidates = KeyFilter(groups, "doc_id").only(docs)
         sets = keep(full_sets(candidates, search.shingle_words))
         components = connected_components(confirmed_links(groups, sets, search.threshold_percent, keep), keep)

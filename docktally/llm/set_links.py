@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.llm.components import first_reachable
-from docktally.llm.corpus import Columns, map_groups
+from docktally.llm.corpus import Columns, map_groups, per_key
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import Keep
 
 # A tile is two blocks. A block holds about this many members or this many shingles, whichever is less.
@@ -51,7 +52,9 @@ def intersection_sizes(sets: pa.Array) -> np.ndarray:
 
 def _against_hubs(groups: DataFrame, sets: DataFrame, threshold_percent: int) -> DataFrame:
     """Each member's ``size``, its ``extras`` that the hub lacks, and whether it is ``linked`` with it."""
-    paired = groups.join(sets, "doc_id").join(sets.toDF("hub", "hub_shingles"), "hub")
+    others = groups.where("doc_id != hub")
+    hubs = KeyFilter(groups, "hub").likely(sets.toDF("hub", "hub_shingles"))
+    paired = others.join(KeyFilter(others, "doc_id").likely(sets), "doc_id").join(hubs, "hub")
     measured = paired.select(
         "hub",
         "doc_id",
@@ -60,40 +63,45 @@ def _against_hubs(groups: DataFrame, sets: DataFrame, threshold_percent: int) ->
         F.array_except("shingles", "hub_shingles").alias("extras"),
     )
     linked = is_linked(F.col("size") - F.size("extras"), F.col("size"), F.col("hub_size"), threshold_percent)
-    return measured.select("hub", "doc_id", "size", "extras", linked.alias("linked"))
+    own = groups.where("doc_id = hub").join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
+    own = own.select("hub", "doc_id", "size", F.array(), F.lit(True))
+    return measured.select("hub", "doc_id", "size", "extras", linked.alias("linked")).union(own)
 
 
-def _within_reach(members: DataFrame, threshold_percent: int, keep: Keep) -> DataFrame:
+def _within_reach(members: DataFrame, threshold_percent: int) -> DataFrame:
     """The members of unsettled groups that could link with any other.
 
     At best a member meets the smallest set of the group, and shares all but its private shingles.
     """
-    groups = members.groupBy("hub").agg(
-        F.min("size").alias("smallest"), (~F.bool_and("linked") & (F.count("*") > 2)).alias("unsettled")
+    unsettled = ~F.bool_and("linked") & (F.count("*") > 2)
+    groups = per_key(members, "hub", F.min("size").alias("smallest"), unsettled.alias("unsettled"))
+    members = members.join(groups.where("unsettled"), "hub")
+    extras = members.select("hub", "doc_id", F.explode("extras").alias("shingle"))
+    # With ``hub`` as a key of its own, Spark would keep a whole group in the task that joined it.
+    holders = extras.groupBy(F.xxhash64("hub", "shingle")).agg(
+        F.min("hub").alias("hub"), F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
     )
-    members = members.join(keep(groups.where("unsettled")), "hub")
-    holders = members.select("hub", "doc_id", F.explode("extras").alias("shingle")).groupBy("hub", "shingle")
-    private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
-    private = private.groupBy("hub", "doc_id").agg(F.count("*").alias("private"))
+    private = holders.where("holders = 1").groupBy("hub", "doc_id").agg(F.count("*").alias("private"))
     shared = F.col("size") - F.coalesce("private", F.lit(0))
     could_link = is_linked(shared, F.col("size"), F.greatest(shared, "smallest"), threshold_percent)
     hopeful = members.join(private, ["hub", "doc_id"], "left").where(could_link)
-    return keep(hopeful.select("hub", "doc_id", "size", "linked"))
+    return hopeful.select("hub", "doc_id", "size", "linked")
 
 
-def _tiles(members: DataFrame, keep: Keep) -> DataFrame:
+def _tiles(members: DataFrame) -> DataFrame:
     """Deal members (``tile``, ``doc_id``) so that each one not linked with the hub meets all others."""
     load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
-    blocks = members.groupBy("hub").agg(
+    blocks = per_key(
+        members,
+        "hub",
         F.ceil(F.sum(F.when(~F.col("linked"), load))).alias("outer"),
         F.ceil(F.sum(F.when(F.col("linked"), load).otherwise(0))).alias("inner"),
     )
     outer, inner, scattered = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
-    dealt = members.join(keep(blocks.where(outer > 0)), "hub").select(
-        "hub",
-        "doc_id",
-        F.when(F.col("linked"), outer + F.pmod(scattered, inner)).otherwise(F.pmod(scattered, outer)).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(F.col("linked"), outer).otherwise(outer + inner) - 1)).alias("other"),
+    own = F.when(F.col("linked"), outer + F.pmod(scattered, inner)).otherwise(F.pmod(scattered, outer))
+    others = F.sequence(F.lit(0), F.when(F.col("linked"), outer).otherwise(outer + inner) - 1)
+    dealt = members.join(blocks.where(outer > 0), "hub").select(
+        "hub", "doc_id", own.alias("own"), F.explode(others).alias("other")
     )
     tile = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"))
     return dealt.select(tile.alias("tile"), "doc_id")
@@ -108,11 +116,13 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, threshold_percent: int,
         for start, stop in pairwise(bounds.tolist()):
             common = intersection_sizes(batch["shingles"][start:stop])
             sizes = common.diagonal()
-            first[start:stop] = start + first_reachable(is_linked(common, sizes[:, None], sizes, threshold_percent))
+            linked = is_linked(common, sizes[:, None], sizes, threshold_percent)
+            first[start:stop] = start + first_reachable(linked)
         joined = ids[first] != ids
         return {"doc_id": ids[joined], "other_id": ids[first[joined]]}
 
     members = keep(_against_hubs(groups, sets, threshold_percent))
-    tiles = _tiles(_within_reach(members, threshold_percent, keep), keep).join(sets, "doc_id")
+    hopeful = keep(_within_reach(members, threshold_percent))
+    tiles = _tiles(hopeful).join(KeyFilter(hopeful, "doc_id").likely(sets), "doc_id")
     among_members = map_groups(tiles, "tile", ["doc_id"], link_tiles, "doc_id long, other_id long")
     return among_members.union(members.where("linked AND doc_id != hub").select("doc_id", "hub"))

@@ -4,15 +4,16 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from docktally.llm import queries, set_links
+from docktally.llm import chosen_path, queries, set_links
 from docktally.llm.chosen_path import Search, candidate_groups
 from docktally.llm.components import connected_components
-from docktally.llm.corpus import documents
+from docktally.llm.corpus import documents, per_key
 from docktally.llm.near_duplicates import find_near_duplicates
 from docktally.llm.shingles import shingle_sets, sketch
 from docktally.plans.staging import workspace
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, lowered, prose, statement, words_of
 
 
@@ -36,6 +37,7 @@ def numbered(prefix: str, first: int, count: int) -> str:
 
 def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(set_links, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(chosen_path, "TASK_MEMBERS", 48)
     original, passage, footer = prose(1, 150), prose(2, 200), prose(3, 45)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *[original.upper()] * 40]
     texts += [edited(original, seed, seed % 7) for seed in range(70)]
@@ -43,12 +45,15 @@ def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     texts += [f"{passage} {prose(100 + n, 15 + n)}" for n in range(60)]
     texts += [f"{edited(prose(200 + n // 2, 60), n, 1)} {footer}" for n in range(120)]
     texts += [numbered("chain", 8 * n, 80) for n in range(40)]
-    texts += [numbered("tie", 0, 79), numbered("tie", 0, 104), numbered("short", 0, 78), numbered("short", 0, 104)]
+    texts += [
+        numbered("tie", 0, 79), numbered("tie", 0, 104), numbered("short", 0, 78), numbered("short", 0, 104)
+    ]
     texts = dict(zip(random.Random(0).sample(range(-500, 2**40), len(texts)), texts))
 
     sets = {doc_id: plain_set(text) for doc_id, text in texts.items()}
     pairs = combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    first = smallest_reachable(sets, (p for p in pairs if 4 * len(sets[p[0]] & sets[p[1]]) >= 3 * len(sets[p[0]] | sets[p[1]])))
+    links = ((a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
+    first = smallest_reachable(sets, links)
     found = find_near_duplicates(corpus(spark, texts), Search(leaf_size=16))
     assert sorted(found.collect()) == sorted((d, len(sets[d]), first[d], first[d] == d) for d in texts)
 
@@ -71,14 +76,30 @@ def test_more_trees_reach_the_recall_asked_for_on_the_threshold(spark):
 
 def test_long_chains_and_stars_end_at_their_smallest_id(spark):
     shuffled = random.Random(1).sample(range(1000, 1200), 200)
-    links = [*zip(range(100), range(1, 101)), *zip(shuffled, shuffled[1:]), *((9000, 5000 + n) for n in range(300))]
+    links = [
+        *zip(range(100), range(1, 101)), *zip(shuffled, shuffled[1:]), *((9000, 5000 + n) for n in range(300))
+    ]
     links += [(7, 7), (3, 2), (20_000, 20_000)]
     with workspace(spark, "graph") as keep:
-        found = connected_components(spark.createDataFrame(links, "doc_id long, other_id long"), keep).collect()
+        found = connected_components(
+            spark.createDataFrame(links, "doc_id long, other_id long"), keep
+        ).collect()
     wanted = smallest_reachable({end for link in links for end in link}, links)
     assert sorted(found) == sorted(pair for pair in wanted.items() if pair[0] != pair[1])
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_when_its_total_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS node", "xxhash64(id) AS member")
+    joined = rows.join(per_key(rows, "node", F.count("*").alias("size")), "node")
+    assert max(joined.toArrow()["size"].to_pylist()) == 30_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_sets_and_their_intersections_are_exact():
     long = prose(4, 30_000)
     texts = [text or "" for text in ODD_TEXTS] + [long, edited(long, 1, 900), edited(long, 2, 20)]
