@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktally.functions.expressions import derive, summarize
+from docktally.functions.expressions import derive, is_among, summarize
 from docktally.session import shuffle_partitions
 
 # A key is hot if it would fill this share of an average shuffle partition, and the sample has
@@ -17,7 +17,6 @@ from docktally.session import shuffle_partitions
 HOT_SHARE_OF_PARTITION = 0.25
 SAMPLE_FRACTION = 0.005
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 2000
 
 # A key filter is broadcast as at most this many rows of 64 bits, however many or long its keys are.
 BITMAP_WORDS = 1 << 20
@@ -27,8 +26,8 @@ BITMAP_WORDS = 1 << 20
 class HotKeys:
     """The values of a column that have too many rows to send to one task.
 
-    They only decide which of two exact routes a row takes, so a key that is missed, or that is not
-    among the ``MAX_HOT_KEYS`` heaviest, changes no result.
+    They only decide which of two exact routes a row takes, so a key that is missed changes no result.
+    By their size there can be at most four of them per shuffle partition.
     """
 
     column: str
@@ -39,16 +38,16 @@ class HotKeys:
         """Estimate the heaviest keys from a sample of the one column."""
         sample = rows.select(column).sample(SAMPLE_FRACTION, seed=0)
         frequent = sample.groupBy(column).count().where(f"count >= {MIN_SAMPLED_ROWS}")
-        heaviest = frequent.orderBy("count", ascending=False).limit(MAX_HOT_KEYS).collect()
+        most = shuffle_partitions(rows.sparkSession) / HOT_SHARE_OF_PARTITION
+        heaviest = frequent.orderBy("count", ascending=False).limit(int(most)).collect()
         if not heaviest:
             return cls(column)
-        enough = HOT_SHARE_OF_PARTITION * sample.count() / shuffle_partitions(rows.sparkSession)
+        enough = sample.count() / most
         return cls(column, tuple(key for key, sampled in heaviest if sampled >= enough))
 
     def _is_hot(self) -> Column:
-        named = [value for value in self.values if value is not None]
-        key = F.col(self.column)
-        return key.isNull() | key.isin(named) if None in self.values else key.isin(named)
+        is_named = F.expr(is_among(self.column, (value for value in self.values if value is not None)))
+        return F.col(self.column).isNull() | is_named if None in self.values else is_named
 
     def route(
         self,
@@ -64,7 +63,7 @@ class HotKeys:
         return ordinary(others).unionByName(crowded(rows.where(is_hot)))
 
     def broadcast(self, lookup: DataFrame) -> DataFrame:
-        """The hot keys' part of a table with few rows per key, which ``MAX_HOT_KEYS`` bounds."""
+        """The hot keys' part of a table with few rows per key, which their number bounds."""
         return F.broadcast(lookup.where(self._is_hot()))
 
 

@@ -17,7 +17,8 @@ _JOB_NAME = "tests.watched.job"
 _BANNED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|\w*EvalPython|\w+In(Arrow|Pandas)|Join Cross")
 # An aggregate by label or by line leaves as many rows as there are shipments or lines.
 _FEW_ROWS = re.compile(
-    r"\w*Aggregate\(keys?=\[(?![^\]]*(tracking_id|invoice_line_id)#)|TakeOrdered|\w*Limit|LocalTableScan|Range"
+    r"\w*Aggregate\(keys?=\[(?![^\]]*(tracking_id|invoice_line_id)#)"
+    r"|TakeOrdered|\w*Limit|LocalTableScan|Range"
 )
 
 
