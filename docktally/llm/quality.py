@@ -23,7 +23,7 @@ from docktally.llm.text import Words, hash_ranges, split_words
 PRIOR_WEIGHTS = {
     "bias": 0.0,
     "fullness": 3.0,
-    "ends_sentence": 1.5,
+    "is_short_sentence": 1.5,
     "is_fragment": -1.5,
     "is_duplicate": -1.5,
     "symbol_share": -25.0,
@@ -39,7 +39,7 @@ SYMBOLS = b"#*$%&|<>"
 # The last bytes of the marks that end a sentence; 0x82 is that of the ideographic full stop.
 _SENTENCE_ENDS = b".!?\"')\x82"
 _FULL_LINE_CHARS = 60
-_FRAGMENT_CHARS = 30
+_SHORT_LINE_CHARS = 30
 
 # Training chains are spliced from runs of lines, so that they show changes of label.
 _RUN_LINES = 8
@@ -115,13 +115,16 @@ def count_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
 
 
 def line_features(lines: dict[str, np.ndarray]) -> np.ndarray:
-    """One row for each line, in the order of ``PRIOR_WEIGHTS``."""
+    """One row for each line, in the order of ``PRIOR_WEIGHTS``.
+
+    A row grows with the root of its line's length, so that a paragraph does not follow its short neighbours.
+    """
     chars, words = lines["chars"], lines["words"]
     features = {
         "bias": np.ones(len(chars)),
         "fullness": np.minimum(chars / _FULL_LINE_CHARS, 1),
-        "ends_sentence": lines["ends_sentence"],
-        "is_fragment": ~lines["ends_sentence"] & (chars < _FRAGMENT_CHARS),
+        "is_short_sentence": lines["ends_sentence"] & (chars < _SHORT_LINE_CHARS),
+        "is_fragment": ~lines["ends_sentence"] & (chars < _SHORT_LINE_CHARS),
         "is_duplicate": lines["is_duplicate"],
         "symbol_share": lines["symbols"] / chars,
         "exclamation_share": lines["exclamations"] / chars,
@@ -130,7 +133,8 @@ def line_features(lines: dict[str, np.ndarray]) -> np.ndarray:
         "repeat_share": lines["repeat_words"] / words,
         "stutter_share": lines["stutters"] / words,
     }
-    return np.column_stack([features[name] for name in PRIOR_WEIGHTS])
+    evidence = np.sqrt(chars / _FULL_LINE_CHARS)
+    return np.column_stack([features[name] * evidence for name in PRIOR_WEIGHTS])
 
 
 def _training_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
