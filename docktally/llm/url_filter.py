@@ -104,10 +104,12 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         return F.least(F.greatest(F.coalesce(number, F.lit(if_null)), F.lit(0)), F.lit(PERIODS - 1))
 
     lifetime = F.sequence(period("valid_from", 0), period("valid_to", PERIODS))
+    # Spark would judge a broadcast by the size of the rules before they are repeated for each period.
+    by_period = rules.withColumn("period", F.explode(lifetime)).hint("merge")
     in_force = (
         _probes(timed, *longest)
         .withColumn("period", period("at", PERIODS))
-        .join(rules.withColumn("period", F.explode(lifetime)), ["pattern", "period"])
+        .join(by_period, ["pattern", "period"])
         .where("(valid_from <= at) IS NOT FALSE AND (valid_to IS NULL OR at < valid_to)")
     )
     precedence = F.struct(-F.col("n_labels"), -F.col("n_steps"), F.col("action") != "block", *_RULE)
