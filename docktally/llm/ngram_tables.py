@@ -199,7 +199,7 @@ def _counted(
 def _census(table: DataFrame, level: Level, codec: Codec) -> pd.DataFrame:
     """Sums by salted context (-1 for all others) and by count, rounded down to three binary digits."""
 
-    def survey(_: int, cells: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+    def tally(_: int, cells: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         for _, cell in cells:
             shard = Shard(level, cell)
             dropped = np.maximum(np.frexp(shard.counts)[1] - 3, 0)
@@ -215,7 +215,7 @@ def _census(table: DataFrame, level: Level, codec: Codec) -> pd.DataFrame:
             yield grams.groupby(["hot", "seen"], as_index=False).sum().to_dict("series")
 
     partial = map_shards(
-        table, codec, survey, "hot long, seen long, grams long, total long, lower_mass double"
+        table, codec, tally, "hot long, seen long, grams long, total long, lower_mass double"
     )
     summed = partial.groupBy("hot", "seen").agg(*(F.sum(name).alias(name) for name in partial.columns[2:]))
     return summed.toArrow().to_pandas()
