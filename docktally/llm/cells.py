@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from docktally.llm.arrays import run_bounds
 from docktally.llm.corpus import Columns, map_batches
+from docktally.session import shuffle_partitions
 
 CELLS = "shard long, kind int, cell binary"
 
@@ -127,8 +128,15 @@ def map_shards(
     return map_batches(cells, map_partition, ddl)
 
 
+def of_kind(cells: DataFrame, kind: int) -> DataFrame:
+    """The dealt cells of one kind, whether they are for a shard or for a range."""
+    return cells.where(cells["kind"].isin(kind, ~kind))
+
+
 def _by_shard(cells: DataFrame) -> DataFrame:
-    return cells.repartition("shard").sortWithinPartitions("shard", "kind")
+    # Shards have equal sizes, so dealing them out in turn is more even than hashing them.
+    dealt = cells.repartitionById(shuffle_partitions(cells.sparkSession), cells["shard"].cast("int"))
+    return dealt.sortWithinPartitions("shard", "kind")
 
 
 def _pass_on(

@@ -8,10 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docktally.llm.arrays import chain_hash, mix
-from docktally.llm.cells import CELLS, Codec, gather, map_shards
+from docktally.llm.cells import CELLS, Codec, gather, map_shards, of_kind
 from docktally.llm.corpus import Columns, documents, map_texts
 from docktally.llm.ngram_tables import (
     GRAM_SLICE_BYTES,
@@ -30,7 +29,7 @@ from docktally.plans.staging import Keep, stage, workspace
 # lookups, and gives sums per document and the cells of any tokens that a lower order has to decide.
 Judge = Callable[[np.ndarray, Lookup, Lookup], tuple[np.ndarray, list[Columns]]]
 
-# Sums for this many consecutive ids travel through the same shard, mostly as one cell.
+# The sums of this many consecutive ids meet in the same shard, so that they mostly travel as one cell.
 _IDS_TOGETHER = 4096
 
 
@@ -41,6 +40,10 @@ def _subtotals(ids: np.ndarray, *measures: np.ndarray) -> np.ndarray:
     return np.vstack([distinct, totals.view(np.uint64)])
 
 
+def _to_documents(codec: Codec, subtotals: np.ndarray) -> Columns:
+    return codec.deal(mix(subtotals[0] // _IDS_TOGETHER) % codec.shards, SETTLED, subtotals)
+
+
 def _tokens(docs: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFrame:
     """Judge the tokens whose n-grams are in the head on the spot, and send the others to their shards."""
 
@@ -49,7 +52,7 @@ def _tokens(docs: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFr
         tokens = np.vstack([grams, np.repeat(batch["doc_id"].to_numpy().view(np.uint64), np.diff(bounds))])
         in_head = level.head.keys.get_indexer(chain_hash(grams)) >= 0
         subtotals, _ = judge(tokens.compress(in_head, axis=1), level.head, level.hot)
-        yield codec.deal(mix(subtotals[0] // _IDS_TOGETHER) % level.shards, SETTLED, subtotals)
+        yield _to_documents(codec, subtotals)
         tokens = tokens.compress(~in_head, axis=1)
         yield codec.deal(level.shard_of(tokens[:-1]), OPEN, tokens)
 
@@ -59,10 +62,10 @@ def _tokens(docs: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFr
 def _judged(cells: DataFrame, table: DataFrame, codec: Codec, level: Level, judge: Judge) -> DataFrame:
     """Let each shard judge the tokens that were sent to it."""
 
-    def judge_shard(shard: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+    def judge_shard(_: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         for kind, matrix, grams, contexts in consult(level, own):
             subtotals, undecided = judge(matrix, grams, contexts) if kind == OPEN else (matrix, [])
-            yield codec.single(shard, SETTLED, subtotals)
+            yield _to_documents(codec, subtotals)
             yield from undecided
 
     return map_shards(gather(cells, codec, table), codec, judge_shard)
@@ -71,15 +74,15 @@ def _judged(cells: DataFrame, table: DataFrame, codec: Codec, level: Level, judg
 def _totals(cells: DataFrame, codec: Codec, *names: str) -> DataFrame:
     """Add up the subtotals of each document."""
 
-    def as_rows(_: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+    def add_up(_: int, own: Iterator[tuple[int, np.ndarray]]) -> Iterator[Columns]:
+        totals = np.zeros((1 + len(names), 0), np.uint64)
         for _, matrix in own:
-            merged = _subtotals(matrix[0], *matrix[1:].view(float))
-            yield {"doc_id": merged[0].view(np.int64), **dict(zip(names, merged[1:].view(float)))}
+            both = np.hstack([totals, matrix])
+            totals = _subtotals(both[0], *both[1:].view(float))
+        yield {"doc_id": totals[0].view(np.int64), **dict(zip(names, totals[1:].view(float)))}
 
-    # The shards no longer matter, and without them a task merges its cells in larger batches.
-    settled = cells.where(F.col("kind") == SETTLED).withColumn("shard", F.lit(0))
-    rows = map_shards(settled, codec, as_rows, "doc_id long" + "".join(f", {name} double" for name in names))
-    return rows.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names))
+    ddl = "doc_id long" + "".join(f", {name} double" for name in names)
+    return map_shards(gather(of_kind(cells, SETTLED), codec), codec, add_up, ddl)
 
 
 def _backoff_judge(model: KatzModel, order: int) -> Judge:
@@ -114,7 +117,7 @@ def _back_off(cells: DataFrame, model: KatzModel, order: int, keep: Keep) -> Dat
     judged = keep(_judged(cells, model.tables[order - 1], model.codec, model.levels[order - 1], judge))
     if order == 1:
         return judged
-    return judged.union(_back_off(judged.where(F.col("kind") != SETTLED), model, order - 1, keep))
+    return judged.union(_back_off(of_kind(judged, OPEN), model, order - 1, keep))
 
 
 def katz_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -144,4 +147,4 @@ def add_one_scores(docs: DataFrame, model: KatzModel) -> DataFrame:
     with workspace(docs.sparkSession, "word-scores") as keep:
         judged = keep(_judged(_tokens(docs, codec, level, judge), model.tables[0], codec, level, judge))
         totals = stage(_totals(judged, codec, "n_tokens", "n_known", "base_score"), "word-scores")
-    return totals.withColumns({name: F.col(name).cast("long") for name in ("n_tokens", "n_known")})
+    return totals.withColumns({name: totals[name].cast("long") for name in ("n_tokens", "n_known")})
