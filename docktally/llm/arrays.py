@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -66,6 +67,14 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For keys that mostly repeat: a number that equal keys share, and the place of one key per number."""
+    numbers, distinct = pd.factorize(keys, size_hint=len(keys) // 8)
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(keys))
+    return numbers, examples
+
+
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)

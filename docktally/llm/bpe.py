@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,16 +18,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from docktally.llm.arrays import binary_array, bounds_of, byte_lists, ranges
-from docktally.llm.text import CharacterTable, code_points, opens_character
+from docktally.llm.arrays import binary_array, bounds_of, byte_lists, number_distinct, ranges, sums
+from docktally.llm.text import CharacterTable, code_points, hash_ranges, opens_character, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# Larger slices repeat more of their pre-tokens, and so merge fewer.
-ENCODE_SLICE_BYTES = 2 << 20
+# Larger slices repeat more of their pre-tokens, and so merge fewer. Splitting and copying still go in
+# blocks that fit the CPU's caches.
+ENCODE_SLICE_BYTES = 10 << 20
+_SPLIT_BLOCK_BYTES = 1 << 17
+_BLOCK_PIECES = 8192
 
 # Pre-tokens are merged side by side, one pair each per step. Longer ones go to the library one by one.
-_SIDE_BY_SIDE_BYTES = 64
+_PLACE_BITS = 6
+_SIDE_BY_SIDE_BYTES = 1 << _PLACE_BITS
 _NO_MERGE = 1 << 24
 
 _LETTER, _NUMBER, _SYMBOL, _BLANK = range(4)
@@ -85,6 +90,7 @@ class Encoder:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]]
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
+        self._byte_pair_ranks = self._ranks(np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256))
 
         model, to_byte = self._library.model, {ord(name): byte for byte, name in enumerate(characters)}
         whole = [entry for entry in ids if [token.id for token in model.tokenize(entry)] == [ids[entry]]]
@@ -95,13 +101,15 @@ class Encoder:
         """The number of tokens in each text."""
         distinct, picks, bounds = self._pre_tokens(texts)
         _, _, sizes = self._encode_distinct(distinct)
-        return np.diff(bounds_of(sizes[picks])[bounds])
+        return sums(sizes.take(picks), bounds)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         distinct, picks, bounds = self._pre_tokens(texts)
         ids, starts, sizes = self._encode_distinct(distinct)
-        return ids[ranges(starts[picks], sizes[picks])], bounds_of(sizes[picks])[bounds]
+        blocks = np.split(picks, range(_BLOCK_PIECES, len(picks), _BLOCK_PIECES))
+        in_order = [ids.take(ranges(starts.take(block), sizes.take(block))) for block in blocks]
+        return np.concatenate(in_order), bounds_of(sums(sizes.take(picks), bounds))
 
     def _has_added_token(self, strings: pa.Array) -> np.ndarray:
         found = np.zeros(len(strings), bool)
@@ -112,7 +120,14 @@ class Encoder:
         return found
 
     def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens, the sequence in which they occur, and the texts' bounds in it.
+        """The distinct pre-tokens, the sequence in which they occur, and the texts' bounds in it."""
+        blocks = (self._split(texts[block]) for block in slices(texts, _SPLIT_BLOCK_BYTES))
+        pieces, hashes, counts = zip(*blocks)
+        picks, examples = number_distinct(np.concatenate(hashes))
+        return pa.concat_arrays(pieces).take(examples), picks, bounds_of(np.concatenate(counts))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All pre-tokens, the 64-bit hashes by which they are told apart, and how many each text has.
 
         A text that holds an added token stays in one piece, for the library to encode.
         """
@@ -123,8 +138,8 @@ class Encoder:
         for text in np.flatnonzero(self._has_added_token(texts)):
             cuts[bounds[text] + 1 : bounds[text + 1]] = False
         edges = byte_at[np.flatnonzero(cuts)]
-        coded = binary_array(data, edges).dictionary_encode()
-        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(edges, byte_bounds)
+        hashes = hash_ranges(data, edges[:-1], edges[1:])
+        return binary_array(data, edges), hashes, np.diff(np.searchsorted(edges, byte_bounds))
 
     def _cuts(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Where pre-tokens start: runs of one class, each led by at most one space, and contractions."""
@@ -159,8 +174,7 @@ class Encoder:
 
         whole, short = np.flatnonzero(is_whole), np.flatnonzero(is_short)
         parts = [(whole, self._whole_ids[entry[whole]], np.ones(len(whole), np.int64))]
-        short_bytes = data[ranges(bounds[short], lengths[short])]
-        parts += self._merge(short, self._byte_ids[short_bytes], lengths[short])
+        parts += self._merge(short, data, bounds)
         for piece in np.flatnonzero(~is_whole & ~is_short):
             ids = self._library.encode(pieces[piece].as_py().decode(), add_special_tokens=False).ids
             parts.append(([piece], np.array(ids, np.int32), [len(ids)]))
@@ -171,28 +185,34 @@ class Encoder:
         return ids, bounds_of(sizes)[place], sizes[place]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        ranks = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
+        ranks = self._pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.int32)
         ranks[ranks < 0] = _NO_MERGE
         return ranks
 
-    def _merge(self, numbers: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> list[tuple]:
-        """Merge the best pair of every piece until none is left; gives (numbers, ids, sizes) in parts."""
-        finished = []
-        ranks = self._ranks(ids, np.roll(ids, -1))
-        while len(numbers):
-            bounds = bounds_of(sizes)
-            ranks[bounds[1:] - 1] = _NO_MERGE
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), bounds[:-1])
-            done = best >> 32 == _NO_MERGE
-            leaving = ranges(bounds[:-1][done], sizes[done])
-            finished.append((numbers[done], ids[leaving], sizes[done]))
-
-            at = best[~done] & 0xFFFFFFFF
-            ids[at] = self._merged_ids[ranks[at]]
-            ranks[at - 1] = self._ranks(ids[at - 1], ids[at])
-            ranks[at] = self._ranks(ids[at], ids.take(at + 2, mode="clip"))
-            stays = np.ones(len(ids), bool)
-            stays[leaving] = stays[at + 1] = False
-            kept = np.flatnonzero(stays)
-            numbers, sizes, ids, ranks = numbers[~done], sizes[~done] - 1, ids[kept], ranks[kept]
-        return finished
+    def _merge(self, pieces: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Merge the best pair of each piece until none is left; gives (pieces, ids, sizes) in parts.
+
+        The pieces of one size are the columns of a matrix. A step makes them one shorter, and so they
+        join the pieces that have that size from the start.
+        """
+        lengths = np.diff(bounds)[pieces].astype(np.uint8)
+        longest = int(lengths.max(initial=0))
+        active, ids = pieces[:0], np.zeros((longest, 0), np.int32)
+        ranks = ids
+        for size in range(longest, 0, -1):
+            joining, places = pieces[lengths == size], np.arange(size, dtype=np.int32)[:, None]
+            raw = data.take(bounds[joining] + places).astype(np.uint16)
+            active, ids = np.append(active, joining), np.hstack([ids, self._byte_ids.take(raw)])
+            ranks = np.hstack([ranks, self._byte_pair_ranks.take(raw << 8 | np.roll(raw, -1, axis=0))])
+            ranks[-1] = _NO_MERGE
+            best = (ranks << _PLACE_BITS | places).min(axis=0)
+            done = best >> _PLACE_BITS == _NO_MERGE
+            yield active[done], ids.compress(done, axis=1).T.ravel(), np.full(done.sum(), size)
+
+            active, best, ids, ranks = (part.compress(~done, axis=-1) for part in (active, best, ids, ranks))
+            at, column = best % _SIDE_BY_SIDE_BYTES, np.arange(len(active))
+            before = places[:-1] < at
+            ids, ranks = (rows[1:] + before * (rows[:-1] - rows[1:]) for rows in (ids, ranks))
+            merged = ids[at, column] = self._merged_ids.take(best >> _PLACE_BITS)
+            ranks[at - 1, column] = self._ranks(ids[at - 1, column], merged)
+            ranks[at, column] = self._ranks(merged, ids[np.minimum(at + 1, size - 2), column])
