@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docktally.llm import decontamination, language_id, lm_scoring, packing, quality, secret_scan
+from docktally.llm import decontamination, language_id, lm_scoring, packing, quality, resampling, secret_scan
 from docktally.llm.bpe import Encoder
 from docktally.llm.corpus import read
 from docktally.llm.near_duplicates import find_near_duplicates
 from docktally.llm.ngram_tables import fit_katz
+from docktally.llm.sharding import assign_shards
 from docktally.llm.token_counts import count_tokens
 
+# A stored document takes this many bytes for its id, beside its text.
+ID_BYTES = 8
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
@@ -101,3 +105,28 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(0, 5)
     found = language_id.identify(docs, language_id.fit_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to ``benchmark``, and its rank if it is among the twentieth that is drawn."""
+    docs = read(spark, data_dir, "documents")
+    model = resampling.fit_importance(docs, read(spark, data_dir, "benchmark"))
+    draws = resampling.resample(docs, model)
+    return draws.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Each document's shard and slot after a uniform shuffle.
+
+    The ``law`` is that shards are even in rows. A shuffle into one more shard is a new one, so no document
+    has a ``grown_shard``.
+    """
+    return assign_shards(read(spark, data_dir, "documents"), shards).select(
+        "doc_id",
+        (F.col("n_bytes") + ID_BYTES).alias("size"),
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
