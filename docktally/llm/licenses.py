@@ -1,136 +1,93 @@
 """Which licence governs each file: its own notice, or else the nearest licence file above it.
 
-Notices and licence files are sparse TF-IDF vectors over words and word pairs, and are matched with the
-templates by a join on those terms. A notice can stand anywhere in a text: it is any line or paragraph
-with a word from ``CUES``. A licence file is also matched as a whole.
+Notices may stand anywhere in a text, and ``license_matching`` finds them where the text lies. Only paths
+and findings are shuffled, for the joins with the folders above.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktally.llm.corpus import documents
-from docktally.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from docktally.llm.corpus import Columns, documents, map_texts
+from docktally.llm.license_matching import TemplateIndex
+from docktally.llm.license_templates import RIGHTS_RESERVED, UNKNOWN
 from docktally.plans.staging import stage
 
-CUES = "(?i)licen[sc]e|rights reserved|public domain|permission|redistribut|creative commons"
 LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying)([-_][^.]*(\.[0-9]+)?)?(\.(txt|md|rst|lesser))?$"
 
-# The templates' vectors are broadcast up to this many characters of templates, and shuffled beyond.
-MAX_BROADCAST_CHARS = 4_000_000
-
-# Paragraphs end at a line that is empty but for comment marks.
-_PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
-
-
-def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each ``term`` of each ``passage``."""
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    spelled = F.transform(words, lambda word: F.replace(word, F.lit("licence"), F.lit("license")))
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.array_compact(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)))
-    worded = passages.select(*keys, spelled.alias("words"))
-    terms = worded.select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
-    return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
-
-
-class TemplateIndex:
-    """Unit TF-IDF vectors of (licence, text) templates. A licence may have several."""
-
-    def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]] = TEMPLATES) -> None:
-        rows = [(number, *template) for number, template in enumerate(templates)]
-        terms = _term_frequencies(
-            spark.createDataFrame(rows, "template int, license string, passage string"), "template", "license"
-        )
-        idf = 1 + F.log((1 + len(rows)) / (1 + F.count("*").over(Window.partitionBy("term"))))
-        weighted = terms.withColumn("idf", idf).withColumn("weight", F.col("tf") * F.col("idf"))
-        norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-        unit = weighted.withColumn("weight", F.col("weight") / norm)
-        holders = F.collect_list(F.struct("template", "license", "weight")).alias("holders")
-        self._terms = stage(unit.groupBy("term", "idf").agg(holders), "license-terms")
-        if sum(len(text) for _, text in templates) <= MAX_BROADCAST_CHARS:
-            self._terms = F.broadcast(self._terms)
-
-    def cosines(self, passages: DataFrame, *keys: str) -> DataFrame:
-        """The ``cosine`` of each ``passage`` with each ``license`` template that shares a term with it.
-
-        A term of no template, such as an author's name, has the lowest weight.
-        """
-        terms = _term_frequencies(passages.repartition(*keys), *keys).join(self._terms, "term", "left")
-        weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-        norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy(*keys)))
-        shared = terms.withColumn("own", weight / norm).select(*keys, "own", F.inline("holders"))
-        cosine = F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("cosine")
-        return shared.groupBy(*keys, "template", "license").agg(cosine).drop("template")
-
-
-def _own_licenses(files: DataFrame, templates: TemplateIndex, min_cosine: float) -> DataFrame:
-    """Each file's best match, if it has any."""
-    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
-    parts = F.concat(F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK))
-    passages = F.array_distinct(F.concat(whole, F.filter(parts, lambda part: part.rlike(CUES))))
-    cued = files.where(F.col("is_license_file") | F.col("text").rlike(CUES))
-    notices = cued.select("doc_id", F.posexplode(passages).alias("place", "passage"))
-    matches = templates.cosines(notices, "doc_id", "place").where(F.col("cosine") >= min_cosine)
-    best = matches.groupBy("doc_id").agg(_best().alias("best"))
-    return best.select("doc_id", "best.license", "best.cosine")
-
-
-def _best(*others: str) -> Column:
-    """The best match of a group: any grant before a bare reservation, then by cosine, then by name."""
-    grants_nothing = F.col("license") == RIGHTS_RESERVED
-    return F.min(F.struct(grants_nothing, -F.col("cosine"), "license", "cosine", *others))
+_LOCATED = "doc_id long, repo string, folder array<string>, is_license_file boolean"
+
+
+def _with_own_licenses(files: DataFrame, templates: TemplateIndex) -> DataFrame:
+    """The files with the ``license`` that each states itself, and its ``cosine``, in place of their texts."""
+
+    def match(batch: pa.RecordBatch) -> Iterator[Columns]:
+        found = templates.licenses(batch["text"], batch["is_license_file"].to_numpy(zero_copy_only=False))
+        licenses, cosines = zip(*(own or (None, None) for own in found))
+        located = {name: batch[name] for name in batch.column_names if name != "text"}
+        yield located | {"license": licenses, "cosine": cosines}
+
+    return map_texts(files, match, f"{_LOCATED}, license string, cosine double")
+
+
+def _best_license_file() -> Column:
+    """Of a folder's licence files, one that is recognized and grants something; then by cosine and name."""
+    grants_nothing = F.col("license").isin(UNKNOWN, RIGHTS_RESERVED)
+    return F.min(F.struct(grants_nothing, -F.col("cosine"), "license", "cosine", "doc_id"))
 
 
 def _inherited(located: DataFrame) -> DataFrame:
     """For each folder that has one, the licence file in the nearest folder at or above it."""
-    granting = located.where("is_license_file AND license IS NOT NULL")
-    grants = granting.groupBy("repo", F.col("folder").alias("ancestor")).agg(_best("doc_id").alias("granted"))
+    by_folder = located.where("is_license_file").groupBy("repo", F.col("folder").alias("ancestor"))
+    grants = by_folder.agg(_best_license_file().alias("granted"))
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.explode(F.transform(depths, lambda depth: F.slice("folder", 1, depth))).alias("ancestor")
     chains = located.select("repo", "folder").distinct().select("repo", "folder", ancestors)
     nearest = F.max_by("granted", F.size("ancestor")).alias("granted")
-    reached = chains.join(stage(grants, "license-files"), ["repo", "ancestor"])
+    reached = chains.join(stage(grants, "license-files").hint("merge"), ["repo", "ancestor"])
     return reached.groupBy("repo", "folder").agg(nearest)
 
 
-def scan_licenses(
-    files: DataFrame, templates: TemplateIndex | None = None, min_cosine: float = 0.5
-) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: TemplateIndex | None = None) -> DataFrame:
     """Per file (``doc_id``, ``repo``, ``path``, ``text``): its ``license``, and where that comes from.
 
     ``origin`` is ``notice``, ``license_file``, ``inherited`` or ``none``. ``cosine`` is that of the
     deciding match, and ``evidence_id`` the file that has it. Equal matches go to the licence that sorts
-    first. A licence file that matches no template passes nothing on. A file with a null ``repo`` or
-    ``path`` neither inherits nor passes on, and one with a null or empty text can only inherit.
+    first. A notice or licence file that names no known licence is ``unknown``, also if it is null or empty,
+    and so are the files below it. A bare reservation of rights yields to an inherited licence. A file with
+    a null ``repo`` or ``path`` neither inherits nor passes on.
     """
-    spark = files.sparkSession
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     files = documents(files, "repo", "path").withColumn("steps", steps).select(
         "doc_id",
         "text",
-        "repo",
+        F.col("repo").cast("string").alias("repo"),
         F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0))).alias("folder"),
         F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE).eqNullSafe(True).alias("is_license_file"),
     )
-    own = _own_licenses(files, templates or TemplateIndex(spark), min_cosine)
     # Both sides of the join on folders are stored, so that adaptive execution can split a huge folder.
-    located = stage(files.drop("text").join(own, "doc_id", "left"), "licenses")
-    found = located.join(stage(_inherited(located), "folder-licenses"), ["repo", "folder"], "left")
-    has_own = F.col("license").isNotNull()
+    located = stage(_with_own_licenses(files, templates or TemplateIndex()), "licenses")
+    above = stage(_inherited(located), "folder-licenses").hint("merge")
+    found = located.join(above, ["repo", "folder"], "left")
+    can_inherit = F.col("granted").isNotNull()
     origin = (
-        F.when(has_own & F.col("is_license_file"), "license_file")
-        .when(has_own, "notice")
-        .when(F.col("granted").isNotNull(), "inherited")
+        F.when(F.col("is_license_file"), "license_file")
+        .when(can_inherit & F.coalesce(F.col("license") == RIGHTS_RESERVED, F.lit(True)), "inherited")
+        .when(F.col("license").isNotNull(), "notice")
         .otherwise("none")
     )
+
+    def deciding(field: str) -> Column:
+        return F.when(origin == "inherited", F.col("granted")[field]).when(origin != "none", F.col(field))
+
     return found.select(
         "doc_id",
-        F.coalesce("license", "granted.license").alias("license"),
+        deciding("license").alias("license"),
         origin.alias("origin"),
-        F.coalesce("cosine", "granted.cosine").alias("cosine"),
-        F.when(has_own, F.col("doc_id")).otherwise(F.col("granted.doc_id")).alias("evidence_id"),
+        deciding("cosine").alias("cosine"),
+        deciding("doc_id").alias("evidence_id"),
     )

@@ -1,16 +1,23 @@
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from textwrap import fill
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from docktally.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from docktally.llm.licenses import TemplateIndex, scan_licenses
+from docktally.llm import license_matching
+from docktally.llm.license_matching import TemplateIndex
+from docktally.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, UNKNOWN, templates_in
+from docktally.llm.licenses import scan_licenses
 from tests.llm.corpora import prose
 
-LONGEST = {name: text for name, text in sorted(TEMPLATES, key=lambda template: len(template[1]))}
+LONGEST = {name: text for name, text, *_ in sorted(TEMPLATES, key=lambda template: len(template.text))}
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def commented(text: str) -> str:
@@ -32,15 +39,15 @@ FILES = [
         "notice",
         5,
     ),
-    ("a", "docs/LICENSE.md", prose(3, 80), "MIT", "inherited", 0),
+    ("a", "docs/LICENSE.md", prose(3, 80), UNKNOWN, "license_file", 6),
     ("a", "docs/end.txt", f"{prose(4, 9000)}\nLicenced under CC BY-NC 4.0.", "CC-BY-NC-4.0", "notice", 7),
     (
         "a",
         "docs/next.txt",
         "They lost their driving licence, and need permission to park.",
-        "MIT",
+        UNKNOWN,
         "inherited",
-        0,
+        6,
     ),
     ("b", "src/license.py", "// SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "notice", 9),
     ("b", "src/main.py", prose(5, 80), None, "none", None),
@@ -51,12 +58,27 @@ FILES = [
     (None, "LICENSE", LONGEST["BSD-2-Clause"], "BSD-2-Clause", "license_file", 15),
     (None, "stray.py", prose(7, 80), None, "none", None),
     ("a", None, prose(8, 80), None, "none", None),
+    (
+        "a",
+        "src/vendor/reserved.go",
+        "// All rights reserved.\n// Use of this source code is governed by a BSD-style license.",
+        "BSD-3-Clause",
+        "inherited",
+        2,
+    ),
+    ("a", "empty/LICENSE", None, UNKNOWN, "license_file", 19),
+    ("a", "src/closed.c", "// SPDX-License-Identifier: Proprietary", UNKNOWN, "notice", 20),
 ]
 
 
 @pytest.fixture(scope="module")
-def templates(spark):
-    return TemplateIndex(spark)
+def templates():
+    return TemplateIndex()
+
+
+def stated(templates: TemplateIndex, text: str, is_license_file: bool = False) -> str | None:
+    (match,) = templates.licenses(pa.array([text]), np.array([is_license_file]))
+    return match and match.license
 
 
 def test_a_file_has_its_own_notice_or_the_nearest_licence_above_it(spark, templates):
@@ -66,25 +88,92 @@ def test_a_file_has_its_own_notice_or_the_nearest_licence_above_it(spark, templa
     assert found.collect() == [file[3:] for file in FILES]
 
 
-def test_cosines_equal_those_of_plain_vectors(spark, templates):
+@pytest.mark.parametrize(
+    ("notice", "license"),
+    [
+        ("SPDX-License-Identifier: Proprietary", UNKNOWN),
+        ("SPDX-License-Identifier: Proprietary\n\nParts are licensed under the MIT License.", UNKNOWN),
+        ("SPDX-License-Identifier: MIT AND LicenseRef-Example-Internal-Use-Only-1.0", UNKNOWN),
+        ("SPDX-License-Identifier: CDDL-1.0", UNKNOWN),
+        ("SPDX-License-Identifier: SSPL-1.0", "SSPL-1.0"),
+        ("SPDX-License-Identifier: BUSL-1.1", "BUSL-1.1"),
+        ("SPDX-License-Identifier: EPL-2.0", "EPL-2.0"),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+        ("Licensed under the Elastic License 2.0", "Elastic-2.0"),
+        ("Licensed under the Example License 2.0", UNKNOWN),
+        ("Licensed under the Apache License, Version 1.1", UNKNOWN),
+        ("Licensed under CC BY-NC 3.0", UNKNOWN),
+        ("Unauthorized copying of this file is prohibited.", "LicenseRef-Proprietary"),
+        ("Proprietary and confidential.", "LicenseRef-Proprietary"),
+        ("Kaffee mit Milch", None),
+    ],
+)
+def test_a_notice_gives_its_own_licence_or_unknown_and_never_a_lookalike(templates, notice, license):
+    assert stated(templates, f"{prose(1, 50)}\n{notice}\n{prose(2, 50)}") == license
+
+
+def test_a_licence_file_is_not_named_after_a_licence_that_it_mentions(templates):
+    bundled = f"{prose(1, 200)}\n\nIt includes a library.\n\nMIT License\n\n{LONGEST['MIT']}"
+    assert stated(templates, f"Example End User License Agreement\n\n{bundled}", True) == UNKNOWN
+    assert stated(templates, f"Mozilla Public License\nVersion 1.1\n\n{bundled}", True) == "MPL-1.1"
+
+
+@pytest.mark.parametrize(
+    ("name", "license"),
+    [
+        *((name, name) for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")),
+        *((name, f"{name}.0") for name in ("GPL-2", "GPL-3", "LGPL-2", "LGPL-3")),
+        ("BSD", "BSD-3-Clause"),
+        ("Artistic", UNKNOWN),
+        ("GFDL-1.2", UNKNOWN),
+    ],
+)
+def test_full_texts_give_their_licence_or_unknown(templates, name, license):
+    if not (SYSTEM_LICENSES / name).exists():
+        pytest.skip("this system keeps no copy of the licence")
+    assert stated(templates, (SYSTEM_LICENSES / name).read_text(), True) == license
+
+
+def test_a_supplied_template_is_found_whatever_its_words_and_wherever_it_stands(tmp_path, monkeypatch):
+    monkeypatch.setattr(license_matching, "SLICE_BYTES", 50)
+    (tmp_path / "House-Rules.txt").write_text(prose(9, 20))
+    own = TemplateIndex([*TEMPLATES, *templates_in(str(tmp_path))])
+    text = f"{prose(1, 300)}\n\n{commented(prose(9, 20))}\n\n{prose(2, 300)}"
+    assert own.licenses(pa.array(["", text]), np.zeros(2, bool)) == [None, ("House-Rules", 1)]
+
+
+def test_inheritance_equals_a_plain_walk_up_random_trees(spark, templates):
+    chance = random.Random(2)
+    stating = {"MIT": LONGEST["MIT"], "ISC": LONGEST["ISC"], UNKNOWN: "Ask us first."}
+    folders = {(chance.choice("xyz"), *chance.choices("ab", k=chance.randrange(6))) for _ in range(200)}
+    licensed = {folder: chance.choice(list(stating)) for folder in sorted(folders) if chance.random() < 0.25}
+    files = [(folder, "main.c", "") for folder in folders]
+    files += [(folder, "LICENSE", stating[license]) for folder, license in licensed.items()]
+    rows = [(n, repo, "/".join([*steps, name]), text) for n, ((repo, *steps), name, text) in enumerate(files)]
+
+    def walk_up(folder: tuple) -> str | None:
+        return licensed.get(folder) or walk_up(folder[:-1]) if folder else None
+
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, repo string, path string, text string"))
+    assert [row.license for row in sorted(found.collect())] == [walk_up(folder) for folder, _, _ in files]
+
+
+def test_cosines_equal_those_of_plain_vectors(templates):
     def counted(text: str) -> Counter:
-        words = re.findall(r"[^\W_]+", text.lower())
+        words = [word.removesuffix(".0") for word in re.findall(r"[a-z]+|\d+(?:\.\d+)*", text.lower())]
         return Counter([*words, *pairwise(words)])
 
-    holders = Counter(term for _, text in TEMPLATES for term in counted(text))
-    idf = {term: 1 + math.log((1 + len(TEMPLATES)) / (1 + count)) for term, count in holders.items()}
+    holders = Counter(term for template in TEMPLATES for term in counted(template.text))
+
+    def idf(term) -> float:
+        return 1 + math.log((1 + len(TEMPLATES)) / (1 + holders.get(term, 1)))
 
     def vector(text: str) -> dict:
-        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in counted(text).items()}
+        weights = {term: (1 + math.log(count)) * idf(term) for term, count in counted(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     passage = "This work, the whole work, is licensed under the GNU General Public License, version 3."
-    own = vector(passage)
-    wanted = [
-        sum(weight * own.get(term, 0) for term, weight in vector(text).items()) for _, text in TEMPLATES
-    ]
-    found = templates.cosines(
-        spark.createDataFrame([(1, passage)], "key int, passage string"), "key"
-    ).collect()
-    assert sorted(row.cosine for row in found) == pytest.approx(sorted(filter(None, wanted)), abs=1e-6)
-    assert max(found, key=lambda row: row.cosine).license == "GPL-3.0"
+    own, found = vector(passage), templates.cosines(passage)
+    wanted = [sum(weight * own.get(term, 0) for term, weight in vector(t.text).items()) for t in TEMPLATES]
+    assert found == pytest.approx(wanted, abs=1e-6)
+    assert TEMPLATES[found.argmax()].license == "GPL-3.0"
