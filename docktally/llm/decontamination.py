@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktally.llm.corpus import clean_text, documents, one_per_id
@@ -20,52 +22,85 @@ def _windows(benchmark: DataFrame, words: int) -> DataFrame:
     return cut.withColumn("phrase_id", F.unhex(F.md5(F.col("terms").cast("string"))))
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
+class Matches(NamedTuple):
+    """Where benchmark windows occur, and whose they are.
+
+    The two are kept apart, because a prompt that opens every item may also stand in millions of documents.
+    ``occurrences`` has ``doc_id``, ``phrase_id``, ``start``, ``length`` and ``distance``, and ``items`` has
+    ``phrase_id`` and ``item_id``.
+    """
+
+    occurrences: DataFrame
+    items: DataFrame
+
+    def by_item(self) -> DataFrame:
+        """Each occurrence once for every item that has its window, to look into some documents or items."""
+        joined = self.occurrences.join(self.items, "phrase_id")
+        return joined.select("doc_id", "item_id", "start", "length", "distance")
+
+
+class Overlap(NamedTuple):
+    """One row per document, and the ``item_ids`` of each ``item_set`` that those rows refer to."""
+
+    documents: DataFrame
+    item_sets: DataFrame
+
+
+def find_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> Matches:
     """Every place where a window of a benchmark item (``item_id``, ``text``) occurs in a document.
 
-    Gives ``doc_id``, ``item_id``, the ``start`` and ``length`` in words, and ``distance``, which is 0
-    for an exact match and up to ``slop`` where words are that far out of place. A window is
-    ``window_words`` consecutive words, or all of a shorter item. Case of A to Z and ASCII punctuation
-    do not count. Null and empty texts match nothing, and repeated items count once.
+    ``start`` and ``length`` count words. ``distance`` is 0 for an exact match, and up to ``slop`` where
+    words are that far out of place. A window is ``window_words`` consecutive words, or all of a shorter
+    item. Case of A to Z and ASCII punctuation do not count. Null and empty texts match nothing, and
+    repeated items count once.
     """
+    windows = stage(_windows(benchmark, window_words), "windows")
     with workspace(docs.sparkSession, "decontamination") as keep:
-        windows = keep(_windows(benchmark, window_words))
         search = PhraseSearch(windows.select("phrase_id", "terms").distinct(), keep)
         postings = keep(search.relevant(postings_of(documents(docs))))
-        found = search.matches(postings, slop).join(windows.select("phrase_id", "item_id"), "phrase_id")
-        return stage(found.select("doc_id", "item_id", "start", "length", "distance"), "matches")
+        return Matches(stage(search.matches(postings, slop), "matches"), windows.drop("terms"))
 
 
-def summarize_matches(docs: DataFrame, matches: DataFrame) -> DataFrame:
+def summarize_matches(docs: DataFrame, matches: Matches) -> Overlap:
     """Per document: ``doc_id``, ``n_words``, and what ``find_matches`` found in it.
 
-    ``n_hit`` counts the words inside exact matches, ``item_ids`` lists the items matched exactly, and
-    ``contaminated`` says whether there is any. ``n_near`` counts the inexact matches. An item without
-    an id hits words like any other, and is not listed.
+    ``n_hit`` counts the words inside exact matches, ``contaminated`` says whether there is any, and
+    ``n_near`` counts the inexact ones. Documents with the same exact windows share an ``item_set``, whose
+    items are looked up once; it is null for a clean document. An item without an id hits words like any
+    other, and is not listed.
     """
     exact = F.col("distance") == 0
-    words = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    covered = matches.where(exact).select("doc_id", words).distinct()
-    hit = covered.groupBy("doc_id").agg(F.count("*").alias("n_hit"))
-    items = matches.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.when(exact, F.col("item_id")))).alias("item_ids"),
+    end = F.when(exact, F.col("start") + F.col("length"))
+    earlier = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    newly_hit = F.greatest(end - F.greatest("start", F.max(end).over(earlier)), F.lit(0))
+    per_document = matches.occurrences.withColumn("newly_hit", newly_hit).groupBy("doc_id").agg(
+        F.sum("newly_hit").alias("n_hit"),
         F.count_if(~exact).alias("n_near"),
+        F.sort_array(F.collect_set(F.when(exact, F.col("phrase_id")))).alias("phrases"),
     )
-    n_words = F.size(words_of("text")).cast("long")
-    sizes = documents(docs).select("doc_id", n_words.alias("n_words"))
-    return sizes.join(items.join(hit, "doc_id", "left"), "doc_id", "left").select(
+    item_set = F.when(F.col("n_hit") > 0, F.unhex(F.md5(F.to_json("phrases"))))
+    found = stage(per_document.withColumn("item_set", item_set), "overlap")
+
+    distinct = found.where("n_hit > 0").groupBy("item_set").agg(F.first("phrases").alias("phrases"))
+    members = distinct.select("item_set", F.explode("phrases").alias("phrase_id"))
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    item_sets = members.join(matches.items.hint("merge"), "phrase_id").groupBy("item_set").agg(item_ids)
+
+    sizes = documents(docs).select("doc_id", F.size(words_of("text")).cast("long").alias("n_words"))
+    summary = sizes.join(found.hint("merge"), "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        "item_set",
+        F.col("item_set").isNotNull().alias("contaminated"),
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
     )
+    return Overlap(stage(summary, "overlap"), stage(item_sets, "item-sets"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
     """The documents without any match, with all their columns."""
-    matched = find_matches(docs, benchmark, window_words, slop).select("doc_id").distinct()
+    matched = find_matches(docs, benchmark, window_words, slop).occurrences.select("doc_id").distinct()
     return KeyFilter(matched, "doc_id").without(one_per_id(docs))

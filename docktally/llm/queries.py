@@ -65,6 +65,13 @@ def packing_plan(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def training_sequences(docs: DataFrame, plan: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The token ids of each sequence of the documents' ``packing_plan``."""
+    places = plan.select("doc_id", "piece", "sequence_id", "offset")
+    pieces = packing.cut_into_pieces(docs, Encoder(tokenizer_path))
+    return packing.assemble(pieces.join(places, ["doc_id", "piece"]))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, one row for each piece."""
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_path)
@@ -88,16 +95,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents")
     matches = decontamination.find_matches(docs, read(spark, data_dir, "benchmark"), slop=1)
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.summarize_matches(docs, matches).select(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
-        "contaminated",
-        "n_near",
-    )
+    summary, item_sets = decontamination.summarize_matches(docs, matches)
+
+    def described(item_ids: Column) -> dict[str, Column]:
+        listed = F.array_join(F.sort_array(item_ids.cast("array<string>")), ",")
+        return {"n_items": F.size(item_ids).cast("long"), "items_sha256": F.sha2(listed, 256)}
+
+    digests = item_sets.withColumns(described(F.col("item_ids"))).drop("item_ids").hint("merge")
+    clean = summary.where("NOT contaminated").withColumns(described(F.array()))
+    rows = summary.where("contaminated").join(digests, "item_set").unionByName(clean)
+    return rows.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "n_near")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,17 +62,31 @@ def test_exact_matches_equal_a_plain_search_even_without_broadcasts(spark, bench
     monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     docs, wanted = corpus(spark, TEXTS), plain_matches()
     matches = find_matches(docs, benchmark)
-    assert (matches.count(), set(matches.collect())) == (len(wanted), wanted)
+    assert (matches.by_item().count(), set(matches.by_item().collect())) == (len(wanted), wanted)
 
-    summary = sorted(summarize_matches(docs, matches).collect())
-    for doc_id, (row, text) in enumerate(zip(summary, TEXTS, strict=True)):
+    summary, item_sets = summarize_matches(docs, matches)
+    item_ids = {None: []} | dict(item_sets.collect())
+    for doc_id, (row, text) in enumerate(zip(sorted(summary.collect()), TEXTS, strict=True)):
         own = [match for match in wanted if match[0] == doc_id]
         hit = {start + n for _, _, start, length, _ in own for n in range(length)}
-        assert row == (doc_id, len(terms(text)), len(hit), sorted({m[1] for m in own} - {None}), bool(own), 0)
+        assert row == (doc_id, len(terms(text)), len(hit), row.item_set, bool(own), 0)
+        assert item_ids[row.item_set] == sorted({match[1] for match in own} - {None})
+
+
+def test_a_shared_prompt_costs_its_occurrences_plus_its_items(spark):
+    prompt = " ".join(QUESTION.split()[:13])
+    items = spark.createDataFrame([(n, f"{prompt} item{n}") for n in range(200)], "item_id long, text string")
+    docs = corpus(spark, [f"page{n} {prompt} end{n}" for n in range(1000)])
+    matches = find_matches(docs, items)
+    summary, item_sets = summarize_matches(docs, matches)
+
+    assert (matches.occurrences.count(), matches.items.count()) == (4 * 1000, 5 * 200)
+    assert [row.item_ids for row in item_sets.collect()] == [list(range(200))]
+    assert summary.groupBy("n_hit").count().collect() == [(13, 1000)]
 
 
 def test_slop_finds_an_inserted_or_swapped_word_but_not_a_missing_one(spark, benchmark):
-    matches = find_matches(corpus(spark, TEXTS), benchmark, slop=2).collect()
+    matches = find_matches(corpus(spark, TEXTS), benchmark, slop=2).by_item().collect()
     assert {row for row in matches if row.distance == 0} == plain_matches()
     near = {TEXTS[row.doc_id] for row in matches if row.item_id == 10 and row.distance > 0}
     assert {TEXTS[-5], TEXTS[-4]} <= near and TEXTS[-3] not in near
