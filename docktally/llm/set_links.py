@@ -2,18 +2,20 @@
 
 Every member is first held against its group's hub, which settles most groups. A member that does not
 link with the hub may still link with another member. Counting its private shingles mostly rules that
-out, and the members that remain are compared with the whole group in tiles of bounded size.
+out. If few such members remain, they are compared with the whole group in tiles of bounded size. A group
+with many, such as the pages of one site, is first broken up by the members' rarest shingles.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktally.llm.components import first_reachable
@@ -25,6 +27,11 @@ from docktally.plans.staging import Keep
 BLOCK_MEMBERS = 128
 BLOCK_SHINGLES = 512_000
 
+# Tiles copy each set at most twice for each block that is not linked with the hub. A group with more such
+# blocks than this is broken up, and so are its parts in turn, this many times.
+MAX_OUTER_BLOCKS = 4
+_BREAKUPS = 3
+
 _COLUMNS_AT_ONCE = 8192
 
 
@@ -88,8 +95,8 @@ def _within_reach(members: DataFrame, threshold_percent: int) -> DataFrame:
     return hopeful.select("hub", "doc_id", "size", "linked")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Deal members (``tile``, ``doc_id``) so that each one not linked with the hub meets all others."""
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add how many blocks the group's members fill: ``inner`` if linked with the hub, else ``outer``."""
     load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
     blocks = per_key(
         members,
@@ -97,12 +104,40 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(~F.col("linked"), load))).alias("outer"),
         F.ceil(F.sum(F.when(F.col("linked"), load).otherwise(0))).alias("inner"),
     )
+    return members.join(blocks.where(F.col("outer") > 0), "hub")
+
+
+def _broken_up(members: DataFrame, threshold_percent: int, keep: Keep) -> DataFrame:
+    """Smaller groups (``hub``, ``doc_id``), such that any two similar members still share one.
+
+    This is the prefix filter with positions (Xiao et al., 2008). A member's ``extras`` are ordered from the
+    rarest in the group, and one last token stands for all that it shares with the hub. Two members have at
+    most the ``rest`` of either from their first common token on. That must suffice for the smaller one
+    beside a set of its own size, and for the other beside the smallest such holder, which is the new hub.
+    """
+    extras = members.select("hub", "doc_id", "size", F.explode("extras").alias("shingle"))
+    tokens = extras.select("hub", "doc_id", "size", F.xxhash64("hub", "shingle").alias("token"))
+    counted = tokens.join(per_key(tokens, "token", F.count("*").alias("holders")), "token")
+    passed = F.row_number().over(Window.partitionBy("hub", "doc_id").orderBy("holders", "token")) - 1
+    shared = counted.withColumn("rest", F.col("size") - passed).where("holders > 1")
+    last = members.select(F.xxhash64("hub"), "doc_id", "size", F.col("size") - F.size("extras"))
+    rest, size = F.col("rest"), F.col("size")
+    ordered = shared.select("token", "doc_id", "size", "rest").union(last)
+    prefixes = keep(ordered.where(is_linked(rest, size, rest, threshold_percent)))
+
+    smaller_ones = prefixes.where(is_linked(rest, size, size, threshold_percent))
+    hubs = per_key(smaller_ones, "token", F.min(F.struct("size", "doc_id")).alias("hub"))
+    gathered = prefixes.join(hubs, "token").where(is_linked(rest, size, F.col("hub.size"), threshold_percent))
+    others = gathered.where("doc_id != hub.doc_id").selectExpr("hub.doc_id AS hub", "doc_id")
+    return keep(others.selectExpr("hub", "explode(array(hub, doc_id)) AS doc_id").distinct())
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal members (``tile``, ``doc_id``) so that each one not linked with the hub meets all others."""
     outer, inner, scattered = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
     own = F.when(F.col("linked"), outer + F.pmod(scattered, inner)).otherwise(F.pmod(scattered, outer))
     others = F.sequence(F.lit(0), F.when(F.col("linked"), outer).otherwise(outer + inner) - 1)
-    dealt = members.join(blocks.where(outer > 0), "hub").select(
-        "hub", "doc_id", own.alias("own"), F.explode(others).alias("other")
-    )
+    dealt = members.select("hub", "doc_id", own.alias("own"), F.explode(others).alias("other"))
     tile = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"))
     return dealt.select(tile.alias("tile"), "doc_id")
 
@@ -121,8 +156,18 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, threshold_percent: int,
         joined = ids[first] != ids
         return {"doc_id": ids[joined], "other_id": ids[first[joined]]}
 
-    members = keep(_against_hubs(groups, sets, threshold_percent))
-    hopeful = keep(_within_reach(members, threshold_percent))
-    tiles = _tiles(hopeful).join(KeyFilter(hopeful, "doc_id").likely(sets), "doc_id")
+    links, to_tile = [], []
+    for breakups_left in range(_BREAKUPS, -1, -1):
+        members = keep(_against_hubs(groups, sets, threshold_percent))
+        links.append(members.where("linked AND doc_id != hub").select("doc_id", "hub"))
+        hopeful = keep(_with_blocks(keep(_within_reach(members, threshold_percent))))
+        is_crowded = (F.col("outer") > MAX_OUTER_BLOCKS) & F.lit(breakups_left > 0)
+        to_tile.append(hopeful.where(~is_crowded))
+        crowded = hopeful.where(is_crowded)
+        if crowded.isEmpty():
+            break
+        groups = _broken_up(members.join(crowded, ["hub", "doc_id"], "semi"), threshold_percent, keep)
+    tiled = reduce(DataFrame.union, to_tile)
+    tiles = _tiles(tiled).join(KeyFilter(tiled, "doc_id").likely(sets), "doc_id")
     among_members = map_groups(tiles, "tile", ["doc_id"], link_tiles, "doc_id long, other_id long")
-    return among_members.union(members.where("linked AND doc_id != hub").select("doc_id", "hub"))
+    return reduce(DataFrame.union, links, among_members)

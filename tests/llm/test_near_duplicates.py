@@ -11,7 +11,7 @@ from docktally.llm.chosen_path import Search, candidate_groups
 from docktally.llm.components import connected_components
 from docktally.llm.corpus import documents, per_key
 from docktally.llm.near_duplicates import find_near_duplicates
-from docktally.llm.shingles import shingle_sets, sketch
+from docktally.llm.shingles import full_sets, shingle_sets, sketch
 from docktally.plans.staging import workspace
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, lowered, prose, statement, words_of
@@ -31,6 +31,12 @@ def smallest_reachable(ids, links) -> dict[int, int]:
     return {doc_id: min(group) for doc_id, group in groups.items()}
 
 
+def plain_components(sets: dict[int, frozenset]) -> dict[int, int]:
+    pairs = combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
+    links = ((a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
+    return smallest_reachable(sets, links)
+
+
 def numbered(prefix: str, first: int, count: int) -> str:
     return " ".join(f"{prefix}{n}" for n in range(first, first + count))
 
@@ -51,13 +57,47 @@ def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     texts = dict(zip(random.Random(0).sample(range(-500, 2**40), len(texts)), texts))
 
     sets = {doc_id: plain_set(text) for doc_id, text in texts.items()}
-    pairs = combinations((doc_id for doc_id in sets if sets[doc_id]), 2)
-    links = ((a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
-    first = smallest_reachable(sets, links)
+    first = plain_components(sets)
     found = find_near_duplicates(corpus(spark, texts), Search(leaf_size=16))
     assert sorted(found.collect()) == sorted((d, len(sets[d]), first[d], first[d] == d) for d in texts)
 
 
+def links_in_one_group(spark, texts, monkeypatch) -> tuple[dict[int, int], int]:
+    """The components of texts that are all candidates together, and how many sets were moved to find them."""
+    moved, against_hubs, tiles = [], set_links._against_hubs, set_links._tiles
+
+    def counted(rows):
+        moved.append(rows.count())
+        return rows
+
+    with monkeypatch.context() as patch, workspace(spark, "links") as keep:
+        patch.setattr(set_links, "BLOCK_MEMBERS", 8)
+        patch.setattr(set_links, "_against_hubs", lambda groups, *rest: against_hubs(counted(groups), *rest))
+        patch.setattr(set_links, "_tiles", lambda members: counted(tiles(members)))
+        sets = keep(full_sets(corpus(spark, texts), 5))
+        links = set_links.confirmed_links(sets.selectExpr("0L AS hub", "doc_id"), sets, 75, keep).collect()
+    return smallest_reachable(range(len(texts)), links), sum(moved)
+
+
+def test_a_site_that_was_crawled_twice_moves_each_set_twice(spark, monkeypatch):
+    template = prose(1, 150)
+    texts = [f"{template} {edited(prose(10 + n // 2, 45), n, 1)}" for n in range(2000)]
+    components, moved = links_in_one_group(spark, texts, monkeypatch)
+    assert components == {n: n - n % 2 for n in range(len(texts))} and moved <= 2 * len(texts)
+
+
+def test_breaking_up_a_group_loses_no_link_between_pages_of_any_size(spark, monkeypatch):
+    chance = random.Random(3)
+    templates, asides = [prose(1, 150), prose(2, 90)], [prose(n, 30) for n in (3, 4, 5)]
+    pages = [
+        f"{chance.choice(templates)} {chance.choice(['', *asides])} {prose(10 + n, chance.randint(5, 70))}"
+        for n in range(250)
+    ]
+    texts = [edited(page, n, chance.randint(0, 3)) for n, page in enumerate(pages * 2)]
+    components, _ = links_in_one_group(spark, texts, monkeypatch)
+    assert components == plain_components(dict(enumerate(map(plain_set, texts))))
+
+
 def test_the_query_matches_its_sql(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_same_rows(queries.near_duplicates(spark, folder), run_sql(folder, statement("near_duplicates")))
