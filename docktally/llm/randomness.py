@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
+from statistics import fmean, pvariance
 from string import ascii_lowercase, ascii_uppercase, digits
 
 # The alphabets in which keys are written, from the smallest up, each as its classes of characters.
@@ -22,6 +24,9 @@ ENCODINGS = (
     ("base64url", (ascii_uppercase, ascii_lowercase, digits, "-_")),
 )
 
+# The twelve letters that make up most of English text, and of the names in source code.
+_COMMON_LETTERS = "etaoinsrldcm"
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -40,15 +45,19 @@ def infer_encoding(token: str) -> tuple[str, tuple[str, ...]] | None:
     return next((encoding for encoding in ENCODINGS if used <= set("".join(encoding[1]))), None)
 
 
+def _upper_tail(z: float) -> float:
+    return math.erfc(z / math.sqrt(2)) / 2
+
+
 def chi_squared_tail(statistic: float, degrees: float) -> float:
     """The upper tail of the chi-squared distribution, by the Wilson-Hilferty approximation."""
     variance = 2 / (9 * degrees)
     z = (math.cbrt(statistic / degrees) - 1 + variance) / math.sqrt(variance)
-    return math.erfc(z / math.sqrt(2)) / 2
+    return _upper_tail(z)
 
 
 def _both_tails(z: float) -> float:
-    return math.erfc(abs(z) / math.sqrt(2))
+    return 2 * _upper_tail(abs(z))
 
 
 def symbol_uniformity(values: list[int], size: int) -> float:
@@ -68,6 +77,31 @@ def class_uniformity(token: str, classes: tuple[str, ...]) -> float:
     return chi_squared_tail(statistic, len(classes) - 1)
 
 
+def _wordiness(symbol: str) -> int:
+    return symbol.isalpha() + symbol.islower() + (symbol.lower() in _COMMON_LETTERS)
+
+
+@cache
+def _wordiness_moments(alphabet: str) -> tuple[float, float]:
+    scores = list(map(_wordiness, alphabet))
+    return fmean(scores), pvariance(scores)
+
+
+def letter_uniformity(token: str, alphabet: str) -> float:
+    """The test of uniformity that is aimed at words, which favour letters, lower case and common letters."""
+    mean, variance = _wordiness_moments(alphabet)
+    return _upper_tail((sum(map(_wordiness, token)) - mean * len(token)) / math.sqrt(variance * len(token)))
+
+
+def case_runs(token: str, alphabet: str) -> float:
+    """The runs test on case: words, however they are joined, stay in lower case for too many steps."""
+    share = sum(map(str.islower, alphabet)) / len(alphabet)
+    steps, stays = len(token) - 1, share * share
+    excess = sum(a.islower() and b.islower() for a, b in pairwise(token)) - stays * steps
+    variance = steps * stays * (1 - stays) + 2 * (steps - 1) * stays * (share - stays)
+    return _upper_tail((excess - 1) / math.sqrt(variance))
+
+
 def runs(values: list[int], size: int) -> float:
     """The runs test: a random string crosses the middle of its alphabet at half of its steps."""
     crossings = sum((2 * a < size) != (2 * b < size) for a, b in pairwise(values))
@@ -96,5 +130,7 @@ def run_battery(token: str) -> Trial | None:
     p_values = [test(values, size) for test in (symbol_uniformity, runs, serial_correlation)]
     p_values.append(symbol_uniformity([(b - a) % size for a, b in pairwise(values)], size))
     if len(classes) > 1:
-        p_values.append(class_uniformity(token, classes))
+        p_values += [class_uniformity(token, classes), letter_uniformity(token, alphabet)]
+    if ascii_lowercase in classes and ascii_uppercase in classes:
+        p_values.append(case_runs(token, alphabet))
     return Trial(name, min(p * len(p_values) / rank for rank, p in enumerate(sorted(p_values), 1)))

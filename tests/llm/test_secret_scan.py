@@ -1,11 +1,16 @@
 """Every key, token and password in this file is made up for the test."""
 
+import hashlib
 import random
 import re
-from string import ascii_letters, digits
+import uuid
+from pathlib import Path
+from string import ascii_letters, ascii_lowercase, digits
 
+import pyspark
 import pytest
 
+from docktally.llm import queries
 from docktally.llm.randomness import ENCODINGS, chi_squared_tail, run_battery
 from docktally.llm.secret_scan import (
     PASS_MARKS,
@@ -94,3 +99,34 @@ def test_a_band_full_of_lookalikes_gets_a_stricter_mark_than_other_lengths(spark
     marks = calibrate(corpus(spark, [" ".join(serials), " ".join(keys), one_repeated])).pass_marks
     assert marks["decimal", 9] > marks["decimal", 11] == PASS_MARKS[0]
     assert choose_pass_mark([1, 1, 1, 0, 0, 0, 0, 0], 0.05) == PASS_MARKS[0]
+
+
+BASE62 = ascii_letters + digits
+KEY_FORMS = {
+    "bare": lambda n: drawn(n, BASE62, 32),
+    "prefixed": lambda n: f"key-{drawn(n, ascii_lowercase + digits, 32)}",
+    "dashed": lambda n: f"bot-{drawn(n, digits, 11)}-{drawn(-n, digits, 12)}-{drawn(n, BASE62, 24)}",
+    "uuid": lambda n: str(uuid.UUID(int=random.Random(n).getrandbits(128), version=4)),
+}
+
+
+def test_in_source_code_nearly_all_planted_keys_and_few_names_are_found(spark):
+    code = [path.read_text("utf-8") for path in sorted(Path(pyspark.__file__).parent.glob("ml*/*.py"))]
+    planted = {form: [f'connect("{make(n)}")' for n in range(1, 31)] for form, make in KEY_FORMS.items()}
+    docs = corpus(spark, [*code, *(line for lines in planted.values() for line in lines)])
+    rows = sorted(find_secrets(docs, calibrate(docs)).collect())
+    added = [sum(span.kind == "random" for span in row.spans) for row in rows]
+
+    assert sum(added[: len(code)]) <= 0.05 * sum(added)
+    for first in range(len(code), len(added), 30):
+        assert sum(map(bool, added[first : first + 30])) >= 27
+
+
+def test_the_query_counts_lists_and_digests_the_spans(spark, tmp_path):
+    corpus(spark, TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    for row, text in zip(sorted(queries.secret_findings(spark, str(tmp_path)).collect()), TEXTS, strict=True):
+        known = [":".join(map(str, span)) for span in plain_spans(text or "")]
+        counts = [sum(span.startswith(kind) for span in known) for kind in ("assign", "access", "hex")]
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == hashlib.sha256(",".join(known).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == known
