@@ -165,7 +165,8 @@ def fit_line_model(
     )
     run = F.xxhash64("doc_id", F.floor(F.col("line") / _RUN_LINES))
     spliced = lines.orderBy(run, "doc_id", "line").limit(max_lines).toArrow()
-    spliced = spliced[: len(spliced) - len(spliced) % _CHAIN_LINES]
+    # The last chain is filled up with the first lines.
+    spliced = spliced.take(np.resize(np.arange(len(spliced)), len(spliced) + -len(spliced) % _CHAIN_LINES))
     is_content = spliced["is_content"].to_numpy().astype(bool).reshape(-1, _CHAIN_LINES)
     if is_content.all() or not is_content.any():
         return PRIOR_MODEL

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docktally.llm.corpus import one_per_id
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage
 
 # Of entries for one pattern and category at the same instant, the one later in this list holds.
@@ -106,9 +107,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     lifetime = F.sequence(period("valid_from", 0), period("valid_to", PERIODS))
     # Spark would judge a broadcast by the size of the rules before they are repeated for each period.
     by_period = rules.withColumn("period", F.explode(lifetime)).hint("merge")
+    # Most patterns, the busy top-level domains among them, have no rule and need not be shuffled.
+    probes = KeyFilter(rules, "pattern").likely(_probes(timed, *longest))
     in_force = (
-        _probes(timed, *longest)
-        .withColumn("period", period("at", PERIODS))
+        probes.withColumn("period", period("at", PERIODS))
         .join(by_period, ["pattern", "period"])
         .where("(valid_from <= at) IS NOT FALSE AND (valid_to IS NULL OR at < valid_to)")
     )

@@ -86,3 +86,8 @@ def test_a_trained_model_agrees_with_held_out_labels(spark, data_root):
 def test_labels_of_one_kind_leave_the_prior(spark):
     labels = spark.createDataFrame([(0, 1), (0, 1), (1, None), (None, 0)], "doc_id long, quality int")
     assert quality.fit_line_model(corpus(spark, [prose(0, 3000), menu(99)]), labels) == quality.PRIOR_MODEL
+
+
+def test_fewer_lines_than_a_chain_still_train(spark):
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    assert quality.fit_line_model(corpus(spark, [prose(0, 60), menu(4)]), labels) != quality.PRIOR_MODEL
