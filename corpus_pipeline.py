@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally.llm import decontamination, near_duplicates, quality, secret_scan
 from docktally.llm.corpus import read
-from docktally.llm.queries import packing_plan
+from docktally.llm.queries import packing_plan, training_sequences
 from docktally.plans.staging import stage
+from docktally.sources.publishing import Output, Publisher
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read back.
+
+    An ``output_dir`` gets the training data: the cleaned texts as ``cleaned_documents.parquet``, and the
+    token ids of the packed sequences as ``sequences.parquet``.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        cleaned, docs = docs, stage(apply(spark, docs, sf_dir), name)
+    if output_dir:
+        Publisher(spark, output_dir).publish(
+            Output("cleaned_documents.parquet", cleaned),
+            Output("sequences.parquet", training_sequences(cleaned, docs)),
+        )
     return docs

@@ -44,6 +44,14 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if self.holds(new_name):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        self._files.mkdirs(self._child(new_name).getParent())
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.holds(""):
