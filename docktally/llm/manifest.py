@@ -65,5 +65,5 @@ def verify(copy: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS)
         ("least IS NULL", "'missing'"),
         ("folded_root = root", "'intact'"),
     ]
-    judged = derive(folded, verified="(folded_root = root) IS TRUE", status=first_match(outcomes, "'altered'"))
-    return judged.drop("least", "greatest")
+    status = first_match(outcomes, "'altered'")
+    return derive(folded, verified="(folded_root = root) IS TRUE", status=status).drop("least", "greatest")

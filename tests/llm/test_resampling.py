@@ -58,7 +58,8 @@ def listed(draws):
 def test_a_batch_has_the_ngrams_of_its_texts_wherever_it_is_cut(texts, max_length, stretch_bytes):
     found = HashedNgrams(97, max_length, stretch_bytes).of(pa.array(["skipped", *texts])[1:])
     pairs = Counter(pair for ngrams in found for pair in zip(ngrams.texts.tolist(), ngrams.buckets.tolist()))
-    assert pairs == Counter((n, b) for n, text in enumerate(texts) for b in plain_buckets(text, 97, max_length))
+    wanted = ((n, bucket) for n, text in enumerate(texts) for bucket in plain_buckets(text, 97, max_length))
+    assert pairs == Counter(wanted)
 
 
 def test_a_very_long_text_takes_little_more_memory_than_its_own():
@@ -82,7 +83,7 @@ def test_odd_texts_are_weighed_and_drawn_as_by_a_plain_version(spark, target):
 @pytest.mark.parametrize("tables", ["year_dir", "odd_dir"])
 def test_the_query_equals_a_plain_version_and_shuffles_no_text(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    docs, target = (pq.read_table(f"{folder}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
+    docs, target = (pq.read_table(f"{folder}/{n}.parquet").to_pydict() for n in ("documents", "benchmark"))
     with recorded_plans() as plans:
         draws = queries.importance_sample(session_for(spark, "sample"), folder)
         assert listed(draws) == plain_sample(dict(zip(docs["doc_id"], docs["text"])), target["text"])
@@ -103,7 +104,8 @@ def test_the_drawn_documents_are_those_like_the_target_with_all_their_columns(sp
         return " ".join(f"{word} parcel rate zone" for word in prose(seed, 10).split())
 
     texts = [about_parcels(n) if n % 10 == 0 else prose(n, 40) for n in range(200)]
-    docs = corpus(spark, texts, rank=["own"] * 200, document=[1] * 200).select("rank", "text", "document", "doc_id")
+    docs = corpus(spark, texts, rank=["own"] * 200, document=[1] * 200)
+    docs = docs.select("rank", "text", "document", "doc_id")
     model = resampling.fit_importance(docs, corpus(spark, [about_parcels(n) for n in range(500, 600)]))
     kept = resampling.keep_drawn(docs, resampling.resample(docs, model, share=0.1))
     assert kept.orderBy("doc_id").collect() == [("own", texts[n], 1, n) for n in range(0, 200, 10)]

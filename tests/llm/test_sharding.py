@@ -1,6 +1,5 @@
 import math
 import zlib
-from collections import Counter
 from itertools import accumulate, product
 from statistics import NormalDist
 
@@ -110,7 +109,8 @@ def test_neither_place_nor_neighbours_nor_an_earlier_shuffle_tell_where_a_docume
 
 @pytest.mark.parametrize(("count", "shards"), [(1, 1), (5, 24), (48, 24), (3001, 1), (3001, 7)])
 def test_shards_are_even_and_slots_gapless(spark, count, shards):
-    rows = assign_shards(spark.range(count).selectExpr("3 * id - 9 AS doc_id", "'' AS text"), shards).collect()
+    docs = spark.range(count).selectExpr("3 * id - 9 AS doc_id", "'' AS text")
+    rows = assign_shards(docs, shards).collect()
     assert sorted(row.doc_id for row in rows) == list(range(-9, 3 * count - 9, 3))
     assert_even_and_gapless(rows, shards)
 
@@ -124,7 +124,7 @@ def test_written_shards_follow_the_assignment_whatever_the_layout_of_the_input(s
     write_shards(corpus(session, texts, **clashing).coalesce(1), str(tmp_path / "shards"), 5, seed=3)
 
     written = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert Counter((row.doc_id, row.text, row.shard, row.slot, row["odd.name"]) for row in written) == Counter(
+    assert sorted((row.doc_id, row.text, row.shard, row.slot, row["odd.name"]) for row in written) == sorted(
         (row.doc_id, texts[row.doc_id], row.shard, row.slot, "own") for row in assigned
     )
     for path in tmp_path.glob("shards/*/*.parquet"):
