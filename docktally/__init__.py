@@ -3,6 +3,7 @@
 from docktally.books import Books
 from docktally.config import AuditRules, FeeSchedule, RateChange, ShopPolicy, SizeLimits
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.publication import publish_review
 from docktally.jobs.sql_pack import query_review
 from docktally.session import get_session
 from docktally.sources.card import RateCard
@@ -19,5 +20,6 @@ __all__ = [
     "ShopPolicy",
     "SizeLimits",
     "get_session",
+    "publish_review",
     "query_review",
 ]

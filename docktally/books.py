@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally.config import AuditRules
 from docktally.operators import audit, intake, rating, reconcile
 from docktally.plans.concurrency import concurrently
-from docktally.plans.joins import HotKeys, KeyFilter
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage
 from docktally.sources import schemas
 from docktally.sources.card import Box, RateCard, read_boxes
@@ -73,11 +73,16 @@ class Books:
         """The raw invoice lines."""
         return read_table(self.spark, self.folder, schemas.INVOICES)
 
+    @cached_property
+    def labels(self) -> intake.Labels:
+        """The manifest with its copies merged and its conflicts found."""
+        return intake.Labels(self.manifest)
+
     @cached_property
     def accepted(self) -> DataFrame:
         """The manifest rows that can be rated, one per label."""
-        self.require("manifest", "card")
-        return intake.accepted_shipments(self.manifest, self.card)
+        self.require("labels", "card")
+        return self.labels.accepted(self.card)
 
     @cached_property
     def parcels(self) -> DataFrame:
@@ -90,22 +95,17 @@ class Books:
         return rating.rate_shipments(self.accepted, self.card)
 
     @cached_property
-    def hot_labels(self) -> HotKeys:
-        """The labels that are billed too often for one task."""
-        return reconcile.hot_labels(self.invoices)
-
-    @cached_property
-    def bills(self) -> DataFrame:
-        """Accepted invoice lines, each with its label's original bill."""
-        self.require("hot_labels", "card")
-        lines = intake.valid_lines(self.invoices, self.card)
-        return reconcile.trace_originals(lines, self.hot_labels)
+    def bills(self) -> reconcile.Bills:
+        """The valid invoice lines, ready to be sorted by label."""
+        self.require("invoices", "card")
+        return reconcile.Bills.of(intake.valid_lines(self.invoices, self.card))
 
     @cached_property
     def reconciled(self) -> DataFrame:
-        """Accepted invoice lines, each with its original bill and its rated shipment."""
-        self.require("hot_labels", "shipments")
-        return reconcile.reconcile(self.invoices, self.shipments, self.card, self.hot_labels)
+        """Accepted invoice lines, each marked if it is a duplicate and beside its rated shipment."""
+        if not {"accepted", "shipments"} & vars(self).keys():
+            self.require("bills", "labels")
+        return self.bills.reconciled(self.shipments)
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The command line: list the queries, run one, or run SQL on a finished review."""
+"""The command line: list the queries, run one, or publish or query a finished review."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import posixpath
 import sys
 from collections.abc import Sequence
 
@@ -12,13 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from docktally import queries
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.publication import control_totals, publish_review
 from docktally.jobs.sql_pack import query_review, store_views
 from docktally.session import get_session
+from docktally.sources.publishing import Output, Publisher, format_of
 from docktally.sources.readers import InputError
 from docktally.sources.tables import Table
 from docktally.streaming.runner import Pace
 
 
+def _fixed_path(path: str) -> tuple[str, str]:
+    folder, name = posixpath.split(path.rstrip("/"))
+    try:
+        format_of(name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    return folder or ".", name
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
@@ -32,6 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the tables and reports that a job keeps")
     run.add_argument("--save", metavar="FOLDER", help="store the returned rows as a table there")
+    run.add_argument(
+        "--publish", type=_fixed_path, metavar="PATH", help="put the rows at this .parquet or .csv path"
+    )
     run.add_argument("--prefix", default="", help="analysis_pack: only analyses that start with this")
     run.add_argument("--interval", help='streams: keep running, with a batch every "1 minute", say')
     run.add_argument("--files-per-batch", type=int, help="streams: most files in one batch")
@@ -40,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     source = sql.add_mutually_exclusive_group(required=True)
     source.add_argument("--review", metavar="FOLDER", help="output folder of a finished spend_review")
     source.add_argument("--input", help="folder with the input tables, to rate and audit first")
+    publish = commands.add_parser("publish", parents=[common], help="put a review at its fixed paths again")
+    publish.add_argument("review", metavar="FOLDER", help="output folder of a finished spend_review")
     return parser
 
 
@@ -54,7 +71,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.output and "output_dir" not in taken:
         raise SystemExit(f"docktally: {options.query} keeps no tables; use --save to store its rows")
     result = query(spark, options.input, **{k: v for k, v in offered.items() if k in taken})
-    return Table(spark, options.save).replace(result) if options.save else result
+    if options.save:
+        result = Table(spark, options.save).replace(result)
+    if options.publish:
+        folder, name = options.publish
+        publisher = Publisher(spark, folder)
+        publisher.publish(Output(name, result))
+        result = publisher.read(name)
+    return result
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -68,6 +92,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "run":
             result = _run(spark, options)
+        elif options.command == "publish":
+            publish_review(spark, options.review)
+            result = control_totals(spark, options.review)
         elif options.review:
             result = query_review(spark, options.review, options.statement)
         else:

@@ -18,7 +18,7 @@ from docktally.books import Books
 from docktally.functions.expressions import derive, is_among, project, summarize
 from docktally.jobs.outputs import Outputs
 from docktally.operators import audit, divisors, intake, reconcile
-from docktally.plans.joins import HotKeys, KeyFilter, stacked
+from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage
 from docktally.sources.tables import Table
 
@@ -61,14 +61,14 @@ def affected_lines(ledger: Table, batch: DataFrame, plateaus: dict[str, list[int
     return ledger.read(narrow)
 
 
-def _upserts(ledger: Table, batch: DataFrame, learned: DataFrame, hot: HotKeys) -> DataFrame:
+def _upserts(ledger: Table, batch: DataFrame, learned: DataFrame) -> DataFrame:
     """The batch's lines with their verdicts, and the earlier lines whose verdict it changes."""
-    lines = derive(batch, is_new="true", first_exception_type="string(NULL)")
+    bills = reconcile.Bills.of(derive(batch, is_new="true", first_exception_type="string(NULL)"))
     if ledger.exists():
         earlier = affected_lines(ledger, batch, divisors.plateaus(learned))
-        lines = stacked(lines, derive(earlier, is_new="false"))
+        bills = bills.including(derive(earlier, is_new="false"))
     rejudged = derive(
-        reconcile.trace_originals(lines, hot),
+        bills.marked(),
         verdict_before=_REVISABLE,
         flag_duplicate_billing="is_duplicate OR (flag_duplicate_billing AND NOT is_new)",
     )
@@ -94,9 +94,9 @@ def _load(books: Books, ledger: Table, max_batches: int | None) -> None:
     for start in counts:
         batch, now = pending.where(f"batch_start = DATE '{start}'"), learned.where(f"as_of = '{start}'")
         notes = {"counts": counts[start], "plateaus": divisors.plateaus(now)}
-        ledger.add(_upserts(ledger, batch, now, books.hot_labels), f"{start}-{lowest_ids[start]}", notes)
+        ledger.add(_upserts(ledger, batch, now), f"{start}-{lowest_ids[start]}", notes)
     if not ledger.exists():
-        ledger.replace(_upserts(ledger, pending.where("false"), learned, books.hot_labels))
+        ledger.replace(_upserts(ledger, pending.where("false"), learned))
 
 
 def load_ledger(books: Books, outputs: Outputs, max_batches: int | None = None) -> DataFrame:

@@ -28,10 +28,9 @@ class Intake(NamedTuple):
     rejected: DataFrame
 
 
-def quarantine_manifest(books: Books, outputs: Outputs, accepted: DataFrame) -> DataFrame:
-    """Store the manifest rows that are not among the stored ``accepted`` shipments."""
-    rejected = intake.rejected_shipments(books.manifest, accepted, books.card)
-    return outputs.table("quarantine/manifest").replace(rejected)
+def quarantine_manifest(books: Books, outputs: Outputs) -> DataFrame:
+    """Store the manifest rows that cannot be rated."""
+    return outputs.table("quarantine/manifest").replace(books.labels.rejected(books.card))
 
 
 def quarantine_invoices(books: Books, outputs: Outputs) -> DataFrame:
@@ -42,8 +41,14 @@ def quarantine_invoices(books: Books, outputs: Outputs) -> DataFrame:
 
 def load_manifest(books: Books, outputs: Outputs) -> Intake:
     """Sort the manifest into ``accepted_shipments`` and ``quarantine/manifest``."""
-    accepted = outputs.table("accepted_shipments").replace(books.accepted)
-    return Intake(accepted, quarantine_manifest(books, outputs, accepted))
+    accepted = books.accepted
+    return Intake(
+        *concurrently(
+            books.spark,
+            lambda: outputs.table("accepted_shipments").replace(accepted),
+            lambda: quarantine_manifest(books, outputs),
+        )
+    )
 
 
 def load_invoices(books: Books, outputs: Outputs) -> Intake:
@@ -68,7 +73,7 @@ def store_rated_manifest(books: Books, outputs: Outputs) -> DataFrame:
 def store_accepted_lines(books: Books, outputs: Outputs) -> DataFrame:
     """Load the invoices, and have the books read the stored accepted lines from now on."""
     books.invoices = load_invoices(books, outputs).accepted.drop("copies")
-    books.require("hot_labels")
+    books.require("bills")
     return books.invoices
 
 
@@ -89,13 +94,12 @@ def store_audit(books: Books, outputs: Outputs) -> DataFrame:
 
 def run_audit(books: Books, outputs: Outputs) -> Audit:
     """Audit all invoices, and store both quarantines and the ``learned_divisors``."""
-    books.require("hot_labels", "manifest", "card")
+    books.require("bills", "labels")
     books.card.require()
-    accepted = books.with_staged_intake().accepted
     (lines, learned), *_ = concurrently(
         books.spark,
         books.audit,
-        lambda: quarantine_manifest(books, outputs, accepted),
+        lambda: quarantine_manifest(books, outputs),
         lambda: quarantine_invoices(books, outputs),
     )
     return Audit(lines, outputs.table("learned_divisors").replace(learned.drop("plateau")))

@@ -99,9 +99,9 @@ def sampled_savings(manifest: DataFrame, card: RateCard, one_in: int = 20, at_le
 
     The raw ``manifest`` goes through intake once. Its valid rows, copies and all, give the rough sizes.
     """
-    valid = manifest.where(f"{intake.manifest_status(card)} = 'accepted'")
+    valid = intake.valid_rows(manifest, card)
     rough_sizes = dict(rating.choose_service(valid, card).groupBy("service").count().collect())
-    parcels = rating.choose_service(intake.accepted_shipments(manifest, card), card).select(*manifest.columns)
+    parcels = rating.choose_service(intake.Labels(manifest).accepted(card), card).select(*manifest.columns)
     sample = sample_per_service(parcels, one_in, at_least, rough_sizes)
     rated = rating.rate_shipments(sample, card, keep=("population",))
     plan = shopping.least_cost_plan(rated, card, keep=["population"])

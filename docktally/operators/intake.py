@@ -6,6 +6,7 @@ Text compares exactly: nothing is trimmed, case-folded or normalized.
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -19,13 +20,18 @@ from docktally.functions.expressions import (
     summarize,
 )
 from docktally.functions.parcel import SIDES
-from docktally.plans.joins import skew_join, stacked
-from docktally.plans.staging import stage
+from docktally.plans.joins import KeyFilter, skew_join
+from docktally.plans.staging import estimated_bytes, stage
 from docktally.sources.card import RateCard
 from docktally.sources.schemas import INVOICES, MANIFEST
 
 ACCEPTED = "status = 'accepted'"
 
+# Below this size, about a million rows, starting one more job takes longer than shuffling every row.
+MIN_BYTES_FOR_LABEL_PASS = 16 << 20
+# So many labels fill half the bitmap of a key filter.
+MAX_REPEATED_LABELS = 46_000_000
+
 _NULLABLE_ON_MANIFEST = ("client", "origin_dc", "box_id", "item_cube_in3", "actual_days")
 _MEASURES = ("manifest_weight_lb", *SIDES, "item_cube_in3")
 
@@ -57,42 +63,64 @@ def manifest_status(card: RateCard) -> str:
     return first_match(problems, "'accepted'")
 
 
-def accepted_shipments(manifest: DataFrame, card: RateCard) -> DataFrame:
-    """One row per label whose manifest rows are all valid and all alike; ``copies`` counts them.
+def valid_rows(manifest: DataFrame, card: RateCard) -> DataFrame:
+    """The manifest rows that have nothing wrong of their own. Needs no shuffle."""
+    return manifest.where(f"{manifest_status(card)} = 'accepted'")
+
+
+def merge_copies(manifest: DataFrame) -> DataFrame:
+    """One row per label, with ``copies``. Where a label's rows differ, its other columns are null.
 
     A label's rows are all alike exactly if the least equals the greatest. Both combine before the
     shuffle, so one exchange merges copies and finds conflicts, however often a label repeats.
     """
     row = "struct(" + ", ".join(name for name in MANIFEST.columns if name != "tracking_id") + ")"
-    rows = project(
-        manifest.where("tracking_id IS NOT NULL"),
-        "tracking_id",
-        valid=f"IF({manifest_status(card)} = 'accepted', {row}, NULL)",
-    )
-    labels = summarize(
-        rows,
-        ["tracking_id"],
-        shipment="min(valid)",
-        copies="count(*)",
-        agreed="count(valid) = count(*) AND min(valid) = max(valid)",
-    )
-    return labels.where("agreed").selectExpr("tracking_id", "shipment.*", "copies")
-
-
-def rejected_shipments(manifest: DataFrame, accepted: DataFrame, card: RateCard) -> DataFrame:
-    """The distinct manifest rows whose label is not in ``accepted``, with ``copies`` and ``status``.
-
-    A row with nothing wrong of its own shares its label with a different row: a conflicting_key.
+    rows = project(manifest.where("tracking_id IS NOT NULL"), "tracking_id", row=row)
+    agreed = "IF(min(row) = max(row), min(row), NULL)"
+    labels = summarize(rows, ["tracking_id"], agreed=agreed, copies="count(*)")
+    return labels.selectExpr("tracking_id", "agreed.*", "copies")
+
+
+class Labels:
+    """A manifest, and which of its labels come more than once. Only their rows have to be compared.
+
+    A hash aggregate on eight bytes of each label finds them, once for all later plans. All other rows then
+    pass intake without a shuffle, in the order of their export. Where that does not pay, because the manifest
+    is tiny or too many labels repeat for a broadcast, all rows are compared. The results are the same.
     """
-    seen = stacked(manifest.select("tracking_id"), project(accepted, "tracking_id", taken="true"))
-    labels = summarize(seen, ["tracking_id"], refused="count(taken) = 0")
-    # Staging tells Spark the size of this short list, so that it can spare the manifest a shuffle.
-    refused = stage(labels.where("refused"), "refused-labels")
-    marked = skew_join(manifest, refused, "tracking_id", "left")
-    others = marked.where("refused OR tracking_id IS NULL")
-    distinct = summarize(others, list(MANIFEST.columns), copies="count(*)")
-    checked = derive(distinct, status=manifest_status(card))
-    return derive(checked, status=f"IF({ACCEPTED}, 'conflicting_key', status)")
+
+    def __init__(self, manifest: DataFrame) -> None:
+        self._rows = rows = project(manifest, *MANIFEST.columns, hashed="xxhash64(tracking_id)")
+        is_tiny = estimated_bytes(manifest) < MIN_BYTES_FOR_LABEL_PASS
+        if is_tiny or self._repeated.count() > MAX_REPEATED_LABELS:
+            self.merged = merge_copies(manifest)
+        else:
+            repeated = KeyFilter(self._repeated, "hashed")
+            single = repeated.unlikely(rows).where("tracking_id IS NOT NULL")
+            compared = merge_copies(repeated.likely(rows))
+            self.merged = project(single, *MANIFEST.columns, copies="1L").union(compared)
+
+    @cached_property
+    def _repeated(self) -> DataFrame:
+        return stage(self._rows.groupBy("hashed").count().where("count > 1"), "repeated-labels")
+
+    def accepted(self, card: RateCard) -> DataFrame:
+        """One row per label whose rows are all valid and all alike; ``copies`` counts them."""
+        return valid_rows(self.merged, card)
+
+    def rejected(self, card: RateCard) -> DataFrame:
+        """All other distinct rows, with ``copies`` and ``status``.
+
+        A row with nothing wrong of its own shares its label with a different row: a conflicting_key.
+        """
+        status = manifest_status(card)
+        repeats = KeyFilter(self._repeated, "hashed").only(valid_rows(self._rows, card))
+        suspects = repeats.unionByName(self._rows.where(f"{status} <> 'accepted'"))
+        distinct = stage(summarize(suspects, list(MANIFEST.columns), copies="count(*)"), "suspect-rows")
+        labels = summarize(distinct, ["tracking_id"], in_conflict="count(*) > 1")
+        marked = skew_join(distinct, labels.where("in_conflict"), "tracking_id", "left")
+        refused = derive(marked, status=status).where(f"in_conflict OR NOT {ACCEPTED}").drop("in_conflict")
+        return derive(refused, status=f"IF({ACCEPTED}, 'conflicting_key', status)")
 
 
 def invoice_status(card: RateCard) -> str:

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from docktally.functions import parcel, tariff
 from docktally.functions.expressions import constant, derive, index_in, project
 from docktally.functions.money import to_cent
-from docktally.plans.formulas import keep_code_compilable
+from docktally.plans.formulas import computed_once, keep_code_compilable
 from docktally.sources.card import RateCard
 from docktally.sources.prices import PriceList
+from docktally.sources.schemas import MANIFEST
 
 # The manifest columns that a price depends on.
 PRICED_FROM = (
@@ -23,6 +24,11 @@ PRICED_FROM = (
 )
 
 
+def priced_once(priced: DataFrame) -> DataFrame:
+    """Keep filters from copying price formulas. Those on manifest columns or ``month`` reach the scan."""
+    return computed_once(priced, given=(*MANIFEST.columns, "month"))
+
+
 def service_number(card: RateCard, service: str = "service") -> str:
     """The catalog position of the service that a column names."""
     return index_in(constant(card.service_names), service)
@@ -105,7 +111,7 @@ def rate_shipments(accepted: DataFrame, card: RateCard, keep: tuple[str, ...] =
 
     Every ``expected_`` amount is rounded on its own, so the parts can miss the total by a cent.
     """
-    return project(
+    rated = project(
         quote(choose_service(accepted, card), card),
         *keep,
         "tracking_id", "ship_date", "month", "client", "origin_dc", "zone",
@@ -128,6 +134,7 @@ def rate_shipments(accepted: DataFrame, card: RateCard, keep: tuple[str, ...] =
         delivered_late="coalesce(actual_days > promised_days, false)",
         service_guaranteed="mode = 'Air'",
     )
+    return priced_once(rated)
 
 
 def price_list(services: DataFrame, card: RateCard) -> DataFrame:

@@ -1,26 +1,24 @@
 """Matching invoice lines to shipments, and to earlier bills for the same label.
 
-For an ordinary label one shuffle of the lines does it all: sorted by label and line id, they lose
-their re-sent copies, find their original bill and meet their shipment. A label that is billed very
-often, such as a photocopied one, is spread by line id instead and has those facts broadcast to it.
+One scan and one shuffle of the lines do it all: sorted by label and line id, they lose their re-sent
+copies, find their original bill and meet their shipment. A label that is billed very often, such as a
+photocopied one, goes through that same shuffle in many lanes, and its shipment is repeated for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.functions import money
-from docktally.functions.expressions import derive, project, summarize
-from docktally.operators.intake import valid_lines
-from docktally.plans import ranking
-from docktally.plans.formulas import computed_once
-from docktally.plans.joins import HotKeys, skew_join
-from docktally.plans.staging import stage, stage_bucketed
+from docktally.functions.expressions import derive, project
+from docktally.plans import joins, ranking
+from docktally.plans.joins import HotKeys, skew_join, stacked
+from docktally.plans.staging import stage
 from docktally.session import shuffle_partitions
-from docktally.sources.card import RateCard
 
 # The columns of the rated manifest that the audit compares a line with.
 SHIPMENT_FACTS = (
@@ -30,56 +28,11 @@ SHIPMENT_FACTS = (
     "expected_fuel_pct", "promised_days", "actual_days", "delivered_late", "service_guaranteed",
 )
 
+# A hot label gets this many lanes for each shuffle partition that it would fill, so that they even out.
+LANES_PER_PARTITION = 256
 
-def _with_label(lines: DataFrame) -> DataFrame:
-    # Lines without a tracking id get a label of their own, so that they spread over the cluster.
-    return derive(lines, label="coalesce(tracking_id, concat('line ', invoice_line_id))")
-
-
-def hot_labels(lines: DataFrame) -> HotKeys:
-    """The labels that have too many lines, copies included, for one task."""
-    return HotKeys.find(_with_label(lines), "label")
-
-
-def _originals_by_sorting(lines: DataFrame) -> DataFrame:
-    order = "PARTITION BY label ORDER BY invoice_line_id"
-
-    def of_original(column: str) -> str:
-        own = f"IF(tracking_id IS NULL, NULL, {column})"
-        return f"first({own}, true) OVER ({order} ROWS UNBOUNDED PRECEDING)"
-
-    traced = derive(
-        lines,
-        resent=f"invoice_line_id <=> lag(invoice_line_id) OVER ({order})",
-        original_line_id=of_original("invoice_line_id"),
-        original_date=of_original("invoice_date"),
-    )
-    return traced.where("NOT resent").drop("resent")
-
-
-def _originals_by_broadcast(lines: DataFrame) -> DataFrame:
-    originals = summarize(
-        lines.where("tracking_id IS NOT NULL"),
-        ["label"],
-        original_line_id="min(invoice_line_id)",
-        original_date="min_by(invoice_date, invoice_line_id)",
-    )
-    # One label's lines compress so well that Spark would merge their partitions into very few.
-    tasks = shuffle_partitions(lines.sparkSession)
-    once = lines.dropDuplicates(["invoice_line_id"]).repartition(tasks, "invoice_line_id", "label")
-    return once.join(F.broadcast(originals), "label", "left")  # one row per hot label
-
-
-_IS_DUPLICATE = "tracking_id IS NOT NULL AND invoice_line_id > original_line_id"
-
-
-def trace_originals(lines: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each valid line once, with ``is_duplicate`` and the id and date of its label's original bill.
-
-    The original has the label's lowest line id. Lines without a tracking id are never duplicates.
-    """
-    traced = hot.route(_with_label(lines), _originals_by_sorting, _originals_by_broadcast)
-    return derive(traced, is_duplicate=_IS_DUPLICATE).drop("label")
+# The levels of a rollup by label and line id.
+_OF_LINE, _OF_LABEL = 0, 1
 
 
 def shipment_facts(shipments: DataFrame) -> DataFrame:
@@ -97,57 +50,122 @@ def compare(lines: DataFrame, is_duplicate: str) -> DataFrame:
     )
 
 
-def reconcile(
-    invoices: DataFrame, shipments: DataFrame, card: RateCard, hot: HotKeys | None = None
-) -> DataFrame:
-    """One row per accepted invoice line, with its shipment's facts, ``matched`` and ``variance_usd``.
-
-    ``invoices`` are raw. Carrier and service stay as billed; an unmatched line's facts are null.
-    """
-    hot = hot or hot_labels(invoices)
-    facts = shipment_facts(shipments).withColumnRenamed("tracking_id", "label")
-
-    def attach(lines: DataFrame, known: DataFrame) -> DataFrame:
-        same_label = F.expr("label = shipped_label AND tracking_id IS NOT NULL")
-        shipped = computed_once(known.withColumnRenamed("label", "shipped_label"))
-        return lines.join(shipped, same_label, "left")
-
-    joined = hot.route(
-        _with_label(valid_lines(invoices, card)),
-        ordinary=lambda lines: attach(_originals_by_sorting(lines), facts.hint("merge")),
-        crowded=lambda lines: attach(_originals_by_broadcast(lines), hot.broadcast(facts)),
-    )
-    return compare(joined, _IS_DUPLICATE).drop("label", "shipped_label")
+def reconcile_each(lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Reconcile distinct accepted lines, each as if it were the only one."""
+    return compare(skew_join(lines, shipment_facts(shipments), "tracking_id", "left"), is_duplicate="false")
 
 
-class ShipmentIndex:
-    """Some ``facts`` of the rated shipments, stored in sorted buckets by label.
+@dataclass(frozen=True)
+class Bills:
+    """Valid invoice lines, copies included, with what a sample of them says about their crowds.
 
-    Lines are joined to it batch after batch, and only they are ever shuffled or sorted.
+    A label's original bill is its line with the lowest id. Of a ``hot`` label the sample shows an early
+    line, and every line with a higher id is a duplicate whichever the original is. Those lines are spread
+    over the label's lanes. The others, a few hundred, stay in lane 0 and are sorted like any label's. So
+    the sample decides where a line goes, but never its verdict.
     """
 
-    def __init__(self, shipments: DataFrame, facts: Sequence[str] = SHIPMENT_FACTS) -> None:
-        known, kept = shipment_facts(shipments), ("tracking_id", "service_used", *facts)
-        self._stored = stage_bucketed(known.select(*kept), "tracking_id", "shipment-facts")
-        self._left_out = {name: f"CAST(NULL AS {kind})" for name, kind in known.dtypes if name not in kept}
-
-    def reconcile(self, lines: DataFrame) -> DataFrame:
-        """Reconcile distinct accepted lines, each as if it were the only one. Other facts are null."""
-        joined = skew_join(lines, self._stored.hint("merge"), "tracking_id", "left")
-        return compare(derive(joined, **self._left_out), is_duplicate="false")
-
-
-def duplicate_bills(traced: DataFrame) -> DataFrame:
-    """Every bill after a label's first, with its place among the label's bills."""
-    repeats = project(
-        traced.where("is_duplicate"),
-        "invoice_line_id", "tracking_id", "original_line_id", "billed_total",
-        days_after_original="datediff(invoice_date, original_date)",
-    )
-    ordered = derive(stage(repeats, "duplicates"), sort_key="struct(invoice_line_id)")
-    numbered = ranking.running_sums(ranking.in_slices(ordered), within=["tracking_id"], repeat="1")
-    return numbered.selectExpr(
-        "invoice_line_id", "tracking_id", "original_line_id",
-        "repeat + 1 AS bill_number",
-        "days_after_original", "billed_total",
-    )
+    lines: DataFrame
+    hot: DataFrame | None
+    floods: HotKeys
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Bills:
+        """Look for labels with too many lines for one task, and for lines with too many copies."""
+        partitions = shuffle_partitions(lines.sparkSession)
+        most = int(partitions / joins.HOT_SHARE_OF_PARTITION)
+        sample = lines.select("tracking_id", "invoice_line_id").sample(joins.SAMPLE_FRACTION, seed=0)
+        measures = ("grouping_id() AS level", "count(*) AS sampled", "min(invoice_line_id) AS early_id")
+        groups = sample.rollup(*sample.columns).agg(*map(F.expr, measures))
+        frequent = groups.where(f"sampled >= {joins.MIN_SAMPLED_ROWS}").orderBy(F.desc("sampled"))
+        heaviest = frequent.limit(1 + 2 * most).collect()
+
+        total = max((group.sampled for group in heaviest), default=0)
+        crowds = [group for group in heaviest if group.sampled * most >= total]
+        hot = [
+            {
+                "tracking_id": group.tracking_id,
+                "early_id": group.early_id,
+                "lanes": LANES_PER_PARTITION * partitions * group.sampled // total,
+            }
+            for group in crowds
+            if group.level == _OF_LABEL and group.tracking_id is not None
+        ]
+        flooded = tuple(group.invoice_line_id for group in crowds if group.level == _OF_LINE)
+        listed = F.broadcast(lines.sparkSession.createDataFrame(pa.Table.from_pylist(hot))) if hot else None
+        return cls(lines, listed, HotKeys("invoice_line_id", flooded))
+
+    def including(self, more: DataFrame) -> Bills:
+        """These bills and further lines, which must not bring crowds of their own."""
+        return replace(self, lines=stacked(self.lines, more))
+
+    def marked(self) -> DataFrame:
+        """Each line once, with ``is_duplicate``. Lines without a tracking id are never duplicates."""
+        return self._sorted().select(*self.lines.columns, "is_duplicate")
+
+    def reconciled(self, shipments: DataFrame) -> DataFrame:
+        """Each line once, with ``is_duplicate``, its shipment's facts, ``matched`` and ``variance_usd``.
+
+        Carrier and service stay as billed; an unmatched line's facts are null.
+        """
+        facts, same_place = shipment_facts(shipments), "label = shipped_label AND tracking_id IS NOT NULL"
+        if self.hot is not None:
+            each_lane = "explode(sequence(0L, coalesce(lanes, 0L)))"
+            facts = derive(facts.join(self.hot, "tracking_id", "left"), shipped_lane=each_lane)
+            same_place += " AND lane = shipped_lane"
+        shipped = facts.withColumnRenamed("tracking_id", "shipped_label").hint("merge")
+        joined = self._sorted().join(shipped, F.expr(same_place), "left")
+        shown = joined.selectExpr(*self.lines.columns, *SHIPMENT_FACTS, "service_used", "is_duplicate")
+        return compare(shown, "is_duplicate")
+
+    def duplicates(self) -> DataFrame:
+        """Every bill after a label's first, with its original and its place among the label's bills."""
+        bills = self._sorted().where("is_duplicate OR is_hot").selectExpr(
+            "invoice_line_id", "tracking_id", "invoice_date", "billed_total", "is_duplicate", "first_in_lane"
+        )
+        staged = stage(bills, "duplicates")
+        repeats = derive(staged.where("is_duplicate"), sort_key="struct(invoice_line_id)")
+        numbered = ranking.running_sums(ranking.in_slices(repeats), within=["tracking_id"], repeat="1")
+        original = "first_in_lane"
+        if self.hot is not None:
+            originals = project(staged.where("NOT is_duplicate"), "tracking_id", first_of_all="first_in_lane")
+            numbered = numbered.join(F.broadcast(originals), "tracking_id", "left")  # one row per hot label
+            original = "coalesce(first_of_all, first_in_lane)"
+        return project(
+            numbered,
+            "invoice_line_id", "tracking_id",
+            original_line_id=f"{original}.invoice_line_id",
+            bill_number="repeat + 1",
+            days_after_original=f"datediff(invoice_date, {original}.invoice_date)",
+            billed_total="billed_total",
+        )
+
+    def _sorted(self) -> DataFrame:
+        lines = self.floods.route(self.lines, lambda rows: rows, DataFrame.distinct)
+        # Lines without a tracking id get a label of their own, so that they spread over the cluster.
+        lines = derive(lines, label="coalesce(tracking_id, concat('line ', invoice_line_id))", is_hot="false")
+        place = ["label"]
+        if self.hot is not None:
+            place.append("lane")
+            lane = "IF(invoice_line_id > early_id, 1 + pmod(xxhash64(invoice_line_id), lanes), 0)"
+            lines = derive(lines.join(self.hot, "tracking_id", "left"), lane=lane, is_hot="lanes IS NOT NULL")
+            # One label's lines compress so well that Spark would merge their partitions into very few.
+            lines = lines.repartition(shuffle_partitions(lines.sparkSession), *place)
+        order = f"PARTITION BY {', '.join(place)} ORDER BY invoice_line_id"
+
+        def first(column: str) -> str:
+            own = f"IF(tracking_id IS NULL, NULL, {column})"
+            return f"first({own}, true) OVER ({order} ROWS UNBOUNDED PRECEDING)"
+
+        traced = derive(
+            lines,
+            resent=f"invoice_line_id <=> lag(invoice_line_id) OVER ({order})",
+            first_id=first("invoice_line_id"),
+            first_date=first("invoice_date"),
+        )
+        is_later = "invoice_line_id > first_id" + ("" if self.hot is None else " OR lane > 0")
+        return derive(
+            traced.where("NOT resent"),
+            is_duplicate=f"tracking_id IS NOT NULL AND ({is_later})",
+            first_in_lane="struct(first_id AS invoice_line_id, first_date AS invoice_date)",
+        )

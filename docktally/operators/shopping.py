@@ -29,7 +29,6 @@ from docktally.functions.expressions import (
 )
 from docktally.functions.tariff import BY_WEIGHT, Tariff, totals, weight_band
 from docktally.operators import rating
-from docktally.plans.formulas import computed_once
 from docktally.plans.joins import stacked
 from docktally.sources.card import RateCard, Service
 
@@ -66,7 +65,7 @@ def with_offers(shipments: DataFrame, card: RateCard, slack_days: int | None = 0
 
     offers = array(offer(card.tariff(service)) for service in card.services)
     prepared = derive(rating.measure(shipments, card), **{c: sql for sql, c in shared.items()})
-    return computed_once(derive(prepared, offers=offers).drop(*shared.values()))
+    return rating.priced_once(derive(prepared, offers=offers).drop(*shared.values()))
 
 
 def offers_where(card: RateCard, condition: Callable[[Service], str]) -> str:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from docktally.session import set_if_unset
 
@@ -18,11 +17,14 @@ def keep_code_compilable(spark: SparkSession) -> None:
     set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed below ``rows``.
+def computed_once(rows: DataFrame, given: Collection[str]) -> DataFrame:
+    """Stop later filters above ``rows``, except those on the ``given`` columns, which go on to the scan.
 
     Spark pushes a filter down by copying into it the formula of each column that it names, and so on
     for those formulas. On a price built from other prices the copies multiply until planning stalls.
-    Filters stop at an observed metric, and counting rows as they pass moves no data.
+    A filter cannot pass a generator whose output it uses, so the other columns are made to depend on one
+    that yields a single constant. No row moves, and columns that nobody reads are still not computed.
     """
-    return rows.observe(f"priced-{uuid.uuid4().hex}", F.expr("count(*) AS rows"))
+    fenced = "IF(_fence, `{0}`, NULL) AS `{0}`"
+    columns = (f"`{name}`" if name in given else fenced.format(name) for name in rows.columns)
+    return rows.selectExpr("*", "explode(array(true)) AS _fence").selectExpr(*columns)

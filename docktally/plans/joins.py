@@ -103,6 +103,10 @@ class KeyFilter:
         """All listed rows and a few others, without any shuffle."""
         return self._by_bitmap(rows, "semi")
 
+    def unlikely(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``likely`` leaves out, none of which is listed."""
+        return self._by_bitmap(rows, "anti")
+
     def only(self, rows: DataFrame) -> DataFrame:
         """Exactly the listed rows."""
         return self.likely(rows).join(self._keys, self._key, "semi")
@@ -110,7 +114,7 @@ class KeyFilter:
     def without(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that are not listed."""
         doubtful = self.likely(rows).join(self._keys, self._key, "anti")
-        return self._by_bitmap(rows, "anti").unionByName(doubtful)
+        return self.unlikely(rows).unionByName(doubtful)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -34,24 +34,38 @@ def slice_count(spark: SparkSession) -> int:
     return min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
 
 
-def in_slices(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Cut the order into stretches of about equal size, and add each row's ``slice`` number.
+class Cuts(NamedTuple):
+    """The keys at which an order is cut: how many they are, and their array as JSON."""
 
-    The boundaries come from a sample of bounded size and are fixed in the plan, so a retried task
-    cuts its rows the same way.
-    """
-    wanted = SAMPLED_KEYS_PER_SLICE * slice_count(rows.sparkSession)
-    available = rows.count() if row_count is None else row_count
-    sample = rows.select("sort_key").sample(wanted / max(available, wanted), seed=0)
+    size: int
+    json: str
+
+
+def sample_cuts(rows: DataFrame, slices: int, row_count: int) -> Cuts:
+    """Cuts for about so many slices of equal size, from a sample that their number bounds."""
+    wanted = SAMPLED_KEYS_PER_SLICE * slices
+    sample = rows.select("sort_key").sample(wanted / max(row_count, wanted), seed=0)
     spaced = f"filter(sort_array(collect_list(sort_key)), (k, i) -> i % {SAMPLED_KEYS_PER_SLICE} = 0)"
-    cuts, json = summarize(sample, cuts=f"size({spaced})", json=f"to_json({spaced})").first()
+    return Cuts(*summarize(sample, cuts=f"size({spaced})", json=f"to_json({spaced})").first())
+
 
-    halvings = constant([1 << bit for bit in range(cuts.bit_length(), -1, -1)])
-    next_boundary = f"try_element_at({_key_constant(json, rows, 'array<{}>')}, passed + step)"
+def cut_into_slices(rows: DataFrame, cuts: Cuts) -> DataFrame:
+    """Add each row's ``slice``: the number of cuts up to its key."""
+    halvings = constant([1 << bit for bit in range(cuts.size.bit_length(), -1, -1)])
+    next_boundary = f"try_element_at({_key_constant(cuts.json, rows, 'array<{}>')}, passed + step)"
     search = f"aggregate({halvings}, 0, (passed, step) -> passed + IF({next_boundary} <= k, step, 0))"
     return derive(rows, slice=f"coalesce(transform(array(sort_key), k -> {search})[0], 0)")
 
 
+def in_slices(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Cut the order into stretches of about equal size, and add each row's ``slice`` number.
+
+    The boundaries are fixed in the plan, so a retried task cuts its rows the same way.
+    """
+    available = rows.count() if row_count is None else row_count
+    return cut_into_slices(rows, sample_cuts(rows, slice_count(rows.sparkSession), available))
+
+
 def running_sums(sliced: DataFrame, within: Sequence[str] = (), **amounts: str) -> DataFrame:
     """Add the running sum of each amount in ``sort_key`` order, restarting per ``within`` group.
 

@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docktally.session import set_if_unset, shuffle_partitions, temporarily
+from docktally.session import temporarily
 from docktally.sources.files import Folder
 
 MAX_PINNED_ROWS = 1000
@@ -49,21 +49,6 @@ def stage(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stage_bucketed(rows: DataFrame, key: str, purpose: str) -> DataFrame:
-    """Like ``stage``, but a join on ``key`` then neither shuffles nor sorts these rows."""
-    spark, name = rows.sparkSession, f"docktally_{uuid.uuid4().hex}"
-    buckets = shuffle_partitions(spark)
-    # Spark trusts the order of a bucket only if it is one file, and only if it is asked to.
-    set_if_unset(spark, "spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, purpose)}/rows")
-    try:
-        return spark.table(name)
-    finally:
-        # The frame already knows the files and their layout, and an external table's files stay.
-        spark.sql(f"DROP TABLE {name}")
-
-
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Give a many-step job a function that stages its working tables, and remove them after the block.
@@ -81,6 +66,11 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Keep]:
         yield keep
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, from that of their files. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once and hold it in the plan, or stage it if it has too many rows for that."""
     rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()

@@ -10,7 +10,7 @@ from docktally.jobs import loading
 from docktally.jobs.ledger import load_ledger
 from docktally.jobs.outputs import Outputs
 from docktally.jobs.reaudit import reaudit
-from docktally.operators import audit, divisors, reconcile
+from docktally.operators import audit, divisors
 from docktally.sources import schemas
 from docktally.sources.readers import read_table
 
@@ -80,13 +80,13 @@ def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     The first is the line with the lowest id, whatever its date, so ``days_after_original`` can be
     negative.
     """
-    return reconcile.duplicate_bills(Books(spark, data_dir).bills)
+    return Books(spark, data_dir).bills.duplicates()
 
 
 def manifested_not_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that bill a label which never got an outbound scan."""
     return project(
-        Books(spark, data_dir).bills.where("NOT shipped_scan"),
+        Books(spark, data_dir).bills.marked().where("NOT shipped_scan"),
         "invoice_line_id", "tracking_id", "carrier", "invoice_date", "billed_total",
         also_duplicate="is_duplicate",
     )

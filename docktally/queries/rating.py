@@ -11,8 +11,9 @@ from docktally.functions.tariff import FEES
 from docktally.jobs import loading
 from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.publication import publish
 from docktally.operators import rating, scorecards
-from docktally.plans.formulas import computed_once
+from docktally.plans.concurrency import concurrently
 from docktally.sources import schemas
 from docktally.sources.prices import PriceList
 from docktally.sources.readers import read_table
@@ -35,11 +36,19 @@ def manifest_intake(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rate_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store what each shipment should cost and whether it arrived late, in folders by month.
 
-    One row per accepted shipment, as read back from the table. Rejected rows go to the quarantine.
+    One row per accepted shipment, as read back from the table. Rejected rows go to the quarantine. In an
+    ``output_dir`` the rows are also published at ``data/shipments.parquet``.
     """
     books, outputs = Books(spark, data_dir), Outputs(spark, output_dir)
-    shipments = loading.store_rated_manifest(books, outputs)
-    loading.quarantine_manifest(books, outputs, shipments)
+    books.require("labels", "card")
+    books.card.require()
+    shipments, _ = concurrently(
+        spark,
+        lambda: loading.store_rated_manifest(books, outputs),
+        lambda: loading.quarantine_manifest(books, outputs),
+    )
+    if output_dir:
+        publish(spark, output_dir, shipments=shipments)
     return shipments
 
 
@@ -113,7 +122,7 @@ def shipment_quote(
     books = Books(spark, data_dir)
     card = books.card.changed(change).with_divisors(divisors or {})
     quotes = rating.quote(books.parcels, card, None if prices is None else PriceList(prices))
-    return computed_once(quotes).selectExpr(
+    return rating.priced_once(quotes).selectExpr(
         "tracking_id", "billable_lb", "published_base", "base", *FEES,
         "accessorials", "fuel_pct", "fuel", "total",
     )

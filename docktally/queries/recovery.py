@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally.books import Books
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.publication import publish
 from docktally.operators import blind_spots, detection, disputes, intake
 from docktally.operators.audit import IS_EXCEPTION
 
@@ -14,11 +15,14 @@ def exception_register(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Publish every flagged line as the CSV register to dispute from, largest recovery first.
 
     The rows are returned as read back from the files, which keep any text intact and empty text apart
-    from null.
+    from null. In an ``output_dir`` the latest register is always at ``outputs/exception_register.csv``.
     """
     lines, _ = Books(spark, data_dir).audit(disputes.REGISTER_COLUMNS, where=IS_EXCEPTION)
-    register = Outputs(spark, output_dir).report("exception_register")
-    return register.replace(disputes.exception_register(lines))
+    report = Outputs(spark, output_dir).report("exception_register")
+    register = report.replace(disputes.exception_register(lines))
+    if output_dir:
+        publish(spark, output_dir, exception_register=register)
+    return register
 
 
 def recovery_summary(spark: SparkSession, data_dir: str) -> DataFrame:

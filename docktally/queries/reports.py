@@ -6,18 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docktally.analyses import overview, run_analysis, sql_text
 from docktally.books import Books
+from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.outputs import Outputs
+from docktally.jobs.publication import control_totals, publish_review
 from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import query_review, run_analyses
 from docktally.operators import disputes, headlines, packaging, scorecards, shopping
 from docktally.operators.audit import IS_EXCEPTION
 from docktally.operators.capacity import plan_services
 from docktally.plans.concurrency import concurrently
+from docktally.sources import schemas
+from docktally.sources.readers import read_table
 
 
 def spend_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole review: store the rated tables and nine reports, and give 24 headline figures."""
-    return SpendReview(Books(spark, data_dir), Outputs(spark, output_dir)).run()
+    """Run the whole review: store the rated tables and nine reports, and give 24 headline figures.
+
+    In an ``output_dir`` they are also published at fixed paths, under ``data/`` and ``outputs/``.
+    """
+    metrics = SpendReview(Books(spark, data_dir), Outputs(spark, output_dir)).run()
+    if output_dir:
+        publish_review(spark, output_dir)
+    return metrics
+
+
+def published_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the review at fixed paths, then replace it with the review of the amended manifest.
+
+    One row per published table or report, with the number of rows and the control total that a reader
+    finds at its path afterwards.
+    """
+    books, outputs = Books(spark, data_dir), Outputs(spark, output_dir)
+    amendments = read_table(spark, data_dir, schemas.AMENDMENTS)
+    SpendReview(books, outputs).run()
+    publish_review(spark, outputs.folder)
+
+    amended = Books(spark, data_dir, books.card)
+    amended.manifest = merge_amendments(books, Outputs(spark), amendments).select(*schemas.MANIFEST.columns)
+    SpendReview(amended, outputs).run()
+    publish_review(spark, outputs.folder)
+    return control_totals(spark, outputs.folder)
 
 
 def analysis_pack(

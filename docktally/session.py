@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ _THROUGHPUT_JVM = (
     " -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m"
 )
 
+_LENDING_DEFAULTS = threading.RLock()
+
 
 def get_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -69,3 +72,15 @@ def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, give values to those of the settings that the session's owner has not chosen.
+
+    Threads take turns, so that none mistakes another's value for the owner's.
+    """
+    with _LENDING_DEFAULTS:
+        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        with temporarily(spark, unset):
+            yield

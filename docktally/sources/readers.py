@@ -5,6 +5,11 @@ A table lives at ``<folder>/<table>.parquet``, which is one Parquet file or a fo
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
@@ -39,10 +44,10 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _open(reader: DataFrameReader, folder: str, schema: Schema) -> DataFrame:
+def _open(reader: DataFrameReader, folder: str, schema: Schema, source: str = "parquet") -> DataFrame:
     path = f"{folder}/{schema.table}.parquet"
     try:
-        return reader.parquet(path)
+        return reader.load(path, source)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -57,6 +62,35 @@ def read_table(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
     return conform(_open(spark.read, folder, schema), schema)
 
 
+class InputFile(NamedTuple):
+    """One file of an input table, with its size in bytes and the time of its last change."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def stamp(self) -> str:
+        """A short text that changes when the file does."""
+        return hashlib.blake2b(repr(tuple(self)).encode(), digest_size=10).hexdigest()
+
+
+def table_files(spark: SparkSession, folder: str, schema: Schema) -> list[InputFile]:
+    """The files that an input table has now. None of them is opened."""
+    listing = _open(spark.read, folder, schema, "binaryFile")
+    files = listing.selectExpr("path", "length", "unix_micros(modificationTime)").collect()
+    if not files:
+        raise MissingTable(f"input table {schema.table} is missing: it has no files in {folder}")
+    return [InputFile(*file) for file in files]
+
+
+def read_files(spark: SparkSession, folder: str, schema: Schema, files: Iterable[InputFile]) -> DataFrame:
+    """Read some of the files of an input table that is a folder."""
+    # Spark takes every path as a pattern.
+    paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files)
+    return conform(spark.read.option("basePath", f"{folder}/{schema.table}.parquet").parquet(*paths), schema)
+
+
 def read_stream(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -10,14 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docktally.books import Books
 from docktally.functions.expressions import derive, summarize
+from docktally.jobs.manifest_index import ManifestIndex
 from docktally.jobs.outputs import Outputs
 from docktally.operators import intake
-from docktally.session import set_if_unset
+from docktally.session import by_default
 from docktally.sources import schemas
 from docktally.sources.readers import read_stream
 from docktally.sources.tables import Table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+# A query copies its session's settings when it starts, so these need to hold only for that moment.
+_STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -38,15 +45,21 @@ def without_copies(stream: DataFrame) -> DataFrame:
     Unlike ``dropDuplicates``, an aggregate combines a flood of copies before the shuffle. The timestamp
     is that of the micro-batch, which a replay keeps. The query must run in update mode.
     """
-    # Spark doubts a second aggregate after this one, since it cannot know that no row comes out twice.
-    set_if_unset(
-        stream.sparkSession, "spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false"
-    )
     stamped = derive(stream, batch="current_timestamp()")
     seen = summarize(stamped, stream.columns, is_new="min(batch) = max(batch)")
     return seen.where("is_new").drop("is_new")
 
 
+def once_per_id(stream: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of a file stream's first row for each key. The state holds keys, and never rows.
+
+    Copies are first dropped within each split of a file, so that a flood of them does not meet in one task.
+    """
+    split = "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split"
+    once_per_split = stream.selectExpr(*columns, split).dropDuplicates([key, "split"])
+    return once_per_split.drop("split").dropDuplicates([key])
+
+
 class StreamJob:
     """The queries of one job. Leaving the ``with`` block waits for them, and stops all if one fails.
 
@@ -58,10 +71,6 @@ class StreamJob:
         self._pace = pace
         self._queries: list[StreamingQuery] = []
         self.outputs = Outputs(books.spark, f"{outputs.folder}/{name}")
-        store = "spark.sql.streaming.stateStore"
-        set_if_unset(books.spark, f"{store}.providerClass", _ROCKSDB)
-        set_if_unset(books.spark, f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
-        set_if_unset(books.spark, f"{store}.rocksdb.trackTotalNumberOfRows", "false")
 
     def __enter__(self) -> StreamJob:
         return self
@@ -81,7 +90,11 @@ class StreamJob:
     def invoice_lines(self, columns: Sequence[str] = ("* EXCEPT (zone_billed, error_label)",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
         valid = self._valid_rows(schemas.INVOICES, intake.invoice_status(self._books.card), "invoices")
-        return without_copies(valid.selectExpr(*columns))
+        return once_per_id(valid, "invoice_line_id", columns)
+
+    def manifest_index(self) -> ManifestIndex:
+        """The job's index of the manifest, which a restart finds again."""
+        return ManifestIndex(self._books, f"{self.outputs.folder}/manifest_index")
 
     def append(self, name: str, stream: DataFrame) -> None:
         """Append a stream without state to a folder of Parquet files."""
@@ -119,4 +132,5 @@ class StreamJob:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = f"{self.outputs.folder}/checkpoints/{name}"
-        self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        with by_default(self._books.spark, _STATE_SETTINGS):
+            self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

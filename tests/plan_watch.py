@@ -95,3 +95,37 @@ def recorded_plans() -> Iterator[dict[str, list[str]]]:
             for name in names:
                 patch.setattr(owner, name, recording(getattr(owner, name)))
         yield plans
+
+
+def _operators(plan) -> Iterator:
+    """The operators that ran for a plan, through all its adaptive stages. Reused ones come once."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _operators(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _operators(plan.plan())
+    else:
+        yield plan
+        for number in range(plan.children().size()):
+            yield from _operators(plan.children().apply(number))
+
+
+@dataclass
+class Work:
+    """What a frame that has been collected took, by the metrics of its operators."""
+
+    rows: DataFrame
+
+    def _total(self, kind: str, metric: str, mentioning: str) -> int:
+        operators = _operators(self.rows._jdf.queryExecution().executedPlan())
+        of_kind = (operator for operator in operators if operator.nodeName().startswith(kind))
+        chosen = (operator for operator in of_kind if mentioning in operator.schemaString())
+        return sum(operator.metrics().apply(metric).value() for operator in chosen)
+
+    def files_read(self, with_column: str) -> int:
+        return self._total("Scan parquet", "numFiles", with_column)
+
+    def rows_read(self, with_column: str) -> int:
+        return self._total("Scan parquet", "numOutputRows", with_column)
+
+    def rows_shuffled(self, with_column: str) -> int:
+        return self._total("Exchange", "shuffleRecordsWritten", with_column)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from docktally.operators import rating
 from docktally.sources import schemas
@@ -61,6 +62,8 @@ SCENARIOS = [
     ("rebid", -0.03, -0.02, 0.01, 0.02, -0.02, 180),
 ]
 
+LABEL_FORMAT = "N%09d"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -128,6 +131,18 @@ def manifest(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(table(schemas.MANIFEST, rows))
 
 
+def label(number: int) -> str:
+    return LABEL_FORMAT % number
+
+
+def numbered_manifest(spark: SparkSession, rows: int, number: str = "id") -> DataFrame:
+    """Plain parcels of many clients, whose labels are numbered by an expression of the row's ``id``."""
+    plain = {name: F.lit(value) for name, value in shipment().items()}
+    own = {"tracking_id": F.format_string(LABEL_FORMAT, F.expr(number)), "client": F.expr(number) % 997}
+    typed = ((plain | own)[name].cast(kind).alias(name) for name, kind in schemas.MANIFEST.columns.items())
+    return spark.range(rows, numPartitions=4).select(*typed)
+
+
 def invoices(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(table(schemas.INVOICES, rows))
 

@@ -5,14 +5,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from docktally import Books, InputError, RateCard
+from docktally import Books, InputError, RateCard, queries
 from docktally.operators import intake
+from docktally.plans import joins
 from docktally.sources import readers, schemas
 from tests import samples
+from tests.comparison import assert_same_rows, expected
+from tests.plan_watch import Work
 from tests.samples import bill, shipment
 
 
-def test_manifest_rows_get_the_first_status_that_applies(spark, card):
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(intake, "MIN_BYTES_FOR_LABEL_PASS", 0)
+
+
+@pytest.mark.parametrize(("min_bytes", "max_repeated"), [(1 << 30, 100), (0, 100), (0, 1)])
+def test_manifest_rows_get_the_first_status_that_applies(spark, card, monkeypatch, min_bytes, max_repeated):
+    monkeypatch.setattr(intake, "MIN_BYTES_FOR_LABEL_PASS", min_bytes)
+    monkeypatch.setattr(intake, "MAX_REPEATED_LABELS", max_repeated)
     rows = [
         *[shipment("copied", client=None)] * 3,
         shipment("null and bad", zone=None, manifest_weight_lb=-1.0),
@@ -22,9 +33,8 @@ def test_manifest_rows_get_the_first_status_that_applies(spark, card):
         *(shipment("one good", das_type=area) for area in (0, 4)),
         *[shipment(None)] * 2,
     ]
-    manifest = samples.manifest(spark, rows)
-    accepted = intake.accepted_shipments(manifest, card)
-    rejected = intake.rejected_shipments(manifest, accepted, card).collect()
+    labels = intake.Labels(samples.manifest(spark, rows))
+    accepted, rejected = labels.accepted(card), labels.rejected(card).collect()
 
     assert [(row.tracking_id, row.copies) for row in accepted.collect()] == [("copied", 3)]
     assert {(row.tracking_id, row.copies, row.status) for row in rejected} == {
@@ -40,6 +50,27 @@ def test_manifest_rows_get_the_first_status_that_applies(spark, card):
     assert 3 + sum(row.copies for row in rejected) == len(rows)
 
 
+def test_only_the_rows_of_repeated_labels_are_shuffled(spark, card, as_if_large):
+    manifest = samples.numbered_manifest(spark, 50_500, "id % 50000")
+    totals = intake.Labels(manifest).accepted(card).groupBy("copies").count()
+    assert sorted(totals.collect()) == [(1, 49_500), (2, 500)]
+    assert Work(totals).rows_shuffled("tracking_id") < 1010
+
+
+def test_labels_that_only_share_a_bit_with_a_repeated_one_are_accepted(spark, card, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    labels = intake.Labels(samples.numbered_manifest(spark, 1020, "id % 1000"))
+    assert sorted(labels.accepted(card).groupBy("copies").count().collect()) == [(1, 980), (2, 20)]
+    assert labels.rejected(card).isEmpty()
+
+
+@pytest.mark.parametrize("books", ["odd_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", ["manifest_intake", "invoice_audit"])
+def test_finding_the_repeated_labels_first_changes_no_result(spark, request, as_if_large, books, name):
+    folder = request.getfixturevalue(books)
+    assert_same_rows(queries.by_name()[name](spark, folder), expected(folder, name))
+
+
 def test_invoice_lines_get_the_first_status_that_applies(spark, card):
     rated = samples.rated(spark, card, [shipment()]).first()
     lines = [

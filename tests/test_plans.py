@@ -6,15 +6,16 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from docktally import Books
 from docktally.functions.expressions import constant, derive
-from docktally.operators import packaging, rate_change, shopping
+from docktally.operators import intake, packaging, rate_change, rating, shopping
 from docktally.plans import joins, ranking, staging
 from docktally.plans.joins import HotKeys, skew_join
 from tests import awkward
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, expected, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -128,6 +129,31 @@ def test_a_filter_on_a_price_does_not_copy_its_formulas(spark, year_dir):
         assert len(physical_plan(rows.where(condition))) < len(physical_plan(rows)) + 2000
 
 
+@pytest.mark.parametrize("min_bytes", [intake.MIN_BYTES_FOR_LABEL_PASS, 0])
+def test_a_filter_on_the_label_reaches_the_scan_below_any_prices(spark, year_dir, monkeypatch, min_bytes):
+    monkeypatch.setattr(intake, "MIN_BYTES_FOR_LABEL_PASS", min_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    books, label = Books(session, year_dir), expected(year_dir, "rate_manifest")["tracking_id"][0].as_py()
+    for name, rows in {
+        "rate_manifest": books.shipments.where("expected_total > 0"),
+        "least_cost_service": shopping.least_cost_plan(books.shipments, books.card),
+        "right_size_boxes": packaging.right_size(books.shipments, books.card, books.boxes),
+        "rate_change_detail": rate_change.change_detail(books.shipments, books.card),
+    }.items():
+        one, wanted = rows.where(f"tracking_id = {constant(label)}"), expected(year_dir, name)
+        scans = [line for line in physical_plan(one).splitlines() if "shipment_manifest" in line]
+        assert scans and all(f"EqualTo(tracking_id,{label})" in scan for scan in scans)
+        assert_same_rows(one.select(*wanted.column_names), wanted.filter(pc.field("tracking_id") == label))
+
+
+def test_a_month_of_a_plan_opens_only_that_months_folder(spark, year_dir):
+    books = Books(spark, year_dir)
+    stored = staging.stage(books.shipments, "test", partition_by=("month",))
+    priced = rating.priced_once(derive(stored, doubled="2 * expected_total"))
+    assert "PartitionFilters: [isnotnull(month" in physical_plan(priced.where("month = 3 AND doubled > 9"))
+
+
 def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark):
     large = staging.pin(spark.range(staging.MAX_PINNED_ROWS + 1))
     assert large.count() == staging.MAX_PINNED_ROWS + 1
