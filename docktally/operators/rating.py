@@ -25,8 +25,11 @@ PRICED_FROM = (
 
 
 def priced_once(priced: DataFrame) -> DataFrame:
-    """Keep filters from copying price formulas. Those on manifest columns or ``month`` reach the scan."""
-    return computed_once(priced, given=(*MANIFEST.columns, "month"))
+    """Keep filters from copying price formulas. Those on manifest columns or ``month`` reach the scan.
+
+    ``service`` is not among them, since the service used follows from the coverage rules.
+    """
+    return computed_once(priced, given={*MANIFEST.columns, "month"} - {"service"})
 
 
 def service_number(card: RateCard, service: str = "service") -> str:
