@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docktally.functions.expressions import derive, is_among, summarize
+from docktally.functions.expressions import constant, derive, index_in, is_among, pick, summarize
 from docktally.session import shuffle_partitions
 
 # A key is hot if it would fill this share of an average shuffle partition, and the sample has
@@ -18,6 +19,9 @@ HOT_SHARE_OF_PARTITION = 0.25
 SAMPLE_FRACTION = 0.005
 MIN_SAMPLED_ROWS = 20
 
+# A hot key is joined in this many lanes for each shuffle partition that it would fill.
+LANES_PER_PARTITION = 32
+
 # A key filter is broadcast as at most this many rows of 64 bits, however many or long its keys are.
 BITMAP_WORDS = 1 << 20
 
@@ -27,11 +31,12 @@ class HotKeys:
     """The values of a column that have too many rows to send to one task.
 
     They only decide which of two exact routes a row takes, so a key that is missed changes no result.
-    By their size there can be at most four of them per shuffle partition.
+    By their ``shares`` of the rows there can be at most four of them per shuffle partition.
     """
 
     column: str
     values: tuple = ()
+    shares: tuple[float, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> HotKeys:
@@ -42,8 +47,9 @@ class HotKeys:
         heaviest = frequent.orderBy("count", ascending=False).limit(int(most)).collect()
         if not heaviest:
             return cls(column)
-        enough = sample.count() / most
-        return cls(column, tuple(key for key, sampled in heaviest if sampled >= enough))
+        total = sample.count()
+        shares = {key: sampled / total for key, sampled in heaviest if sampled * most >= total}
+        return cls(column, tuple(shares), tuple(shares.values()))
 
     def _is_hot(self) -> Column:
         is_named = F.expr(is_among(self.column, (value for value in self.values if value is not None)))
@@ -62,19 +68,30 @@ class HotKeys:
         others = rows.where(~is_hot.eqNullSafe(True))
         return ordinary(others).unionByName(crowded(rows.where(is_hot)))
 
-    def broadcast(self, lookup: DataFrame) -> DataFrame:
-        """The hot keys' part of a table with few rows per key, which their number bounds."""
-        return F.broadcast(lookup.where(self._is_hot()))
+    def lanes(self, partitions: int) -> str:
+        """Over how many lanes the rows of a row's key are to be spread; one unless it is hot."""
+        counts = (math.ceil(LANES_PER_PARTITION * partitions * share) for share in self.shares)
+        by_key = dict(zip(self.values, counts, strict=True))
+        of_null, keys = by_key.pop(None, 1), list(by_key)
+        of_hot = pick(list(by_key.values()), index_in(constant(keys), self.column)) if keys else "1"
+        return f"IF({is_among(self.column, keys)}, {of_hot}, IF({self.column} IS NULL, {of_null}, 1))"
 
 
 def skew_join(many: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Join to a table with few rows per key. The rows of hot keys are joined without a shuffle."""
+    """An inner, left, semi or anti join of distinct rows to a table with few rows per key.
+
+    The rows of a hot key are dealt into lanes by their content, and its lookup rows are repeated for each
+    lane. Each side goes through one scan and one shuffle, and neither has to fit a broadcast.
+    """
     hot = HotKeys.find(many, key)
-    return hot.route(
-        many,
-        ordinary=lambda rows: rows.join(lookup, key, how),
-        crowded=lambda rows: rows.join(hot.broadcast(lookup), key, how),
-    )
+    if not hot.values:
+        return many.join(lookup, key, how)
+    partitions = shuffle_partitions(many.sparkSession)
+    lanes = hot.lanes(partitions)
+    # One key's rows compress so well that Spark would merge their partitions into very few.
+    dealt = derive(many, _lane=f"int(pmod(xxhash64(*), {lanes}))").repartition(partitions, key, "_lane")
+    repeated = derive(lookup, _lane=f"explode(sequence(0, {lanes} - 1))")
+    return dealt.join(repeated.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
 class KeyFilter:

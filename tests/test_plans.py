@@ -16,6 +16,7 @@ from docktally.plans import joins, ranking, staging
 from docktally.plans.joins import HotKeys, skew_join
 from tests import awkward
 from tests.comparison import assert_same_rows, expected, physical_plan
+from tests.plan_watch import Work
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,7 @@ def test_a_search_recovers_from_an_empty_sample_and_from_a_missed_bracket(spark,
     assert sizes == [10**15, 3000, 10**15, 3000]
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_skew_join_equals_a_plain_join(spark, how):
     many = spark.range(30_000).selectExpr("id", "elt(int(id % 3) + 1, 'hot', NULL, string(id)) AS key")
     lookup = spark.range(500).selectExpr("IF(id = 0, 'hot', string(id)) AS key", "id AS value")
@@ -79,6 +80,20 @@ def test_a_skew_join_equals_a_plain_join(spark, how):
     assert_same_rows(skew_join(many, lookup, "key", how), many.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_skew_join_spreads_a_hot_key_in_one_pass_and_broadcasts_nothing(spark, hot):
+    key = f"IF(id % 3 = 0, {constant(hot)}, string(id)) AS key"
+    many = staging.stage(spark.range(30_000, numPartitions=1).selectExpr("id AS line", key), "test")
+    lookup = staging.stage(spark.range(6).selectExpr("id AS value", key), "test")
+    joined = skew_join(many, lookup, "key", "left").selectExpr("*", "spark_partition_id() AS task")
+    per_task = Counter(row.task for row in joined.collect() if row.key == hot)
+
+    assert max(per_task.values()) < 0.45 * per_task.total()
+    assert (Work(joined).rows_read("line"), Work(joined).rows_shuffled("line")) == (30_000, 30_000)
+    assert "Broadcast" not in physical_plan(joined)
+    assert_same_rows(joined.drop("task"), many.join(lookup, "key", "left"))
+
+
 def test_a_key_that_is_small_beside_a_partition_is_not_hot(spark):
     rows = spark.range(1_000_000).selectExpr("IF(id < 20000, -1, IF(id < 200000, -2, id)) AS key")
     assert HotKeys.find(rows, "key").values == (-2,)
