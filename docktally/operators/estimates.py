@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docktally.functions import money
-from docktally.functions.expressions import constant, derive, first_match, project, summarize
+from docktally.functions.expressions import constant, derive, first_match, is_among, project, summarize
 from docktally.operators import intake, rating, shopping
 from docktally.plans import ranking
 from docktally.plans.staging import pin, stage
 from docktally.sources.card import RateCard
+from docktally.sources.schemas import MANIFEST
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
@@ -66,7 +67,7 @@ def sample_per_service(
 
     It holds the shipments with the smallest hashes, so the same input gives the same sample. One pass
     counts every slice of the hash range, and keeps the rows of the slices that ``rough_sizes`` call
-    for. Should those be too few, a second pass keeps all.
+    for. Should those be too few, a second pass goes by the exact sizes, and a third keeps all.
     """
     bits = (one_in * ranking.slice_count(shipments.sparkSession)).bit_length()
     draw = "xxhash64(tracking_id)"
@@ -87,7 +88,8 @@ def sample_per_service(
     wanted = f"least(population, greatest({at_least}, (population + {one_in - 1}) div {one_in}))"
     needed = pin(derive(sizes, sample_size=wanted).where("before < sample_size"))
     if not needed.where(f"NOT {is_kept}").isEmpty():
-        return sample_per_service(shipments, one_in, at_least)
+        exact = dict(needed.select("service", "population").distinct().collect())
+        return sample_per_service(shipments, one_in, at_least, None if exact == rough_sizes else exact)
     place = f"before + row_number() OVER (PARTITION BY service, slice ORDER BY {draw}, tracking_id)"
     kept = counted.where("row IS NOT NULL").select("slice", "row.*")
     candidates = kept.join(F.broadcast(needed), ["service", "slice"])  # services x slices at most
@@ -97,13 +99,15 @@ def sample_per_service(
 def sampled_savings(manifest: DataFrame, card: RateCard, one_in: int = 20, at_least: int = 500) -> DataFrame:
     """Each service's rate-shop savings and their standard error, from rating and shopping only a sample.
 
-    The raw ``manifest`` goes through intake once. Its valid rows, copies and all, give the rough sizes.
+    The services that the raw ``manifest`` asks for give the rough sizes. Of a drawn row, only the columns
+    that a price depends on are kept.
     """
-    valid = intake.valid_rows(manifest, card)
-    rough_sizes = dict(rating.choose_service(valid, card).groupBy("service").count().collect())
-    parcels = rating.choose_service(intake.Labels(manifest).accepted(card), card).select(*manifest.columns)
-    sample = sample_per_service(parcels, one_in, at_least, rough_sizes)
-    rated = rating.rate_shipments(sample, card, keep=("population",))
+    requested = manifest.where(is_among("service", card.service_names)).groupBy("service").count()
+    parcels = rating.choose_service(intake.Labels(manifest).accepted(card), card)
+    narrow = parcels.select("tracking_id", *rating.PRICED_FROM)
+    sample = sample_per_service(narrow, one_in, at_least, dict(requested.collect()))
+    unread = {n: f"CAST(NULL AS {kind})" for n, kind in MANIFEST.columns.items() if n not in narrow.columns}
+    rated = rating.rate_shipments(derive(sample, **unread), card, keep=("population",))
     plan = shopping.least_cost_plan(rated, card, keep=["population"])
     unsampled_share = "(1 - count(*) / max(population))"
     variance = "coalesce(var_samp(savings), 0D)"
