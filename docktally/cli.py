@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", help="folder with the input tables, to rate and audit first")
     publish = commands.add_parser("publish", parents=[common], help="put a review at its fixed paths again")
     publish.add_argument("review", metavar="FOLDER", help="output folder of a finished spend_review")
+    publish.add_argument("--database", help="also name the outputs as tables in this database of the catalog")
     return parser
 
 
@@ -93,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "run":
             result = _run(spark, options)
         elif options.command == "publish":
-            publish_review(spark, options.review)
+            publish_review(spark, options.review, options.database)
             result = control_totals(spark, options.review)
         elif options.review:
             result = query_review(spark, options.review, options.statement)

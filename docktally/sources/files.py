@@ -21,6 +21,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def full_path(self, name: str) -> str:
+        """The path of a file or subfolder that means the same to every application."""
+        return self._files.makeQualified(self._child(name)).toString()
+
     def holds(self, name: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self._files.exists(self._child(name))

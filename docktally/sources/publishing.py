@@ -12,6 +12,7 @@ from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from docktally.plans.concurrency import concurrently
 from docktally.sources.files import Folder
@@ -73,6 +74,21 @@ class Publisher:
         reader = self._spark.read.format(file_format.name).options(**file_format.read_options)
         return reader.load(f"{self._folder.path}/{path}")
 
+    def register(self, path: str, table: str, schema: StructType) -> None:
+        """Name a published path as an external table of the catalog, which gives a report its types too.
+
+        The name lasts through later editions. One that stands for another place is refused and left as it is.
+        """
+        catalog, file_format, location = self._spark.catalog, format_of(path), self._folder.full_path(path)
+        if not catalog.tableExists(table):
+            options = {name: str(value) for name, value in file_format.read_options.items()}
+            catalog.createTable(table, location, file_format.name, schema, **options)
+            return
+        details = self._spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": table}).collect()
+        if ("Location", location) not in (detail[:2] for detail in details):
+            raise ValueError(f"the table {table} exists, and does not lie at {location}")
+        catalog.refreshTable(table)
+
     def _write(self, output: Output, file_format: FileFormat, edition: str) -> str:
         rows, written = output.rows, f"{edition}/written/{output.path}"
         if output.one_file:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docktally import Books, InputError, Outputs, cli, publish_review
-from docktally.jobs.publication import CONTROL_COLUMNS, path_of
+from docktally.jobs.publication import CONTROL_COLUMNS, path_of, publish
 from docktally.queries import rating, recovery, reports
 from docktally.sources.files import Folder
 from docktally.sources.publishing import Output, Publisher
@@ -68,6 +68,13 @@ def published(spark, data_root, awkward_dir, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture
+def database(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("catalog")
+    spark.sql(f"CREATE DATABASE {folder.name} LOCATION '{folder}'")
+    return folder.name
+
+
 @pytest.mark.parametrize("name", CONTROL_COLUMNS)
 def test_each_path_holds_exactly_the_latest_runs_rows(published, awkward_dir, name):
     assert_published(published, name, awkward_dir)
@@ -78,6 +85,30 @@ def test_plain_spark_reads_the_latest_table_by_its_path(spark, published, awkwar
     assert_same_rows(found, expected(awkward_dir, "rate_manifest"))
 
 
+def test_catalog_tables_are_typed_and_follow_a_rerun(spark, published, awkward_dir, database, tmp_path):
+    folder = str(shutil.copytree(published, tmp_path / "a review"))
+    older = Outputs(spark, folder).table("rated_manifest").read().limit(3)
+    publish(spark, folder, database, shipments=older)
+    assert spark.table(f"{database}.shipments").count() == 3
+
+    assert cli.main(["publish", folder, "--database", database]) == 0
+    assert_same_rows(spark.table(f"{database}.shipments"), expected(awkward_dir, "rate_manifest"))
+    for name in CONTROL_COLUMNS:
+        wanted = expected(awkward_dir, STATEMENTS.get(name, name))
+        assert_same_rows(spark.newSession().table(f"{database}.{name}"), wanted)
+
+
+def test_a_missing_database_and_the_table_of_another_folder_are_refused(spark, database, tmp_path):
+    with pytest.raises(InputError, match="no database"):
+        publish(spark, str(tmp_path), "absent", shipments=spark.range(1))
+    assert not any(tmp_path.iterdir())
+
+    publish(spark, str(tmp_path / "theirs"), database, shipments=spark.range(2))
+    with pytest.raises(ValueError, match="does not lie at"):
+        publish(spark, str(tmp_path / "ours"), database, shipments=spark.range(1))
+    assert spark.table(f"{database}.shipments").count() == 2
+
+
 def test_reports_keep_their_order_and_the_short_ones_are_plain_files(published):
     register = read(published / "outputs/exception_register.csv").to_pylist()
     order = [(-row["recovery_usd"], row["invoice_line_id"]) for row in register]
