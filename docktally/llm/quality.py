@@ -1,13 +1,15 @@
 """Quality rules: a document stays if it is long enough, not repetitive, and mostly content.
 
 Which of its lines are content and which boilerplate is decided by the model in ``line_crf``, so that
-a short line is judged with its neighbours. Lines end at a line feed; those without a word have no label.
+a short line is judged with its neighbours. It sees each line's form, and whether many other documents have
+it too. Lines end at a line feed; those without a word have no label.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from docktally.llm.arrays import byte_lists, chain_hash, list_array, owners, sums
 from docktally.llm.corpus import Columns, documents, map_texts, one_per_id, text_column
 from docktally.llm.line_crf import LineCrf
+from docktally.llm.shared_lines import SharedLines, line_ranges
 from docktally.llm.text import Words, hash_ranges, split_words
 
 # The features of a line, and the weight of each before any training. Shares run from 0 to 1.
@@ -26,6 +29,7 @@ PRIOR_WEIGHTS = {
     "is_short_sentence": 1.5,
     "is_fragment": -1.5,
     "is_duplicate": -1.5,
+    "is_borrowed": -12.0,
     "symbol_share": -25.0,
     "exclamation_share": -15.0,
     "capital_share": -4.0,
@@ -33,7 +37,6 @@ PRIOR_WEIGHTS = {
     "repeat_share": -3.0,
     "stutter_share": -5.0,
 }
-PRIOR_MODEL = LineCrf(tuple(PRIOR_WEIGHTS.values()), switch_cost=2.0)
 
 SYMBOLS = b"#*$%&|<>"
 # The last bytes of the marks that end a sentence; 0x82 is that of the ideographic full stop.
@@ -60,33 +63,45 @@ class QualityRules:
     min_content_share: float = 0.5
 
 
-def _repeats(keys: np.ndarray, stable: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The places of neighbouring pairs of equal keys; the earlier comes first if ``stable``."""
-    order = np.argsort(keys, stable=stable)
-    ordered = keys[order]
-    pairs = np.flatnonzero(ordered[1:] == ordered[:-1])
-    return order[pairs], order[pairs + 1]
+@dataclass(frozen=True)
+class LineModel:
+    """The random field, and the lines that are shared in the corpus that it was trained on."""
+
+    crf: LineCrf
+    shared: SharedLines = SharedLines()
+
+
+PRIOR_MODEL = LineModel(LineCrf(tuple(PRIOR_WEIGHTS.values()), switch_cost=2.0))
+
+
+def _occurs_twice(keys: np.ndarray) -> np.ndarray:
+    """Which keys have an equal one. It sorts them in place."""
+    order = np.argsort(keys)
+    keys.sort()
+    same = keys[1:] == keys[:-1]
+    twice = np.zeros(len(keys), bool)
+    twice[order[1:]] = same
+    twice[order[:-1]] |= same
+    return twice
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:
     """Which words lie in a window of three that their text has more than once."""
-    text = owners(words.bounds).view(np.uint64)
-    starts = np.flatnonzero(text[2:] == text[:-2])
-    windows = chain_hash([words.hashes[:-2], words.hashes[1:-1], words.hashes[2:], text[2:]])[starts]
-    repeated = starts[np.concatenate(_repeats(windows))]
-    covered = np.zeros(len(text), bool)
-    covered[repeated] = covered[repeated + 1] = covered[repeated + 2] = True
-    return covered
+    hashes, text = words.hashes, owners(words.bounds).astype(np.uint32)
+    is_whole = text[2:] == text[:-2]
+    windows = chain_hash([hashes[:-2], hashes[1:-1], hashes[2:], text[2:]])[is_whole]
+    opens_repeat = np.zeros(len(hashes), bool)
+    opens_repeat[:-2][is_whole] = _occurs_twice(windows)
+    return opens_repeat | np.roll(opens_repeat, 1) | np.roll(opens_repeat, 2)
 
 
-def count_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def count_lines(texts: pa.Array, shared: SharedLines) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Counts for each line that has a word, and the bounds between the texts' lines."""
     data, text_bounds = byte_lists(texts)
     words = split_words(texts)
-    edges = np.union1d(text_bounds, np.flatnonzero(data == ord("\n")) + 1)
-    has_word = np.diff(np.searchsorted(words.starts, edges)) > 0
-    starts, ends = edges[:-1][has_word], edges[1:][has_word]
-    ends = ends - (data[ends - 1] == ord("\n"))
+    starts, ends = line_ranges(data, text_bounds)
+    has_word = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
+    starts, ends = starts[has_word], ends[has_word]
     byte_bounds = np.append(starts, len(data))
     word_bounds = np.searchsorted(words.starts, byte_bounds)
     bounds = np.searchsorted(starts, text_bounds)
@@ -94,21 +109,23 @@ def count_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     def bytes_where(chosen: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(chosen), byte_bounds))
 
-    is_duplicate = np.zeros(len(starts), bool)
-    line_in_text = chain_hash([hash_ranges(data, starts, ends), owners(bounds).view(np.uint64)])
-    is_duplicate[_repeats(line_in_text, stable=True)[1]] = True
+    hashes, is_duplicate = hash_ranges(data, starts, ends), np.ones(len(starts), bool)
+    line_in_text = chain_hash([hashes, owners(bounds).view(np.uint64)])
+    is_duplicate[np.unique(line_in_text, return_index=True)[1]] = False
     stutters = words.hashes == np.roll(words.hashes, 1)
     stutters[word_bounds[:-1]] = False
+    chars = sums(words.ends - words.starts, word_bounds) - bytes_where((data & 0xC0) == 0x80)
     counts = {
         "words": np.diff(word_bounds),
-        "chars": sums(words.ends - words.starts, word_bounds) - bytes_where((data & 0xC0) == 0x80),
-        "symbols": bytes_where(np.logical_or.reduce([data == symbol for symbol in SYMBOLS])),
+        "chars": chars,
+        "symbols": bytes_where(reduce(np.logical_or, (data == symbol for symbol in SYMBOLS))),
         "exclamations": bytes_where(data == ord("!")),
         "capitals": bytes_where((data >= ord("A")) & (data <= ord("Z"))),
         "digits": bytes_where((data >= ord("0")) & (data <= ord("9"))),
         "repeat_words": sums(_in_repeated_window(words), word_bounds),
         "stutters": sums(stutters, word_bounds),
         "is_duplicate": is_duplicate,
+        "is_borrowed": shared.borrowed(hashes, chars, bounds),
         "ends_sentence": np.isin(data[words.ends[word_bounds[1:] - 1] - 1], list(_SENTENCE_ENDS)),
     }
     return counts, bounds
@@ -126,6 +143,7 @@ def line_features(lines: dict[str, np.ndarray]) -> np.ndarray:
         "is_short_sentence": lines["ends_sentence"] & (chars < _SHORT_LINE_CHARS),
         "is_fragment": ~lines["ends_sentence"] & (chars < _SHORT_LINE_CHARS),
         "is_duplicate": lines["is_duplicate"],
+        "is_borrowed": lines["is_borrowed"],
         "symbol_share": lines["symbols"] / chars,
         "exclamation_share": lines["exclamations"] / chars,
         "capital_share": lines["capitals"] / chars,
@@ -137,12 +155,12 @@ def line_features(lines: dict[str, np.ndarray]) -> np.ndarray:
     return np.column_stack([features[name] * evidence for name in PRIOR_WEIGHTS])
 
 
-def _training_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
-    lines, bounds = count_lines(batch["text"])
+def _training_lines(shared: SharedLines, batch: pa.RecordBatch) -> Iterator[Columns]:
+    lines, bounds = count_lines(batch["text"], shared)
     text, features = owners(bounds), line_features(lines)
     yield {
         "doc_id": batch["doc_id"].take(text),
-        "is_content": batch["is_content"].take(text),
+        "is_content": batch["is_content"].to_numpy(zero_copy_only=False)[text] & ~lines["is_borrowed"],
         "line": np.arange(len(text)) - bounds[text],
         "features": list_array(features.ravel(), np.arange(len(text) + 1) * len(PRIOR_WEIGHTS)),
     }
@@ -150,34 +168,35 @@ def _training_lines(batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 50_000
-) -> LineCrf:
-    """Train on ``labels`` (``doc_id``, ``quality`` 1 or 0); every line takes its document's label.
+) -> LineModel:
+    """Find the shared lines of all documents, and train on ``labels`` (``doc_id``, ``quality`` 1 or 0).
 
-    The sample is chosen by hash and holds at most ``max_documents`` documents and ``max_lines`` of
-    their lines. Null labels are ignored, and of conflicting ones the lower counts. Without examples
-    of both kinds the result is ``PRIOR_MODEL``.
+    A line takes its document's label, but a borrowed one is boilerplate even in a good document. The
+    sample is chosen by hash and holds at most ``max_documents`` documents and ``max_lines`` of their
+    lines. Null labels are ignored, and of conflicting ones the lower counts. Without examples of both
+    kinds the weights stay those of ``PRIOR_MODEL``.
     """
+    shared = SharedLines.of(docs)
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_content")).dropna()
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     labelled = documents(docs).join(F.broadcast(sample), "doc_id")
-    lines = map_texts(
-        labelled, _training_lines, "doc_id long, is_content boolean, line long, features array<double>"
-    )
+    ddl = "doc_id long, is_content boolean, line long, features array<double>"
+    lines = map_texts(labelled, partial(_training_lines, shared), ddl)
     run = F.xxhash64("doc_id", F.floor(F.col("line") / _RUN_LINES))
     spliced = lines.orderBy(run, "doc_id", "line").limit(max_lines).toArrow()
     # The last chain is filled up with the first lines.
     spliced = spliced.take(np.resize(np.arange(len(spliced)), len(spliced) + -len(spliced) % _CHAIN_LINES))
     is_content = spliced["is_content"].to_numpy().astype(bool).reshape(-1, _CHAIN_LINES)
     if is_content.all() or not is_content.any():
-        return PRIOR_MODEL
+        return LineModel(PRIOR_MODEL.crf, shared)
     features = spliced["features"].combine_chunks().flatten().to_numpy()
-    return PRIOR_MODEL.refit(features.reshape(*is_content.shape, -1), is_content)
+    return LineModel(PRIOR_MODEL.crf.refit(features.reshape(*is_content.shape, -1), is_content), shared)
 
 
-def _assessment(spark: SparkSession, model: LineCrf, rules: QualityRules) -> Column:
+def _assessment(spark: SparkSession, model: LineModel, rules: QualityRules) -> Column:
     def analyse(texts: pa.Array) -> Columns:
-        lines, bounds = count_lines(texts)
-        is_content = model.decode(line_features(lines), bounds)
+        lines, bounds = count_lines(texts, model.shared)
+        is_content = model.crf.decode(line_features(lines), bounds)
         words, chars, repeats = (sums(lines[name], bounds) for name in ("words", "chars", "repeat_words"))
         failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
         share = sums(lines["chars"] * is_content, bounds) / np.maximum(chars, 1)
@@ -196,7 +215,9 @@ def _assessment(spark: SparkSession, model: LineCrf, rules: QualityRules) -> Col
     return text_column(spark, analyse, _MEASURES)
 
 
-def assess(docs: DataFrame, model: LineCrf = PRIOR_MODEL, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess(
+    docs: DataFrame, model: LineModel = PRIOR_MODEL, rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Per document: ``doc_id``, its measures and the verdict.
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (characters of ``SYMBOLS``)
@@ -212,7 +233,7 @@ def assess(docs: DataFrame, model: LineCrf = PRIOR_MODEL, rules: QualityRules =
 
 
 def keep_good(
-    docs: DataFrame, model: LineCrf = PRIOR_MODEL, rules: QualityRules = QualityRules()
+    docs: DataFrame, model: LineModel = PRIOR_MODEL, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The documents that ``assess`` keeps, with all their columns. No text is shuffled."""
     return one_per_id(docs).where(_assessment(docs.sparkSession, model, rules)["kept"])

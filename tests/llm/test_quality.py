@@ -2,11 +2,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docktally.llm import quality
 from docktally.llm.corpus import read
 from docktally.llm.line_crf import LineCrf, negative_log_likelihood
+from docktally.llm.shared_lines import SharedLines
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, words_of
 
 
@@ -91,3 +93,31 @@ def test_labels_of_one_kind_leave_the_prior(spark):
 def test_fewer_lines_than_a_chain_still_train(spark):
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
     assert quality.fit_line_model(corpus(spark, [prose(0, 60), menu(4)]), labels) != quality.PRIOR_MODEL
+
+
+@pytest.mark.parametrize(("min_share", "least"), [(1e-5, 10), (0.04, 20)])
+def test_shared_lines_equal_a_plain_count_of_their_documents(spark, min_share, least):
+    notices = {documents: f"Notice {documents}" for documents in (1, 9, 10, 20, 40)}
+    texts = [
+        "\n".join([prose(n, 110), *(line for count, line in notices.items() if n < count for _ in "ab")])
+        for n in range(40)
+    ]
+    shared = SharedLines.of(corpus(spark, [*texts, *ODD_TEXTS]), min_share=min_share)
+    lines, _ = quality.count_lines(pa.array(texts), shared)
+
+    holders = Counter(line for text in texts for line in set(text.split("\n")))
+    wanted = [holders[line] >= least for text in texts for line in text.split("\n")]
+    assert lines["is_borrowed"].tolist() == wanted
+
+
+def test_a_trained_model_marks_a_notice_of_many_documents_but_not_their_copies(spark):
+    notice, story = prose(1000, 11), prose(1001, 88)
+    with_notice = [f"{prose(n, 44)}\n{notice}\n{prose(100 + n, 44)}" for n in range(40)]
+    docs = corpus(spark, [*with_notice, *[story] * 40, *(menu(20 + n) for n in range(6))])
+    verdicts = [(n, int(n < 80)) for n in range(0, 86, 2)]
+    model = quality.fit_line_model(docs, spark.createDataFrame(verdicts, "doc_id long, quality int"))
+    found = sorted(quality.assess(docs, model).collect())
+
+    assert {tuple(row.line_is_content) for row in found[:40]} == {(True, True, False, True, True)}
+    assert {tuple(row.line_is_content) for row in found[40:80]} == {(True,) * 4}
+    assert [row.kept for row in found] == [True] * 80 + [False] * 6
