@@ -7,6 +7,7 @@ lies farther from its nearest centroid than that language's own examples do is m
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,9 +26,12 @@ UNDETERMINED = "und"
 
 _FEATURE_BITS = 16
 FEATURES = 1 << _FEATURE_BITS
-# The model travels with the tasks, and this many centroids take 256 MB.
-MAX_CENTROIDS = 1024
+# The world has fewer languages, so a column with more values than this holds something else.
+MAX_LANGUAGES = 10_000
 
+_BLOCK_CENTROIDS = 128
+# Cosines that differ by less than this are equal but for rounding.
+_TIE = 1e-6
 _LONGEST_RUN = 3
 _SLICE_BYTES = 1 << 18
 _CLUSTERING_ROUNDS = 10
@@ -43,6 +47,25 @@ class Vectors:
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> Vectors:
+        """The vectors in a table's list columns ``features`` and ``weights``."""
+        features, weights = (rows[name].combine_chunks() for name in ("features", "weights"))
+        bounds = bounds_of(pc.list_value_length(features).to_numpy())
+        return cls(features.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)
+
+    def lists(self) -> Columns:
+        """The two columns that ``of`` reads."""
+        features, weights = (list_array(values, self.bounds) for values in (self.features, self.values))
+        return {"features": features, "weights": weights}
+
+    def dense(self, first: int, count: int) -> np.ndarray:
+        """Up to ``count`` of the vectors as columns."""
+        bounds = self.bounds[first : first + count + 1]
+        own, columns = slice(bounds[0], bounds[-1]), np.zeros((FEATURES, len(bounds) - 1), np.float32)
+        columns[self.features[own], owners(bounds)] = self.values[own]
+        return columns
+
     def weighted(self, idf: np.ndarray) -> Vectors:
         """Counts turned into unit vectors of damped term frequency times ``idf``."""
         weights = (1 + np.log(self.values, dtype=np.float32)) * idf[self.features]
@@ -65,6 +88,24 @@ class Vectors:
 
 def count_ngrams(texts: pa.Array) -> Vectors:
     """Count the runs in lower-cased texts, with a space for all but letters. No letter gives no runs."""
+    data, _ = byte_lists(texts)
+    return _count_in_windows(data) if len(texts) == 1 and len(data) > _SLICE_BYTES else _count_at_once(texts)
+
+
+def _count_in_windows(text: np.ndarray) -> Vectors:
+    """One long text. Its windows overlap, and taking off each overlap's own counts leaves every run once."""
+    counts, overlap = np.zeros(FEATURES, np.int64), ""
+    blocks = (text[at : at + _SLICE_BYTES].tobytes() for at in range(0, len(text), _SLICE_BYTES))
+    for block in codecs.iterdecode(blocks, "utf-8"):
+        window = overlap + block
+        both = _count_at_once(pa.array([window, overlap]))
+        np.add.at(counts, both.features, np.where(owners(both.bounds) == 0, both.values, -both.values))
+        overlap = window[1 - _LONGEST_RUN :]
+    features = np.flatnonzero(counts).astype(np.int32)
+    return Vectors(features, counts[features], np.array([0, len(features)]))
+
+
+def _count_at_once(texts: pa.Array) -> Vectors:
     space, nothing = (pa.scalar(value, texts.type) for value in (" ", ""))
     padded = pc.binary_join_element_wise(space, texts, space, space, nothing)
     letters = _FOLDED(code_points(byte_lists(padded)[0])).view(np.uint32)
@@ -88,21 +129,29 @@ def count_ngrams(texts: pa.Array) -> Vectors:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids as columns, and for each its language and the cosine distance up to which it holds."""
+    """Sparse centroids, and for each its language and the cosine distance up to which it holds.
+
+    It travels with the tasks. A centroid takes eight bytes for each feature that it has, so 512 KB at most.
+    """
 
     idf: np.ndarray
-    centroids: np.ndarray
+    centroids: Vectors
     languages: tuple[str, ...]
     radii: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The columns of ``identify`` for some texts."""
+        """The columns of ``identify`` for some texts. They meet one block of centroids after another."""
         vectors = count_ngrams(texts).weighted(self.idf)
-        # A last column stands for no language, and is nearest only if there is nothing to compare.
-        no_language = np.where(np.diff(vectors.bounds) > 0, -1.0, 1.0)
-        cosines = np.column_stack([vectors.cosines(self.centroids), no_language])
-        nearest = cosines.argmax(axis=1)
-        score = np.where(nearest < len(self.languages), cosines.max(axis=1).clip(0, 1), 0.0)
+        has_letter = np.diff(vectors.bounds) > 0
+        # The number after the last centroid's stands for no language.
+        nearest, best = np.full(len(texts), len(self.languages)), np.full(len(texts), -1.0)
+        for first in range(0, len(self.languages), _BLOCK_CENTROIDS):
+            cosines = vectors.cosines(self.centroids.dense(first, _BLOCK_CENTROIDS))
+            top = cosines.max(axis=1)
+            closer = has_letter & (top > best + _TIE)
+            nearest[closer] = first + (cosines >= top[:, None] - _TIE).argmax(axis=1)[closer]
+            best[closer] = top[closer]
+        score = best.clip(0, 1)
         return {
             "lang_pred": pa.array([*self.languages, UNDETERMINED]).take(nearest),
             "score": score,
@@ -130,12 +179,7 @@ def _sample(examples: DataFrame, sizes: dict[str, int], most: int, idf: np.ndarr
 
     def vectorize(batch: pa.RecordBatch) -> Iterator[Columns]:
         vectors = count_ngrams(batch["text"]).weighted(idf)
-        yield {
-            "lang": batch["lang"],
-            "draw": batch["draw"],
-            "features": list_array(vectors.features, vectors.bounds),
-            "weights": list_array(vectors.values, vectors.bounds),
-        }
+        yield {"lang": batch["lang"], "draw": batch["draw"], **vectors.lists()}
 
     shares = F.create_map(*(F.lit(part) for lang, size in sizes.items() for part in (lang, most / size)))
     drawn = examples.withColumn("draw", hash_fraction("doc_id")).where(F.col("draw") < shares[F.col("lang")])
@@ -163,31 +207,27 @@ def fit_languages(
     the similarity of the farthest of them as a margin. Texts without letters teach nothing.
     """
     examples = documents(docs, "lang").where("lang IS NOT NULL")
-    most_languages = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(examples.groupBy("lang").count().limit(most_languages + 1).collect())
-    if len(sizes) > most_languages:
-        raise ValueError(f"over {most_languages} languages; lower centroids_per_language")
+    sizes = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has over {MAX_LANGUAGES} values, which cannot all be languages")
     idf = _inverse_document_frequencies(examples, sum(sizes.values()))
 
     def cluster_language(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("place")
-        features, weights = (sample[name].combine_chunks() for name in ("features", "weights"))
-        bounds = bounds_of(pc.list_value_length(features).to_numpy())
-        vectors = Vectors(features.flatten().to_numpy(), weights.flatten().to_numpy(), bounds)
+        vectors = Vectors.of(sample.sort_by("place"))
         centroids = spherical_k_means(vectors, centroids_per_language)
         least = float(np.quantile(vectors.cosines(centroids).max(axis=1), 1 - coverage))
+        owner, features = np.nonzero(centroids.T)
+        sparse = Vectors(features.astype(np.int32), centroids[features, owner], run_bounds(owner))
         rows = centroids.shape[1]
-        return pa.table(
-            {"lang": sample["lang"][:rows], "radius": [1 - least / 2] * rows, "centroid": list(centroids.T)}
-        )
+        return pa.table({"lang": sample["lang"][:rows], "radius": [1 - least / 2] * rows, **sparse.lists()})
 
     if not sizes:
-        return LanguageModel(idf, np.zeros((FEATURES, 0), np.float32), (), np.zeros(0))
+        return LanguageModel(idf, Vectors(np.zeros(0), np.zeros(0), bounds_of([])), (), np.zeros(0))
     by_language = _sample(examples, sizes, max_examples, idf).groupBy("lang")
-    found = by_language.applyInArrow(cluster_language, "lang string, radius double, centroid array<float>")
-    found = found.toArrow().sort_by("lang")
-    centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES).T.copy()
-    return LanguageModel(idf, centroids, tuple(found["lang"].to_pylist()), found["radius"].to_numpy())
+    ddl = "lang string, radius double, features array<int>, weights array<float>"
+    found = by_language.applyInArrow(cluster_language, ddl).toArrow().sort_by("lang")
+    languages = tuple(found["lang"].to_pylist())
+    return LanguageModel(idf, Vectors.of(found), languages, found["radius"].to_numpy())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,7 +1,11 @@
+import math
 import re
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from docktally.llm import language_id, queries
 from tests.llm.corpora import corpus, prose
@@ -10,15 +14,77 @@ GREEK = str.maketrans("abcdefghijklmnoprstuv", "αβχδεφγηιξκλμνοπ
 CYRILLIC = str.maketrans("abcdefghijklmnoprstuv", "абцдефгхийклмнопрстув")
 
 
+def plain_runs(text: str) -> Counter:
+    spaced = " " + re.sub(r"[\W\d]", " ", text.lower()) + "  "
+    runs = (spaced[n : n + size] for size in (1, 2, 3) for n in range(len(spaced) - size + 1))
+    return Counter(run for run in runs if run.strip())
+
+
+def plain_classifier(texts: list[str], langs: list[str]):
+    """The nearest language, its cosine and the rejection, with one centroid each and without hashing."""
+    frequency = Counter(run for text in texts for run in plain_runs(text))
+
+    def unit(weights: dict) -> Counter:
+        length = math.hypot(*weights.values())
+        return Counter({run: weight / length for run, weight in weights.items()})
+
+    def vector(text: str) -> Counter:
+        rarity = {run: 1 + math.log((1 + len(texts)) / (1 + frequency[run])) for run in plain_runs(text)}
+        return unit({run: (1 + math.log(count)) * rarity[run] for run, count in plain_runs(text).items()})
+
+    def cosine(one: Counter, other: Counter) -> float:
+        return sum(weight * other[run] for run, weight in one.items())
+
+    examples = {lang: [vector(t) for t, own in zip(texts, langs) if own == lang] for lang in sorted({*langs})}
+    centroids = {lang: unit(sum(vectors, Counter())) for lang, vectors in examples.items()}
+
+    def classify(text: str) -> tuple[str, float, bool]:
+        scores = {lang: cosine(vector(text), centroid) for lang, centroid in centroids.items()}
+        lang = max(scores, key=scores.get)
+        least = np.quantile([cosine(example, centroids[lang]) for example in examples[lang]], 0.01)
+        return lang, scores[lang], scores[lang] < least / 2
+
+    return classify
+
+
 def test_counts_equal_a_plain_count_of_the_runs():
     texts = ["Ab, ab!", "", "12 -- 3", "É"]
     vectors = language_id.count_ngrams(pa.array(texts))
     for text, start, stop in zip(texts, vectors.bounds, vectors.bounds[1:]):
-        spaced = " " + re.sub(r"[\W\d]", " ", text.lower()) + "  "
-        runs = Counter(spaced[n : n + size] for size in (1, 2, 3) for n in range(len(spaced) - size + 1))
-        assert sorted(vectors.values[start:stop]) == sorted(
-            count for run, count in runs.items() if run.strip()
-        )
+        assert sorted(vectors.values[start:stop]) == sorted(plain_runs(text).values())
+
+
+@pytest.mark.parametrize("window_bytes", [1, 2, 7, 100])
+def test_counting_in_windows_changes_no_count(monkeypatch, window_bytes):
+    text = pa.array([f"{prose(1, 20)}  日本語 12 -- é\U0001d4d0x {prose(2, 9).translate(GREEK)}"])
+    whole = language_id.count_ngrams(text)
+    monkeypatch.setattr(language_id, "_SLICE_BYTES", window_bytes)
+    assert language_id.count_ngrams(text).lists() == whole.lists()
+
+
+def test_predictions_equal_those_of_a_plain_classifier(spark):
+    spellings = {"latin": {}, "greek": GREEK, "cyrillic": CYRILLIC, "dialect": str.maketrans("ae", "ea")}
+    langs = [*spellings] * 8
+    texts = [prose(n, 30 + n).lower().translate(spellings[lang]) for n, lang in enumerate(langs)]
+    asked = [*texts[24:], f"{texts[24]} {texts[25][:80]}", "ba", "Wxyz qwyx zyq"]
+    model = language_id.fit_languages(corpus(spark, texts[:24], lang=langs[:24]), centroids_per_language=1)
+    found = sorted(language_id.identify(corpus(spark, asked), model).collect())
+
+    classify = plain_classifier(texts[:24], langs[:24])
+    wanted = [(lang, pytest.approx(score, abs=0.01), far) for lang, score, far in map(classify, asked[:-1])]
+    assert [row[1:] for row in found[:-1]] == wanted
+    assert {row.rejected for row in found[:-1]} == {False, True} and found[-1].rejected
+
+
+def test_hundreds_of_languages_are_told_apart_and_a_tie_goes_to_the_first(spark):
+    words = {f"l{n:03d}": "".join(chr(0x4E00 + 5 * n + letter) for letter in range(5)) for n in range(300)}
+    twins = {"l000 too": words["l000"], "zz": words["l001"]}
+    examples = words | twins
+    model = language_id.fit_languages(corpus(spark, examples.values(), lang=list(examples)))
+    found = sorted(language_id.identify(corpus(spark, words.values()), model).collect())
+
+    assert [row.lang_pred for row in found] == list(words)
+    assert model.centroids.values.nbytes < 100 * len(examples)
 
 
 def test_a_language_in_two_scripts_gets_a_centroid_for_each_and_strangers_are_rejected(spark):
@@ -53,6 +119,8 @@ def test_without_examples_every_text_is_undetermined(spark):
 def test_held_out_documents_get_their_language(spark, data_root):
     folder = data_root / "sf0.01"
     truth = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "lang")
-    found = queries.languages(spark, str(folder)).join(truth, "doc_id").where("held_out").toPandas()
+    everything = queries.languages(spark, str(folder)).join(truth, "doc_id").toPandas()
+    assert list(everything.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in everything.doc_id]
+    found = everything[everything.held_out]
     assert (found.lang_pred == found.lang).mean() >= 0.98
     assert found.score.between(0, 1).all() and found.rejected.mean() < 0.02
