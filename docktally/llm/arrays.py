@@ -15,6 +15,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_BLOCK_ROWS = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
@@ -27,9 +29,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def chain_hash(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each row of several columns of hashes. A single column is its own hash."""
-    combined, *others = columns
-    for column in others:
-        combined = mix(combined * GOLDEN + column)
+    first, *others = columns
+    combined = first.copy() if others else first
+    for start in range(0, len(combined), _BLOCK_ROWS):
+        block = slice(start, start + _BLOCK_ROWS)
+        for column in others:
+            combined[block] = mix(combined[block] * GOLDEN + column[block])
     return combined
 
 

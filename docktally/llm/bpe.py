@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from docktally.llm.arrays import binary_array, bounds_of, byte_lists, number_distinct, ranges, sums
-from docktally.llm.text import CharacterTable, code_points, hash_ranges, opens_character, slices
+from docktally.llm.text import CharacterTable, code_points, hash_ranges, in_parts, opens_character, slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -84,6 +85,9 @@ class Encoder:
         self._library.no_padding()
         self._added = [token["content"] for token in spec["added_tokens"]]
         self._classes = CharacterTable(_character_class)
+        # Long texts are encoded in parts, unless an added token could take in the white space at a cut.
+        spans_gaps = any(t["rstrip"] or any(map(str.isspace, t["content"])) for t in spec["added_tokens"])
+        self._part_bytes = sys.maxsize if spans_gaps else _SPLIT_BLOCK_BYTES
 
         ids, characters = spec["model"]["vocab"], _byte_characters()
         self._byte_ids = np.array([ids[character] for character in characters], np.int32)
@@ -99,17 +103,27 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
+        parts, bounds = in_parts(texts, self._part_bytes)
+        counts = [self._count_slice(parts[some]) for some in slices(parts, ENCODE_SLICE_BYTES)]
+        return sums(np.concatenate(counts), bounds)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds between the texts."""
+        parts, bounds = in_parts(texts, self._part_bytes)
+        ids, counts = zip(*(self._encode_slice(parts[some]) for some in slices(parts, ENCODE_SLICE_BYTES)))
+        return np.concatenate(ids), bounds_of(sums(np.concatenate(counts), bounds))
+
+    def _count_slice(self, texts: pa.Array) -> np.ndarray:
         distinct, picks, bounds = self._pre_tokens(texts)
         _, _, sizes = self._encode_distinct(distinct)
         return sums(sizes.take(picks), bounds)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds between the texts."""
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, picks, bounds = self._pre_tokens(texts)
         ids, starts, sizes = self._encode_distinct(distinct)
         blocks = np.split(picks, range(_BLOCK_PIECES, len(picks), _BLOCK_PIECES))
         in_order = [ids.take(ranges(starts.take(block), sizes.take(block))) for block in blocks]
-        return np.concatenate(in_order), bounds_of(sums(sizes.take(picks), bounds))
+        return np.concatenate(in_order), sums(sizes.take(picks), bounds)
 
     def _has_added_token(self, strings: pa.Array) -> np.ndarray:
         found = np.zeros(len(strings), bool)

@@ -23,7 +23,7 @@ from docktally.llm.arrays import GOLDEN, bounds_of, chain_hash, mix, owners, ran
 from docktally.llm.cells import CELLS, Codec, gather, map_shards
 from docktally.llm.corpus import Columns, documents, map_texts
 from docktally.llm.smoothing import context_weights, given_up, good_turing_counts, unseen_words
-from docktally.llm.text import split_words
+from docktally.llm.text import word_hashes
 from docktally.plans.staging import stage, workspace
 from docktally.session import shuffle_partitions
 
@@ -38,11 +38,11 @@ TABLE, OPEN, SETTLED = range(3)
 
 def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """One n-gram for each word of the lower-cased texts and for each text's end, and the texts' bounds."""
-    words = split_words(pc.ascii_lower(texts))
-    n_words = np.diff(words.bounds)
-    first = words.bounds[:-1] + order * np.arange(len(texts))
-    padded = np.full(len(words.hashes) + order * len(texts), START)
-    padded[ranges(first + order - 1, n_words)] = words.hashes
+    hashes, bounds = word_hashes(pc.ascii_lower(texts))
+    n_words = np.diff(bounds)
+    first = bounds[:-1] + order * np.arange(len(texts))
+    padded = np.full(len(hashes) + order * len(texts), START)
+    padded[ranges(first + order - 1, n_words)] = hashes
     padded[first + order - 1 + n_words] = END
     starts = ranges(first, n_words + 1)
     return np.stack([padded[starts + skip] for skip in range(order)]), bounds_of(n_words + 1)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from docktally.llm.arrays import GOLDEN, bounds_of, byte_lists, mix, ranges, sums
+from docktally.llm.arrays import GOLDEN, binary_array, bounds_of, byte_lists, mix, ranges, sums
 
-# A task works on this much text at a time, which bounds its memory and suits the CPU's caches.
+# A task works on this much text at a time, which suits the CPU's caches, or on one longer text.
 SLICE_BYTES = 1 << 20
 
 _CODE_POINTS = 0x110000
+_WORD_END = re.compile(rb"[^\x20\x09-\x0D](?=[\x20\x09-\x0D])")
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -27,15 +30,39 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def in_parts(texts: pa.Array, part_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts with the long ones cut about every ``part_bytes``, and the texts' bounds among those parts.
+
+    A cut lies where a run of white space begins, so a stretch without any stays whole. Nothing is copied.
+    """
+    data, bounds = byte_lists(texts)
+    cuts = []
+    for text in np.flatnonzero(np.diff(bounds) > part_bytes):
+        at = bounds[text] + part_bytes
+        while word := _WORD_END.search(data.data, at, bounds[text + 1]):
+            at = word.end()
+            last_character = data[max(0, at - 4) : at].tobytes().decode(errors="ignore")[-1]
+            if not last_character.isspace():
+                cuts.append(at)
+                at += part_bytes
+    places = np.searchsorted(cuts, bounds)
+    edges = np.insert(np.array(cuts, np.int64), places, bounds)
+    return binary_array(data, edges), places + np.arange(len(bounds))
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, read eight at a time."""
+    """A 64-bit hash of each of some ascending ranges of bytes, read eight at a time and slice by slice."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    reads = (ends - starts + 7) >> 3
-    at = ranges(starts, reads, step=8)
-    left = np.repeat(ends, reads) - at
-    content = eight_bytes_from[at] & _LOW_BYTES[np.minimum(left, 8)]
-    return sums(mix(content + left.view(np.uint64) * GOLDEN), bounds_of(reads))
+    hashes = np.empty(len(starts), np.uint64)
+    edges = np.searchsorted(starts, np.arange(0, len(data) + 1, SLICE_BYTES))
+    for first, stop in pairwise([*edges, len(starts)]):
+        reads = (ends[first:stop] - starts[first:stop] + 7) >> 3
+        at = ranges(starts[first:stop], reads, step=8)
+        left = np.repeat(ends[first:stop], reads) - at
+        content = eight_bytes_from[at] & _LOW_BYTES[np.minimum(left, 8)]
+        hashes[first:stop] = sums(mix(content + left.view(np.uint64) * GOLDEN), bounds_of(reads))
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -71,6 +98,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(hash_ranges(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and bounds of ``split_words``, which take a third of the memory without the byte ranges."""
+    words = split_words(texts)
+    return words.hashes, words.bounds
+
+
 def code_points(data: np.ndarray) -> np.ndarray:
     """Decode UTF-8 bytes."""
     return np.frombuffer(str(data.data, "utf-8").encode("utf-32-le"), "<u4")

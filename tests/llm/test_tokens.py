@@ -1,3 +1,4 @@
+import copy
 import json
 import os
 from pathlib import Path
@@ -35,12 +36,13 @@ TRICKY = [
 ]
 
 
-@settings(max_examples=150, deadline=None)
-@given(
-    st.lists(
-        st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1
-    )
+SOME_TEXTS = st.lists(
+    st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), min_size=1
 )
+
+
+@settings(max_examples=150, deadline=None)
+@given(SOME_TEXTS)
 def test_ids_equal_the_librarys(encoder, library, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
@@ -48,6 +50,17 @@ def test_ids_equal_the_librarys(encoder, library, texts):
     ]
 
 
+@settings(max_examples=150, deadline=None)
+@given(SOME_TEXTS, st.integers(1, 4))
+def test_cutting_texts_into_parts_changes_no_id(encoder, library, texts, part_bytes):
+    cutting, texts = copy.copy(encoder), [*texts, " ".join(texts), "no\u00a0 \ncut"]
+    cutting._part_bytes = part_bytes
+    ids, bounds = cutting.encode(pa.array(texts))
+    wanted = [library.encode(text).ids for text in texts]
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == wanted
+    assert cutting.count(pa.array(texts)).tolist() == list(map(len, wanted))
+
+
 def test_counts_equal_the_librarys(spark, encoder, library):
     texts = [
         *ODD_TEXTS, "a<|endoftext|>b", " the" * 1024, " the" * 1025, *(prose(n, 40 * n) for n in range(30))
