@@ -77,10 +77,10 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_path)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log probability under a Katz bigram model. A seventh is ``held_out`` from training."""
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log probability under a Katz n-gram model. A seventh is ``held_out`` from training."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 7)
-    model = fit_katz(docs.where(~held_out))
+    model = fit_katz(docs.where(~held_out), order)
     scores = lm_scoring.add_one_scores(docs, model).join(lm_scoring.katz_scores(docs, model), "doc_id")
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return scores.select(

@@ -1,19 +1,21 @@
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
 import pytest
 
-from docktally.llm import cells
+from docktally.llm import cells, queries
 from docktally.llm.cells import Codec
 from docktally.llm.lm_scoring import add_one_scores, katz_scores
 from docktally.llm.ngram_tables import fit_katz
+from docktally.llm.ngram_view import END_WORD, START_WORD, ngram_rows
 from docktally.llm.smoothing import good_turing_counts, unseen_words
 from tests.llm.corpora import ODD_TEXTS, corpus, lowered, words_of
 
-START, END = object(), object()
+START, END = START_WORD, END_WORD
 
 
 def chain_text(seed: int, words: int) -> str:
@@ -70,6 +72,14 @@ def trigrams(spark):
         yield model
 
 
+@pytest.fixture(scope="module")
+def listed(spark, trigrams) -> dict[tuple, dict]:
+    rows = ngram_rows(trigrams, corpus(spark, TRAINING)).toArrow().to_pylist()
+    by_gram = {(*row["context"], row["word"]): row for row in rows}
+    assert len(by_gram) == len(rows)
+    return by_gram
+
+
 def test_scores_equal_those_of_a_plain_model(spark, trigrams):
     probability, _ = plain_katz(TRAINING, 3)
     scores = [score for _, score in sorted(katz_scores(corpus(spark, SCORED), trigrams).collect())]
@@ -80,10 +90,22 @@ def test_scores_equal_those_of_a_plain_model(spark, trigrams):
     assert all(natural > scrambled for natural, scrambled in zip(scores[:20], scores[20:40]))
 
 
-def test_the_probabilities_after_any_context_sum_to_one():
-    probability, unseen = plain_katz(TRAINING, 3)
+def test_the_rows_of_the_tables_equal_the_plain_model(listed):
+    probability, _ = plain_katz(TRAINING, 3)
+    counts = Counter(gram for size in (1, 2, 3) for text in TRAINING for gram in grams_of(text, size))
+    assert {gram: row["count"] for gram, row in listed.items()} == counts
+    assert [row["probability"] for row in listed.values()] == pytest.approx(list(map(probability, listed)))
+
+
+def test_the_stored_probabilities_after_any_context_sum_to_one(listed, trigrams):
+    backoffs, unseen = {gram[:-1]: row["backoff"] for gram, row in listed.items()}, trigrams.n_unseen
     vocabulary = {word for text in TRAINING for (word,) in grams_of(text, 1)}
-    
+
+    def probability(gram: tuple) -> float:
+        if gram in listed:
+            return listed[gram]["probability"]
+        return backoffs.get(gram[:-1], 1) * (probability(gram[1:]) if gram[1:] else 1 / unseen)
+
     for context in [
         (START, START),
         (START, "w1"),
@@ -108,6 +130,26 @@ def test_add_one_scores_follow_the_word_counts(spark, trigrams):
         )
 
 
+def test_the_query_learns_from_all_but_the_held_out_seventh(spark, tmp_path):
+    texts = TRAINING[:60]
+    corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = [zlib.crc32(b"%d" % n) % 7 == 2 for n in range(len(texts))]
+    learned = [text for text, is_held_out in zip(texts, held_out) if not is_held_out]
+    counts = Counter(gram for text in learned for gram in grams_of(text, 1))
+    outcomes = counts.total() + len(counts) + 1
+    probability, _ = plain_katz(learned, 2)
+
+    def wanted(doc_id: int, text: str | None) -> tuple:
+        own = [counts[gram] for gram in grams_of(text, 1)]
+        base = sum(math.log10((count + 1) / outcomes) for count in own)
+        score = sum(math.log10(probability(gram)) for gram in grams_of(text, 2))
+        sizes = len(own), sum(map(bool, own)), counts.total()
+        return doc_id, held_out[doc_id], *sizes, pytest.approx(base), pytest.approx(score)
+
+    found = sorted(map(tuple, queries.language_model_scores(spark, str(tmp_path), order=2).collect()))
+    assert any(held_out) and found == [wanted(*document) for document in enumerate(texts)]
+
+
 def test_good_turing_frees_as_much_as_was_seen_once():
     seen = {1: 1000, 2: 300, 3: 140, 4: 80, 5: 52, 6: 36}
     left = good_turing_counts(seen)
