@@ -14,6 +14,7 @@ import numpy as np
 _BIN_BITS = 32
 _INJECTED_BINS = 3
 _EMPTIED_BINS = 2
+_SHAKEN_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ class Packer:
         """Inject a few of the donor's well-filled bins, where the receiver wastes the most.
 
         The receiver's bins that hold the same items are removed, as a mutation a few more of its
-        emptier bins are too, and the displaced items go back by best fit.
+        emptier bins are too, and the displaced items go back by best fit. To get out of local optima, some
+        children are shaken: they also lose bins that may be full, and take the items back in any order.
         """
         loads, donor_loads = self.loads(receiver), self.loads(donor)
         gain = np.bincount(donor, donor_loads[donor] - loads[receiver]).clip(0)
@@ -80,8 +82,12 @@ class Packer:
         injected = _draw(gain, _INJECTED_BINS, random)[donor]
         removed = _draw(self.capacity - loads, _EMPTIED_BINS, random)
         removed[receiver[injected]] = True
+        is_shaken = random.random() < _SHAKEN_SHARE
+        if is_shaken:
+            removed[random.integers(len(loads), size=_EMPTIED_BINS)] = True
         child = np.where(injected, len(loads) + donor, receiver)
-        return self.best_fit(child, np.flatnonzero(removed[receiver] & ~injected))
+        displaced = np.flatnonzero(removed[receiver] & ~injected)
+        return self.best_fit(child, random.permutation(displaced) if is_shaken else displaced)
 
     def evolve(
         self, packings: list[np.ndarray], births: int, random: np.random.Generator

@@ -1,4 +1,5 @@
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,6 +13,50 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose
 HARD_FOR_BEST_FIT = [51] * 6 + [27] * 6 + [26] * 6 + [23] * 12
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """The optimum, from filling bin after bin in every order of the items."""
+
+    @cache
+    def best(items: tuple[int, ...]) -> tuple[int, int]:
+        outcomes = []
+        for last, size in enumerate(items):
+            bins, load = best(items[:last] + items[last + 1 :])
+            outcomes.append((bins, load + size) if load + size <= capacity else (bins + 1, size))
+        return min(outcomes, default=(0, capacity))
+
+    return best(tuple(sorted(sizes)))[0]
+
+
+@pytest.fixture(scope="module")
+def hard_cases() -> list[tuple[list[int], int]]:
+    """Twelve sizes that best fit does not pack into the fewest bins of 100, and that number."""
+    random, cases = np.random.default_rng(0), []
+    while len(cases) < 20:
+        packer = Packer(np.sort(random.integers(18, 50, 12))[::-1].copy(), 100)
+        greedy, sizes = packer.cost(packer.founder(random, blur=0))[0], packer.sizes.tolist()
+        if greedy > packer.least_bins() and greedy > (optimum := fewest_bins(sizes, 100)):
+            cases.append((sizes, optimum))
+    return cases
+
+
+def test_one_island_mostly_finds_the_optimum_that_best_fit_misses(hard_cases):
+    random, plan, excess = np.random.default_rng(0), Evolution(), []
+    for sizes, optimum in hard_cases:
+        packer = Packer(np.array(sizes), 100)
+        founders = [packer.founder(random, blur=0) for _ in range(plan.population)]
+        assert packer.least_bins() <= optimum
+        excess.append(packer.cost(packer.evolve(founders, plan.epochs * plan.births, random)[0])[0] - optimum)
+    assert set(excess) <= {0, 1} and excess.count(0) >= 0.9 * len(excess)
+
+
+@pytest.mark.parametrize("case", range(3))
+def test_a_longer_evolution_needs_as_few_sequences_as_an_exhaustive_search(spark, hard_cases, case):
+    sizes, optimum = hard_cases[case]
+    pieces = spark.createDataFrame(enumerate(sizes), "doc_id long, length long").selectExpr("*", "0 AS piece")
+    packed = pack(pieces, capacity=100, plan=Evolution(births=1500))
+    assert len({row.sequence_id for row in packed.collect()}) == optimum
+
+
 def test_the_sequences_give_back_every_document(spark, encoder, library):
     texts = [
         *ODD_TEXTS, *(" the" * n for n in (1022, 1023, 1024, 2047)), *(prose(n, 7 * n) for n in range(90))
@@ -37,7 +82,7 @@ def test_islands_beat_best_fit_whatever_the_partitioning(spark):
 
     packer = Packer(np.array(HARD_FOR_BEST_FIT), 100)
     assert packer.cost(packer.founder(np.random.default_rng(), blur=0))[0] == 11
-    assert packer.least_bins() == 9 <= len({row.sequence_id for row in first}) < 11
+    assert packer.least_bins() == 9 == len({row.sequence_id for row in first})
     assert first == second
     assert {row.shard for row in first} == {"kept"}
 
