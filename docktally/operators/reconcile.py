@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from docktally.functions import money
 from docktally.functions.expressions import derive, project
+from docktally.operators import intake
 from docktally.plans import joins, ranking
 from docktally.plans.joins import HotKeys, skew_join, stacked
 from docktally.plans.staging import stage
 from docktally.session import shuffle_partitions
+from docktally.sources.card import RateCard
 
 # The columns of the rated manifest that the audit compares a line with.
 SHIPMENT_FACTS = (
@@ -169,3 +171,8 @@ class Bills:
             is_duplicate=f"tracking_id IS NOT NULL AND ({is_later})",
             first_in_lane="struct(first_id AS invoice_line_id, first_date AS invoice_date)",
         )
+
+
+def reconcile(invoices: DataFrame, shipments: DataFrame, card: RateCard) -> DataFrame:
+    """Take raw invoices through intake and match them to rated shipments; see ``Bills.reconciled``."""
+    return Bills.of(intake.valid_lines(invoices, card)).reconciled(shipments)
