@@ -163,14 +163,17 @@ class TemplateIndex:
                 is_short = bool(template.marks or template.min_cosine)
                 if is_short and _BLOCK in words.opens[start + 1 : stop]:
                     continue
-                if is_license_file[text]:
+                reserves, is_unknown = template.license == RIGHTS_RESERVED, template.license == UNKNOWN
+                if is_license_file[text] and is_unknown:
+                    # It yields to any licence that is recognized within the same passage.
+                    place = stop - 1
+                elif is_license_file[text]:
                     is_whole = stop - start == words.bounds[text + 1] - words.bounds[text]
                     place = -1 if is_whole and not is_short else start
                 elif template.kind == TITLE:
                     continue
                 else:
                     place = -1 if template.kind == TAG else 0
-                reserves, is_unknown = template.license == RIGHTS_RESERVED, template.license == UNKNOWN
                 rank = (reserves, place, is_unknown, -cosine, Match(template.license, cosine))
                 best[text] = min(best.get(text, rank), rank)
         unmatched = (Match(UNKNOWN, None) if states_one else None for states_one in is_license_file)

@@ -177,3 +177,10 @@ def test_cosines_equal_those_of_plain_vectors(templates):
     wanted = [sum(weight * own.get(term, 0) for term, weight in vector(t.text).items()) for t in TEMPLATES]
     assert found == pytest.approx(wanted, abs=1e-6)
     assert TEMPLATES[found.argmax()].license == "GPL-3.0"
+
+
+def test_in_a_licence_file_only_an_earlier_unknown_grant_hides_a_known_one():
+    known = "This work is licensed under the GNU General Public License, version 3."
+    texts = [f"Copyright 2025 Example\n{known}", f"Licensed under the Example Shop License\n\n{known}"]
+    found = TemplateIndex().licenses(pa.array(texts), np.array([True, True]))
+    assert [match.license for match in found] == ["GPL-3.0", UNKNOWN]
