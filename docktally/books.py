@@ -98,14 +98,17 @@ class Books:
     def bills(self) -> reconcile.Bills:
         """The valid invoice lines, ready to be sorted by label."""
         self.require("invoices", "card")
-        return reconcile.Bills.of(intake.valid_lines(self.invoices, self.card))
+        return reconcile.Bills.of(self.invoices, self.card)
 
     @cached_property
     def reconciled(self) -> DataFrame:
         """Accepted invoice lines, each marked if it is a duplicate and beside its rated shipment."""
-        if not {"accepted", "shipments"} & vars(self).keys():
-            self.require("bills", "labels")
-        return self.bills.reconciled(self.shipments)
+        if {"accepted", "shipments"} & vars(self).keys():
+            return self.bills.reconciled(self.shipments)
+        # The join needs all shipments shuffled by label, and that one shuffle can merge their copies too.
+        self.require("bills", "manifest")
+        accepted = intake.valid_rows(intake.merge_copies(self.manifest), self.card)
+        return self.bills.reconciled(rating.rate_shipments(accepted, self.card))
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -72,11 +72,18 @@ class Bills:
     floods: HotKeys
 
     @classmethod
-    def of(cls, lines: DataFrame) -> Bills:
-        """Look for labels with too many lines for one task, and for lines with too many copies."""
+    def of(cls, invoices: DataFrame, card: RateCard | None = None) -> Bills:
+        """Look for labels with too many lines for one task, and for lines with too many copies.
+
+        With a ``card`` the invoices are raw, and only their valid lines count.
+        """
+        # The sample is drawn first, so that only its own lines have to be validated for it.
+        lines, drawn = invoices, invoices.sample(joins.SAMPLE_FRACTION, seed=0)
+        if card is not None:
+            lines, drawn = intake.valid_lines(lines, card), intake.valid_lines(drawn, card)
         partitions = shuffle_partitions(lines.sparkSession)
         most = int(partitions / joins.HOT_SHARE_OF_PARTITION)
-        sample = lines.select("tracking_id", "invoice_line_id").sample(joins.SAMPLE_FRACTION, seed=0)
+        sample = drawn.select("tracking_id", "invoice_line_id")
         measures = ("grouping_id() AS level", "count(*) AS sampled", "min(invoice_line_id) AS early_id")
         groups = sample.rollup(*sample.columns).agg(*map(F.expr, measures))
         frequent = groups.where(f"sampled >= {joins.MIN_SAMPLED_ROWS}").orderBy(F.desc("sampled"))
@@ -175,4 +182,4 @@ class Bills:
 
 def reconcile(invoices: DataFrame, shipments: DataFrame, card: RateCard) -> DataFrame:
     """Take raw invoices through intake and match them to rated shipments; see ``Bills.reconciled``."""
-    return Bills.of(intake.valid_lines(invoices, card)).reconciled(shipments)
+    return Bills.of(invoices, card).reconciled(shipments)

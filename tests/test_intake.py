@@ -10,7 +10,7 @@ from docktally.operators import intake
 from docktally.plans import joins
 from docktally.sources import readers, schemas
 from tests import samples
-from tests.comparison import assert_same_rows, expected
+from tests.comparison import assert_same_rows, expected, physical_plan
 from tests.plan_watch import Work
 from tests.samples import bill, shipment
 
@@ -57,6 +57,11 @@ def test_only_the_rows_of_repeated_labels_are_shuffled(spark, card, as_if_large)
     assert Work(totals).rows_shuffled("tracking_id") < 1010
 
 
+def test_an_audit_merges_the_copies_in_the_shuffle_that_its_join_needs_anyway(spark, year_dir, as_if_large):
+    plan = physical_plan(Books(spark, year_dir).screened)
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (2, 2)
+
+
 def test_labels_that_only_share_a_bit_with_a_repeated_one_are_accepted(spark, card, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     labels = intake.Labels(samples.numbered_manifest(spark, 1020, "id % 1000"))
@@ -65,7 +70,7 @@ def test_labels_that_only_share_a_bit_with_a_repeated_one_are_accepted(spark, ca
 
 
 @pytest.mark.parametrize("books", ["odd_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", ["manifest_intake", "invoice_audit"])
+@pytest.mark.parametrize("name", ["manifest_intake", "invoice_audit", "carrier_scorecard"])
 def test_finding_the_repeated_labels_first_changes_no_result(spark, request, as_if_large, books, name):
     folder = request.getfixturevalue(books)
     assert_same_rows(queries.by_name()[name](spark, folder), expected(folder, name))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from docktally.functions.expressions import derive
 from docktally.operators import rating
 from docktally.operators.reconcile import Bills
 from docktally.plans.staging import stage
@@ -58,6 +59,15 @@ def test_verdicts_equal_those_of_one_window_per_label(spark, shipments, flooded)
     assert_same_rows(bills.reconciled(shipments).select(*wanted.columns), wanted)
 
 
+def test_credits_before_a_hot_labels_first_bill_do_not_make_it_a_duplicate(spark, card, shipments):
+    line = samples.invoices(spark, [samples.bill(shipments.first(), 0)])
+    numbered = derive(line, invoice_line_id="explode(sequence(1L, 20000L))")
+    invoices = derive(numbered, billed_total="IF(invoice_line_id < 9000, -9D, 9D)")
+    bills = Bills.of(stage(invoices, "test"), card)
+    assert bills.hot is not None
+    assert [row.invoice_line_id for row in bills.marked().where("NOT is_duplicate").collect()] == [9000]
+
+
 def test_hot_labels_are_spread_in_one_scan_and_one_shuffle_of_each_table(spark, shipments):
     reconciled = Bills.of(stored_lines(spark)).reconciled(shipments)
     lines = reconciled.selectExpr("*", "spark_partition_id() AS task")
