@@ -77,7 +77,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_path)
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log probability under a Katz n-gram model. A seventh is ``held_out`` from training."""
     docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, 7)
     model = fit_katz(docs.where(~held_out), order)
