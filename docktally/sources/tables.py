@@ -235,5 +235,5 @@ class Table:
         paths = [f"{self._folder.path}/{version.name}" for version in versions]
         if not layout.partition_by:
             return reader.load(paths)
-        # One scan cannot take its partitions from several folders.
-        return reduce(DataFrame.union, map(reader.load, paths)).selectExpr(*schema.names)
+        # One scan cannot take its partitions from several folders. They come last, unless a folder is empty.
+        return reduce(DataFrame.unionByName, map(reader.load, paths)).selectExpr(*schema.names)

@@ -99,3 +99,11 @@ def test_many_additions_are_folded_in_tiers_and_keep_their_partitions_and_notes(
     assert physical_plan(table.read().where("key = '1'")).count("PartitionFilters: [isnotnull(key") == 2
     assert table.notes() == {"last": 4}
     assert table.read(as_of=1).collect() == [("0", 0)]
+
+
+def test_an_empty_write_to_a_partitioned_table_shifts_no_column(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["month"])
+    rows = spark.range(1).selectExpr("12 AS month", "7 AS zone")
+    table.add(rows.where("false"))
+    table.add(rows)
+    assert table.read().collect() == [(12, 7)]
