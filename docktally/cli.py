@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, or publish or query a finished review."""
+"""The command line: list the queries, run one, trace labels, or publish or query a finished review."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from docktally.books import Books
 from docktally.jobs.outputs import Outputs
 from docktally.jobs.publication import control_totals, publish_review
 from docktally.jobs.sql_pack import query_review, store_views
+from docktally.jobs.trace import trace_labels
 from docktally.session import get_session
 from docktally.sources.publishing import Output, Publisher, format_of
 from docktally.sources.readers import InputError
@@ -58,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", parents=[common], help="put a review at its fixed paths again")
     publish.add_argument("review", metavar="FOLDER", help="output folder of a finished spend_review")
     publish.add_argument("--database", help="also name the outputs as tables in this database of the catalog")
+    trace = commands.add_parser("trace", parents=[common], help="show the shipments and bills of some labels")
+    trace.add_argument("labels", nargs="+", metavar="LABEL", help="a tracking id, exactly as on file")
+    trace.add_argument("--input", required=True, help="folder with the input tables")
     return parser
 
 
@@ -96,6 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         elif options.command == "publish":
             publish_review(spark, options.review, options.database)
             result = control_totals(spark, options.review)
+        elif options.command == "trace":
+            result = trace_labels(Books(spark, options.input), options.labels)
         elif options.review:
             result = query_review(spark, options.review, options.statement)
         else:
