@@ -87,6 +87,12 @@ class StreamJob:
         """The valid manifest rows, copies included. The others go to ``quarantine/manifest``."""
         return self._valid_rows(schemas.MANIFEST, intake.manifest_status(self._books.card), "manifest")
 
+    def exported_labels(self) -> DataFrame:
+        """The ``tracking_id`` of every manifest row that has one, whether the row is valid or not."""
+        books = self._books
+        feed = read_stream(books.spark, books.folder, schemas.MANIFEST, self._pace.files_per_batch)
+        return feed.select("tracking_id").where("tracking_id IS NOT NULL")
+
     def invoice_lines(self, columns: Sequence[str] = ("* EXCEPT (zone_billed, error_label)",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
         valid = self._valid_rows(schemas.INVOICES, intake.invoice_status(self._books.card), "invoices")
