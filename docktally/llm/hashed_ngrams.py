@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +21,21 @@ _WORD = re.compile(b"([^%s]+)" % _SEPARATORS)
 # It only keeps words apart. Offsets tell the texts apart, so a text may hold this byte too.
 _SENTINEL = b"\x00"
 
+# The checksum of an n-gram whose last word is shorter than this comes from tables.
+_TABLED_BYTES = 32
+
+
+def _carry_table(place: int) -> np.ndarray:
+    """What each value of one byte of a checksum still contributes after a space and a word of each size."""
+    tails = (bytes(1 + size) for size in range(_TABLED_BYTES))
+    carried = [crc32(tail, value << 8 * place) ^ crc32(tail) for tail in tails for value in range(256)]
+    return np.array(carried, np.uint32)
+
+
+_CARRIES = [_carry_table(place) for place in range(4)]
+# What a space before a word of each size changes in its checksum.
+_SPACE = np.array([crc32(b" " + bytes(n)) ^ crc32(bytes(n)) for n in range(_TABLED_BYTES)], np.uint32)
+
 
 @dataclass(frozen=True)
 class Ngrams:
@@ -44,6 +58,27 @@ def _words(joined: bytes, stretch_bytes: int) -> Iterator[tuple[list[bytes], np.
         start = stop
 
 
+def _checksums(words: list[bytes], max_length: int) -> Iterator[np.ndarray]:
+    """The CRC-32 of every run of one word, then of two words with a space between them, and so on.
+
+    A CRC is linear, so that of a run follows from those of its first words and of its last word, and from
+    the size of the last. Only the bytes of very long words are read more than once.
+    """
+    runs = np.fromiter(map(crc32, words), np.uint32, len(words))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    long_words = np.flatnonzero(sizes >= _TABLED_BYTES)
+    sizes[long_words] = 0
+    spaced, table_rows = runs ^ _SPACE[sizes], sizes * 256
+    yield runs
+    for before in range(1, max_length):
+        heads, runs = runs[:-1], spaced[before:].copy()
+        for place, carries in enumerate(_CARRIES):
+            runs ^= carries[table_rows[before:] + (heads >> 8 * place & 255)]
+        for last in long_words[long_words >= before].tolist():
+            runs[last - before] = crc32(words[last], crc32(b" ", int(heads[last - before])))
+        yield runs
+
+
 @dataclass(frozen=True)
 class HashedNgrams:
     """Runs of one to ``max_length`` words, joined by spaces and put in ``buckets`` by their CRC-32.
@@ -74,12 +109,8 @@ class HashedNgrams:
             yield from self._hashed(words, owners, carried)
 
     def _hashed(self, words: list[bytes], owners: np.ndarray, carried: int) -> Iterator[Ngrams]:
-        checksums = list(map(crc32, words))
-        for length in range(1, self.max_length + 1):
-            if length > 1:
-                # A checksum can be continued, so an n-gram's follows from that of its first words.
-                checksums = list(map(crc32, words[length - 1 :], map(crc32, repeat(b" "), checksums)))
+        for length, checksums in enumerate(_checksums(words, self.max_length), 1):
             first, last = owners[: len(checksums)], owners[length - 1 :]
             counts = first == last
             counts[: max(0, carried - length + 1)] = False
-            yield Ngrams(length, last[counts], np.array(checksums, np.int64)[counts] % self.buckets)
+            yield Ngrams(length, last[counts], checksums[counts].astype(np.int64) % self.buckets)

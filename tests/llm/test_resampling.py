@@ -49,6 +49,14 @@ def listed(draws):
     return draws.select("doc_id", "n_features", "weight", "score", "rank").orderBy("doc_id").collect()
 
 
+@pytest.mark.parametrize("letter", ["q", "é"])
+def test_words_of_every_size_are_hashed_alike_in_every_place_of_an_ngram(letter):
+    sizes = [*range(1, 70), 5000, 1, 31, 32, 2, 33]
+    text = " ".join(f"{letter * (size - 1)}{place % 10}" for place, size in enumerate(sizes))
+    found = HashedNgrams(1 << 32, max_length=4).of(pa.array([text]))
+    assert [bucket for ngrams in found for bucket in ngrams.buckets] == plain_buckets(text, 1 << 32, 4)
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     texts=st.lists(st.text("abZ9éÉ\U0001f4e6 \n\x00_[`{", max_size=40), max_size=8),
