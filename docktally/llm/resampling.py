@@ -116,7 +116,9 @@ def resample(
     scored too, but never drawn. Copies of a text have the same weight, and noise of their own.
     """
     scored = weigh(docs, model).withColumn("score", F.col("weight") + _gumbel_noise(seed))
-    return draw_highest(stage(scored, "importance"), F.col("n_words") >= min_words, share)
+    # Scores are tiny beside their texts, so a file for each split of the corpus would be nearly empty.
+    stored = stage(scored.hint("rebalance", "doc_id"), "importance")
+    return draw_highest(stored, F.col("n_words") >= min_words, share)
 
 
 def keep_drawn(docs: DataFrame, draws: DataFrame) -> DataFrame:
