@@ -41,7 +41,7 @@ TEXTS = [
 
 def plain_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -56,6 +56,13 @@ def test_known_forms_are_all_found_and_the_battery_adds_random_strings(spark):
     assert added == [HEX[:23], OPAQUE, OPAQUE]
 
 
+def test_an_assignment_spans_its_whole_match_and_its_value_is_not_reported_again_as_random():
+    text = f'é Token: "{OPAQUE}" api_key={HEX}'
+    assert Scanner().spans(text) == [("assign", 2, 46), ("assign", 48, 96), ("hex", 56, 96)]
+    values = Scanner().spans(text, values_only=True)
+    assert values == [("assign", 10, 46), ("assign", 56, 96), ("hex", 56, 96)]
+
+
 def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     texts = [f"a token={HEX}.tail b {OPAQUE}", None, "", "clean"]
     docs = corpus(spark, texts, size=[-1] * 4)
