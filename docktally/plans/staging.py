@@ -6,6 +6,7 @@ its lineage, survives the loss of executors, and lets each later pass read only
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,11 +15,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docktally.session import temporarily
+from docktally.session import shuffle_partitions, temporarily
 from docktally.sources.files import Folder
 
 MAX_PINNED_ROWS = 1000
 
+# So much Parquet is about a million shipments or lines, which take 20 times as much room in a task's memory.
+TASK_INPUT_BYTES = 16 << 20
+# Estimates from here on are what Spark gives for rows whose size it does not know.
+_UNKNOWN_BYTES = 1 << 50
+
 Keep = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES_EARLY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,6 +77,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """The session's shuffle partitions, or more if a task could not hold its share of the stored rows."""
+    size = estimated_bytes(stored)
+    needed = math.ceil(size / TASK_INPUT_BYTES) if size < _UNKNOWN_BYTES else 0
+    return max(shuffle_partitions(stored.sparkSession), needed)
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a summary once and hold it in the plan, or stage it if it has too many rows for that."""
     rows = summary.limit(MAX_PINNED_ROWS + 1).toArrow()

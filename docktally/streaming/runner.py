@@ -13,9 +13,10 @@ from docktally.functions.expressions import derive, summarize
 from docktally.jobs.manifest_index import ManifestIndex
 from docktally.jobs.outputs import Outputs
 from docktally.operators import intake
-from docktally.session import by_default
+from docktally.plans import staging
+from docktally.session import by_default, temporarily
 from docktally.sources import schemas
-from docktally.sources.readers import read_stream
+from docktally.sources.readers import read_stream, read_table
 from docktally.sources.tables import Table
 
 _STORE = "spark.sql.streaming.stateStore"
@@ -70,6 +71,7 @@ class StreamJob:
         self._books = books
         self._pace = pace
         self._queries: list[StreamingQuery] = []
+        self._backlogs: list[DataFrame] = []
         self.outputs = Outputs(books.spark, f"{outputs.folder}/{name}")
 
     def __enter__(self) -> StreamJob:
@@ -130,13 +132,25 @@ class StreamJob:
     def _valid_rows(self, schema: schemas.Schema, status: str, name: str) -> DataFrame:
         books = self._books
         feed = read_stream(books.spark, books.folder, schema, self._pace.files_per_batch)
+        self._backlogs.append(read_table(books.spark, books.folder, schema))
         checked = derive(feed, status=status)
         self.append(f"quarantine/{name}", checked.where(f"NOT {intake.ACCEPTED}"))
         return checked.where(intake.ACCEPTED).drop("status")
 
+    def _task_sizes(self) -> dict[str, str]:
+        """Settings that bound a task's share of the files that have arrived.
+
+        A query keeps the number of partitions that it first started with, for its state and its batches.
+        """
+        settings = {}
+        if self._backlogs:
+            settings["spark.sql.shuffle.partitions"] = str(max(map(staging.partitions_for, self._backlogs)))
+        return settings
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = f"{self.outputs.folder}/checkpoints/{name}"
-        with by_default(self._books.spark, _STATE_SETTINGS):
+        spark = self._books.spark
+        with by_default(spark, _STATE_SETTINGS), temporarily(spark, self._task_sizes()):
             self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
