@@ -91,9 +91,7 @@ class StreamJob:
 
     def exported_labels(self) -> DataFrame:
         """The ``tracking_id`` of every manifest row that has one, whether the row is valid or not."""
-        books = self._books
-        feed = read_stream(books.spark, books.folder, schemas.MANIFEST, self._pace.files_per_batch)
-        return feed.select("tracking_id").where("tracking_id IS NOT NULL")
+        return self._feed(schemas.MANIFEST).select("tracking_id").where("tracking_id IS NOT NULL")
 
     def invoice_lines(self, columns: Sequence[str] = ("* EXCEPT (zone_billed, error_label)",)) -> DataFrame:
         """The accepted invoice lines, each once. The others go to ``quarantine/invoices``."""
@@ -129,11 +127,13 @@ class StreamJob:
 
         self._start("batches", stream.writeStream.outputMode("update").foreachBatch(apply))
 
-    def _valid_rows(self, schema: schemas.Schema, status: str, name: str) -> DataFrame:
+    def _feed(self, schema: schemas.Schema) -> DataFrame:
         books = self._books
-        feed = read_stream(books.spark, books.folder, schema, self._pace.files_per_batch)
         self._backlogs.append(read_table(books.spark, books.folder, schema))
-        checked = derive(feed, status=status)
+        return read_stream(books.spark, books.folder, schema, self._pace.files_per_batch)
+
+    def _valid_rows(self, schema: schemas.Schema, status: str, name: str) -> DataFrame:
+        checked = derive(self._feed(schema), status=status)
         self.append(f"quarantine/{name}", checked.where(f"NOT {intake.ACCEPTED}"))
         return checked.where(intake.ACCEPTED).drop("status")
 
