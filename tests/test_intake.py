@@ -100,6 +100,15 @@ def test_invoice_lines_get_the_first_status_that_applies(spark, card):
     ]
 
 
+def test_only_the_rows_of_repeated_lines_are_shuffled(spark, card, as_if_large):
+    line = samples.invoices(spark, [bill(samples.rated(spark, card, [shipment()]).first(), 0)])
+    many = line.selectExpr("* EXCEPT (invoice_line_id)", "explode(sequence(1L, 50500L)) AS number")
+    invoices = many.selectExpr("number % 50000 AS invoice_line_id", "* EXCEPT (number)").localCheckpoint()
+    totals = intake.accepted_lines(invoices, card).groupBy("copies").agg({"billed_total": "count"})
+    assert sorted(totals.collect()) == [(1, 49_500), (2, 500)]
+    assert Work(totals).rows_shuffled("billed_total") < 1010
+
+
 def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="shipment_manifest is missing"):
         readers.read_table(spark, str(tmp_path), schemas.MANIFEST)
