@@ -12,7 +12,9 @@ from docktally.operators import audit, divisors, intake
 from docktally.operators.audit import Audit
 from docktally.operators.reconcile import SHIPMENT_FACTS
 from docktally.plans.concurrency import concurrently
+from docktally.session import temporarily
 from docktally.sources.schemas import INVOICES
+from docktally.sources.tables import PARQUET, Table
 
 # The tables from which the rated shipments, the accepted lines and the audit can be opened again.
 STORED_BOOKS = ("rated_manifest", "accepted_lines", "screened_lines", "divisor_plateaus")
@@ -20,6 +22,10 @@ STORED_BOOKS = ("rated_manifest", "accepted_lines", "screened_lines", "divisor_p
 # A stored audit has each line's own columns, its shipment's facts and the findings.
 _AUDITED = tuple(dict.fromkeys((*INVOICES.columns, "service_used", *SHIPMENT_FACTS, *audit.AUDIT_COLUMNS)))
 
+# Enough open files for every month and the rows without one. Each holds one row group in memory.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_SMALL_ROW_GROUPS = PARQUET._replace(write_options={"parquet.block.size": 16 << 20})
+
 
 class Intake(NamedTuple):
     """The distinct rows of an input, as read back from the two tables they were sorted into."""
@@ -63,10 +69,19 @@ def load_invoices(books: Books, outputs: Outputs) -> Intake:
     )
 
 
+def _store_by_month(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
+    """Write each row straight to its month's file. With one open file, a task would sort all its rows."""
+    spark, path = rows.sparkSession, f"{outputs.folder}/{name}"
+    table = Table(outputs.spark, path, partition_by=["month"], file_format=_SMALL_ROW_GROUPS)
+    unset = {key: value for key, value in _OPEN_FILES.items() if spark.conf.get(key, None) is None}
+    with temporarily(spark, unset):
+        return table.replace(rows)
+
+
 def store_rated_manifest(books: Books, outputs: Outputs) -> DataFrame:
     """Store ``rated_manifest`` in folders by month, and have the books read from it from now on."""
     books.card.require()
-    books.shipments = outputs.table("rated_manifest", partition_by=["month"]).replace(books.shipments)
+    books.shipments = _store_by_month(outputs, "rated_manifest", books.shipments)
     return books.shipments
 
 
@@ -85,8 +100,7 @@ def finish_audit(screened: DataFrame, learned: DataFrame) -> DataFrame:
 def store_audit(books: Books, outputs: Outputs) -> DataFrame:
     """Store ``screened_lines`` in folders by ship month and the ``divisor_plateaus`` learned from them."""
     first_pass = books.screened.select(*dict.fromkeys((*_AUDITED, *audit.EVIDENCE_COLUMNS)))
-    table = outputs.table("screened_lines", partition_by=["month"])
-    screened = table.replace(first_pass.drop(*audit.ATTRIBUTED_COLUMNS))
+    screened = _store_by_month(outputs, "screened_lines", first_pass.drop(*audit.ATTRIBUTED_COLUMNS))
     learned = divisors.learn(screened, books.rules)
     outputs.table("divisor_plateaus").replace(learned.coalesce(1))
     return finish_audit(screened, learned)

@@ -1,5 +1,6 @@
 import csv
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -199,3 +200,22 @@ def test_the_command_line_lists_runs_stores_and_reports_errors(spark, awkward_di
 
     assert cli.main(["sql", "SELECT 1", "--input", str(tmp_path)]) == 2
     assert "is missing" in capsys.readouterr().err
+
+
+def test_shipments_go_to_their_months_without_being_held_for_a_sort(spark, empty_dir, tmp_path):
+    books, rows = Books(spark.newSession(), empty_dir), 300_000
+
+    @F.udf("int", useArrow=False)
+    def files_begun(number: int) -> int | None:
+        if number < rows - 1:
+            return None
+        deadline = time.monotonic() + 20
+        while (begun := len(list(tmp_path.rglob("part-*.parquet")))) < 12 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return begun
+
+    numbers = books.spark.range(rows, numPartitions=1)
+    books.shipments = numbers.select((F.col("id") % 12 + 1).alias("month"), files_begun("id").alias("begun"))
+    stored = loading.store_rated_manifest(books, Outputs(books.spark, str(tmp_path)))
+    assert stored.selectExpr("count(*)", "max(begun)").first() == (rows, 12)
+    assert books.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
