@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from docktally.operators import audit, intake, rating, reconcile
 from docktally.plans.concurrency import concurrently
 from docktally.plans.joins import KeyFilter
 from docktally.plans.staging import stage
+from docktally.session import shuffle_partitions
 from docktally.sources import schemas
 from docktally.sources.card import Box, RateCard, read_boxes
 from docktally.sources.readers import read_table
@@ -108,7 +110,8 @@ class Books:
         # The join needs all shipments shuffled by label, and that one shuffle can merge their copies too.
         self.require("bills", "manifest")
         accepted = intake.valid_rows(intake.merge_copies(self.manifest), self.card)
-        return self.bills.reconciled(rating.rate_shipments(accepted, self.card))
+        bills = replace(self.bills, partitions=shuffle_partitions(self.spark))
+        return bills.reconciled(rating.rate_shipments(accepted, self.card))
 
     @cached_property
     def screened(self) -> DataFrame:

@@ -18,7 +18,7 @@ from docktally.functions.expressions import derive, project
 from docktally.operators import intake
 from docktally.plans import joins, ranking
 from docktally.plans.joins import HotKeys, skew_join, stacked
-from docktally.plans.staging import stage
+from docktally.plans.staging import partitions_for, stage
 from docktally.session import shuffle_partitions
 from docktally.sources.card import RateCard
 
@@ -70,6 +70,7 @@ class Bills:
     lines: DataFrame
     hot: DataFrame | None
     floods: HotKeys
+    partitions: int
 
     @classmethod
     def of(cls, invoices: DataFrame, card: RateCard | None = None) -> Bills:
@@ -81,7 +82,7 @@ class Bills:
         lines, drawn = invoices, invoices.sample(joins.SAMPLE_FRACTION, seed=0)
         if card is not None:
             lines, drawn = intake.valid_lines(lines, card), intake.valid_lines(drawn, card)
-        partitions = shuffle_partitions(lines.sparkSession)
+        partitions = partitions_for(invoices)
         most = int(partitions / joins.HOT_SHARE_OF_PARTITION)
         sample = drawn.select("tracking_id", "invoice_line_id")
         measures = ("grouping_id() AS level", "count(*) AS sampled", "min(invoice_line_id) AS early_id")
@@ -102,7 +103,7 @@ class Bills:
         ]
         flooded = tuple(group.invoice_line_id for group in crowds if group.level == _OF_LINE)
         listed = F.broadcast(lines.sparkSession.createDataFrame(pa.Table.from_pylist(hot))) if hot else None
-        return cls(lines, listed, HotKeys("invoice_line_id", flooded))
+        return cls(lines, listed, HotKeys("invoice_line_id", flooded), partitions)
 
     def including(self, more: DataFrame) -> Bills:
         """These bills and further lines, which must not bring crowds of their own."""
@@ -158,8 +159,10 @@ class Bills:
             place.append("lane")
             lane = "IF(invoice_line_id > early_id, 1 + pmod(xxhash64(invoice_line_id), lanes), 0)"
             lines = derive(lines.join(self.hot, "tracking_id", "left"), lane=lane, is_hot="lanes IS NOT NULL")
-            # One label's lines compress so well that Spark would merge their partitions into very few.
-            lines = lines.repartition(shuffle_partitions(lines.sparkSession), *place)
+        # One label's lines compress so well that Spark would merge their partitions into very few, and it
+        # never adds partitions for lines that are too many to sort in memory.
+        if self.hot is not None or self.partitions > shuffle_partitions(lines.sparkSession):
+            lines = lines.repartition(self.partitions, *place)
         order = f"PARTITION BY {', '.join(place)} ORDER BY invoice_line_id"
 
         def first(column: str) -> str:

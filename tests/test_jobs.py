@@ -1,4 +1,5 @@
 import csv
+import re
 import shutil
 import time
 from pathlib import Path
@@ -14,6 +15,7 @@ from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.reaudit import reaudit
 from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import run_analyses
+from docktally.plans import staging
 from docktally.sources import schemas
 from docktally.sources.readers import conform, read_table
 from tests import samples
@@ -219,3 +221,14 @@ def test_shipments_go_to_their_months_without_being_held_for_a_sort(spark, empty
     stored = loading.store_rated_manifest(books, Outputs(books.spark, str(tmp_path)))
     assert stored.selectExpr("count(*)", "max(begun)").first() == (rows, 12)
     assert books.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_many_lines_are_audited_in_more_partitions_than_the_session_has(spark, card, tmp_path, monkeypatch):
+    shipments = [samples.shipment(samples.label(number)) for number in range(50)]
+    rated = samples.rated(spark, card, shipments).collect()
+    lines = [samples.bill(row, number) for number, row in enumerate(rated * 2)]
+    books = Books(spark, samples.write_books(tmp_path, shipments, lines)).with_staged_intake()
+    monkeypatch.setattr(staging, "TASK_INPUT_BYTES", staging.estimated_bytes(books.invoices) // 7 + 1)
+    plan = physical_plan(books.reconciled)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["7", "7"]
+    assert books.reconciled.selectExpr("count_if(matched)", "count_if(is_duplicate)").first() == (100, 50)
