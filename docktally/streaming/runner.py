@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -72,9 +73,16 @@ class StreamJob:
         self._pace = pace
         self._queries: list[StreamingQuery] = []
         self._backlogs: list[DataFrame] = []
+        self._settings = ExitStack()
         self.outputs = Outputs(books.spark, f"{outputs.folder}/{name}")
 
     def __enter__(self) -> StreamJob:
+        # A task that combines copies holds all distinct rows of its split. A file source takes the size of
+        # a split from the session that opened it, for each batch anew, so the bound has to last.
+        spark = self._books.spark
+        if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > staging.TASK_INPUT_BYTES:
+            small_splits = {"spark.sql.files.maxPartitionBytes": str(staging.TASK_INPUT_BYTES)}
+            self._settings.enter_context(temporarily(spark, small_splits))
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
@@ -82,6 +90,7 @@ class StreamJob:
             while error is None and not all([q.awaitTermination(1) for q in self._queries]):
                 pass
         finally:
+            self._settings.close()
             for query in self._queries:
                 query.stop()
 
