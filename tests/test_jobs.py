@@ -12,7 +12,7 @@ from docktally import Books, InputError, Outputs, cli, query_review
 from docktally.analyses import ANALYSES
 from docktally.jobs import ledger, loading
 from docktally.jobs.amendments import merge_amendments
-from docktally.jobs.reaudit import reaudit
+from docktally.jobs.reaudit import reaudit, revisable_lines
 from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import run_analyses
 from docktally.plans import staging
@@ -20,6 +20,7 @@ from docktally.sources import schemas
 from docktally.sources.readers import conform, read_table
 from tests import samples
 from tests.comparison import assert_same_rows, expected, physical_plan
+from tests.plan_watch import Work
 
 REPORTS = [
     "exception_register", "recovery_summary", "score_detection", "carrier_scorecard",
@@ -232,3 +233,15 @@ def test_many_lines_are_audited_in_more_partitions_than_the_session_has(spark, c
     plan = physical_plan(books.reconciled)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["7", "7"]
     assert books.reconciled.selectExpr("count_if(matched)", "count_if(is_duplicate)").first() == (100, 50)
+
+
+def test_a_reaudit_joins_only_amended_and_overbilled_lines(spark):
+    stored = spark.range(10_000).selectExpr(
+        "id AS invoice_line_id",
+        "string(nullif(id, 9)) AS tracking_id",
+        "IF(id = 3, NULL, id IN (1, 2, 9)) AS overbilled",
+        "IF(id = 7, 1L, NULL) AS amendment_id",
+    )
+    lines = revisable_lines(stored, spark.range(2, 5).selectExpr("string(id) AS tracking_id"))
+    assert sorted(row.invoice_line_id for row in lines.collect()) == [1, 2, 3, 4, 7, 9]
+    assert Work(lines).rows_shuffled("invoice_line_id") == 0
