@@ -96,6 +96,12 @@ class Books:
         """The rated manifest. Assign a stored copy to have everything after it read that instead."""
         return rating.rate_shipments(self.accepted, self.card)
 
+    @cached_property
+    def most_shipments(self) -> int:
+        """An upper bound on the number of shipments, which takes neither intake nor rating."""
+        only_rated = "shipments" in vars(self) and "manifest" not in vars(self)
+        return (self.shipments if only_rated else self.manifest).count()
+
     @cached_property
     def bills(self) -> reconcile.Bills:
         """The valid invoice lines, ready to be sorted by label."""
@@ -105,12 +111,15 @@ class Books:
     @cached_property
     def reconciled(self) -> DataFrame:
         """Accepted invoice lines, each marked if it is a duplicate and beside its rated shipment."""
-        if {"accepted", "shipments"} & vars(self).keys():
-            return self.bills.reconciled(self.shipments)
-        # The join needs all shipments shuffled by label, and that one shuffle can merge their copies too.
-        self.require("bills", "manifest")
+        self.require("bills", "most_shipments")
+        partitions = shuffle_partitions(self.spark)
+        is_large = self.bills.tasks_needed(self.most_shipments) > partitions
+        if is_large or {"accepted", "shipments"} & vars(self).keys():
+            return self.bills.sized(self.most_shipments).reconciled(self.shipments)
+        # The join needs all shipments shuffled by label. As long as the session's partitions are enough for
+        # it, that one shuffle can merge their copies too.
         accepted = intake.valid_rows(intake.merge_copies(self.manifest), self.card)
-        bills = replace(self.bills, partitions=shuffle_partitions(self.spark))
+        bills = replace(self.bills, partitions=partitions)
         return bills.reconciled(rating.rate_shipments(accepted, self.card))
 
     @cached_property

@@ -7,6 +7,7 @@ photocopied one, goes through that same shuffle in many lanes, and its shipment
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -33,6 +34,9 @@ SHIPMENT_FACTS = (
 # A hot label gets this many lanes for each shuffle partition that it would fill, so that they even out.
 LANES_PER_PARTITION = 256
 
+# So many lines and shipments take about 250 MB in the sorts of one task, however small their files are.
+ROWS_PER_TASK = 800_000
+
 # The levels of a rollup by label and line id.
 _OF_LINE, _OF_LABEL = 0, 1
 
@@ -71,6 +75,7 @@ class Bills:
     hot: DataFrame | None
     floods: HotKeys
     partitions: int
+    estimated_lines: int
 
     @classmethod
     def of(cls, invoices: DataFrame, card: RateCard | None = None) -> Bills:
@@ -103,7 +108,16 @@ class Bills:
         ]
         flooded = tuple(group.invoice_line_id for group in crowds if group.level == _OF_LINE)
         listed = F.broadcast(lines.sparkSession.createDataFrame(pa.Table.from_pylist(hot))) if hot else None
-        return cls(lines, listed, HotKeys("invoice_line_id", flooded), partitions)
+        floods = HotKeys("invoice_line_id", flooded)
+        return cls(lines, listed, floods, partitions, round(total / joins.SAMPLE_FRACTION)).sized()
+
+    def tasks_needed(self, shipment_count: int) -> int:
+        """How many tasks it takes to sort these lines and so many shipments without spilling."""
+        return math.ceil((self.estimated_lines + shipment_count) / ROWS_PER_TASK)
+
+    def sized(self, shipment_count: int = 0) -> Bills:
+        """These bills, in enough partitions for their lines and for the shipments that they are to meet."""
+        return replace(self, partitions=max(self.partitions, self.tasks_needed(shipment_count)))
 
     def including(self, more: DataFrame) -> Bills:
         """These bills and further lines, which must not bring crowds of their own."""
@@ -185,4 +199,4 @@ class Bills:
 
 def reconcile(invoices: DataFrame, shipments: DataFrame, card: RateCard) -> DataFrame:
     """Take raw invoices through intake and match them to rated shipments; see ``Bills.reconciled``."""
-    return Bills.of(invoices, card).reconciled(shipments)
+    return Bills.of(invoices, card).sized(shipments.count()).reconciled(shipments)

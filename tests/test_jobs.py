@@ -15,6 +15,7 @@ from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.reaudit import reaudit, revisable_lines
 from docktally.jobs.review import SpendReview
 from docktally.jobs.sql_pack import run_analyses
+from docktally.operators import rating
 from docktally.plans import staging
 from docktally.sources import schemas
 from docktally.sources.readers import conform, read_table
@@ -235,6 +236,28 @@ def test_many_lines_are_audited_in_more_partitions_than_the_session_has(spark, c
     assert books.reconciled.selectExpr("count_if(matched)", "count_if(is_duplicate)").first() == (100, 50)
 
 
+@pytest.mark.parametrize("source", ["manifest", "shipments"])
+@pytest.mark.parametrize(("shipped", "billed"), [(2_200_000, 2_200_000), (4_400_000, 1), (1, 4_400_000)])
+def test_an_audit_is_split_by_the_rows_of_both_tables(spark, card, tmp_path, source, shipped, billed):
+    shipment = samples.shipment(samples.label(0))
+    line = samples.bill(samples.rated(spark, card, [shipment]).first(), 0)
+    one = Books(spark, samples.write_books(tmp_path, [shipment], [line]))
+
+    def numbered(row, count: int):
+        keys = {"tracking_id": F.col("id").cast("string"), "invoice_line_id": F.col("id")}
+        values = {name: F.lit(value) for name, value in row.first().asDict().items()} | keys
+        columns = (values[name].cast(kind).alias(name) for name, kind in row.dtypes)
+        return staging.stage(spark.range(count).select(*columns), "test")
+
+    books, manifest = Books(spark, one.folder), numbered(one.manifest, shipped)
+    books.invoices = numbered(one.invoices, billed)
+    setattr(books, source, manifest if source == "manifest" else rating.rate_shipments(manifest, card))
+    plan = physical_plan(books.reconciled)
+    assert re.findall(r"Exchange hashpartitioning\(\w*label#\d+, (\d+)\)", plan) == ["6", "6"]
+    counts = books.reconciled.selectExpr("count(*)", "count_if(matched)").first()
+    assert counts == (billed, min(shipped, billed))
+
+
 def test_a_reaudit_joins_only_amended_and_overbilled_lines(spark):
     stored = spark.range(10_000).selectExpr(
         "id AS invoice_line_id",
