@@ -14,7 +14,7 @@ from docktally.operators.reconcile import SHIPMENT_FACTS
 from docktally.plans.concurrency import concurrently
 from docktally.session import temporarily
 from docktally.sources.schemas import INVOICES
-from docktally.sources.tables import PARQUET, Table
+from docktally.sources.tables import PARQUET, FileFormat, Table
 
 # The tables from which the rated shipments, the accepted lines and the audit can be opened again.
 STORED_BOOKS = ("rated_manifest", "accepted_lines", "screened_lines", "divisor_plateaus")
@@ -57,13 +57,22 @@ def load_manifest(books: Books, outputs: Outputs) -> Intake:
     )
 
 
+def _large_table(
+    outputs: Outputs, name: str, partition_by: tuple[str, ...] = (), file_format: FileFormat = PARQUET
+) -> Table:
+    """A table with a row per shipment or line. Zstandard stores those in a third less room than Snappy."""
+    codec = outputs.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    packed = file_format._replace(write_options={**file_format.write_options, "compression": codec})
+    return Table(outputs.spark, f"{outputs.folder}/{name}", partition_by=partition_by, file_format=packed)
+
+
 def load_invoices(books: Books, outputs: Outputs) -> Intake:
     """Sort the invoice lines into ``accepted_lines`` and ``quarantine/invoices``."""
     accepted = intake.accepted_lines(books.invoices, books.card)
     return Intake(
         *concurrently(
             books.spark,
-            lambda: outputs.table("accepted_lines").replace(accepted),
+            lambda: _large_table(outputs, "accepted_lines").replace(accepted),
             lambda: quarantine_invoices(books, outputs),
         )
     )
@@ -71,8 +80,7 @@ def load_invoices(books: Books, outputs: Outputs) -> Intake:
 
 def _store_by_month(outputs: Outputs, name: str, rows: DataFrame) -> DataFrame:
     """Write each row straight to its month's file. With one open file, a task would sort all its rows."""
-    spark, path = rows.sparkSession, f"{outputs.folder}/{name}"
-    table = Table(outputs.spark, path, partition_by=["month"], file_format=_SMALL_ROW_GROUPS)
+    spark, table = rows.sparkSession, _large_table(outputs, name, ("month",), _SMALL_ROW_GROUPS)
     unset = {key: value for key, value in _OPEN_FILES.items() if spark.conf.get(key, None) is None}
     with temporarily(spark, unset):
         return table.replace(rows)

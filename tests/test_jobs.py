@@ -14,7 +14,7 @@ from docktally.jobs import ledger, loading
 from docktally.jobs.amendments import merge_amendments
 from docktally.jobs.reaudit import reaudit, revisable_lines
 from docktally.jobs.review import SpendReview
-from docktally.jobs.sql_pack import run_analyses
+from docktally.jobs.sql_pack import run_analyses, store_views
 from docktally.operators import rating
 from docktally.plans import staging
 from docktally.sources import schemas
@@ -258,6 +258,20 @@ def test_an_audit_is_split_by_the_rows_of_both_tables(spark, card, tmp_path, sou
     assert counts == (billed, min(shipped, billed))
 
 
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_the_views_are_stored_with_zstandard_unless_a_codec_is_chosen(spark, card, tmp_path, chosen, codec):
+    shipment, session = samples.shipment(samples.label(0)), spark.newSession()
+    line = samples.bill(samples.rated(spark, card, [shipment]).first(), 0)
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    books = Books(session, samples.write_books(tmp_path, [shipment], [line]))
+    views = store_views(books, Outputs(session, str(tmp_path / "out")))
+    assert [view.count() for view in views] == [1, 1, 1]
+    for table in ("rated_manifest", "accepted_lines", "screened_lines"):
+        files = map(pq.read_metadata, (tmp_path / "out" / table).rglob("part-*.parquet"))
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {codec}
+
+
 def test_a_reaudit_joins_only_amended_and_overbilled_lines(spark):
     stored = spark.range(10_000).selectExpr(
         "id AS invoice_line_id",
